@@ -24,20 +24,12 @@ class ReconciliationError(RuntimeError):
     """A job's output does not account for its input."""
 
 
-def read_responses(spark: SparkSession, source: str) -> DataFrame:
-    """The ``award_pages`` table at ``source``, or else the JSON files in that folder."""
-    extract = Extract(spark, source)
-    if extract.has("award_pages"):
-        return extract.read("award_pages")
-    return pages.read_landed_pages(spark, source)
-
-
 def award_pages_ingest(spark: SparkSession, source: str, output: Output = None) -> DataFrame:
     """Replace the bronze awards with the records of each page's latest usable response.
 
     Unusable responses are quarantined with a reason.
     """
-    responses = read_responses(spark, source)
+    responses = pages.read_responses(spark, source)
     return load_bronze_awards(Warehouse.at(spark, output), responses, report_pulls=False)
 
 
@@ -59,7 +51,7 @@ def load_bronze_awards(warehouse: Warehouse, responses: DataFrame, report_pulls:
 
 def page_manifest(spark: SparkSession, source: str) -> DataFrame:
     """Show page by page whether each pull from the API is complete or was cut short."""
-    return pages.page_manifest(pages.latest_pages(read_responses(spark, source)))
+    return pages.page_manifest(pages.latest_pages(pages.read_responses(spark, source)))
 
 
 def scope_award_population(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersieve.operators import actions, cleaning, duplicates
-from ledgersieve.plans.awards.loading import QUARANTINED_RESPONSES, read_responses
+from ledgersieve.plans.awards.loading import QUARANTINED_RESPONSES
 from ledgersieve.plans.layers import BRONZE_AWARDS, GOLD_DUPLICATES, SILVER_AWARDS, Silver
 from ledgersieve.schemas import AWARD_COLUMNS, SILVER_AWARD_COLUMNS
 from ledgersieve.session import run_concurrently
@@ -67,7 +67,7 @@ def silver_awards_merge(
 ) -> DataFrame:
     """Add the records of newly landed pages to the silver awards, each distinct one once."""
     warehouse = Warehouse.at(spark, output)
-    responses = read_responses(spark, source)
+    responses = pages.read_responses(spark, source)
     _open_silver(warehouse, source)
     for load_batch, load in enumerate(_loads(responses, "fetched_at", cutoffs), start=1):
         merge_award_pages(warehouse, load, load_batch)
@@ -93,7 +93,7 @@ def duplicate_findings_refresh(
 ) -> DataFrame:
     """Load new pages, bring the stored duplicate findings up to date and list what changed."""
     warehouse = Warehouse.at(spark, output)
-    responses = read_responses(spark, source)
+    responses = pages.read_responses(spark, source)
     _open_silver(warehouse, source)
     if not warehouse.exists(GOLD_DUPLICATES):
         sync_findings(warehouse, thresholds)

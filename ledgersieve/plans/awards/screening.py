@@ -14,7 +14,7 @@ from ledgersieve.operators import (
     risk_profiles,
     timing,
 )
-from ledgersieve.plans.awards.loading import load_bronze_awards, read_responses
+from ledgersieve.plans.awards.loading import load_bronze_awards
 from ledgersieve.plans.layers import (
     GOLD_CONCENTRATION,
     GOLD_DUPLICATES,
@@ -24,6 +24,7 @@ from ledgersieve.plans.layers import (
     gold_builders,
     write_gold,
 )
+from ledgersieve.sources.pages import read_responses
 from ledgersieve.sources.warehouse import Output, Warehouse
 from ledgersieve.thresholds import DEFAULT_SCOPE, DEFAULT_SEED, DEFAULTS, AwardScope, Thresholds
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgersieve.functions.flags import holds
 from ledgersieve.schemas import RAW_SCHEMAS
+from ledgersieve.sources.extract import Extract
 
 # The API's label for each award column.
 API_LABELS = {
@@ -33,13 +34,25 @@ _RECORD_SCHEMA = "struct<{}>".format(
 )
 
 
+def read_responses(spark: SparkSession, location: str) -> DataFrame:
+    """The ``award_pages`` table at ``location``, or else the JSON files in that folder."""
+    extract = Extract(spark, location)
+    if extract.has("award_pages"):
+        return extract.read("award_pages")
+    return read_landed_pages(spark, location)
+
+
 def read_landed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of JSON files, one response each, in the shape of the ``award_pages`` table.
 
     The files of one subfolder form a pull. A file that states no page number, or cannot be parsed,
     forms a pull of its own, so that it never hides another file.
     """
-    landed = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    landed = spark.read.text(
+        str(folder), wholetext=True, pathGlobFilter="*.json*", recursiveFileLookup=True
+    )
+    if landed.isEmpty():
+        raise FileNotFoundError(f"no landed responses in {folder}")
     path = F.col("_metadata.file_path")
     page = F.try_variant_get(F.try_parse_json("value"), "$.page_metadata.page", "int")
     pull = F.when(page.isNull(), path).otherwise(F.regexp_replace(path, "[^/]*$", ""))
