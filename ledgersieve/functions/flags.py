@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.dates import SATURDAY
-from ledgersieve.functions.money import exact
+from ledgersieve.functions.money import exact, to_cents
 from ledgersieve.thresholds import DEFAULTS, Thresholds
 
 
@@ -36,8 +36,8 @@ def is_off_hours(moment: str, thresholds: Thresholds = DEFAULTS) -> Column:
 
 def is_round_amount(amount: str, thresholds: Thresholds = DEFAULTS) -> Column:
     """The amount is a positive multiple of the round unit."""
-    value = F.col(amount)
-    return holds((value > 0) & (value % exact(thresholds.round_unit) == 0))
+    cents = to_cents(F.col(amount))
+    return holds((cents % round(thresholds.round_unit * 100) == 0) & (cents > 0))
 
 
 def is_just_under_limit(amount: str, thresholds: Thresholds = DEFAULTS) -> Column:

@@ -10,8 +10,22 @@ MONEY_TOTAL = "decimal(28,2)"
 
 
 def to_money(column: str) -> Column:
-    """Round half-up to cents. NaN and values out of range become null."""
-    return F.col(column).try_cast(MONEY)
+    """Round half-up to cents. NaN and values out of range become null.
+
+    Spark casts a double to a decimal by way of its text. Most amounts are whole cents already, and
+    reach the same result several times faster by way of an integer.
+    """
+    amount, cents = f"`{column}`", f"rint(`{column}` * 100)"
+    return F.expr(
+        f"if(abs({amount}) < 1e13 AND {cents} / 100 = {amount},"
+        f" CAST(CAST(bigint({cents}) AS decimal(15,0)) * 0.01 AS {MONEY}),"
+        f" try_cast({amount} AS {MONEY}))"
+    )
+
+
+def to_cents(amount: Column) -> Column:
+    """An amount of money as a bigint, for arithmetic that is slow on decimals."""
+    return (amount * 100).cast("bigint")
 
 
 def exact(value: float | Decimal) -> Column:

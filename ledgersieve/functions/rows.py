@@ -6,10 +6,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+FINGERPRINT = ("_fingerprint_high", "_fingerprint_low")
 
-def row_digest(columns: Sequence[str]) -> Column:
-    """A 32-byte identity for a row that has no key: equal exactly when all ``columns`` are."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+
+def fingerprint(columns: Sequence[str]) -> list[Column]:
+    """A 128-bit identity for a row that has no key, as the two columns ``FINGERPRINT``.
+
+    Among a trillion different rows, the chance that any two share one is about one in 10^15.
+    """
+    # The hash skips nulls, so it is also told where they are.
+    values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in columns)
+    return [F.expr(f"xxhash64('{half}', {values}) AS {half}") for half in FINGERPRINT]
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

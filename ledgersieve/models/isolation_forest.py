@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from ledgersieve.functions.draws import Draws
 from ledgersieve.functions.flags import holds, is_self_approved
+from ledgersieve.session import checkpoint
 from ledgersieve.thresholds import DEFAULT_SEED
 
 # Ship this module's code with the tasks, so that executors need not install this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Each tree is offered this many times the rows it needs, so that chance never leaves it short.
-_SURPLUS = 2
-_LEAST_OFFERED = 128
+# A tree is offered this many standard deviations more rows than it needs, so it is never short.
+_SURPLUS_DEVIATIONS = 8
 _TREE_SCHEMA = "tree int, feature array<int>, threshold array<double>, depth array<double>"
 
 
@@ -74,40 +74,40 @@ def outlier_scores(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """``key`` and ``outlier_score``, null where a feature is. Rows with one key must be copies."""
-    rows = rows.select(key, *features)
+    rows = checkpoint(rows.select(key, *(F.col(name).cast("double") for name in features)).distinct())
     forest = fit_forest(rows.dropna(subset=features), key, features, trees, sample_size, seed)
     if forest is None:
-        return rows.select(key, F.lit(None).cast("double").alias("outlier_score")).distinct()
+        return rows.select(key, F.lit(None).cast("double").alias("outlier_score"))
 
     @F.pandas_udf("double")
     def score(batch: pd.DataFrame) -> pd.Series:
         points = batch.to_numpy(dtype=float)
         return pd.Series(forest.score(points)).mask(np.isnan(points).any(axis=1))
 
-    point = F.struct(*(F.col(name).cast("double").alias(name) for name in features))
-    return rows.distinct().select(key, score(point).alias("outlier_score"))
+    return rows.select(key, score(F.struct(*features)).alias("outlier_score"))
 
 
 def fit_forest(
     rows: DataFrame, key: str, features: Sequence[str], trees: int, sample_size: int, seed: int
 ) -> Forest | None:
-    """Grow the trees from hashed samples of ``rows``; None if there are no rows.
+    """Grow the trees from hashed samples of distinct ``rows``; None if there are no rows.
 
     Rows get a place on a circle, and each tree draws from an arc of its own. On a large table the
     arcs are short and nearly all rows are dropped at the scan; on a small one they overlap.
     """
-    population = rows.agg(F.approx_count_distinct(key)).first()[0]
+    population = rows.count()
     if population == 0:
         return None
-    arc = trees * min(1.0, max(_SURPLUS * sample_size, _LEAST_OFFERED) / population)
+    rows_per_arc = (math.sqrt(sample_size) + _SURPLUS_DEVIATIONS / 2) ** 2
+    arc = trees * min(1.0, rows_per_arc / population)
     place = Draws(key, seed).unit("place") * trees
     first_tree, last_tree = F.floor(place - arc) + 1, F.floor(place)
     offered = (
         rows.where(first_tree <= last_tree)
-        .distinct()
         .withColumn("_tree", F.explode(F.sequence(first_tree, last_tree)))
         .withColumn("_tree", F.pmod("_tree", trees).cast("int"))
         .withColumn("_ticket", Draws(F.struct(key, "_tree"), seed).bits("ticket"))
+        .repartition(min(trees, rows.sparkSession.sparkContext.defaultParallelism), "_tree")
     )
 
     def grow(candidates: pd.DataFrame) -> pd.DataFrame:

@@ -2,8 +2,8 @@
 
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -120,15 +120,12 @@ def _with_track_records(examples: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _fitted_risk(training: DataFrame, size: int) -> Column:
-    """Fit by reweighted least squares, which needs few passes, and return the model as a column."""
+    """Fit the regression and return it as a plain column expression."""
     predictors = [*FACTORS, *_order_features()]
     labelled = VectorAssembler(inputCols=predictors, outputCol="features").transform(
         training.withColumn("label", F.col("is_overbilled").cast("double"))
     )
-    regression = GeneralizedLinearRegression(
-        family="binomial", regParam=_PENALTY_EXAMPLES / size, tol=1e-4
-    )
-    model = regression.fit(labelled)
+    model = LogisticRegression(regParam=_PENALTY_EXAMPLES / size).fit(labelled)
     log_odds = F.lit(round(model.intercept, _COEFFICIENT_PLACES))
     for name, coefficient in zip(predictors, model.coefficients):
         log_odds += F.col(name) * round(float(coefficient), _COEFFICIENT_PLACES)

@@ -65,15 +65,11 @@ def award_updates(current: DataFrame, actions: DataFrame) -> DataFrame:
     ``current`` started as ``opening_awards``. An award that was among those is 'updated', any
     other 'inserted', whichever batch brings its actions.
     """
-    stored = (
-        current.where(F.isnotnull("award_id"))
-        .groupBy("award_id")
-        .agg(
-            F.max(F.struct(*RECENCY)).alias("applied"),
-            F.bool_or(F.col("change_type") != "inserted").alias("was_opening"),
-        )
-    )
-    change_type = F.when(F.col("was_opening"), "updated").otherwise("inserted")
+    # An award has either one applied row, or opening rows that agree in these columns.
+    stored = current.select(
+        "award_id", F.struct(*RECENCY).alias("applied"), F.col("change_type").alias("origin")
+    ).distinct()
+    change_type = F.when(F.col("origin") != "inserted", "updated").otherwise("inserted")
     return (
         newest_actions(actions)
         .join(stored, "award_id", "left")

@@ -1,12 +1,12 @@
 """Benford's law: invented or steered amounts seldom have the leading digits of natural ones."""
 
-from decimal import Decimal
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.flags import holds
-from ledgersieve.functions.money import exact, rounded_percent
+from ledgersieve.functions.money import exact
 from ledgersieve.thresholds import DEFAULTS, Thresholds
 
 # The percentage of natural amounts that start with each digit from 1 to 9.
@@ -42,16 +42,17 @@ def digit_tally() -> list[Column]:
 
 def digit_fit() -> Column:
     """For a row with a ``digit_tally``, an array that compares each digit with the law."""
-    expected = F.lit([Decimal(str(share)) for share in EXPECTED_PCT])
+    # Shares are held in hundredths of a point, in which rounding and subtraction are exact.
+    expected, total = F.lit([round(share * 100) for share in EXPECTED_PCT]), F.col("segment_count")
 
     def fit(entry_count: Column, index: Column) -> Column:
-        actual = rounded_percent(entry_count, F.col("segment_count"))
+        actual = F.call_function("div", entry_count * 20_000 + total, F.nullifzero(total * 2))
         return F.struct(
             (index + 1).alias("leading_digit"),
             entry_count.alias("entry_count"),
-            actual.cast("double").alias("actual_pct"),
-            expected[index].cast("double").alias("expected_pct"),
-            (actual - expected[index]).cast("double").alias("deviation"),
+            (actual / 100).alias("actual_pct"),
+            (expected[index] / 100).alias("expected_pct"),
+            ((actual - expected[index]) / 100).alias("deviation"),
         )
 
     return F.transform("digit_counts", fit)
@@ -98,19 +99,13 @@ def benford_distribution(entries: DataFrame, amount: str = "amount") -> DataFram
 
 
 def benford_by_segment(
-    entries: DataFrame, thresholds: Thresholds = DEFAULTS, segments: dict[str, str] = SEGMENTS
+    entries: DataFrame, thresholds: Thresholds = DEFAULTS, segments: Mapping[str, str] = SEGMENTS
 ) -> DataFrame:
     """The test within each account and each user, where the total cannot dilute a pattern."""
-    memberships = F.create_map(
-        *(
-            part
-            for segment_type, column in segments.items()
-            for part in (F.lit(segment_type), F.col(column).cast("string"))
-        )
-    )
+    pairs = ", ".join(f"'{kind}', string(`{column}`)" for kind, column in segments.items())
     return (
         leading_digits(entries)
-        .select("leading_digit", F.explode(memberships).alias("segment_type", "segment"))
+        .selectExpr("leading_digit", f"stack({len(segments)}, {pairs}) AS (segment_type, segment)")
         .where(F.isnotnull("segment"))
         .groupBy("segment_type", "segment")
         .agg(*digit_tally())

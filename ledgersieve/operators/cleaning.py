@@ -12,6 +12,7 @@ from ledgersieve.functions.names import (
     normalize_entity_name,
     normalize_vendor_name,
 )
+from ledgersieve.functions.rows import FINGERPRINT, fingerprint
 from ledgersieve.schemas import AWARD_COLUMNS, MONEY_COLUMNS, answer_key_columns
 
 
@@ -50,10 +51,18 @@ def build_silver_awards(bronze: DataFrame) -> DataFrame:
     return with_clean_columns(filter_valid_awards(bronze).distinct())
 
 
+def silver_award_columns(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of ``build_silver_awards``. The others cross the shuffle only as a fingerprint."""
+    cleaned = with_clean_columns(filter_valid_awards(bronze))
+    return cleaned.select(*columns, *fingerprint(AWARD_COLUMNS)).distinct().select(*columns)
+
+
 def new_silver_awards(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """The silver rows of ``bronze`` that ``silver`` does not hold yet."""
-    known = silver.select(*AWARD_COLUMNS)
-    return with_clean_columns(filter_valid_awards(bronze).distinct().subtract(known))
+    """The silver rows of ``bronze`` that ``silver``, read as fingerprints, does not hold yet."""
+    identity = fingerprint(AWARD_COLUMNS)
+    loaded = filter_valid_awards(bronze).select("*", *identity).distinct()
+    new = loaded.join(silver.select(*identity), list(FINGERPRINT), "left_anti")
+    return with_clean_columns(new.select(*AWARD_COLUMNS))
 
 
 def rejected_awards(bronze: DataFrame) -> DataFrame:

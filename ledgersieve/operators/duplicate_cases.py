@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.dates import period_number
-from ledgersieve.functions.money import exact, money_sum, percent_difference, within_percent
+from ledgersieve.functions.money import (
+    exact,
+    money_sum,
+    percent_difference,
+    to_cents,
+    within_percent,
+)
 from ledgersieve.scaling.graphs import connected_components
 from ledgersieve.scaling.skew import find_hot_keys, max_group_rows, salted_join
 from ledgersieve.session import checkpoint
@@ -81,17 +87,19 @@ def duplicate_award_clusters(awards: DataFrame, thresholds: Thresholds = DEFAULT
     day of a band collapses into a spot, and spots at short intervals into a run. What remains is
     a small graph of the runs that touch across bands.
     """
-    placed = awards.where(F.isnotnull("start_date_parsed")).select(
-        _RECIPIENT,
-        _band(F.col("award_amount"), thresholds.duplicate_pct).alias("band"),
-        F.col("start_date_parsed").alias("day"),
-        F.col("award_amount").alias("amount"),
-        "award_id",
+    placed = checkpoint(
+        awards.where(F.isnotnull("start_date_parsed")).select(
+            _RECIPIENT,
+            _band(F.col("award_amount"), thresholds.duplicate_pct).alias("band"),
+            F.col("start_date_parsed").alias("day"),
+            F.col("award_amount").alias("amount"),
+            "award_id",
+        )
     )
     spots = checkpoint(_spots_in_runs(placed, thresholds))
-    touching = checkpoint(_touching_spots(spots, thresholds))
-    links = touching.where("is_certain").select("src", "dst")
-    undecided = touching.where("NOT is_certain")
+    touching = checkpoint(_touching_runs(spots, thresholds))
+    links = touching.where("undecided IS NULL").select("src", "dst")
+    undecided = touching.where("undecided IS NOT NULL").select("src", "dst", "undecided.*")
     if not undecided.isEmpty():
         links = links.union(_links_by_award_order(undecided, placed, thresholds))
     cases = connected_components(links).withColumnRenamed("node", "run")
@@ -115,7 +123,7 @@ def duplicate_award_clusters(awards: DataFrame, thresholds: Thresholds = DEFAULT
 def _band(amount: Column, percent: float, scale: float = 1.0) -> Column:
     """The band of ``amount`` times ``scale``. A band's amounts differ by less than ``percent``."""
     if percent == 0:
-        return (amount * 100).cast("bigint")
+        return to_cents(amount)
     width = math.log1p(percent / 100) * (1 - _SLACK)
     return F.floor(F.ln(amount.cast("double") * scale) / width)
 
@@ -143,11 +151,11 @@ def _spots_in_runs(placed: DataFrame, thresholds: Thresholds) -> DataFrame:
     )
 
 
-def _touching_spots(spots: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """Pairs of a lower spot (``src``) and a higher one (``dst``) whose closest amounts may match.
+def _touching_runs(spots: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Pairs of a lower run (``src``) and a higher one (``dst``) with spots that may match.
 
     The limit is a share of the earlier amount, so it reaches a little further when the higher
-    award comes first. On the same day that depends on award ids, and ``is_certain`` is false.
+    award comes first. On one day that depends on award ids, and ``undecided`` holds the two spots.
     """
     days, percent = thresholds.duplicate_days, thresholds.duplicate_pct
     reach = _band(F.col("max_amount"), percent, scale=(1 + _SLACK) / (1 - percent / 100))
@@ -174,11 +182,14 @@ def _touching_spots(spots: DataFrame, thresholds: Thresholds) -> DataFrame:
         F.col("min_amount").alias("high"),
     )
     low, high, lead = F.col("low"), F.col("high"), F.datediff("low_day", "day")
+    is_certain = (lead > 0) | within_percent(high, low, percent)
+    both_spots = F.struct(_RECIPIENT, "day", "low_band", "band", "low", "high")
     return (
         lower.join(higher, _CELL)
         .where((F.abs(lead) <= days) & within_percent(low, high, percent))
-        .withColumn("is_certain", (lead > 0) | within_percent(high, low, percent))
-        .where(F.col("is_certain") | (lead == 0))
+        .where(is_certain | (lead == 0))
+        .select("src", "dst", F.when(~is_certain, both_spots).alias("undecided"))
+        .distinct()
     )
 
 

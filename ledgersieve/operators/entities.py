@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgersieve.functions.money import money_sum
 from ledgersieve.functions.names import normalize_entity_name
+from ledgersieve.functions.rows import FINGERPRINT, fingerprint
 from ledgersieve.scaling.graphs import connected_components
 from ledgersieve.scaling.skew import with_group_totals
 from ledgersieve.session import checkpoint
@@ -61,16 +62,15 @@ def _typo_links(names: DataFrame, min_length: int) -> DataFrame:
     same gap differ by a replacement, and a stem that is a whole name by an insertion. Every member
     of such a group links to one of them, so there are as many links as members, not their square,
     and a group is limited by the alphabet and the name's length, not by the number of names.
-    Stems are shuffled as 128-bit hashes.
     """
     stem = F.expr(f"concat(left({_NAME}, gap - 1), substring({_NAME}, gap + 1))")
     stems = (
         names.where(F.length(_NAME) >= min_length)
         .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(_NAME))))
         .select("node", "gap", stem.alias("stem"))
-        .selectExpr("node", "gap", "xxhash64(1, stem) AS high", "xxhash64(2, stem) AS low")
+        .select("node", "gap", *fingerprint(["stem"]))
     )
-    same_stem = Window.partitionBy("high", "low").orderBy("gap")
+    same_stem = Window.partitionBy(*FINGERPRINT).orderBy("gap")
     whole_name = F.when(F.first("gap").over(same_stem) == 0, F.first("node").over(same_stem))
     same_gap = F.when(F.lag("gap").over(same_stem) == F.col("gap"), F.lag("node").over(same_stem))
     return stems.select(F.col("node").alias("src"), F.coalesce(whole_name, same_gap).alias("dst"))

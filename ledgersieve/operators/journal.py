@@ -35,13 +35,15 @@ def journal_alerts(entries: DataFrame, thresholds: Thresholds = DEFAULTS) -> Dat
         "after_hours": flags.is_after_hours("je_datetime", thresholds),
         "round_amount": flags.is_round_amount("amount", thresholds),
     }
-    met = F.array_compact(F.array(*(F.when(test, rule) for rule, test in rules.items())))
     details = ("je_datetime", "created_by", "amount")
     return (
-        entries.select("je_id", met.alias("rules"), *details)
-        .where(F.array_size("rules") > 0)
+        entries.withColumns(rules)
+        .select("je_id", *details, *rules)
+        .where(" OR ".join(rules))
         .dropDuplicates(["je_id"])
-        .select("je_id", F.explode("rules").alias("rule"), *details)
+        .unpivot(["je_id", *details], list(rules), "rule", "is_met")
+        .where("is_met")
+        .select("je_id", "rule", *details)
     )
 
 

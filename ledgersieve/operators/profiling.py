@@ -15,10 +15,17 @@ from ledgersieve.schemas import FACT_TABLES, MONEY_COLUMNS, RAW_SCHEMAS, id_colu
 
 AUDIT_YEAR = 2025
 
+# For each master table, how the names of the columns that point at it end.
+_KEY_ENDINGS = {"dim_vendor": "vendor_id", "dim_user": "_by", "fact_purchase_order": "po_id"}
+
 
 def preview(table: DataFrame, order_by: str, n: int = 10) -> DataFrame:
-    """The first ``n`` rows by one column."""
-    return table.orderBy(order_by).limit(n)
+    """The first ``n`` rows by a column without nulls.
+
+    That column alone is searched first, so the wide scan can skip nearly every block of the files.
+    """
+    last = table.select(order_by).orderBy(order_by).limit(n).agg(F.max(order_by)).scalar()
+    return table.where(F.col(order_by) <= last).orderBy(order_by).limit(n)
 
 
 def distinct_values(table: DataFrame, column: str, n: int = 20) -> DataFrame:
@@ -94,7 +101,7 @@ def integrity_report(raw: Mapping[str, DataFrame], year: int = AUDIT_YEAR) -> Da
     """
     findings = [_value_checks(table, raw[table], year) for table in FACT_TABLES]
     findings += [_repeated_ids(table, raw[table]) for table in FACT_TABLES]
-    findings.append(_dangling_keys(raw))
+    findings += [_dangling_keys(raw, master) for master in _KEY_ENDINGS]
     counts = ("row_count", "null_count", "invalid_count")
     return (
         union_all(findings)
@@ -145,33 +152,29 @@ def _repeated_ids(table: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def _master_of(column: str) -> str | None:
-    if column.endswith("_by"):
-        return "dim_user"
-    return {"vendor_id": "dim_vendor", "po_id": "fact_purchase_order"}.get(column)
-
+def _dangling_keys(raw: Mapping[str, DataFrame], master: str) -> DataFrame:
+    """For each column that points at ``master``, the rows whose key the master lacks.
 
-def _dangling_keys(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows per column whose key its master lacks. Keys are counted first, then looked up once."""
-    uses, masters = [], set()
-    for table in FACT_TABLES:
-        columns = [column for column in RAW_SCHEMAS[table].names[1:] if _master_of(column)]
-        masters.update(map(_master_of, columns))
-        cells = ", ".join(f"'{table}', '{name}', '{_master_of(name)}', {name}" for name in columns)
-        uses.append(
-            raw[table].selectExpr(
-                f"stack({len(columns)}, {cells}) AS (table_name, column_name, master, key)"
-            )
-        )
-    known = union_all(
-        raw[master].selectExpr(f"'{master}' AS master", f"{id_column(master)} AS key")
-        for master in sorted(masters)
+    Keys and their uses meet in one pre-aggregated shuffle, so a hot key costs no more than another.
+    """
+    uses = [
+        (table, column)
+        for table in FACT_TABLES
+        for column in RAW_SCHEMAS[table].names[1:]
+        if column.endswith(_KEY_ENDINGS[master])
+    ]
+    sightings = union_all(
+        raw[table].selectExpr(f"{column} AS key", f"{use} AS use")
+        for use, (table, column) in enumerate([(master, id_column(master)), *uses], start=-1)
+    )
+    counts = ", ".join(f"count_if(use = {use})" for use in range(len(uses)))
+    findings = ", ".join(
+        f"'{table}', '{column}', counts[{use}]" for use, (table, column) in enumerate(uses)
     )
     return (
-        union_all(uses)
-        .where(F.isnotnull("key"))
-        .groupBy("table_name", "column_name", "master", "key")
-        .agg(F.count("*").alias("invalid_count"))
-        .join(known, ["master", "key"], "left_anti")
-        .drop("master", "key")
+        sightings.where(F.isnotnull("key"))
+        .groupBy("key")
+        .agg(F.expr("min(use) >= 0 AS is_dangling"), F.expr(f"array({counts}) AS counts"))
+        .where("is_dangling")
+        .selectExpr(f"stack({len(uses)}, {findings}) AS (table_name, column_name, invalid_count)")
     )

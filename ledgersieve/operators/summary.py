@@ -1,15 +1,17 @@
 """The headline figures of a whole audit, and the items of its dashboard."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.money import MONEY_TOTAL, money_sum, rounded_percent
+from ledgersieve.functions.rows import union_all
 from ledgersieve.operators import concentration, timing
 from ledgersieve.operators.benford import benford_deviation
-from ledgersieve.operators.duties import sod_conflict_rate
-from ledgersieve.functions.rows import union_all
+from ledgersieve.operators.duties import sod_conflicts
+from ledgersieve.operators.matching import match_summary
 from ledgersieve.thresholds import DEFAULTS, Thresholds
 
 # The rows of the two summaries, in the order in which they are shown.
@@ -28,56 +30,62 @@ METRICS = (
 CATEGORIES = ("vendor_concentration", "duplicate_awards", "year_end_timing")
 
 
-def executive_summary(
-    spend: DataFrame,
-    monthly: DataFrame,
-    duplicates: DataFrame,
-    entries: DataFrame,
-    match_summary: DataFrame,
-    thresholds: Thresholds = DEFAULTS,
-) -> DataFrame:
-    """The ten ``METRICS`` as ``metric`` and ``value``.
+@dataclass(frozen=True)
+class AwardResults:
+    """The results of ``vendor_spend``, ``monthly_spend`` and ``near_duplicate_awards``."""
+
+    spend: DataFrame
+    monthly: DataFrame
+    duplicates: DataFrame
 
-    The first three inputs are ``vendor_spend``, ``monthly_spend`` and ``near_duplicate_awards``.
-    """
+
+def award_metrics(results: AwardResults, thresholds: Thresholds = DEFAULTS) -> DataFrame:
+    """The six ``METRICS`` on awards, as ``metric`` and ``value``."""
     total_spend = money_sum("total_spend")
-    figures = [
-        _metrics(
-            spend,
-            awards_analyzed=_count("award_count"),
-            total_spend=total_spend,
-            largest_vendor_share_pct=rounded_percent(F.max("total_spend"), total_spend),
-        ),
-        _metrics(
-            concentration.top_vendor_concentration(spend, thresholds),
-            top_vendor_share_pct=F.col("top_share_pct"),
-        ),
-        _metrics(duplicates, duplicate_awards=F.count("*")),
-        _metrics(
-            timing.year_end_spike(monthly, thresholds), year_end_spike_ratio=F.col("spike_ratio")
-        ),
-        _metrics(
-            benford_deviation(entries, thresholds),
-            entries_analyzed=_count("entry_count"),
-            benford_flagged_digits=F.count_if("is_flagged"),
-        ),
-        _metrics(sod_conflict_rate(entries), sod_conflicts=F.col("conflict_count")),
-        _metrics(match_summary, match_exceptions=F.col("mismatch_count")),
-    ]
-    return union_all(figures)
+    top_slice = concentration.top_vendor_concentration(results.spend, thresholds)
+    spike = timing.year_end_spike(results.monthly, thresholds)
+    return union_all(
+        [
+            _metrics(
+                results.spend,
+                awards_analyzed=_count("award_count"),
+                total_spend=total_spend,
+                largest_vendor_share_pct=rounded_percent(F.max("total_spend"), total_spend),
+            ),
+            _metrics(top_slice, top_vendor_share_pct=F.col("top_share_pct")),
+            _metrics(results.duplicates, duplicate_awards=F.count("*")),
+            _metrics(spike, year_end_spike_ratio=F.col("spike_ratio")),
+        ]
+    )
+
+
+def ledger_metrics(entries: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
+    """The three ``METRICS`` on the journal."""
+    digits = _metrics(
+        benford_deviation(entries, thresholds),
+        entries_analyzed=_count("entry_count"),
+        benford_flagged_digits=F.count_if("is_flagged"),
+    )
+    return digits.union(_metrics(sod_conflicts(entries), sod_conflicts=F.count("*")))
 
 
-def findings_by_category(
-    spend: DataFrame, monthly: DataFrame, duplicates: DataFrame, thresholds: Thresholds = DEFAULTS
+def match_metrics(
+    orders: DataFrame, receipts: DataFrame, invoices: DataFrame, thresholds: Thresholds = DEFAULTS
 ) -> DataFrame:
+    """The one of the ``METRICS`` on the three-way match."""
+    counts = match_summary(orders, receipts, invoices, thresholds)
+    return _metrics(counts, match_exceptions=F.col("mismatch_count"))
+
+
+def findings_by_category(results: AwardResults, thresholds: Thresholds = DEFAULTS) -> DataFrame:
     """``flagged_count`` for each of the three award tests in ``CATEGORIES``."""
-    tiers = concentration.vendor_risk_tiers(concentration.with_share(spend, spend), thresholds)
+    shares = concentration.with_share(results.spend, results.spend)
+    is_risky = F.col("risk_flag") != concentration.LOW_RISK
+    is_year_end = F.col("month") == thresholds.year_end_month
     counts = [
-        tiers.agg(F.count_if(F.col("risk_flag") != concentration.LOW_RISK)),
-        duplicates.agg(F.count("*")),
-        monthly.agg(
-            _count(F.when(F.col("month") == thresholds.year_end_month, F.col("award_count")))
-        ),
+        concentration.vendor_risk_tiers(shares, thresholds).agg(F.count_if(is_risky)),
+        results.duplicates.agg(F.count("*")),
+        results.monthly.agg(_count(F.when(is_year_end, F.col("award_count")))),
     ]
     return union_all(
         count.toDF("flagged_count").select(F.lit(category).alias("category"), "flagged_count")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgersieve.functions.draws import Draws
 from ledgersieve.functions.money import money_sum, rounded_ratio
-from ledgersieve.functions.rows import row_digest
+from ledgersieve.functions.rows import fingerprint
 from ledgersieve.operators.concentration import spend_measures
 from ledgersieve.scaling.ordering import top_rows
 from ledgersieve.schemas import AWARD_COLUMNS
@@ -76,7 +76,7 @@ def year_end_sample(
 ) -> DataFrame:
     """A simple random sample of ``n`` year-end awards, with the size of their population."""
     population = year_end_awards(awards, thresholds).select(*awards.columns)
-    ticket = Draws(row_digest(AWARD_COLUMNS), seed).bits("year-end sample")
+    ticket = Draws(F.struct(*fingerprint(AWARD_COLUMNS)), seed).bits("year-end sample")
     drawn = top_rows(
         population.withColumn("_ticket", ticket), n, ["_ticket", *AWARD_COLUMNS], "sample_no"
     )

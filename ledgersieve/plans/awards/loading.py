@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgersieve.operators import actions, cleaning, profiling, sketches
 from ledgersieve.plans.layers import BRONZE_AWARDS, SILVER_AWARDS
-from ledgersieve.session import checkpoint, run_concurrently
+from ledgersieve.session import run_concurrently
 from ledgersieve.sources import pages
 from ledgersieve.sources.extract import Extract
 from ledgersieve.sources.warehouse import Output, Warehouse, save_and_report
@@ -35,14 +35,12 @@ def award_pages_ingest(spark: SparkSession, source: str, output: Output = None)
 
 def load_bronze_awards(warehouse: Warehouse, responses: DataFrame, report_pulls: bool) -> DataFrame:
     """Write the bronze and quarantine tables, and on request the list of incomplete pulls."""
-    latest = pages.latest_pages(responses)
     builders = {
-        BRONZE_AWARDS: lambda: pages.page_records(latest),
+        BRONZE_AWARDS: lambda: pages.latest_records(responses),
         QUARANTINED_RESPONSES: lambda: pages.unusable_responses(responses),
     }
     if report_pulls:
-        latest = checkpoint(latest)
-        builders[INCOMPLETE_PULLS] = lambda: pages.incomplete_pulls(pages.page_manifest(latest))
+        builders[INCOMPLETE_PULLS] = lambda: pages.incomplete_pulls(responses)
     written = warehouse.replace_all(builders)
     for table, row_count in profiling.table_row_counts(written).collect():
         log.info("%s: %d rows written", table, row_count)
@@ -51,7 +49,7 @@ def load_bronze_awards(warehouse: Warehouse, responses: DataFrame, report_pulls:
 
 def page_manifest(spark: SparkSession, source: str) -> DataFrame:
     """Show page by page whether each pull from the API is complete or was cut short."""
-    return pages.page_manifest(pages.latest_pages(pages.read_responses(spark, source)))
+    return pages.page_manifest(pages.read_responses(spark, source))
 
 
 def scope_award_population(
@@ -91,7 +89,8 @@ def rejected_awards(spark: SparkSession, source: str, output: Output = None) ->
 def cleaning_report(spark: SparkSession, source: str) -> DataFrame:
     """Count the award rows and distinct names before and after cleaning."""
     bronze = _bronze(spark, source)
-    return profiling.cleaning_report(bronze, cleaning.build_silver_awards(bronze))
+    silver = cleaning.silver_award_columns(bronze, ["recipient_name_clean"])
+    return profiling.cleaning_report(bronze, silver)
 
 
 def raw_recipient_names(spark: SparkSession, source: str, n: int = 20) -> DataFrame:

@@ -28,6 +28,8 @@ from ledgersieve.sources.pages import read_responses
 from ledgersieve.sources.warehouse import Output, Warehouse
 from ledgersieve.thresholds import DEFAULT_SCOPE, DEFAULT_SEED, DEFAULTS, AwardScope, Thresholds
 
+_RECIPIENT, _START = "recipient_name_clean", "start_date_parsed"
+
 
 def award_audit_from_pages(
     spark: SparkSession, source: str, output: Output = None, thresholds: Thresholds = DEFAULTS
@@ -57,20 +59,19 @@ def vendor_concentration_audit(
 
 def top_vendors(spark: SparkSession, source: str, n: int = 15) -> DataFrame:
     """List the recipients with the highest spend."""
-    return concentration.top_vendors(concentration.vendor_spend(Silver(spark, source).awards), n)
+    return concentration.top_vendors(_vendor_spend(spark, source), n)
 
 
 def top_vendor_concentration(
     spark: SparkSession, source: str, thresholds: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Measure the share of all spend that the top slice of recipients holds."""
-    spend = concentration.vendor_spend(Silver(spark, source).awards)
-    return concentration.top_vendor_concentration(spend, thresholds)
+    return concentration.top_vendor_concentration(_vendor_spend(spark, source), thresholds)
 
 
 def recipient_entity_groups(spark: SparkSession, source: str) -> DataFrame:
     """Merge names that differ by a typing slip or a second suffix, to show each firm's spend."""
-    return entities.recipient_entity_groups(Silver(spark, source).awards)
+    return entities.recipient_entity_groups(Silver(spark, source).award_amounts(_RECIPIENT))
 
 
 def duplicate_awards_audit(
@@ -98,14 +99,16 @@ def near_duplicate_pairs(
     spark: SparkSession, source: str, thresholds: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Find every pair of a recipient's awards within the duplicate limits, neighbours or not."""
-    return duplicate_cases.near_duplicate_pairs(Silver(spark, source).awards, thresholds)
+    awards = Silver(spark, source).award_amounts(_RECIPIENT, _START, "award_id")
+    return duplicate_cases.near_duplicate_pairs(awards, thresholds)
 
 
 def duplicate_award_clusters(
     spark: SparkSession, source: str, thresholds: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Join chains of near-duplicate awards into cases that an auditor can handle as one."""
-    return duplicate_cases.duplicate_award_clusters(Silver(spark, source).awards, thresholds)
+    awards = Silver(spark, source).award_amounts(_RECIPIENT, _START, "award_id")
+    return duplicate_cases.duplicate_award_clusters(awards, thresholds)
 
 
 def recurring_award_series(
@@ -124,12 +127,12 @@ def year_end_timing_audit(
 
 def monthly_spend(spark: SparkSession, source: str) -> DataFrame:
     """Total the spend per month of the year, with all years pooled."""
-    return timing.monthly_spend(Silver(spark, source).awards)
+    return timing.monthly_spend(Silver(spark, source).award_amounts(_START))
 
 
 def spend_trend(spark: SparkSession, source: str, grain: str = "month") -> DataFrame:
     """Total the spend over time, by calendar month or another grain."""
-    return timing.spend_trend(Silver(spark, source).awards, grain)
+    return timing.spend_trend(Silver(spark, source).award_amounts(_START), grain)
 
 
 def year_end_spike(
@@ -157,7 +160,8 @@ def year_end_effect_model(
     scope: AwardScope = DEFAULT_SCOPE,
 ) -> DataFrame:
     """Separate each sub-agency's year-end spending from its general trend."""
-    return year_end_effect(Silver(spark, source).awards, thresholds, scope)
+    awards = Silver(spark, source).award_amounts("awarding_sub_agency", _START)
+    return year_end_effect(awards, thresholds, scope)
 
 
 def agency_year_risk_profile(
@@ -165,3 +169,7 @@ def agency_year_risk_profile(
 ) -> DataFrame:
     """Compare the three award tests across sub-agencies and fiscal years."""
     return risk_profiles.agency_year_risk_profile(Silver(spark, source).awards, thresholds)
+
+
+def _vendor_spend(spark: SparkSession, source: str) -> DataFrame:
+    return concentration.vendor_spend(Silver(spark, source).award_amounts(_RECIPIENT))

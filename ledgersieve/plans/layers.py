@@ -1,7 +1,7 @@
 """The silver tables that the tests read, and the six gold tables of findings made from them."""
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +15,7 @@ from ledgersieve.operators import (
     timing,
 )
 from ledgersieve.schemas import ERP_TABLES, MONEY_COLUMNS, SILVER_AWARD_COLUMNS
+from ledgersieve.session import run_concurrently
 from ledgersieve.sources.extract import Extract
 from ledgersieve.sources.warehouse import Output, Warehouse, save_and_report
 from ledgersieve.thresholds import Thresholds
@@ -53,6 +54,7 @@ class Silver:
     """The silver tables at a location: as stored by an earlier job, or else cleaned on the fly."""
 
     def __init__(self, spark: SparkSession, location: str | Warehouse):
+        self.spark = spark
         self._extract = Extract(spark, location)
 
     @cached_property
@@ -60,6 +62,13 @@ class Silver:
         """The distinct valid awards."""
         return self._table(BRONZE_AWARDS).select(*SILVER_AWARD_COLUMNS)
 
+    def award_amounts(self, *columns: str) -> DataFrame:
+        """``award_amount`` and a few more columns of ``awards``, which is cheaper to clean."""
+        if self._extract.has(SILVER_AWARDS):
+            return self.awards.select("award_amount", *columns)
+        bronze = self._extract.read(BRONZE_AWARDS)
+        return cleaning.silver_award_columns(bronze, ["award_amount", *columns])
+
     @cached_property
     def vendors(self) -> DataFrame:
         """The vendor master."""
@@ -93,7 +102,8 @@ class Silver:
     @property
     def documents(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Orders, receipts and invoices: the three sides of the match."""
-        return self.orders, self.receipts, self.invoices
+        sides = {name: partial(getattr, self, name) for name in ("orders", "receipts", "invoices")}
+        return tuple(run_concurrently(self.spark, sides).values())
 
     def _table(self, raw_name: str) -> DataFrame:
         if self._extract.has(SILVER_NAMES[raw_name]):
@@ -104,7 +114,9 @@ class Silver:
 def gold_builders(silver: Silver, thresholds: Thresholds) -> dict[str, Callable[[], DataFrame]]:
     """For each gold table, the audit test that fills it."""
     return {
-        GOLD_CONCENTRATION: lambda: concentration.vendor_concentration(silver.awards, thresholds),
+        GOLD_CONCENTRATION: lambda: concentration.vendor_concentration(
+            silver.award_amounts("recipient_name_clean"), thresholds
+        ),
         GOLD_DUPLICATES: lambda: duplicates.near_duplicate_awards(silver.awards, thresholds),
         GOLD_TIMING: lambda: timing.year_end_awards(silver.awards, thresholds),
         GOLD_BENFORD: lambda: benford.benford_distribution(silver.entries),

@@ -1,10 +1,9 @@
 """The audit's results at a glance, and the tables that a dashboard reads."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersieve.operators import concentration, duplicates, matching, summary, timing
+from ledgersieve.functions.rows import union_all
+from ledgersieve.operators import concentration, duplicates, summary, timing
 from ledgersieve.plans.layers import Silver
 from ledgersieve.session import checkpoint, run_concurrently
 from ledgersieve.sources.warehouse import Output, Warehouse
@@ -18,30 +17,28 @@ def executive_summary(
     spark: SparkSession, source: str, thresholds: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Give the ten headline figures of the whole audit."""
-    silver = Silver(spark, source)
-    return _summary(silver, _shared_award_results(silver, thresholds), thresholds)
+    return _headline_figures(Silver(spark, source), thresholds)[0]
 
 
 def findings_by_category(
     spark: SparkSession, source: str, thresholds: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Compare the numbers of findings of the three award tests."""
-    results = _award_results(Silver(spark, source).awards, thresholds)
-    return summary.findings_by_category(**results, thresholds=thresholds)
+    results = _award_results(Silver(spark, source), thresholds)
+    return summary.findings_by_category(results, thresholds)
 
 
 def dashboard_refresh(
     spark: SparkSession, source: str, output: Output = None, thresholds: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Replace the five dashboard tables from one reading of the awards, and list their items."""
-    silver = Silver(spark, source)
-    results = _shared_award_results(silver, thresholds)
+    figures, results = _headline_figures(Silver(spark, source), thresholds)
     widgets = {
-        "summary": lambda: _summary(silver, results, thresholds),
-        "findings": lambda: summary.findings_by_category(**results, thresholds=thresholds),
-        "top_vendors": lambda: concentration.top_vendors(results["spend"], DASHBOARD_VENDORS),
-        "monthly_spend": lambda: results["monthly"],
-        "duplicates": lambda: duplicates.top_duplicate_awards(results["duplicates"]),
+        "summary": lambda: figures,
+        "findings": lambda: summary.findings_by_category(results, thresholds),
+        "top_vendors": lambda: concentration.top_vendors(results.spend, DASHBOARD_VENDORS),
+        "monthly_spend": lambda: results.monthly,
+        "duplicates": lambda: duplicates.top_duplicate_awards(results.duplicates),
     }
     written = Warehouse.at(spark, output).replace_all(
         {TABLE_PREFIX + widget: build for widget, build in widgets.items()}
@@ -49,27 +46,30 @@ def dashboard_refresh(
     return summary.dashboard_items({widget: written[TABLE_PREFIX + widget] for widget in widgets})
 
 
-def _award_results(awards: DataFrame, thresholds: Thresholds) -> dict[str, DataFrame]:
-    return {
-        "spend": concentration.vendor_spend(awards),
-        "monthly": timing.monthly_spend(awards),
-        "duplicates": duplicates.near_duplicate_awards(awards, thresholds),
+def _award_results(silver: Silver, thresholds: Thresholds) -> summary.AwardResults:
+    """The three award results, each computed once from one reading of the awards."""
+    awards = checkpoint(silver.awards)
+    tests = {
+        "spend": lambda: checkpoint(concentration.vendor_spend(awards)),
+        "monthly": lambda: checkpoint(timing.monthly_spend(awards)),
+        "duplicates": lambda: checkpoint(duplicates.near_duplicate_awards(awards, thresholds)),
     }
+    return summary.AwardResults(**run_concurrently(silver.spark, tests))
 
 
-def _shared_award_results(silver: Silver, thresholds: Thresholds) -> dict[str, DataFrame]:
-    """The award results computed once, for use by several separate actions."""
-    awards = checkpoint(silver.awards)
-    results = _award_results(awards, thresholds)
-    return run_concurrently(
-        awards.sparkSession, {name: partial(checkpoint, rows) for name, rows in results.items()}
-    )
+def _headline_figures(
+    silver: Silver, thresholds: Thresholds
+) -> tuple[DataFrame, summary.AwardResults]:
+    """The ten figures and the award results behind them. The three areas run side by side."""
 
+    def awards() -> tuple[DataFrame, summary.AwardResults]:
+        results = _award_results(silver, thresholds)
+        return summary.award_metrics(results, thresholds), results
 
-def _summary(silver: Silver, results: dict[str, DataFrame], thresholds: Thresholds) -> DataFrame:
-    return summary.executive_summary(
-        **results,
-        entries=silver.entries,
-        match_summary=matching.match_summary(*silver.documents, thresholds),
-        thresholds=thresholds,
-    )
+    areas = {
+        "awards": awards,
+        "ledger": lambda: checkpoint(summary.ledger_metrics(silver.entries, thresholds)),
+        "match": lambda: checkpoint(summary.match_metrics(*silver.documents, thresholds)),
+    }
+    (award_figures, results), *others = run_concurrently(silver.spark, areas).values()
+    return union_all([award_figures, *others]), results

@@ -16,12 +16,15 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgersieve.scaling.sizing import estimated_bytes
 from ledgersieve.scaling.skew import max_group_rows, rows_with_keys
-from ledgersieve.session import checkpoint
+from ledgersieve.session import checkpoint, fresh_folder
 
 # Ship the finishing task's code with the task, so that executors need not install this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_RUNAWAY_ESTIMATE = 2**512
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node on an edge between two different nodes.
@@ -30,14 +33,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     removes a constant share of the nodes, even along a chain (Bögeholz, Brand and Todor, ICDE 2020).
     """
     limit = max_group_rows(edges.sparkSession)
-    edges = checkpoint(edges.where("src != dst"))
+    edges = _save(edges.where("src != dst"))
     mergers = []
     for step in count():
         ends = F.array("src", "dst")
         neighbours = edges.withColumn("node", F.explode(ends)).withColumn("other", F.explode(ends))
-        merger = checkpoint(neighbours.groupBy("node").agg(_first("other", step).alias("label")))
+        merger = _save(neighbours.groupBy("node").agg(_first("other", step).alias("label")))
         mergers.append(merger)
-        edges = checkpoint(
+        edges = _save(
             _label_ends(edges, merger)
             .where("src_label != dst_label")
             .select(
@@ -65,13 +68,13 @@ def strongly_connected_components(arrows: DataFrame) -> DataFrame:
     arrows = arrows.where("src != dst").select("src", "dst")
     found = []
     for step in count():
-        arrows = checkpoint(_without_loose_ends(arrows))
+        arrows = _save(_without_loose_ends(arrows))
         if arrows.count() <= limit:
             break
         labels = _first_reachable(arrows, step)
         settled = labels.where("label.upstream = label.downstream")
         found.append(settled.select("node", F.col("label.upstream").alias("label")))
-        arrows = checkpoint(
+        arrows = _save(
             _label_ends(arrows, labels.where("label.upstream != label.downstream"))
             .where("src_label = dst_label")
             .select("src", "dst")
@@ -80,6 +83,19 @@ def strongly_connected_components(arrows: DataFrame) -> DataFrame:
     return components.withColumnRenamed("label", "component")
 
 
+def _save(frame: DataFrame) -> DataFrame:
+    """Cut the lineage after a pass.
+
+    A checkpoint inherits its plan's size estimate, and each join multiplies two of those. In a loop
+    the number soon has millions of digits and stalls the planner. A written table resets it.
+    """
+    if estimated_bytes(frame) < _RUNAWAY_ESTIMATE:
+        return checkpoint(frame)
+    path = fresh_folder(frame.sparkSession)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _priority(node: str, step: int) -> Column:
     return F.xxhash64(F.lit(step), node)
 
@@ -114,7 +130,7 @@ def _first_reachable(arrows: DataFrame, step: int) -> DataFrame:
     which doubles the distance covered by each pass along a long cycle.
     """
     links = arrows.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, src, dst)")
-    labels = checkpoint(
+    labels = _save(
         links.select("forward", F.explode(F.array("src", "dst")).alias("node"))
         .distinct()
         .withColumn("label", F.col("node"))
@@ -123,7 +139,7 @@ def _first_reachable(arrows: DataFrame, step: int) -> DataFrame:
     priority_sum = F.sum(_priority("label", step).cast("decimal(38,0)"))
     before, after = None, labels.agg(priority_sum).first()[0]
     while after != before:
-        labels = checkpoint(
+        labels = _save(
             links.union(labels.select("forward", "label", "node"))
             .join(labels.toDF("forward", "src", "label"), ["forward", "src"])
             .groupBy("forward", F.col("dst").alias("node"))
@@ -132,7 +148,7 @@ def _first_reachable(arrows: DataFrame, step: int) -> DataFrame:
         before, after = after, labels.agg(priority_sum).first()[0]
     upstream = F.max_by("label", "forward").alias("upstream")
     downstream = F.min_by("label", "forward").alias("downstream")
-    return checkpoint(labels.groupBy("node").agg(F.struct(upstream, downstream).alias("label")))
+    return _save(labels.groupBy("node").agg(F.struct(upstream, downstream).alias("label")))
 
 
 def _finish_in_task(arrows: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from ledgersieve.session import checkpoint
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
+# Many small blocks hash evenly onto the tasks, and cost only one borrowed row each.
+_BLOCK_ROWS = 2048
 
 
 def top_rows(
@@ -70,7 +72,7 @@ def _look_back_in_blocks(
     frame: DataFrame, group: Sequence[str], order: Sequence[str], previous: Mapping[str, str]
 ) -> DataFrame:
     """Cut the sorted rows into equal blocks, each of which borrows the row before its first."""
-    size = max_group_rows(frame.sparkSession)
+    size = min(_BLOCK_ROWS, max_group_rows(frame.sparkSession))
     own_block = F.expr(f"(_row - 1) div {size}")
     successor_block = F.expr(f"_row div {size}")
     blocks = number_rows(frame, [*group, *order], "_row").withColumn(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.draws import Draws
+from ledgersieve.scaling.sizing import estimated_bytes
 from ledgersieve.session import checkpoint, shuffle_partitions
 
 MAX_GROUP_ROWS_SETTING = "spark.ledgersieve.maxGroupRows"
@@ -69,11 +70,6 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """The optimizer's estimate of the size of ``frame``. No job runs."""
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def find_hot_keys(
     frame: DataFrame, keys: Sequence[str], row_id: Sequence[str], max_rows: int | None = None
 ) -> HotKeys | None:

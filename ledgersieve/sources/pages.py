@@ -2,9 +2,12 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgersieve.functions.flags import holds
+from ledgersieve.scaling.sizing import spread
 from ledgersieve.schemas import RAW_SCHEMAS
+from ledgersieve.session import checkpoint
 from ledgersieve.sources.extract import Extract
 
 # The API's label for each award column.
@@ -23,15 +26,15 @@ API_LABELS = {
 HTTP_OK = 200
 
 _PAGE = ("pull_id", "page_number")
+_RECENCY = ("fetched_at", "response_id")
 _PAGES_PER_BLOCK = 65_536
 
-# The amount stays a variant, so that a number can be told from a text that looks like one.
-_RECORD_SCHEMA = "struct<{}>".format(
-    ", ".join(
-        f"`{label}`: {'variant' if column == 'award_amount' else 'string'}"
-        for column, label in API_LABELS.items()
-    )
+# A page is parsed in two steps, so that one odd record cannot spoil the others.
+_PAGE_SCHEMA = "results array<string>, page_metadata struct<page: int, hasNext: boolean>"
+_RECORD_SCHEMA = T.StructType(
+    [T.StructField(API_LABELS[field.name], field.dataType) for field in RAW_SCHEMAS["bronze_awards"]]
 )
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_responses(spark: SparkSession, location: str) -> DataFrame:
@@ -54,7 +57,7 @@ def read_landed_pages(spark: SparkSession, folder: str) -> DataFrame:
     if landed.isEmpty():
         raise FileNotFoundError(f"no landed responses in {folder}")
     path = F.col("_metadata.file_path")
-    page = F.try_variant_get(F.try_parse_json("value"), "$.page_metadata.page", "int")
+    page = F.from_json("value", _PAGE_SCHEMA, _STRICT_JSON)["page_metadata"]["page"]
     pull = F.when(page.isNull(), path).otherwise(F.regexp_replace(path, "[^/]*$", ""))
     return landed.select(
         F.xxhash64(path).alias("response_id"),
@@ -74,56 +77,44 @@ def unusable_responses(responses: DataFrame) -> DataFrame:
         .otherwise("not_a_json_object")
     )
     columns = RAW_SCHEMAS["award_pages"].names
-    return responses.where(_document().isNull()).select(*columns, reason.alias("reason"))
+    return responses.where(~_is_usable()).select(*columns, reason.alias("reason"))
 
 
 def all_records(responses: DataFrame) -> DataFrame:
     """The ten award columns of every usable response's records, earlier fetches of a page too."""
-    return page_records(responses.select(_document().alias("document")))
-
+    return _records_of(responses.where(_is_usable()))
 
-def latest_pages(responses: DataFrame) -> DataFrame:
-    """One row per pull and page, with its latest usable response as ``document``, or null."""
-    parsed = responses.withColumn("document", _document())
-    recency = F.struct(F.isnotnull("document"), "fetched_at", "response_id")
-    return parsed.groupBy(*_PAGE).agg(
-        F.count("*").alias("response_count"), F.max_by("document", recency).alias("document")
-    )
 
-
-def page_records(pages: DataFrame) -> DataFrame:
-    """The ten award columns of each object in the ``results`` of every page's ``document``."""
-    return _award_columns(pages.select(F.explode(_results(_RECORD_SCHEMA)).alias("record")))
+def latest_records(responses: DataFrame) -> DataFrame:
+    """The ten award columns of the records in each page's latest usable response."""
+    latest = F.max_by("body", F.struct(*_RECENCY)).alias("body")
+    return _records_of(responses.where(_is_usable()).groupBy(*_PAGE).agg(latest))
 
 
 def load_records(records: DataFrame, column: str = "value") -> DataFrame:
-    """The ten award columns from a column that holds one JSON record per row, as in JSON Lines."""
-    record = F.try_variant_get(F.try_parse_json(column), "$", _RECORD_SCHEMA)
-    return _award_columns(records.select(record.alias("record")))
+    """The ten award columns from a column with one JSON record per row, as in JSON Lines.
+
+    Rows that are not objects are left out. Unknown keys are ignored, and a missing key or an
+    amount that is not a number gives a null in that column alone.
+    """
+    record = F.from_json(column, _RECORD_SCHEMA, _STRICT_JSON)
+    # Expanding by a generator keeps later filters from parsing the text once more per column.
+    parsed = records.where(_is_object(F.col(column))).select(F.inline(F.array(record)))
+    return parsed.withColumnsRenamed({label: name for name, label in API_LABELS.items()})
 
 
-def page_manifest(pages: DataFrame) -> DataFrame:
-    """For each of ``latest_pages``: its records, the pull's running total, and what is missing.
+def page_manifest(responses: DataFrame) -> DataFrame:
+    """One row per pull and page: its records, the pull's running total, and what is missing.
 
     Running totals are taken within blocks of page numbers and then offset, so that no window holds
     more than 65,536 rows however long a pull is.
     """
-    has_next = F.try_variant_get("document", "$.page_metadata.hasNext", "variant")
-    counted = pages.select(
-        *_PAGE,
-        F.floor(F.col("page_number") / _PAGES_PER_BLOCK).alias("block"),
-        "response_count",
-        F.isnotnull("document").alias("is_loaded"),
-        F.coalesce(F.array_size(F.array_compact(_results("struct<>"))), F.lit(0))
-        .cast("bigint")
-        .alias("record_count"),
-        holds(F.to_json(has_next) == "true").alias("has_next"),
-    )
-    is_open_ended = ~F.col("is_loaded") | F.col("has_next")
+    block = F.floor(F.col("page_number") / _PAGES_PER_BLOCK)
+    counted = _page_counts(responses).withColumn("block", block)
     blocks = counted.groupBy("pull_id", "block").agg(
         F.sum("record_count").alias("records"),
         F.count_if(F.col("is_loaded") & (F.col("page_number") >= 1)).alias("loaded"),
-        F.max(F.struct("page_number", is_open_ended.alias("is_open_ended"))).alias("last"),
+        F.max(F.struct("page_number", "is_open_ended")).alias("last"),
     )
     pull = Window.partitionBy("pull_id")
     pulls = blocks.select(
@@ -147,46 +138,62 @@ def page_manifest(pages: DataFrame) -> DataFrame:
     )
 
 
-def incomplete_pulls(manifest: DataFrame) -> DataFrame:
+def incomplete_pulls(responses: DataFrame) -> DataFrame:
     """One row per pull with failed or missing pages, or that stopped before its end."""
+    is_numbered = F.col("page_number") >= 1
     last_page = F.max("page_number")
-    present = F.count_if(F.col("page_number") >= 1)
     return (
-        manifest.where(~F.col("pull_complete"))
+        _page_counts(responses)
         .groupBy("pull_id")
         .agg(
             last_page.alias("last_page"),
-            F.count_if(~F.col("is_loaded")).alias("failed_pages"),
-            (F.greatest(last_page, F.lit(0)) - present).alias("missing_pages"),
-            F.bool_or("is_truncated").alias("is_truncated"),
+            F.count_if(is_numbered & ~F.col("is_loaded")).alias("failed_pages"),
+            (F.greatest(last_page, F.lit(0)) - F.count_if(is_numbered)).alias("missing_pages"),
+            F.max_by("is_open_ended", "page_number").alias("is_truncated"),
         )
+        .where("failed_pages > 0 OR missing_pages > 0 OR is_truncated")
     )
 
 
-def _document() -> Column:
-    """The parsed body of a usable response: status 200 and one complete JSON object. Else null.
+def _is_usable() -> Column:
+    """Whether a response has status 200 and one complete JSON object as its body.
 
-    Spark's parser ignores whatever follows the first value. Inside an array such a tail is an
-    error or a second element, so the body is parsed as an array that must have one element.
+    Spark's parser ignores whatever follows the first value. So the body is put in an array before
+    an end mark, and the parser must find just one object and then that mark.
     """
-    body = F.col("body")
-    may_be_object = (F.col("status_code") == HTTP_OK) & body.rlike(r"(?s)\A\s*\{.*\}\s*\z")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    values = F.when(may_be_object, F.try_variant_get(wrapped, "$", "array<variant>"))
-    return F.get(values, F.when(F.array_size(values) == 1, 0))
-
-
-def _results(record_schema: str) -> Column:
-    """The ``results`` array of a document. Elements that are not objects are null."""
-    return F.try_variant_get("document", "$.results", f"array<{record_schema}>")
-
-
-def _award_columns(records: DataFrame) -> DataFrame:
-    record = F.col("record")
-    columns = {column: record[label] for column, label in API_LABELS.items()}
-    amount = columns["award_amount"]
-    is_number = F.schema_of_variant(amount).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    columns["award_amount"] = F.when(is_number, amount.try_cast("double"))
-    return records.where(record.isNotNull()).select(
-        *(value.alias(name) for name, value in columns.items())
+    end_mark = '{"end_of_body":true}'
+    wrapped = F.concat(F.lit("["), "body", F.lit(f",{end_mark}]"))
+    outline = F.to_json(F.from_json(wrapped, "array<struct<end_of_body: boolean>>", _STRICT_JSON))
+    return holds((F.col("status_code") == HTTP_OK) & (outline == f"[{{}},{end_mark}]"))
+
+
+def _page() -> Column:
+    return F.from_json("body", _PAGE_SCHEMA, _STRICT_JSON)
+
+
+def _is_object(text: Column) -> Column:
+    return text.rlike(r"\A\s*\{")
+
+
+def _records_of(usable: DataFrame) -> DataFrame:
+    # The outer form spares the test for an empty array, which would parse each body twice.
+    return load_records(spread(usable).select(F.explode_outer(_page()["results"]).alias("value")))
+
+
+def _page_counts(responses: DataFrame) -> DataFrame:
+    """Each page's responses, and what its latest usable one holds. Bodies are parsed once."""
+    parsed = spread(responses).select(*_PAGE, *_RECENCY, F.when(_is_usable(), _page()).alias("page"))
+    records = F.array_size(F.filter("page.results", _is_object))
+    outline = F.struct(
+        F.isnotnull("page").alias("is_loaded"),
+        *_RECENCY,
+        F.coalesce(records, F.lit(0)).cast("bigint").alias("record_count"),
+        holds(F.col("page.page_metadata.hasNext")).alias("has_next"),
+    )
+    return (
+        checkpoint(parsed.select(*_PAGE, outline.alias("outline")))
+        .groupBy(*_PAGE)
+        .agg(F.count("*").alias("response_count"), F.max("outline").alias("latest"))
+        .select(*_PAGE, "response_count", "latest.*")
+        .withColumn("is_open_ended", F.expr("has_next OR NOT is_loaded"))
     )

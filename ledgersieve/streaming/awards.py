@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgersieve.functions.money import money_sum
 from ledgersieve.functions.names import normalize_entity_name
-from ledgersieve.functions.rows import row_digest, union_all
+from ledgersieve.functions.rows import FINGERPRINT, fingerprint, union_all
 from ledgersieve.operators import actions, cleaning, concentration, duplicates
 from ledgersieve.plans.awards.loading import QUARANTINED_RESPONSES
 from ledgersieve.plans.awards.maintenance import QUARANTINED_ACTIONS, sync_findings
@@ -99,9 +99,9 @@ def stream_vendor_concentration(
 
 
 def _unseen_silver_awards(bronze: DataFrame) -> DataFrame:
-    """Each distinct valid award the first time it comes. The state holds a digest, not the row."""
-    valid = cleaning.filter_valid_awards(bronze).withColumn("_digest", row_digest(AWARD_COLUMNS))
-    return cleaning.with_clean_columns(valid.dropDuplicates(["_digest"]).drop("_digest"))
+    """Each distinct valid award the first time it comes. The state is 16 bytes per award."""
+    valid = cleaning.filter_valid_awards(bronze).select("*", *fingerprint(AWARD_COLUMNS))
+    return cleaning.with_clean_columns(valid.dropDuplicates(list(FINGERPRINT)).drop(*FINGERPRINT))
 
 
 def _update_totals(warehouse: Warehouse, current: DataFrame, batch: str) -> None:

@@ -49,7 +49,7 @@ class Thresholds:
             "duplicate_pct must be below 100": self.duplicate_pct < 100,
             "year_end_month must be from 1 to 12": 1 <= self.year_end_month <= 12,
             "the night must span midnight": self.night_end_hour < self.night_start_hour <= 24,
-            "round_unit must be above 0": self.round_unit > 0,
+            "round_unit must be at least a cent": self.round_unit >= 0.01,
             "split_window_days must be at least 1": self.split_window_days >= 1,
         }
         for message, holds in rules.items():

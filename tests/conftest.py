@@ -8,8 +8,10 @@ from hypothesis import HealthCheck
 from hypothesis import settings as hypothesis_settings
 
 from ledgersieve import Warehouse, build_session
+from ledgersieve.plans.layers import Silver
 from ledgersieve.scaling.skew import MAX_GROUP_ROWS_SETTING
 from ledgersieve.schemas import RAW_SCHEMAS
+from ledgersieve.sources import files
 from tests.awkward import awkward_tables
 from tests.support import settings, write_tables
 
@@ -45,6 +47,12 @@ def sample_source():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def sample(spark, sample_source):
+    """The silver form of those tables."""
+    return Silver(spark, sample_source)
+
+
 @pytest.fixture(scope="session")
 def awkward_source(tmp_path_factory):
     """Tables full of odd values, in which one key holds a third of the rows."""
@@ -76,3 +84,20 @@ def as_if_large(spark, large_scale_settings):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Arrange for a job to fail once, with a table's files written but not yet committed."""
+
+    def arrange(table):
+        commit, pending = files.touch, [table]
+
+        def fail_once(spark, marker):
+            if pending and f"/{table}/" in marker:
+                raise OSError(f"power cut while writing {pending.pop()}")
+            commit(spark, marker)
+
+        monkeypatch.setattr(files, "touch", fail_once)
+
+    return arrange

@@ -91,6 +91,16 @@ def assert_as_stated(result: DataFrame, source: str, name: str) -> None:
     assert_same_table(result.toArrow(), query_tables(source, crosscheck_sql(name)))
 
 
+def connected_sets(links: Iterable[tuple]) -> set[frozenset]:
+    """The sets of two or more things that chains of links connect."""
+    set_of = {}
+    for one, other in links:
+        if other not in set_of.get(one, {one}):
+            merged = frozenset(set_of.get(one, {one}) | set_of.get(other, {other}))
+            set_of.update(dict.fromkeys(merged, merged))
+    return set(set_of.values())
+
+
 @contextmanager
 def settings(spark: SparkSession, overrides: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the duration of a block."""
@@ -107,10 +117,16 @@ def settings(spark: SparkSession, overrides: Mapping[str, object]) -> Iterator[N
                 spark.conf.set(name, value)
 
 
+def assert_binomial(count: int, trials: int, probability: float) -> None:
+    """``count`` is within four standard deviations, plus one, of its expectation."""
+    deviation = math.sqrt(trials * probability * (1 - probability))
+    assert abs(count - trials * probability) <= 4 * deviation + 1
+
+
 def executed_plan(frame: DataFrame) -> str:
     """Run ``frame`` and return the physical plan that adaptive execution ended up with."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().executedPlan().toString()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

@@ -1,0 +1,106 @@
+"""Jobs that write can be stopped at any table and run again, and replays change nothing."""
+
+import logging
+from datetime import date
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+
+from ledgersieve import Thresholds
+from ledgersieve.operators import duplicates
+from ledgersieve.plans import layers
+from ledgersieve.plans.awards import loading, maintenance
+from ledgersieve.plans.overview import audit, dashboard
+from ledgersieve.schemas import RAW_SCHEMAS, SchemaMismatchError
+from tests.support import assert_as_stated, query_tables, values, write_tables
+
+GOLD_CROSSCHECKS = {
+    layers.GOLD_CONCENTRATION: "vendor_concentration_audit",
+    layers.GOLD_DUPLICATES: "duplicate_awards_audit",
+    layers.GOLD_TIMING: "year_end_timing_audit",
+    layers.GOLD_BENFORD: "benford_audit",
+    layers.GOLD_SOD: "sod_conflicts_audit",
+    layers.GOLD_MATCH: "three_way_match_audit",
+}
+
+
+def test_a_stopped_audit_resumes_where_it_was(spark, awkward_source, warehouse, stop_before_commit):
+    for table in ("silver_fact_invoice", layers.GOLD_SOD):
+        stop_before_commit(table)
+        with pytest.raises(OSError, match="power cut"):
+            audit.full_audit_run(spark, awkward_source, warehouse, run_id="march")
+        assert not warehouse.exists(table)
+    totals = audit.full_audit_run(spark, awkward_source, warehouse, run_id="march")
+    assert_as_stated(totals, awkward_source, "full_audit_run")
+    assert {warehouse.version(table) for table in values(totals, "table_name")} == {1}
+    for table, name in GOLD_CROSSCHECKS.items():
+        assert_as_stated(warehouse.read(table), awkward_source, name)
+
+    lenient = Thresholds(match_tolerance=100)
+    rerun = audit.full_audit_run(spark, awkward_source, warehouse, lenient)
+    assert [row[0] for row in set(values(rerun)) - set(values(totals))] == [layers.GOLD_MATCH]
+
+
+def test_a_wrong_schema_stops_the_audit_before_any_write(spark, tmp_path, warehouse):
+    source = write_tables(tmp_path / "raw", dict.fromkeys(RAW_SCHEMAS, []))
+    pq.write_table(pa.table({"je_id": [1]}), f"{source}/fact_journal_entry.parquet")
+    with pytest.raises(SchemaMismatchError, match="fact_journal_entry"):
+        audit.full_audit_run(spark, source, warehouse)
+    assert not (tmp_path / "warehouse").exists()
+
+
+def test_a_second_dashboard_refresh_changes_nothing(spark, awkward_source, warehouse):
+    first = values(dashboard.dashboard_refresh(spark, awkward_source, warehouse))
+    assert values(dashboard.dashboard_refresh(spark, awkward_source, warehouse)) == first
+    assert_as_stated(warehouse.read("dashboard_summary"), awkward_source, "executive_summary")
+    assert_as_stated(warehouse.read("dashboard_duplicates"), awkward_source, "top_duplicate_awards")
+
+
+def test_cleaning_reports_its_rows(spark, awkward_source, caplog):
+    with caplog.at_level(logging.INFO, "ledgersieve"):
+        kept = loading.silver_awards_build(spark, awkward_source).count()
+    assert "bronze_awards: 760 rows read" in caplog.messages
+    assert f"silver_awards: {kept} rows written" in caplog.messages
+
+
+def test_upserts_survive_a_stop_a_replay_and_other_batches(
+    spark, awkward_source, warehouse, stop_before_commit
+):
+    stop_before_commit(maintenance.QUARANTINED_ACTIONS)
+    with pytest.raises(OSError, match="power cut"):
+        maintenance.award_actions_upsert(spark, awkward_source, warehouse, [date(2023, 12, 31)])
+    for cutoffs in ([date(2024, 1, 1), date(2024, 1, 2)], []):
+        current = maintenance.award_actions_upsert(spark, awkward_source, warehouse, cutoffs)
+        assert_as_stated(current, awkward_source, "award_actions_upsert")
+    nameless = query_tables(awkward_source, "FROM award_actions WHERE award_id IS NULL")
+    quarantined = warehouse.read(maintenance.QUARANTINED_ACTIONS)
+    assert values(quarantined, "action_id") == sorted(nameless["action_id"].to_pylist())
+
+
+def test_merges_survive_a_stop_and_a_replay(spark, awkward_source, warehouse, stop_before_commit):
+    loading.silver_awards_build(spark, awkward_source, warehouse)
+    stop_before_commit(loading.QUARANTINED_RESPONSES)
+    with pytest.raises(OSError, match="power cut"):
+        maintenance.silver_awards_merge(spark, awkward_source, warehouse)
+    for _ in range(2):
+        merged = maintenance.silver_awards_merge(spark, awkward_source, warehouse)
+        assert_as_stated(merged, awkward_source, "silver_awards_merge")
+    quarantined = values(warehouse.read(loading.QUARANTINED_RESPONSES), "response_id")
+    assert len(quarantined) == len(set(quarantined)) > 0
+
+
+def test_stored_findings_follow_the_silver_table(spark, awkward_source, warehouse):
+    def assert_current():
+        expected = duplicates.near_duplicate_awards(layers.Silver(spark, warehouse).awards)
+        assert values(warehouse.read(layers.GOLD_DUPLICATES)) == values(expected)
+
+    changes = maintenance.duplicate_findings_refresh(spark, awkward_source, warehouse)
+    assert set(values(changes, "change_type")) == {"added", "changed", "withdrawn"}
+    assert_current()
+    assert maintenance.duplicate_findings_refresh(spark, awkward_source, warehouse).isEmpty()
+    assert_current()
+
+    warehouse.replace(layers.SILVER_AWARDS, warehouse.read(layers.SILVER_AWARDS).where("load_batch > 0"))
+    maintenance.refresh_findings(warehouse)
+    assert_current()
