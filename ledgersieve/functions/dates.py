@@ -30,9 +30,9 @@ def fiscal_year(day: Column | str, year_end_month: int) -> Column:
 
 
 def period_number(day: Column | str, reach_days: int) -> Column:
-    """Cut the calendar into periods such that
+    """The number of the period in which a day lies.
 
-    two days of one period are at most ``reach_days`` apart, and two days that close lie in the
+    Two days of one period are at most ``reach_days`` apart, and two days that close lie in the
     same or in neighbouring periods.
     """
     return F.floor(F.unix_date(day) / (reach_days + 1))

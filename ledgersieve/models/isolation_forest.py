@@ -30,7 +30,7 @@ _TREE_SCHEMA = "tree int, feature array<int>, threshold array<double>, depth arr
 
 @dataclass(frozen=True)
 class Forest:
-    """Complete binary trees, one per row of each array. Node ``i`` has children ``2i`` and ``2i+1``.
+    """Complete binary trees, one per row of each array. Node i has children 2i and 2i + 1.
 
     ``depth`` holds each leaf's path length relative to the average for the tree's sample size.
     """
@@ -74,7 +74,8 @@ def outlier_scores(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """``key`` and ``outlier_score``, null where a feature is. Rows with one key must be copies."""
-    rows = checkpoint(rows.select(key, *(F.col(name).cast("double") for name in features)).distinct())
+    numbers = (F.col(name).cast("double") for name in features)
+    rows = checkpoint(rows.select(key, *numbers).distinct())
     forest = fit_forest(rows.dropna(subset=features), key, features, trees, sample_size, seed)
     if forest is None:
         return rows.select(key, F.lit(None).cast("double").alias("outlier_score"))

@@ -72,7 +72,7 @@ def _examples(
     thresholds: Thresholds,
     first_scored_day: date,
 ) -> DataFrame:
-    """One row per comparable invoice. Scored ones are in a fold of their own that trains nothing."""
+    """One row per comparable invoice. Scored ones are in an extra fold that trains nothing."""
     excess = F.col("invoice_amount") - F.col("po_amount")
     is_training = calendar_day("invoice_date") < F.lit(first_scored_day)
     fold = Draws("po_id", DEFAULT_SEED).integer("fold", 0, _FOLDS - 1).cast("int")

@@ -26,7 +26,7 @@ def vendor_peer_groups(
     groups: int = 5,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Per vendor with orders: its ``peer_group``, named by the lowest id, and distance to its mean."""
+    """Each vendor's ``peer_group``, named by its lowest id, and distance to that group's mean."""
     patterns = checkpoint(ordering_patterns(orders, receipts, thresholds))
     points = _standardised(patterns)
     centres = [[0.0] * len(FEATURES)] if patterns.isEmpty() else _best_centres(points, groups, seed)
@@ -50,22 +50,23 @@ def ordering_patterns(
     count = F.count("*")
     values = (
         F.ln(count),
-        F.ln(F.avg("po_amount").cast("double")),
+        F.ln((F.sum("po_amount") / count).cast("double")),
         F.count_if(is_just_under_limit("po_amount", thresholds)) / count,
         F.count_if(F.isnull("received")) / count,
     )
+    features = (value.alias(name) for name, value in zip(FEATURES, values))
     return (
         orders.where("vendor_id IS NOT NULL AND po_amount > 0")
         .join(received, "po_id", "left")
         .groupBy("vendor_id")
-        .agg(count.alias("order_count"), *(value.alias(name) for name, value in zip(FEATURES, values)))
+        .agg(count.alias("order_count"), *features)
     )
 
 
 def _standardised(patterns: DataFrame) -> DataFrame:
     """Each feature in standard deviations from its mean; 0 if it is constant."""
-    moments = patterns.selectExpr(
-        *(f"struct(avg({name}), stddev_pop({name}), min({name}) < max({name}))" for name in FEATURES)
+    moments = patterns.agg(
+        *(F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in FEATURES)
     ).first()
     return patterns.withColumns(
         {

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgersieve.functions.money import exact, reported_percent
 from ledgersieve.operators.cleaning import with_money
 from ledgersieve.schemas import AWARD_COLUMNS
-from ledgersieve.thresholds import DEFAULT_SCOPE, AwardScope
+from ledgersieve.thresholds import DEFAULT_SCOPE, DEFAULTS, AwardScope, Thresholds
 
 # Of two actions the newer has the greater values here; a null date is the oldest.
 RECENCY = ("action_date", "received_at", "action_id")
@@ -48,6 +49,26 @@ def scope_population(actions: DataFrame, scope: AwardScope = DEFAULT_SCOPE) -> D
     return newest_actions(actions).where(in_scope).select(*AWARD_COLUMNS, "action_date")
 
 
+def award_cost_growth(actions: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
+    """Awards that modifications have grown far beyond their first amount, the mark of a low bid.
+
+    Actions without a positive amount are passed over.
+    """
+    recency, first, current = F.struct(*RECENCY), F.col("first_amount"), F.col("current_amount")
+    return (
+        with_money(actions, "award_amount")
+        .where("award_id IS NOT NULL AND award_amount > 0")
+        .groupBy("award_id")
+        .agg(
+            F.max_by("recipient_name", recency).alias("recipient_name"),
+            F.min_by("award_amount", recency).alias("first_amount"),
+            F.max_by("award_amount", recency).alias("current_amount"),
+        )
+        .where((current - first) * 100 >= first * exact(thresholds.award_growth_pct))
+        .withColumn("growth_pct", reported_percent(current - first, first))
+    )
+
+
 def opening_awards(bronze: DataFrame) -> DataFrame:
     """Raw awards as the first contents of a table that actions will keep current."""
     return with_money(bronze, "award_amount").select(

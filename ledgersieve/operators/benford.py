@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.flags import holds
@@ -13,6 +13,9 @@ from ledgersieve.thresholds import DEFAULTS, Thresholds
 EXPECTED_PCT = (30.1, 17.6, 12.5, 9.7, 7.9, 6.7, 5.8, 5.1, 4.6)
 DIGITS = range(1, 10)
 
+# Natural amounts exceed this in any of the ninety two-digit groups about one time in fifty.
+SPIKE_Z_SCORE = 3.5
+
 # The column by which each type of segment divides the journal.
 SEGMENTS = {"account": "account", "user": "created_by"}
 
@@ -123,5 +126,29 @@ def benford_by_segment(
     )
 
 
+def benford_first_two_digits(entries: DataFrame, amount: str = "amount") -> DataFrame:
+    """Ninety rows that compare the first two digits of amounts of at least 10.00 with the law.
+
+    This finer test shows narrow spikes, such as 49 under a limit of 5,000, that one digit blurs.
+    ``z_score`` is the excess over the expected count in standard deviations.
+    """
+    digits = F.left(F.col(amount).cast("bigint").cast("string"), F.lit(2)).cast("int")
+    seen = entries.where(F.col(amount) >= 10).select(digits, F.lit(1))
+    unseen = entries.sparkSession.range(10, 100, numPartitions=1).selectExpr("int(id)", "0")
+    counts = (
+        seen.union(unseen)
+        .toDF("leading_digits", "entries")
+        .groupBy("leading_digits")
+        .agg(F.sum("entries").alias("entry_count"))
+    )
+    # The window holds the ninety counts.
+    count, total = F.col("entry_count"), F.sum("entry_count").over(Window.partitionBy())
+    share = F.log10(1 + 1 / F.col("leading_digits"))
+    z_score = F.try_divide(count - total * share, F.sqrt(total * share * (1 - share)))
+    return counts.withColumns({"expected_count": total * share, "z_score": z_score}).withColumn(
+        "is_flagged", holds(F.col("z_score") > SPIKE_Z_SCORE)
+    )
+
+
 def _is_too_far(deviation: str, thresholds: Thresholds) -> Column:
     return holds(F.abs(deviation) > exact(thresholds.benford_points))

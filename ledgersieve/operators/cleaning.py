@@ -52,7 +52,7 @@ def build_silver_awards(bronze: DataFrame) -> DataFrame:
 
 
 def silver_award_columns(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Some columns of ``build_silver_awards``. The others cross the shuffle only as a fingerprint."""
+    """Some columns of ``build_silver_awards``. The others are shuffled only as a fingerprint."""
     cleaned = with_clean_columns(filter_valid_awards(bronze))
     return cleaned.select(*columns, *fingerprint(AWARD_COLUMNS)).distinct().select(*columns)
 

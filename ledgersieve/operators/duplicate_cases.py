@@ -31,7 +31,7 @@ _SLACK = 1e-9
 
 
 def near_duplicate_pairs(awards: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
-    """One row per matching pair, with the id, date and amount of the earlier and the later award."""
+    """One row per matching pair, with the id, date and amount of both awards."""
     days, percent = thresholds.duplicate_days, thresholds.duplicate_pct
     # The fields are in history order. The row number parts awards that agree in the other three.
     award = F.struct(

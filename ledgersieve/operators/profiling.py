@@ -73,7 +73,7 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def control_totals(tables: Mapping[str, DataFrame], money: Mapping[str, str]) -> DataFrame:
-    """Each table's rows and the sum of its ``money`` column, to reconcile one layer with another."""
+    """Each table's rows and the sum of its ``money`` column, to reconcile the layers."""
     return union_all(
         _measure(name, table, _control_total(money.get(name))) for name, table in tables.items()
     )

@@ -1,12 +1,14 @@
-"""Purchases that slip past a control: under the approval limit, split up, or without an order."""
+"""Purchases that slip past a control: under the limit, split up, unordered or out of scale."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.dates import calendar_day
 from ledgersieve.functions.flags import holds, is_just_under_limit
-from ledgersieve.functions.money import MONEY, MONEY_TOTAL, exact, money_sum
+from ledgersieve.functions.money import MONEY, MONEY_TOTAL, exact, money_sum, rounded_ratio
+from ledgersieve.functions.names import names_an_entity, normalize_entity_name
 from ledgersieve.functions.rows import union_all
+from ledgersieve.scaling.skew import with_group_totals
 from ledgersieve.thresholds import DEFAULTS, Thresholds
 
 
@@ -14,6 +16,7 @@ def below_threshold_documents(
     orders: DataFrame, invoices: DataFrame, thresholds: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Orders and invoices priced just under the approval limit, each by its own amount."""
+    kinds = [("order", "po", orders), ("invoice", "invoice", invoices)]
     documents = union_all(
         rows.selectExpr(
             f"'{document_type}' AS document_type",
@@ -22,14 +25,14 @@ def below_threshold_documents(
             f"{prefix}_date AS document_date",
             f"{prefix}_amount AS amount",
         )
-        for document_type, prefix, rows in (("order", "po", orders), ("invoice", "invoice", invoices))
+        for document_type, prefix, rows in kinds
     )
-    gap = (exact(thresholds.approval_limit) - F.col("amount")).cast(MONEY)
-    return documents.where(is_just_under_limit("amount", thresholds)).withColumn("gap_to_limit", gap)
+    gap = (exact(thresholds.approval_limit) - F.col("amount")).cast(MONEY).alias("gap_to_limit")
+    return documents.where(is_just_under_limit("amount", thresholds)).select("*", gap)
 
 
 def split_purchase_orders(orders: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
-    """Spans of days in which one buyer's small orders to one vendor add up to the approval limit."""
+    """Spans of days in which one buyer's small orders to one vendor reach the approval limit."""
     limit = exact(thresholds.approval_limit)
     pair = ["vendor_id", "requested_by"]
     daily = (
@@ -80,3 +83,51 @@ def ghost_vendor_invoices(invoices: DataFrame, orders: DataFrame, vendors: DataF
         )
         .where("is_high_risk_vendor OR has_no_po")
     )
+
+
+def duplicate_vendor_records(vendors: DataFrame) -> DataFrame:
+    """Vendor records that share a cleaned name, so that one firm could be paid under two ids.
+
+    ``evades_risk_flag`` marks a record without the high-risk flag whose namesake has it.
+    """
+    named = vendors.where(names_an_entity("vendor_name")).select(
+        "vendor_id",
+        "vendor_name",
+        normalize_entity_name("vendor_name").alias("entity_name"),
+        holds(F.col("is_high_risk_flag")).alias("is_risky"),
+    )
+    return (
+        with_group_totals(
+            named,
+            ["entity_name"],
+            F.min("vendor_id").alias("first_vendor_id"),
+            F.count("*").alias("record_count"),
+            F.bool_or("is_risky").alias("any_risky"),
+        )
+        .where(F.col("record_count") > 1)
+        .withColumn("evades_risk_flag", F.expr("any_risky AND NOT is_risky"))
+        .drop("is_risky", "any_risky")
+    )
+
+
+def relative_size_factors(invoices: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
+    """Vendors whose largest invoice dwarfs their second largest, as a slipped decimal point would.
+
+    Spark applies the rank limit in each task before the shuffle, so a hot vendor sends few rows.
+    """
+    by_size = Window.partitionBy("vendor_id").orderBy(F.desc("invoice_amount"), "invoice_id")
+    largest, second = F.col("invoice_amount"), F.col("second_amount")
+    return (
+        invoices.where("vendor_id IS NOT NULL AND invoice_amount > 0")
+        .withColumn("place", F.row_number().over(by_size))
+        .where(F.col("place") <= 2)
+        .withColumn("second_amount", F.lead(largest).over(by_size))
+        .where(largest >= second * exact(thresholds.relative_size_factor))
+        .select(
+            "vendor_id",
+            "invoice_id",
+            largest,
+            second,
+            rounded_ratio(largest, second).cast("double").alias("size_factor"),
+        )
+    )

@@ -94,7 +94,7 @@ def findings_by_category(results: AwardResults, thresholds: Thresholds = DEFAULT
 
 
 def dashboard_items(widgets: Mapping[str, DataFrame]) -> DataFrame:
-    """The five dashboard tables as one list of ``widget``, ``position``, ``label`` and ``value``."""
+    """The dashboard tables as one list of ``widget``, ``position``, ``label`` and ``value``."""
     month_label = F.coalesce(F.col("month").cast("string"), F.lit("unknown"))
     # At most thirteen rows: the twelve months and the undated awards.
     month_position = F.row_number().over(Window.orderBy(F.asc_nulls_last("month")))

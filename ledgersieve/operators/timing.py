@@ -1,4 +1,4 @@
-"""Timing: spend that bunches at the fiscal year's end, when budgets expire and review is hurried."""
+"""Timing: spend that bunches at the fiscal year's end, when budgets are about to expire."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ def year_end_awards(awards: DataFrame, thresholds: Thresholds = DEFAULTS) -> Dat
 
 
 def monthly_spend(awards: DataFrame) -> DataFrame:
-    """Spend and awards per ``month`` of the year, years pooled. Undated awards have a null month."""
+    """Spend and awards per ``month`` of the year, years pooled. It is null for undated awards."""
     return awards.groupBy(F.month("start_date_parsed").alias("month")).agg(*spend_measures())
 
 

@@ -110,7 +110,7 @@ def duplicate_findings_refresh(
 
 
 def sync_findings(warehouse: Warehouse, thresholds: Thresholds = DEFAULTS) -> None:
-    """Store the duplicate findings of the stored silver awards, or refresh them if there are any."""
+    """Store the duplicate findings of the stored silver awards, or refresh those there are."""
     if warehouse.exists(GOLD_DUPLICATES):
         refresh_findings(warehouse, thresholds)
         return

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgersieve.functions.money import zero_if_null
 from ledgersieve.models.year_end_effect import year_end_effect
 from ledgersieve.operators import (
+    actions,
     cleaning,
     concentration,
     duplicate_cases,
@@ -24,6 +25,7 @@ from ledgersieve.plans.layers import (
     gold_builders,
     write_gold,
 )
+from ledgersieve.sources.extract import Extract
 from ledgersieve.sources.pages import read_responses
 from ledgersieve.sources.warehouse import Output, Warehouse
 from ledgersieve.thresholds import DEFAULT_SCOPE, DEFAULT_SEED, DEFAULTS, AwardScope, Thresholds
@@ -164,6 +166,13 @@ def year_end_effect_model(
     return year_end_effect(awards, thresholds, scope)
 
 
+def award_cost_growth(
+    spark: SparkSession, source: str, thresholds: Thresholds = DEFAULTS
+) -> DataFrame:
+    """Find awards that modifications have grown far beyond their first amount."""
+    return actions.award_cost_growth(Extract(spark, source).read("award_actions"), thresholds)
+
+
 def agency_year_risk_profile(
     spark: SparkSession, source: str, thresholds: Thresholds = DEFAULTS
 ) -> DataFrame:

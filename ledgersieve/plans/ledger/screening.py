@@ -40,6 +40,11 @@ def benford_by_segment(
     return benford.benford_by_segment(Silver(spark, source).entries, thresholds)
 
 
+def benford_first_two_digits(spark: SparkSession, source: str) -> DataFrame:
+    """Run the Benford test on the first two digits, to find narrow spikes."""
+    return benford.benford_first_two_digits(Silver(spark, source).entries)
+
+
 def approx_frequent_amounts(
     spark: SparkSession, source: str, thresholds: Thresholds = DEFAULTS
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.models import peer_groups
-from ledgersieve.operators import duplicates, duties, purchasing, risk_profiles
+from ledgersieve.operators import duplicates, duties, purchasing, risk_profiles, sampling
 from ledgersieve.plans.layers import Silver
 from ledgersieve.thresholds import DEFAULT_SEED, DEFAULTS, Thresholds
 
@@ -41,6 +41,25 @@ def duplicate_invoices(
     return duplicates.duplicate_invoices(Silver(spark, source).invoices, thresholds)
 
 
+def duplicate_vendor_records(spark: SparkSession, source: str) -> DataFrame:
+    """Find firms that the vendor master holds under several ids."""
+    return purchasing.duplicate_vendor_records(Silver(spark, source).vendors)
+
+
+def relative_size_factors(
+    spark: SparkSession, source: str, thresholds: Thresholds = DEFAULTS
+) -> DataFrame:
+    """Find invoices many times larger than any other from their vendor."""
+    return purchasing.relative_size_factors(Silver(spark, source).invoices, thresholds)
+
+
+def monetary_unit_sample(
+    spark: SparkSession, source: str, n: int = 100, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Draw invoices to vouch, each with a chance in proportion to its amount."""
+    return sampling.monetary_unit_sample(Silver(spark, source).invoices, n, seed)
+
+
 def procurement_sod_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Find users who held several duties on one purchase order."""
     return duties.procurement_sod_conflicts(*Silver(spark, source).documents)

@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node on an edge between two different nodes.
 
     In each pass every node joins the neighbour, or itself, that a fresh hash puts first. That
-    removes a constant share of the nodes, even along a chain (Bögeholz, Brand and Todor, ICDE 2020).
+    removes a constant share of the nodes, even along a chain (Bögeholz et al., ICDE 2020).
     """
     limit = max_group_rows(edges.sparkSession)
     edges = _save(edges.where("src != dst"))

@@ -32,7 +32,7 @@ _PAGES_PER_BLOCK = 65_536
 # A page is parsed in two steps, so that one odd record cannot spoil the others.
 _PAGE_SCHEMA = "results array<string>, page_metadata struct<page: int, hasNext: boolean>"
 _RECORD_SCHEMA = T.StructType(
-    [T.StructField(API_LABELS[field.name], field.dataType) for field in RAW_SCHEMAS["bronze_awards"]]
+    [T.StructField(API_LABELS[each.name], each.dataType) for each in RAW_SCHEMAS["bronze_awards"]]
 )
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -182,7 +182,7 @@ def _records_of(usable: DataFrame) -> DataFrame:
 
 def _page_counts(responses: DataFrame) -> DataFrame:
     """Each page's responses, and what its latest usable one holds. Bodies are parsed once."""
-    parsed = spread(responses).select(*_PAGE, *_RECENCY, F.when(_is_usable(), _page()).alias("page"))
+    parsed = spread(responses).withColumn("page", F.when(_is_usable(), _page()))
     records = F.array_size(F.filter("page.results", _is_object))
     outline = F.struct(
         F.isnotnull("page").alias("is_loaded"),

@@ -63,7 +63,7 @@ def stream_duplicate_awards(
     thresholds: Thresholds = DEFAULTS,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Flag near-duplicate awards as they arrive, revising findings when a late one falls between."""
+    """Flag near-duplicate awards as they arrive, and revise the findings around late ones."""
     warehouse = Warehouse.at(spark, output)
     bronze = Extract(spark, source).stream(BRONZE_AWARDS, pace.max_files_per_batch)
     history = Sink(

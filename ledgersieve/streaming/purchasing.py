@@ -18,7 +18,11 @@ from ledgersieve.thresholds import DEFAULTS, Thresholds
 MATCH_DOCUMENTS = "match_documents"
 INVOICE_STATUS = "invoice_match_status"
 
-_KINDS = {"order": "fact_purchase_order", "receipt": "fact_goods_receipt", "invoice": "fact_invoice"}
+_KINDS = {
+    "order": "fact_purchase_order",
+    "receipt": "fact_goods_receipt",
+    "invoice": "fact_invoice",
+}
 
 
 def stream_three_way_match(

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgersieve.sources import files
 from ledgersieve.sources.warehouse import Warehouse
 
 _POLL_SECONDS = 1
@@ -59,11 +60,14 @@ def run_streams(warehouse: Warehouse, job: str, sinks: Sequence[Sink], pace: Pac
 
 
 def _start(warehouse: Warehouse, job: str, sink: Sink, pace: Pace) -> StreamingQuery:
+    # Offsets and state lie with the tables, so that neither outlives the other.
+    progress = f"{warehouse.root}/_streams/{job}/{sink.table}"
+    if warehouse.exists(sink.table) and not files.exists(warehouse.spark, progress):
+        raise ValueError(f"{sink.table} holds rows that the {job} stream has never seen")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
         sink.rows.writeStream.outputMode("update")
-        # Offsets and state lie with the tables, so that neither outlives the other.
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{job}/{sink.table}")
+        .option("checkpointLocation", progress)
         .foreachBatch(lambda rows, number: _store(warehouse, sink, rows, f"{job}-{number}"))
         .trigger(**trigger)
         .start()

@@ -27,7 +27,7 @@ def generate_erp(
     )
 
     def documents(table: str, derive: Callable[..., DataFrame]) -> DataFrame:
-        """The orders' documents, thinned out or topped up with ones for orders that do not exist."""
+        """The orders' documents, thinned out or topped up with ones for unknown orders."""
         derived = derive(orders, users, seed=seed).withColumn(anomalies.NO_ORDER_KEY, F.lit(False))
         shortfall = sizes[table] - derived.count() if table in sizes else 0
         if shortfall < 0:

@@ -25,7 +25,7 @@ ACCOUNTS = (
 SHELL_SUFFIX = "Trading LLC"
 
 # Parts of invented names and texts, chosen to resemble no real firm, person or country.
-SYLLABLES = "bar cen dov eth fal gim hux ith jor kav lun mep nax orv pil quo rud sev tol urk".split()
+SYLLABLES = "bar cen dov eth fal gim hux ith jor kav lun mep nax orv pil quo rud sev tol".split()
 TRADES = "Castings Couriers Electrics Fabrics Joinery Networks Packaging Surfaces".split()
 LEGAL_FORMS = ("Inc.", "LLC", "Ltd", "Group", "and Partners")
 COUNTRY_ENDINGS = ("ia", "land", "ora", "mark")

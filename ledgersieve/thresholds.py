@@ -37,6 +37,10 @@ class Thresholds:
     # Split purchases: the calendar days over which one buyer's orders are added up.
     split_window_days: int = 7
 
+    # Out of scale: an invoice against the vendor's next largest, an award against its first amount.
+    relative_size_factor: float = 10.0
+    award_growth_pct: float = 50.0
+
     def __post_init__(self) -> None:
         for field in fields(self):
             if not getattr(self, field.name) >= 0:

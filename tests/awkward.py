@@ -11,10 +11,11 @@ from ledgersieve.sources.pages import API_LABELS
 
 NAN, INFINITY = float("nan"), float("inf")
 
+SHARED_IDS = [None, "0001", "0001", "a1", ""]
 HOT_SPELLINGS = ["Hot Works, Inc.", "HOT WORKS", " hot\tworks  llc\n", "Hot Works L.L.C."]
 ODD_NAMES = [
     *(None, "", " ", "Inc.", " co ", ".,", "Zinc", "X,Inc.", "x co. ltd", "X Co", "Acme-Co"),
-    *("Éco", "Straße Corp", "A_CO", "7CO", "No Break Inc", "Tab\x0bbed LP", "𝔸 Ltd"),
+    *("Éco", "Straße Corp", "A_CO", "7CO", "No\u00a0Break\u00a0Inc", "Tab\x0bbed LP", "𝔸 Ltd"),
 ]
 ODD_DATES = [
     *(None, "", "n/a", "2023-9-1", "2023-02-30", "2024-02-29", " 2023-09-01", "2023-09-01\n"),
@@ -25,7 +26,8 @@ NEAR_AMOUNTS = [96.04, 98.0, 98.02, 98.04, 100.0, 100.0, 102.0, 102.01, 102.04,
 LIMIT_AMOUNTS = [9499.99, 9499.995, 9500.0, 9999.99, 9999.995, 10000.0, 5000.0, 2500.0, 100.0, 0.01]
 ENTRY_AMOUNTS = [0.99, 0.995, 1.0, 999.995, 1000.0, 5000.0, 5000.01, -3000.0, 12345678.9]
 ODD_BODIES = [
-    *(None, "", "<html>down</html>", '{"results": [{"Award ID": "CUT', "[]", "null", '"text"', "{}"),
+    *(None, "", "<html>down</html>", "[]", "null", '"text"', "{}"),
+    '{"results": [{"Award ID": "CUT',
     '{"results": null, "page_metadata": {"hasNext": "true"}}',
     '{"results": {"Award ID": "NOT AN ARRAY"}, "page_metadata": {"hasNext": 1}}',
     '{"results": [], "page_metadata": null} trailing words',
@@ -60,7 +62,7 @@ class _Dice(random.Random):
         start = date(2023, 7, 1) + timedelta(days=self.mostly(self.randrange(0, 300, 5), [62], 0.3))
         amount = self.mostly(self.choice(NEAR_AMOUNTS), [self.randrange(1, 10**6) / 100], 0.3)
         return {
-            "award_id": self.mostly(f"A{self.randrange(150)}", [None, "0001", "0001", "a1", ""], 0.4),
+            "award_id": self.mostly(f"A{self.randrange(150)}", SHARED_IDS, 0.4),
             "recipient_name": self.mostly(name, ODD_NAMES),
             "start_date": self.mostly(str(start), ODD_DATES),
             "end_date": self.mostly("2025-01-31", ODD_DATES),
@@ -115,12 +117,14 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         {
             "vendor_id": dice.skewed(vendors),
             "po_date": dice.mostly(dice.moment()),
-            "po_amount": dice.mostly(dice.choice(LIMIT_AMOUNTS), ODD_AMOUNTS, 0.15) if number else 90.0,
+            "po_amount": dice.mostly(dice.choice(LIMIT_AMOUNTS), ODD_AMOUNTS, 0.15),
             "requested_by": dice.skewed(users),
             "approved_by": dice.skewed(users),
         }
-        for number in range(200)
+        for _ in range(200)
     ]
+    # The blanket order, which a third of the receipts and invoices name.
+    orders[0]["po_amount"] = 90.0
 
     def follow_up():
         po_id = dice.skewed(len(orders))

@@ -81,6 +81,20 @@ def as_if_large(spark, large_scale_settings):
         yield
 
 
+@pytest.fixture
+def eager_to_split(spark):
+    """Let adaptive execution split tiny partitions, where the plan's shape allows it unforced."""
+    overrides = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 1.3,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 100,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 100,
+        "spark.sql.files.maxPartitionBytes": 2000,
+    }
+    with settings(spark, overrides):
+        yield
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")

@@ -51,7 +51,7 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     """Write raw tables as one Parquet file each, and return the folder as a job's source."""
     folder.mkdir(parents=True, exist_ok=True)
     for table, rows in tables.items():
-        pq.write_table(arrow_table(table, rows), folder / f"{table}.parquet")
+        pq.write_table(arrow_table(table, rows), folder / f"{table}.parquet", row_group_size=100)
     return str(folder)
 
 
@@ -126,7 +126,8 @@ def assert_binomial(count: int, trials: int, probability: float) -> None:
 def executed_plan(frame: DataFrame) -> str:
     """Run ``frame`` and return the physical plan that adaptive execution ended up with."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    plans = frame._jdf.queryExecution().executedPlan().toString()
+    return plans.split("\n+- == Initial Plan ==")[0]
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

@@ -60,11 +60,11 @@ def test_on_one_day_the_award_ids_decide_which_amount_is_the_base(spark):
 @pytest.mark.parametrize("days, percent", [(30, 2), (0, 10), (7, 0), (3, 45)])
 def test_pairs_and_clusters_equal_a_comparison_of_all_awards(spark, days, percent):
     dice = random.Random(days)
-    # Amounts climb in steps of about the limit, so that many pairs are on one side of it or the other.
+    # Amounts climb in steps of about the limit, so that many pairs just meet or miss it.
     steps = [1 + percent / 100, 1 / (1 - percent / 100)]
     rows = [
         award(
-            round(500 * dice.choice(steps) ** dice.randrange(25) + dice.choice([-0.01, 0, 0, 0.01]), 2),
+            500 * dice.choice(steps) ** dice.randrange(25) + dice.choice([-0.01, 0, 0, 0.01]),
             day=dice.randrange(12) * max(days, 1) + dice.choice([0, 0, 1]),
             name=dice.choice(["One", "One", "Other"]),
             award_id=dice.choice([None, "1", "2", "3"]),
@@ -73,7 +73,9 @@ def test_pairs_and_clusters_equal_a_comparison_of_all_awards(spark, days, percen
         for number in range(400)
     ]
     silver = awards(spark, *rows)
-    history = values(silver, "recipient_name_clean", "start_date_parsed", "award_id", "award_amount")
+    history = values(
+        silver, "recipient_name_clean", "start_date_parsed", "award_id", "award_amount"
+    )
 
     def match(earlier, later):
         (name, day, _, amount), (other_name, other_day, _, other) = history[earlier], history[later]
@@ -108,7 +110,8 @@ def test_instalments_are_regular_until_one_is_doubled(spark):
 
 
 def test_a_late_award_adds_changes_or_withdraws_a_finding(spark):
-    known = [award(100, day, name) for name in ("Changed", "Untouched", "Withdrawn") for day in (0, 30)]
+    names = ("Changed", "Untouched", "Withdrawn")
+    known = [award(100, day, name) for name in names for day in (0, 30)]
     everything = awards(spark, *known, award(101, 10, "Changed"), award(500, 10, "Withdrawn"))
     is_late = everything.start_date_parsed == date(2024, 1, 11)
     findings = duplicates.near_duplicate_awards(everything.where(~is_late))

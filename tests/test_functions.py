@@ -57,7 +57,8 @@ def test_percentages_round_once_and_away_from_zero(spark, cents):
 
     def expected(part, whole):
         share = Fraction(100 * part, whole)
-        return Decimal(math.floor(abs(share) * 100 + Fraction(1, 2)) * (-1 if share < 0 else 1)) / 100
+        hundredths = math.floor(abs(share) * 100 + Fraction(1, 2))
+        return Decimal(-hundredths if share < 0 else hundredths) / 100
 
     amounts = [(Decimal(part) / 100, Decimal(whole) / 100) for part, whole in cents]
     share = money.rounded_percent(F.col("part"), F.col("whole"))
@@ -78,8 +79,8 @@ def test_entity_names(spark):
         "Zinc": "ZINC",
         "Éco": "ÉCO",
         "Straße Corp": "STRASSE",
-        "Acme Inc ": "ACME INC ",
-        "Acme Inc ": "ACME INC ",
+        "Acme Inc\u00a0": "ACME INC\u00a0",
+        "Acme Inc\u2028": "ACME INC\u2028",
         "Inc.": "",
         None: None,
     }
@@ -96,10 +97,13 @@ def test_vendor_names_keep_suffixes_and_inner_spaces(spark):
     assert_maps(spark, "string", names.normalize_vendor_name("x"), cases)
 
 
-@given(st.lists(st.lists(st.sampled_from([*" \t\n.,-_é7", "co", "l", "p"]), max_size=5), min_size=300))
-def test_the_quick_name_filter_agrees_with_cleaning(spark, pieces):
+NAME_PIECES = st.sampled_from([*" \t\n.,-_é7", "co", "l", "p"])
+
+
+@given(st.lists(st.lists(NAME_PIECES, max_size=5).map("".join), min_size=300))
+def test_the_quick_name_filter_agrees_with_cleaning(spark, spellings):
     tests = names.names_an_entity("x"), names.normalize_entity_name("x") != ""
-    assert all(quick == full for quick, full in evaluate(spark, "x string", map("".join, pieces), *tests))
+    assert all(quick == full for quick, full in evaluate(spark, "x string", spellings, *tests))
 
 
 def test_only_exact_real_days_parse(spark):

@@ -38,9 +38,11 @@ def test_a_digit_must_be_more_than_three_points_off(spark, ones, deviation, is_f
 
 def test_small_segments_are_shown_but_not_flagged(spark):
     rows = [{"account": "COGS", "created_by": 7, "amount": 5.0}] * 99
-    segments = benford.benford_by_segment(entries(spark, [*rows, {"account": "COGS", "amount": 5.0}]))
+    rows.append({"account": "COGS", "amount": 5.0})
+    segments = benford.benford_by_segment(entries(spark, rows))
     assert segments.count() == 18
-    assert values(segments.where("leading_digit = 5"), "segment", "segment_count", "is_flagged") == [
+    fives = segments.where("leading_digit = 5")
+    assert values(fives, "segment", "segment_count", "is_flagged") == [
         ("7", 99, False),
         ("COGS", 100, True),
     ]
@@ -78,3 +80,11 @@ def test_the_queue_puts_more_flags_before_larger_amounts(spark):
     ]
     queue = journal.journal_review_queue(entries(spark, rows))
     assert values(queue, "queue_position", "je_id") == [(1, 4), (2, 3), (3, 2), (4, 1)]
+
+
+def test_two_digits_reveal_a_spike_that_one_digit_hides(spark):
+    natural = [10 ** (2 + step / 5000) for step in range(5000)]
+    ledger = entries(spark, [{"amount": amount} for amount in natural + [4950.0] * 60])
+    assert benford.benford_deviation(ledger).where("is_flagged").isEmpty()
+    spikes = benford.benford_first_two_digits(ledger).where("is_flagged")
+    assert values(spikes, "leading_digits") == [49]

@@ -68,7 +68,9 @@ def test_outlier_scores_rank_like_an_independent_forest(spark, request, tables):
 
 
 def test_a_planted_outlier_scores_highest(spark):
-    rows = spark.range(2000).selectExpr("id", "if(id = 7, 90, id % 10) x", "if(id = 7, -40, id % 7) y")
+    rows = spark.range(2000).selectExpr(
+        "id", "if(id = 7, 90, id % 10) AS x", "if(id = 7, -40, id % 7) AS y"
+    )
     scores = isolation_forest.outlier_scores(rows, "id", ["x", "y"])
     assert scores.orderBy(F.desc("outlier_score")).first().id == 7
 
@@ -90,7 +92,8 @@ def log_loss(outcome, risk):
 
 
 def test_overbilling_risk_holds_up_on_later_invoices(sample, sample_source):
-    dates = pd.DataFrame(stated_rows(sample_source, "silver_invoices"))[["invoice_id", "invoice_date"]]
+    invoices = pd.DataFrame(stated_rows(sample_source, "silver_invoices"))
+    dates = invoices[["invoice_id", "invoice_date"]]
     known = pd.DataFrame(stated_rows(sample_source, "compared_invoices")).merge(dates.dropna())
     known["outcome"] = known.variance * 100 > 1
     is_training = known.invoice_date < "2025-10-01"
@@ -100,9 +103,10 @@ def test_overbilling_risk_holds_up_on_later_invoices(sample, sample_source):
     scored = later.merge(risks.toPandas(), on="invoice_id", how="outer", validate="1:1")
     assert len(scored) == len(later) and (scored.outcome == scored.is_overbilled).all()
     base_rate = training.outcome.mean()
-    vendor_rate = scored.vendor_id.map(training.groupby("vendor_id").outcome.mean()).fillna(base_rate)
+    vendor_rate = scored.vendor_id.map(training.groupby("vendor_id").outcome.mean())
+    by_vendor_alone = area_under_roc(scored.outcome, vendor_rate.fillna(base_rate))
     assert log_loss(scored.outcome, scored.risk) < log_loss(scored.outcome, base_rate)
-    assert area_under_roc(scored.outcome, scored.risk) > area_under_roc(scored.outcome, vendor_rate) - 0.03
+    assert area_under_roc(scored.outcome, scored.risk) > by_vendor_alone - 0.03
 
     doubled = F.expr("invoice_amount * if(invoice_date >= '2025-10-01', 2, 1)")
     tampered = sample.invoices.withColumn("invoice_amount", doubled)
@@ -119,7 +123,7 @@ def test_odd_or_missing_history_still_gives_every_invoice_a_risk(
         tables.orders, tables.invoices, tables.vendors, first_scored_day=first_scored_day
     )
     compared = {row["invoice_id"] for row in stated_rows(awkward_source, "compared_invoices")}
-    later = values(tables.invoices.where(F.to_date("invoice_date") >= first_scored_day), "invoice_id")
+    later = values(tables.invoices.where(f"invoice_date >= '{first_scored_day}'"), "invoice_id")
     scored = values(risks, "invoice_id", "risk")
     assert [invoice_id for invoice_id, _ in scored] == sorted(compared.intersection(later))
     assert all(0 < risk < 1 for _, risk in scored)
@@ -177,7 +181,8 @@ def test_the_year_end_effect_equals_least_squares(spark, request, tables):
     for row in stated_rows(source, "silver_awards_build"):
         agency, start = row["awarding_sub_agency"], row["start_date_parsed"]
         if agency is not None and start and date(2022, 10, 1) <= start <= date(2024, 9, 30):
-            series[agency][(start.year - 2022) * 12 + start.month - 10] += float(row["award_amount"])
+            step = (start.year - 2022) * 12 + start.month - 10
+            series[agency][step] += float(row["award_amount"])
     design = np.array([[1, step, step % 12 == 11] for step in range(24)], dtype=float)
     fits = values(year_end_effect(Silver(spark, source).awards))
     assert [fit[0] for fit in fits] == sorted(series)

@@ -3,9 +3,12 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
+
 from ledgersieve import Thresholds
-from ledgersieve.operators import duplicates, matching, purchasing, variances
-from tests.support import silver, values
+from ledgersieve.operators import duplicates, matching, purchasing, sampling, variances
+from ledgersieve.plans.layers import Silver
+from tests.support import assert_binomial, silver, values
 
 
 def documents(spark, *cases):
@@ -50,7 +53,7 @@ def test_an_invoice_takes_one_place_per_receipt(spark):
 
 def test_a_blanket_order_is_summarised_without_forming_its_combinations(spark):
     orders = silver(spark, "fact_purchase_order", [{"po_amount": 5.0}])
-    lines = spark.range(100_000).selectExpr("id", "1L AS po_id", "CAST(7 AS decimal(18,2)) AS amount")
+    lines = spark.range(100_000).selectExpr("id", "1L", "CAST(7 AS decimal(18,2))")
     receipts = lines.toDF("gr_id", "po_id", "gr_amount")
     invoices = lines.toDF("invoice_id", "po_id", "invoice_amount")
     assert values(matching.match_summary(orders, receipts, invoices)) == [(1, 0, 0, 10**10)]
@@ -88,9 +91,9 @@ def test_variance_bands_round_down_and_stop_at_a_hundred(spark):
 def test_split_orders_add_up_within_seven_calendar_days(spark):
     placed = {1: [(1, 6000), (7, 4000)], 2: [(1, 6000), (8, 4000)], 3: [(1, 10_000), (1, 5)]}
     rows = [
-        {"vendor_id": vendor, "requested_by": 1, "po_date": datetime(2025, 3, day), "po_amount": amount}
-        for vendor, history in placed.items()
-        for day, amount in history
+        {"vendor_id": key, "requested_by": 1, "po_date": datetime(2025, 3, day), "po_amount": price}
+        for key, history in placed.items()
+        for day, price in history
     ]
     splits = purchasing.split_purchase_orders(silver(spark, "fact_purchase_order", rows))
     assert values(splits) == [(1, 1, date(2025, 3, 7), date(2025, 3, 1), 2, 10_000)]
@@ -101,3 +104,34 @@ def test_duplicate_invoices_count_calendar_days(spark):
     rows = [{"vendor_id": 1, "invoice_amount": 80.0, "invoice_date": time} for time in times]
     repeats = duplicates.duplicate_invoices(silver(spark, "fact_invoice", rows))
     assert values(repeats, "invoice_id", "days_since_prev", "same_po") == [(2, 30, False)]
+
+
+def test_a_second_vendor_record_can_evade_the_risk_flag(spark):
+    names = {"Xo, Inc.": True, " xo  llc": None, "Xo Parts": False, "Inc.": False, "": False}
+    rows = [{"vendor_name": name, "is_high_risk_flag": flag} for name, flag in names.items()]
+    doubles = purchasing.duplicate_vendor_records(silver(spark, "dim_vendor", rows))
+    assert values(doubles, "vendor_id", "evades_risk_flag") == [(1, False), (2, True)]
+
+
+def test_an_invoice_ten_times_the_next_largest_stands_out(spark):
+    billed = {1: [12, 120, 1], 2: [12, 119.99], 3: [900], 4: [900, 900, 1], 5: [900, -5, 0]}
+    rows = [{"vendor_id": key, "invoice_amount": each} for key in billed for each in billed[key]]
+    outsized = purchasing.relative_size_factors(silver(spark, "fact_invoice", rows))
+    assert values(outsized) == [(1, 2, 120, 12, 10.0)]
+
+
+@pytest.mark.parametrize("tables", ["sample_source", "awkward_source", "empty_source"])
+def test_an_invoice_is_hit_once_per_sampling_interval_that_it_spans(spark, request, tables):
+    invoices = Silver(spark, request.getfixturevalue(tables)).invoices
+    amounts = dict(values(invoices.where("invoice_amount > 0"), "invoice_id", "invoice_amount"))
+    drawn = sampling.monetary_unit_sample(invoices, n=5000)
+    hits, interval = dict(values(drawn, "invoice_id", "hit_count")), sum(amounts.values()) / 5000
+    assert set(hits) <= set(amounts) and sum(hits.values()) == (5000 if amounts else 0)
+    assert all(abs(hits.get(key, 0) - amount / interval) < 1 for key, amount in amounts.items())
+    assert values(sampling.monetary_unit_sample(invoices.repartition(3), n=5000)) == values(drawn)
+
+
+def test_invoices_are_drawn_in_proportion_to_their_amounts(spark):
+    invoices = silver(spark, "fact_invoice", [{"invoice_amount": each} for each in (1, 3) * 5000])
+    drawn = values(sampling.monetary_unit_sample(invoices, n=1000), "invoice_amount")
+    assert_binomial(drawn.count(3), 1000, 0.75)

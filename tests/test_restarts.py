@@ -101,6 +101,7 @@ def test_stored_findings_follow_the_silver_table(spark, awkward_source, warehous
     assert maintenance.duplicate_findings_refresh(spark, awkward_source, warehouse).isEmpty()
     assert_current()
 
-    warehouse.replace(layers.SILVER_AWARDS, warehouse.read(layers.SILVER_AWARDS).where("load_batch > 0"))
+    landed_only = warehouse.read(layers.SILVER_AWARDS).where("load_batch > 0")
+    warehouse.replace(layers.SILVER_AWARDS, landed_only)
     maintenance.refresh_findings(warehouse)
     assert_current()

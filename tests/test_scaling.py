@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgersieve.scaling import graphs, ordering, skew
-from tests.support import connected_sets, executed_plan, settings, values
+from tests.support import connected_sets, executed_plan, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -19,12 +19,15 @@ ROWS = 3000
 def skewed(spark):
     """A third of the rows have key 0, a tenth a null key, and the rest keys of a few rows each."""
     return spark.range(0, ROWS, 1, 8).selectExpr(
-        "id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 7 > 0 THEN id div 6 END AS key", "id % 2 AS day"
+        "id",
+        "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 7 > 0 THEN id div 6 END AS key",
+        "id % 2 AS day",
     )
 
 
 def largest_task_share(frame):
-    sizes = values(frame.withColumn("task", F.spark_partition_id()).groupBy("task").count(), "count")
+    tasks = frame.withColumn("task", F.spark_partition_id())
+    sizes = values(tasks.groupBy("task").count(), "count")
     return sizes[-1] / sum(sizes)
 
 
@@ -50,20 +53,14 @@ def test_a_salted_join_equals_the_plain_join(skewed, how, salted):
 def test_a_salted_join_spreads_the_optional_side(spark, skewed):
     masters, hot = spark.range(500).toDF("key"), skew.find_hot_keys(skewed, ["key"], ["id"])
     assert largest_task_share(masters.join(skewed, "key", "left")) > 1 / 3
-    assert largest_task_share(skew.salted_join(masters, skewed, ["key"], "left", right_hot=hot)) < 0.2
+    salted = skew.salted_join(masters, skewed, ["key"], "left", right_hot=hot)
+    assert largest_task_share(salted) < 0.2
 
 
-def test_adaptive_execution_can_split_the_group_joins(spark, skewed):
-    eager_to_split = {
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 100,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 100,
-    }
-    with settings(spark, eager_to_split):
-        totalled = skew.with_group_totals(skewed, ["key"], F.count("*").alias("size"))
-        assert "skew=true" in executed_plan(totalled)
-        assert "skew=true" in executed_plan(skew.rows_with_keys(skewed, skewed.select("key")))
+def test_adaptive_execution_can_split_the_group_joins(skewed, eager_to_split):
+    totalled = skew.with_group_totals(skewed, ["key"], F.count("*").alias("size"))
+    assert "skew=true" in executed_plan(totalled)
+    assert "skew=true" in executed_plan(skew.rows_with_keys(skewed, skewed.select("key")))
     plain = skewed.withColumn("size", F.count("*").over(Window.partitionBy("key")))
     assert values(totalled) == values(plain)
 
@@ -71,7 +68,8 @@ def test_adaptive_execution_can_split_the_group_joins(spark, skewed):
 def test_rows_are_numbered_in_parallel(skewed):
     order = [F.desc_nulls_last("key"), F.asc("id")]
     numbered = ordering.number_rows(skewed, order, "n")
-    assert values(numbered) == values(skewed.withColumn("n", F.row_number().over(Window.orderBy(*order))))
+    plain = skewed.withColumn("n", F.row_number().over(Window.orderBy(*order)))
+    assert values(numbered) == values(plain)
     assert largest_task_share(numbered) < 0.2
 
 
@@ -103,13 +101,14 @@ def sets_of(components):
     return {frozenset(nodes) for nodes in members.values() if len(nodes) > 1}
 
 
+EDGE = "src long, dst long"
 SHAPES = ["long cycle", "hub", "chained circles", "random", "loops only"]
 
 
 @pytest.mark.parametrize("shape", SHAPES)
 def test_connected_components(spark, shape):
     edges = shuffled_graph(shape)
-    found = graphs.connected_components(spark.createDataFrame(edges, "src long, dst long"))
+    found = graphs.connected_components(spark.createDataFrame(edges, EDGE))
     assert sets_of(found) == connected_sets(edges)
 
 
@@ -121,5 +120,5 @@ def test_strongly_connected_components(spark, shape):
         for src, dst in arrows:
             reach[src] |= {dst} | reach[dst]
     mutual = [(one, other) for one in list(reach) for other in reach[one] if one in reach[other]]
-    found = graphs.strongly_connected_components(spark.createDataFrame(arrows, "src long, dst long"))
+    found = graphs.strongly_connected_components(spark.createDataFrame(arrows, EDGE))
     assert sets_of(found) == connected_sets(mutual)

@@ -113,3 +113,9 @@ def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, warehouse, de
                 query.stop()
     assert running.done()
     assert_as_stated(warehouse.read(ledger.JOURNAL_ALERTS), landing, "stream_journal_alerts")
+
+
+def test_a_stream_refuses_a_table_that_another_job_filled(spark, awkward_source, warehouse):
+    warehouse.replace(layers.SILVER_AWARDS, layers.Silver(spark, awkward_source).awards)
+    with pytest.raises(ValueError, match="never seen"):
+        awards.stream_award_ingest(spark, awkward_source, warehouse)

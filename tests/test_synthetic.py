@@ -12,7 +12,12 @@ from ledgersieve.schemas import ERP_TABLES, RAW_SCHEMAS
 from ledgersieve.synthetic import anomalies, dataset, tables
 from tests.support import assert_binomial, executed_plan, silver, stated_rows, values, write_tables
 
-SIZES = {"dim_vendor": 150, "dim_user": 60, "fact_purchase_order": 20_000, "fact_journal_entry": 40_000}
+SIZES = {
+    "dim_vendor": 150,
+    "dim_user": 60,
+    "fact_purchase_order": 20_000,
+    "fact_journal_entry": 40_000,
+}
 
 
 @pytest.fixture(scope="module")
@@ -61,14 +66,17 @@ def test_the_stand_in_has_the_real_sizes_and_can_be_audited(spark, request, real
     source = request.getfixturevalue(real)
     sizes = {row["table_name"]: row["row_count"] for row in stated_rows(source, "table_row_counts")}
     built = rehearsal.erp_test_data_build(spark, source, warehouse)
-    assert dict(values(built, "table_name", "row_count")) == {name: sizes[name] for name in ERP_TABLES}
+    assert values(built, "table_name", "row_count") == [
+        (name, sizes[name]) for name in sorted(ERP_TABLES)
+    ]
     for table in ERP_TABLES:
         declared = RAW_SCHEMAS[table]
         assert warehouse.read(table).schema[: len(declared)] == declared
 
     audit.silver_erp_build(spark, warehouse.root, warehouse)
     stand_in = Silver(spark, warehouse)
-    key = warehouse.read("fact_invoice").where(f"{anomalies.MISMATCH_KEY} AND NOT {anomalies.NO_ORDER_KEY}")
+    is_findable = f"{anomalies.MISMATCH_KEY} AND NOT {anomalies.NO_ORDER_KEY}"
+    key = warehouse.read("fact_invoice").where(is_findable)
     found = matching.amount_mismatches(*stand_in.documents)
     assert values(found, "invoice_id") == values(key, "invoice_id")
     key = warehouse.read("fact_journal_entry").where(anomalies.SELF_APPROVAL_KEY)
@@ -79,9 +87,11 @@ def test_the_stand_in_has_the_real_sizes_and_can_be_audited(spark, request, real
 def test_derived_documents_follow_their_orders(spark, request, real, warehouse):
     source = request.getfixturevalue(real)
     rows = rehearsal.derive_order_documents(spark, source, warehouse).collect()
-    orders, users = Silver(spark, source).orders, set(values(Silver(spark, source).users, "user_id"))
+    erp = Silver(spark, source)
+    orders, users = erp.orders, set(values(erp.users, "user_id"))
     assert sorted(row[:4] for row in rows) == values(orders, *orders.columns[:4])
-    assert_binomial(sum(not (row.has_receipt or row.has_invoice) for row in rows), len(rows), 0.00045)
+    neither = sum(not (row.has_receipt or row.has_invoice) for row in rows)
+    assert_binomial(neither, len(rows), 0.03 * 0.015)
     for first, rate, (soonest, latest) in [(4, 0.97, (1, 20)), (8, 0.985, (2, 25))]:
         assert_binomial(sum(row[first] for row in rows), len(rows), rate)
         delays = {timedelta(days) for days in range(soonest, latest + 1)}
@@ -133,7 +143,11 @@ def test_journal_anomalies_touch_only_their_own_column(spark, sample_source):
     rows = rehearsal.inject_journal_anomalies(spark, sample_source).collect()
     assert sorted(row.je_id for row in rows) == sorted(before)
     effects = {
-        "planted_self_approval": (0.015, "approved_by", lambda row: row.approved_by == row.created_by),
+        "planted_self_approval": (
+            0.015,
+            "approved_by",
+            lambda row: row.approved_by == row.created_by,
+        ),
         "planted_off_hours": (0.03, "je_datetime", lambda row: row.je_datetime.weekday() == 5),
         "planted_round": (0.04, "amount", lambda row: row.amount in anomalies.ROUND_AMOUNTS),
     }
@@ -186,8 +200,12 @@ def test_the_audit_finds_what_was_planted(spark, request, real):
     assert set(recall) == set(tests)
     for anomaly, (table, key, test) in tests.items():
         row = recall[anomaly]
-        findings = [each for each in stated_rows(source, test) if each.get("document_type") != "invoice"]
+        flagged = {
+            each.get(key, each.get("document_id"))
+            for each in stated_rows(source, test)
+            if each.get("document_type") != "invoice"
+        }
         assert row.population_count == len({each[key] for each in stated_rows(source, table)})
-        assert row.flagged_before == len({each.get(key, each.get("document_id")) for each in findings})
+        assert row.flagged_before == len(flagged)
         assert row.found_count == row.planted_count - (invisible if anomaly == "overbilling" else 0)
         assert row.found_count <= row.flagged_after <= row.flagged_before + row.found_count

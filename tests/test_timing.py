@@ -57,7 +57,8 @@ def test_a_small_population_is_drawn_whole(spark):
 
 
 def test_awards_with_one_id_are_equally_likely(spark):
-    silver = checkpoint(awards(spark, *(award(10**n, "2023-09-01", award_id=None) for n in range(4))))
+    rows = [award(amount, "2023-09-01", award_id=None) for amount in (1, 10, 100, 1000)]
+    silver = checkpoint(awards(spark, *rows))
     draws = union_all(timing.year_end_sample(silver, n=2, seed=seed) for seed in range(30))
     counts = Counter(values(draws, "award_amount"))
     assert len(counts) == 4
