@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgersieve.functions import flags
 from ledgersieve.scaling.ordering import number_rows
+from ledgersieve.scaling.skew import drop_copies
 from ledgersieve.thresholds import DEFAULTS, Thresholds
 
 _POSTING = ("je_id", "je_datetime", "account", "amount", "created_by", "source")
@@ -36,11 +37,9 @@ def journal_alerts(entries: DataFrame, thresholds: Thresholds = DEFAULTS) -> Dat
         "round_amount": flags.is_round_amount("amount", thresholds),
     }
     details = ("je_datetime", "created_by", "amount")
+    judged = entries.withColumns(rules).select("je_id", *details, *rules)
     return (
-        entries.withColumns(rules)
-        .select("je_id", *details, *rules)
-        .where(" OR ".join(rules))
-        .dropDuplicates(["je_id"])
+        drop_copies(judged.where(" OR ".join(rules)), ["je_id"])
         .unpivot(["je_id", *details], list(rules), "rule", "is_met")
         .where("is_met")
         .select("je_id", "rule", *details)

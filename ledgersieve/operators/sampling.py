@@ -9,7 +9,7 @@ from ledgersieve.functions.draws import Draws
 from ledgersieve.functions.money import MONEY_TOTAL, exact, money_sum, rounded_ratio
 from ledgersieve.thresholds import DEFAULT_SEED
 
-_SHELVES = 65_536
+_SHELVES = 4096
 
 
 def monetary_unit_sample(invoices: DataFrame, n: int = 100, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -5,9 +5,10 @@ never on the optional side of an outer join, and by input size rather than outpu
 that fall outside those conditions use ``salted_join``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,3 +147,19 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """
     key = F.struct(*keys.columns)
     return rows.join(keys.distinct().select(key.alias("_key")), key == F.col("_key"), "left_semi")
+
+
+def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One of each set of identical rows, which ``key`` identifies, from a table or a stream.
+
+    On a stream Spark keeps only the keys as state, but it would send every copy of a row to one
+    task. So each Arrow batch first drops the copies within itself.
+    """
+    if not rows.isStreaming:
+        return rows.distinct()
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(~batch.select(key).to_pandas().duplicated()))
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates(list(key))

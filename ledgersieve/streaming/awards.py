@@ -12,6 +12,7 @@ from ledgersieve.operators import actions, cleaning, concentration, duplicates
 from ledgersieve.plans.awards.loading import QUARANTINED_RESPONSES
 from ledgersieve.plans.awards.maintenance import QUARANTINED_ACTIONS, sync_findings
 from ledgersieve.plans.layers import BRONZE_AWARDS, GOLD_DUPLICATES, SILVER_AWARDS
+from ledgersieve.scaling.skew import drop_copies
 from ledgersieve.schemas import AWARD_COLUMNS
 from ledgersieve.session import checkpoint
 from ledgersieve.sources import pages
@@ -46,7 +47,7 @@ def stream_award_upsert(
     warehouse = Warehouse.at(spark, output)
     feed = Extract(spark, source).stream("award_actions", pace.max_files_per_batch)
     states = actions.newest_actions(
-        feed.dropDuplicates(["action_id"]), F.count("*").alias("action_count")
+        drop_copies(feed, ["action_id"]), F.count("*").alias("action_count")
     ).select(*AWARD_COLUMNS, "action_id", "action_date", "action_count")
     sinks = [
         Sink(AWARD_STATES, states, key=["award_id"]),
@@ -101,7 +102,7 @@ def stream_vendor_concentration(
 def _unseen_silver_awards(bronze: DataFrame) -> DataFrame:
     """Each distinct valid award the first time it comes. The state is 16 bytes per award."""
     valid = cleaning.filter_valid_awards(bronze).select("*", *fingerprint(AWARD_COLUMNS))
-    return cleaning.with_clean_columns(valid.dropDuplicates(list(FINGERPRINT)).drop(*FINGERPRINT))
+    return cleaning.with_clean_columns(drop_copies(valid, FINGERPRINT).drop(*FINGERPRINT))
 
 
 def _update_totals(warehouse: Warehouse, current: DataFrame, batch: str) -> None:

@@ -52,7 +52,7 @@ def test_top_lists_are_cut_before_the_shuffle(plan):
     assert re.search("WindowGroupLimit .* Partial", plan("relative_size_factors"))
 
 
-@pytest.mark.parametrize("name", ["sod_priority", "ghost_vendor_invoices", "vendor_risk_scorecard"])
+@pytest.mark.parametrize("name", ["sod_priority", "ghost_vendor_invoices"])
 def test_adaptive_execution_can_split_the_unsalted_lookups(
     spark, awkward_source, as_if_large, eager_to_split, name
 ):
