@@ -29,6 +29,9 @@ _CELL = [_RECIPIENT, "period", "band"]
 # Far above the error of a double logarithm. The grid only proposes; decimals decide.
 _SLACK = 1e-9
 
+# The optimizer does not see how much the grid multiplies rows, and might broadcast them.
+_NO_BROADCAST = "merge"
+
 
 def near_duplicate_pairs(awards: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
     """One row per matching pair, with the id, date and amount of both awards."""
@@ -64,7 +67,7 @@ def near_duplicate_pairs(awards: DataFrame, thresholds: Thresholds = DEFAULTS) -
     days_apart = F.datediff("later.date", "earlier.date")
     first, second = F.col("earlier.amount"), F.col("later.amount")
     return (
-        salted_join(earlier, later, _CELL, right_hot=crowded)
+        salted_join(earlier, later, _CELL, right_hot=crowded, hint=_NO_BROADCAST)
         .where(F.col("earlier") < F.col("later"))
         .where((days_apart <= days) & within_percent(second, first, percent))
         .select(
@@ -185,7 +188,7 @@ def _touching_runs(spots: DataFrame, thresholds: Thresholds) -> DataFrame:
     is_certain = (lead > 0) | within_percent(high, low, percent)
     both_spots = F.struct(_RECIPIENT, "day", "low_band", "band", "low", "high")
     return (
-        lower.join(higher, _CELL)
+        lower.join(higher.hint(_NO_BROADCAST), _CELL)
         .where((F.abs(lead) <= days) & within_percent(low, high, percent))
         .where(is_certain | (lead == 0))
         .select("src", "dst", F.when(~is_certain, both_spots).alias("undecided"))

@@ -95,10 +95,9 @@ def duplicate_findings_refresh(
     warehouse = Warehouse.at(spark, output)
     responses = pages.read_responses(spark, source)
     _open_silver(warehouse, source)
-    if not warehouse.exists(GOLD_DUPLICATES):
-        sync_findings(warehouse, thresholds)
+    sync_findings(warehouse, thresholds)
     merge_award_pages(warehouse, responses, load_batch=warehouse.version(SILVER_AWARDS))
-    return refresh_findings(warehouse, thresholds).select(
+    return _refresh_findings(warehouse, thresholds).select(
         "change_type",
         *duplicates.AWARD_SUMMARY,
         *(
@@ -110,17 +109,17 @@ def duplicate_findings_refresh(
 
 
 def sync_findings(warehouse: Warehouse, thresholds: Thresholds = DEFAULTS) -> None:
-    """Store the duplicate findings of the stored silver awards, or refresh those there are."""
-    if warehouse.exists(GOLD_DUPLICATES):
-        refresh_findings(warehouse, thresholds)
-        return
-    awards = Silver(warehouse.spark, warehouse).awards
-    findings = duplicates.near_duplicate_awards(awards, thresholds)
-    warehouse.replace(GOLD_DUPLICATES, findings, _reflecting(warehouse))
+    """Make sure that there are stored duplicate findings, and that they reflect stored silver."""
+    if not warehouse.exists(GOLD_DUPLICATES):
+        awards = Silver(warehouse.spark, warehouse).awards
+        findings = duplicates.near_duplicate_awards(awards, thresholds)
+        warehouse.replace(GOLD_DUPLICATES, findings, _reflecting(warehouse))
+    elif not warehouse.has_batch(GOLD_DUPLICATES, _reflecting(warehouse)):
+        _refresh_findings(warehouse, thresholds)
 
 
-def refresh_findings(warehouse: Warehouse, thresholds: Thresholds = DEFAULTS) -> DataFrame:
-    """Make the stored findings reflect the stored silver awards, and log and return the changes.
+def _refresh_findings(warehouse: Warehouse, thresholds: Thresholds) -> DataFrame:
+    """Log, apply and return the changes that bring outdated findings up to date.
 
     If silver has only been appended to, just the surroundings of the new awards are tested. That
     presumes the ``thresholds`` under which the stored findings were made.
@@ -133,8 +132,6 @@ def refresh_findings(warehouse: Warehouse, thresholds: Thresholds = DEFAULTS) ->
     if arrivals is None:
         arrivals = awards.union(findings.select(*SILVER_AWARD_COLUMNS))
     changes = duplicates.finding_changes(findings, awards, arrivals, thresholds)
-    if batch == last_batch:
-        return changes
     logged = warehouse.append(FINDING_CHANGES, changes, batch)
     rows = logged.select(*SILVER_AWARD_COLUMNS, "new.*", F.isnull("new").alias("withdrawn"))
     warehouse.upsert(GOLD_DUPLICATES, rows, AWARD_COLUMNS, batch, deleted="withdrawn")

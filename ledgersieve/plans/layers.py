@@ -15,7 +15,7 @@ from ledgersieve.operators import (
     timing,
 )
 from ledgersieve.schemas import ERP_TABLES, MONEY_COLUMNS, SILVER_AWARD_COLUMNS
-from ledgersieve.session import run_concurrently
+from ledgersieve.session import checkpoint, run_concurrently
 from ledgersieve.sources.extract import Extract
 from ledgersieve.sources.warehouse import Output, Warehouse, save_and_report
 from ledgersieve.thresholds import Thresholds
@@ -62,6 +62,10 @@ class Silver:
         """The distinct valid awards."""
         return self._table(BRONZE_AWARDS).select(*SILVER_AWARD_COLUMNS)
 
+    def reusable_awards(self) -> DataFrame:
+        """``awards``, cleaned at most once however many actions read them."""
+        return self.awards if self._extract.has(SILVER_AWARDS) else checkpoint(self.awards)
+
     def award_amounts(self, *columns: str) -> DataFrame:
         """``award_amount`` and a few more columns of ``awards``, which is cheaper to clean."""
         if self._extract.has(SILVER_AWARDS):

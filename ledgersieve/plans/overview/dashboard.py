@@ -48,7 +48,7 @@ def dashboard_refresh(
 
 def _award_results(silver: Silver, thresholds: Thresholds) -> summary.AwardResults:
     """The three award results, each computed once from one reading of the awards."""
-    awards = checkpoint(silver.awards)
+    awards = silver.reusable_awards()
     tests = {
         "spend": lambda: checkpoint(concentration.vendor_spend(awards)),
         "monthly": lambda: checkpoint(timing.monthly_spend(awards)),

@@ -104,6 +104,7 @@ def salted_join(
     *,
     left_hot: HotKeys | None = None,
     right_hot: HotKeys | None = None,
+    hint: str | None = None,
 ) -> DataFrame:
     """An inner or left equi-join that spreads either side's hot keys over many tasks.
 
@@ -122,7 +123,7 @@ def salted_join(
         matchable = HotKeys(right_hot.keys, right_hot.row_id, right_hot.pieces.dropna())
         right = matchable.scatter(right, "_right_salt").withColumn("_matched", F.lit(True))
         left = matchable.replicate(left, "_right_salt", "_right_is_hot")
-    joined = left.join(right, [*keys, *salts], how)
+    joined = left.join(right.hint(hint) if hint else right, [*keys, *salts], how)
     if right_hot:
         # A copy that met an empty piece is no orphan: its key has partners in other pieces.
         joined = joined.where(F.isnotnull("_matched") | ~F.col("_right_is_hot"))

@@ -23,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One audit runs far more than the 100 generated classes that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -27,8 +27,8 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def folders_with(spark: SparkSession, parent: str, marker: str) -> list[str]:
-    """The sorted names of the folders in ``parent`` that hold a file named ``marker``."""
-    file_system, pattern = _resolve(spark, f"{literal_glob(parent)}/*/{marker}")
+def folders_with(spark: SparkSession, parent: str, marker: str, prefix: str = "") -> list[str]:
+    """The sorted names, starting with ``prefix``, of the folders that hold a ``marker`` file."""
+    file_system, pattern = _resolve(spark, f"{literal_glob(parent)}/{prefix}*/{marker}")
     found = file_system.globStatus(pattern) or []
     return sorted(status.getPath().getParent().getName() for status in found)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgersieve.functions.flags import holds
 from ledgersieve.scaling.sizing import spread
@@ -10,18 +9,18 @@ from ledgersieve.schemas import RAW_SCHEMAS
 from ledgersieve.session import checkpoint
 from ledgersieve.sources.extract import Extract
 
-# The API's label for each award column.
+# The API's field labels, and the award column that each becomes.
 API_LABELS = {
-    "award_id": "Award ID",
-    "recipient_name": "Recipient Name",
-    "start_date": "Start Date",
-    "end_date": "End Date",
-    "award_amount": "Award Amount",
-    "awarding_agency": "Awarding Agency",
-    "awarding_sub_agency": "Awarding Sub Agency",
-    "award_type": "Award Type",
-    "funding_agency": "Funding Agency",
-    "funding_sub_agency": "Funding Sub Agency",
+    "Award ID": "award_id",
+    "Recipient Name": "recipient_name",
+    "Start Date": "start_date",
+    "End Date": "end_date",
+    "Award Amount": "award_amount",
+    "Awarding Agency": "awarding_agency",
+    "Awarding Sub Agency": "awarding_sub_agency",
+    "Award Type": "award_type",
+    "Funding Agency": "funding_agency",
+    "Funding Sub Agency": "funding_sub_agency",
 }
 HTTP_OK = 200
 
@@ -31,8 +30,9 @@ _PAGES_PER_BLOCK = 65_536
 
 # A page is parsed in two steps, so that one odd record cannot spoil the others.
 _PAGE_SCHEMA = "results array<string>, page_metadata struct<page: int, hasNext: boolean>"
-_RECORD_SCHEMA = T.StructType(
-    [T.StructField(API_LABELS[each.name], each.dataType) for each in RAW_SCHEMAS["bronze_awards"]]
+_RECORD_SCHEMA = ", ".join(
+    f"`{label}` {RAW_SCHEMAS['bronze_awards'][column].dataType.simpleString()}"
+    for label, column in API_LABELS.items()
 )
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -100,7 +100,7 @@ def load_records(records: DataFrame, column: str = "value") -> DataFrame:
     record = F.from_json(column, _RECORD_SCHEMA, _STRICT_JSON)
     # Expanding by a generator keeps later filters from parsing the text once more per column.
     parsed = records.where(_is_object(F.col(column))).select(F.inline(F.array(record)))
-    return parsed.withColumnsRenamed({label: name for name, label in API_LABELS.items()})
+    return parsed.withColumnsRenamed(API_LABELS)
 
 
 def page_manifest(responses: DataFrame) -> DataFrame:

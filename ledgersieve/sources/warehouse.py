@@ -39,7 +39,7 @@ class Warehouse:
     """The tables under one root folder.
 
     Writes that name a ``batch`` happen once: repeating one after a restart changes nothing. With a
-    ``database``, each full version is also published in the catalog under the table's name.
+    ``database``, each table is also kept as a view of its current rows in the catalog.
     """
 
     def __init__(
@@ -54,6 +54,7 @@ class Warehouse:
         self.database = database and _checked(database)
         self.file_format = _checked(file_format)
         self._schemas: dict[str, StructType] = {}
+        self._histories: dict[str, list[_Write]] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, output: "Output") -> "Warehouse":
@@ -81,10 +82,12 @@ class Warehouse:
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
         """The rows of ``table`` now, or as of an earlier ``version``. Later writes do not show."""
-        writes = self._current_writes(table, version)
-        rows = self._load([write for write in writes if write.kind != _CHANGES])
-        changes = [write for write in writes if write.kind == _CHANGES]
-        return _apply_changes(rows, self._load(changes)) if changes else rows
+        stored, changes = _by_role(self._current_writes(table, version))
+        rows = self._load(stored)
+        if not changes:
+            return rows
+        changed = self._load(changes)
+        return self.spark.sql(_upsert_query(changed.schema), rows=rows, changes=changed)
 
     def read_before(self, table: str, batch: str) -> DataFrame | None:
         """The rows of ``table`` just before ``batch`` was committed; None if that was its first."""
@@ -108,8 +111,7 @@ class Warehouse:
         """Make ``rows`` the whole of ``table``, and return them as they were written."""
         if not self.has_batch(table, batch):
             self._commit(table, rows, _FULL, batch, partition_by)
-        if self.database:
-            self._publish(table)
+        self._publish(table)
         return self.read(table)
 
     def replace_all(
@@ -126,6 +128,7 @@ class Warehouse:
     def append(self, table: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add ``rows`` to a table that is never upserted, and return them as they were written."""
         write = self._find(table, batch) or self._commit(table, rows, _APPEND, batch)
+        self._publish(table)
         return self._load([write])
 
     def append_new(self, table: str, rows: DataFrame, key: str) -> DataFrame:
@@ -147,31 +150,35 @@ class Warehouse:
         ``rows`` has one row per key. Where its boolean column ``deleted`` is true, the key is
         removed instead. Only these rows are written; ``read`` applies them.
         """
-        if self.has_batch(table, batch):
-            return
         columns = [name for name in rows.columns if name != deleted]
         is_deleted = F.col(deleted) if deleted else F.lit(False)
         if not self.exists(table):
             self._commit(table, rows.where(~is_deleted).select(*columns), _FULL, batch)
-            return
-        changes = rows.select(
-            *columns,
-            F.struct(*key).alias("_key"),
-            F.lit(self.version(table) + 1).alias("_version"),
-            is_deleted.alias("_deleted"),
-        )
-        self._commit(table, changes, _CHANGES, batch)
+        elif not self.has_batch(table, batch):
+            changes = rows.select(
+                *columns,
+                F.struct(*key).alias("_key"),
+                F.lit(self.version(table) + 1).alias("_version"),
+                is_deleted.alias("_deleted"),
+            )
+            self._commit(table, changes, _CHANGES, batch)
+        self._publish(table)
 
     def compact(self, table: str) -> DataFrame:
         """Fold the batches of ``table`` into one full version, which is quicker to read."""
         return self.replace(table, self.read(table))
 
     def _writes(self, table: str) -> list[_Write]:
-        folder = f"{self.root}/{_checked(table)}"
+        """All committed writes, oldest first. A long history is listed again only if it grew."""
+        folder, known = f"{self.root}/{_checked(table)}", self._histories.get(table)
+        committed = partial(files.folders_with, self.spark, folder, _MARKER)
+        if known and not committed(prefix=f"{known[-1].version + 1:09d}."):
+            return known
         writes = []
-        for name in files.folders_with(self.spark, folder, _MARKER):
+        for name in committed():
             version, kind, batch, _ = name.split(".")
             writes.append(_Write(f"{folder}/{name}", int(version), kind, batch))
+        self._histories[table] = writes
         return writes
 
     def _current_writes(self, table: str, version: int | None = None) -> list[_Write]:
@@ -195,13 +202,15 @@ class Warehouse:
         batch: str | None,
         partition_by: Sequence[str] = (),
     ) -> _Write:
-        version, batch = self.version(table) + 1, _checked(batch or _NO_BATCH)
+        history, batch = self._writes(table), _checked(batch or _NO_BATCH)
+        version = history[-1].version + 1 if history else 1
         path = f"{self.root}/{table}/{version:09d}.{kind}.{batch}.{uuid.uuid4().hex[:12]}"
         rows.write.format(self.file_format).partitionBy(*partition_by).save(path)
         files.touch(self.spark, f"{path}/{_MARKER}")
-        self._schemas[path] = rows.schema
         log.info("committed %s", path)
-        return _Write(path, version, kind, batch)
+        write = _Write(path, version, kind, batch)
+        self._schemas[path], self._histories[table] = rows.schema, [*history, write]
+        return write
 
     def _load(self, writes: Sequence[_Write]) -> DataFrame:
         # A schema remembered from the write saves the job that would read it from the files.
@@ -210,11 +219,21 @@ class Warehouse:
         return self.spark.read.load(paths, self.file_format, schema)
 
     def _publish(self, table: str) -> None:
-        path = self._current_writes(table)[0].path.replace("`", "``")
+        if not self.database:
+            return
+
+        def relation(writes: Sequence[_Write]) -> str:
+            folders = ",".join(write.path.rsplit("/", 1)[1] for write in writes)
+            pattern = folders if len(writes) == 1 else f"{{{folders}}}"
+            root = files.literal_glob(self.root).replace("`", "``")
+            return f"{self.file_format}.`{root}/{table}/{pattern}`"
+
+        stored, changes = _by_role(self._current_writes(table))
+        query = _upsert_query(self._load(changes).schema) if changes else "SELECT * FROM {rows}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW `{self.database}`.`{table}` "
-            f"AS SELECT * FROM {self.file_format}.`{path}`"
+            f"CREATE OR REPLACE VIEW `{self.database}`.`{table}` AS "
+            + query.format(rows=relation(stored), changes=relation(changes))
         )
 
 
@@ -234,14 +253,28 @@ def _checked(name: str) -> str:
     return name
 
 
-def _apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """Stored rows whose key never changed, and the newest live row of each key that did."""
-    key = changes.schema["_key"].dataType.names
-    values = [name for name in rows.columns if name not in key]
-    unchanged = rows.join(changes.select("_key"), F.struct(*key) == F.col("_key"), "left_anti")
-    newest = (
-        changes.groupBy(*key)
-        .agg(F.max_by(F.struct(*values, "_deleted"), "_version").alias("_row"))
-        .select(*key, "_row.*")
-    )
-    return unchanged.unionByName(newest.where(~F.col("_deleted")).drop("_deleted"))
+def _by_role(writes: Sequence[_Write]) -> tuple[list[_Write], list[_Write]]:
+    """The writes that hold plain rows, and those that hold changes to them."""
+    changes = [write for write in writes if write.kind == _CHANGES]
+    return [write for write in writes if write.kind != _CHANGES], changes
+
+
+def _upsert_query(changes: StructType) -> str:
+    """SQL for the ``{rows}`` whose key never changed, and each key's newest live ``{changes}``."""
+    key = [f"`{name}`" for name in changes["_key"].dataType.names]
+    columns = [f"`{name}`" for name in changes.names[: changes.names.index("_key")]]
+    values = [name for name in columns if name not in key]
+    key_list, column_list, value_list = map(", ".join, (key, columns, [*values, "_deleted"]))
+    return f"""
+        SELECT {column_list}
+        FROM {{rows}} ANTI JOIN (SELECT _key FROM {{changes}}) ON struct({key_list}) = _key
+        UNION ALL
+        SELECT {column_list}
+        FROM (
+            SELECT {key_list}, _newest.*
+            FROM (
+                SELECT {key_list}, max_by(struct({value_list}), _version) AS _newest
+                FROM {{changes}}
+                GROUP BY {key_list}))
+        WHERE NOT _deleted
+    """

@@ -89,5 +89,7 @@ def _run(anomaly: str, trial: _Trial, seed: int) -> DataFrame:
             "count_if(after) AS flagged_after",
         )
     )
-    population = trial.documents.agg(F.count_distinct(trial.key)).scalar()
+    # Only journal entries may be delivered twice.
+    size = F.count_distinct("je_id") if trial.key == "je_id" else F.count("*")
+    population = trial.documents.agg(size).scalar()
     return counts.select(F.lit(anomaly).alias("anomaly"), population.alias("population_count"), "*")

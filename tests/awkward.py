@@ -83,8 +83,8 @@ class _Dice(random.Random):
             if amount is not None and not abs(amount) < INFINITY:
                 amount = self.choice(["NaN", "12.50", True, {"value": 1}])
             record["award_amount"] = self.mostly(amount, [100, "100", 10**20])
-            kept = [column for column in record if self.random() < 0.97]
-            records.append({API_LABELS[column]: record[column] for column in kept} | {"x": [{}]})
+            kept = [label for label in API_LABELS if self.random() < 0.97]
+            records.append({label: record[API_LABELS[label]] for label in kept} | {"x": [{}]})
         page = {"results": records, "page_metadata": {"hasNext": self.random() < 0.4}}
         pull = self.mostly(self.randrange(2, 30), [1], 0.35)
         return {

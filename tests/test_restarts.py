@@ -13,7 +13,7 @@ from ledgersieve.plans import layers
 from ledgersieve.plans.awards import loading, maintenance
 from ledgersieve.plans.overview import audit, dashboard
 from ledgersieve.schemas import RAW_SCHEMAS, SchemaMismatchError
-from tests.support import assert_as_stated, query_tables, values, write_tables
+from tests.support import assert_as_stated, query_tables, stated_rows, values, write_tables
 
 GOLD_CROSSCHECKS = {
     layers.GOLD_CONCENTRATION: "vendor_concentration_audit",
@@ -103,5 +103,19 @@ def test_stored_findings_follow_the_silver_table(spark, awkward_source, warehous
 
     landed_only = warehouse.read(layers.SILVER_AWARDS).where("load_batch > 0")
     warehouse.replace(layers.SILVER_AWARDS, landed_only)
-    maintenance.refresh_findings(warehouse)
+    maintenance.sync_findings(warehouse)
     assert_current()
+
+
+def test_a_stopped_refresh_logs_each_change_once(
+    spark, awkward_source, warehouse, stop_before_commit
+):
+    opening = layers.Silver(spark, awkward_source).awards.selectExpr("*", "0 AS load_batch")
+    warehouse.replace(layers.SILVER_AWARDS, opening)
+    maintenance.sync_findings(warehouse)
+    stop_before_commit(layers.GOLD_DUPLICATES)
+    with pytest.raises(OSError, match="power cut"):
+        maintenance.duplicate_findings_refresh(spark, awkward_source, warehouse)
+    maintenance.duplicate_findings_refresh(spark, awkward_source, warehouse)
+    expected = stated_rows(awkward_source, "duplicate_findings_refresh")
+    assert warehouse.read(maintenance.FINDING_CHANGES).count() == len(expected)

@@ -79,6 +79,21 @@ def test_published_tables_can_be_queried_and_audited(spark, tmp_path, file_forma
     assert Extract(spark, f"catalog:{database}").read("dim_user").count() == 1
 
 
+def test_published_views_follow_appends_and_upserts(spark, tmp_path, rows):
+    warehouse = Warehouse(spark, tmp_path, "monitoring")
+    for batch in (rows(("a", 1), ("b", 2)), rows(("b", 3)), rows(("b", 4), ("c", 5))):
+        warehouse.append("log", batch)
+        warehouse.upsert("state", batch, ["key"])
+    assert values(spark.table("monitoring.log"), "value") == [1, 2, 3, 4, 5]
+    assert values(spark.table("monitoring.state")) == [("a", 1), ("b", 4), ("c", 5)]
+
+
+def test_a_reader_sees_what_another_writer_commits(spark, warehouse, rows):
+    for value in (1, 2):
+        Warehouse(spark, warehouse.root).replace("findings", rows(("a", value)))
+        assert values(warehouse.read("findings"), "value") == [value]
+
+
 def test_roots_may_hold_pattern_characters(spark, tmp_path, rows):
     warehouse = Warehouse(spark, tmp_path / "audit [2025] {draft}")
     assert values(warehouse.replace("findings", rows(("a", 1)))) == [("a", 1)]
