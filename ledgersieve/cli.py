@@ -17,10 +17,15 @@ from ledgersieve.sources.warehouse import Warehouse
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that ``arguments`` name and print the first rows of its result."""
-    options = build_parser().parse_args(arguments)
+    parser = build_parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ledgersieve").setLevel(logging.INFO)
-    options.run(options).show(options.show, truncate=False)
+    try:
+        result = options.run(options)
+    except (FileNotFoundError, ValueError) as problem:
+        parser.error(str(problem))
+    result.show(options.show, truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -74,6 +79,8 @@ def _add_setting(command: argparse.ArgumentParser, name: str, kind: Any, default
 
 
 def _run_job(options: argparse.Namespace) -> DataFrame:
+    if options.database and not options.output:
+        raise ValueError("--database needs --output")
     given = vars(options)
     settings = {}
     for parameter in _settings(options.job):

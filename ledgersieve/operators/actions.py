@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgersieve.functions.money import exact, reported_percent
 from ledgersieve.operators.cleaning import with_money
+from ledgersieve.scaling.sizing import narrowed
 from ledgersieve.schemas import AWARD_COLUMNS
 from ledgersieve.thresholds import DEFAULT_SCOPE, DEFAULTS, AwardScope, Thresholds
 
@@ -87,10 +88,12 @@ def award_updates(current: DataFrame, actions: DataFrame) -> DataFrame:
     other 'inserted', whichever batch brings its actions.
     """
     # An award has either one applied row, or opening rows that agree in these columns.
-    stored = current.select(
-        "award_id", F.struct(*RECENCY).alias("applied"), F.col("change_type").alias("origin")
-    ).distinct()
-    change_type = F.when(F.col("origin") != "inserted", "updated").otherwise("inserted")
+    stored = (
+        narrowed(current, actions, ["award_id"])
+        .select("award_id", F.struct(*RECENCY).alias("applied"), "change_type")
+        .distinct()
+    )
+    change_type = F.when(F.col("change_type") != "inserted", "updated").otherwise("inserted")
     return (
         newest_actions(actions)
         .join(stored, "award_id", "left")

@@ -13,6 +13,7 @@ from ledgersieve.functions.names import (
     normalize_vendor_name,
 )
 from ledgersieve.functions.rows import FINGERPRINT, fingerprint
+from ledgersieve.scaling.sizing import narrowed
 from ledgersieve.schemas import AWARD_COLUMNS, MONEY_COLUMNS, answer_key_columns
 
 
@@ -61,7 +62,8 @@ def new_silver_awards(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """The silver rows of ``bronze`` that ``silver``, read as fingerprints, does not hold yet."""
     identity = fingerprint(AWARD_COLUMNS)
     loaded = filter_valid_awards(bronze).select("*", *identity).distinct()
-    new = loaded.join(silver.select(*identity), list(FINGERPRINT), "left_anti")
+    known = narrowed(silver, bronze, ["award_id", "recipient_name"]).select(*identity)
+    new = loaded.join(known, list(FINGERPRINT), "left_anti")
     return with_clean_columns(new.select(*AWARD_COLUMNS))
 
 

@@ -7,6 +7,7 @@ from ledgersieve.functions.dates import calendar_day, period_number
 from ledgersieve.functions.flags import holds
 from ledgersieve.functions.money import percent_difference, reported_percent, within_percent
 from ledgersieve.scaling.ordering import top_rows, with_previous
+from ledgersieve.scaling.sizing import narrowed
 from ledgersieve.schemas import AWARD_COLUMNS, SILVER_AWARD_COLUMNS
 from ledgersieve.session import checkpoint
 from ledgersieve.thresholds import DEFAULTS, Thresholds
@@ -112,7 +113,8 @@ def finding_changes(
     )
 
     def near_arrivals(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("period", period).join(stretches, stretch)
+        placed = rows.withColumn("period", period)
+        return narrowed(placed, stretches, stretch).join(stretches, stretch)
 
     def as_version(rows: DataFrame, name: str) -> DataFrame:
         comparison = F.struct(*COMPARISON).alias(name)

@@ -102,32 +102,23 @@ def match_summary(
 ) -> DataFrame:
     """One row: the orders, and the combinations in each class of exception.
 
-    An order's combinations are the product of its document counts, so none is formed.
+    No combination is formed: each invoice line stands for as many as its order has receipts.
     """
-    mismatches = mismatched_invoices(orders, invoices, thresholds)
-    documents = _documents(orders, receipts, invoices).union(
-        _as_document(mismatches, "mismatch", "invoice_amount")
+    deliveries = receipts.groupBy("po_id").agg(
+        F.count("*").alias("receipts"), F.count_if(F.isnull("gr_amount")).alias("blank_receipts")
     )
-
-    def lines(kind: str) -> Column:
-        return F.greatest(F.count_if(F.col("kind") == kind), F.lit(1))
-
-    def blank_lines(kind: str) -> Column:
-        return lines(kind) - F.count(_amount_of(kind))
-
-    per_order = {
-        "po_count": F.count_if(F.col("kind") == "order"),
-        "missing_receipt_count": blank_lines("receipt") * lines("invoice"),
-        "missing_invoice_count": blank_lines("invoice") * lines("receipt"),
-        "mismatch_count": F.count_if(F.col("kind") == "mismatch") * lines("receipt"),
+    # An order without receipts takes part with one blank one.
+    delivered = orders.join(deliveries, _ORDER, "left").fillna(1, ["receipts", "blank_receipts"])
+    billed = _invoice_lines(invoices)
+    lines = salted_join(delivered, billed, _ORDER, "left", right_hot=_busy_orders(billed))
+    combinations = {
+        "missing_receipt_count": F.col("blank_receipts"),
+        "missing_invoice_count": F.when(F.isnull("invoice_amount"), F.col("receipts")),
+        "mismatch_count": F.when(invoice_mismatch(thresholds), F.col("receipts")),
     }
-    return (
-        documents.groupBy("po_id")
-        .agg(*(value.alias(name) for name, value in per_order.items()))
-        .where(F.col("po_count") > 0)
-        .agg(*(F.sum(name).alias(name) for name in per_order))
-        .select(*map(zero_if_null, per_order))
-    )
+    totals = lines.agg(*(F.sum(count).alias(name) for name, count in combinations.items()))
+    po_count = orders.agg(F.count("*")).scalar().alias("po_count")
+    return totals.select(po_count, *map(zero_if_null, combinations))
 
 
 def cumulative_three_way_match(
@@ -233,17 +224,13 @@ def _variance_pct() -> Column:
     return reported_percent(F.col("variance_amount"), F.col("po_amount")).alias("variance_pct")
 
 
-def _as_document(rows: DataFrame, kind: str, amount: str) -> DataFrame:
-    return rows.select("po_id", F.lit(kind).alias("kind"), F.col(amount).alias("amount"))
-
-
 def _documents(orders: DataFrame, receipts: DataFrame, invoices: DataFrame) -> DataFrame:
     """All three tables in one shape, so that one pre-aggregated shuffle replaces two joins."""
     return union_all(
         [
-            _as_document(orders, "order", "po_amount"),
-            _as_document(receipts, "receipt", "gr_amount"),
-            _as_document(invoices, "invoice", "invoice_amount"),
+            orders.selectExpr("po_id", "'order' AS kind", "po_amount AS amount"),
+            receipts.selectExpr("po_id", "'receipt' AS kind", "gr_amount AS amount"),
+            invoices.selectExpr("po_id", "'invoice' AS kind", "invoice_amount AS amount"),
         ]
     ).where(F.isnotnull("po_id"))
 

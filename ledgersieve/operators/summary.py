@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.money import MONEY_TOTAL, money_sum, rounded_percent
@@ -12,6 +12,7 @@ from ledgersieve.operators import concentration, timing
 from ledgersieve.operators.benford import benford_deviation
 from ledgersieve.operators.duties import sod_conflicts
 from ledgersieve.operators.matching import match_summary
+from ledgersieve.scaling.ordering import top_rows
 from ledgersieve.thresholds import DEFAULTS, Thresholds
 
 # The rows of the two summaries, in the order in which they are shown.
@@ -96,13 +97,14 @@ def findings_by_category(results: AwardResults, thresholds: Thresholds = DEFAULT
 def dashboard_items(widgets: Mapping[str, DataFrame]) -> DataFrame:
     """The dashboard tables as one list of ``widget``, ``position``, ``label`` and ``value``."""
     month_label = F.coalesce(F.col("month").cast("string"), F.lit("unknown"))
-    # At most thirteen rows: the twelve months and the undated awards.
-    month_position = F.row_number().over(Window.orderBy(F.asc_nulls_last("month")))
+    # The twelve months, and the undated awards.
+    months = top_rows(widgets["monthly_spend"], 13, [F.asc_nulls_last("month")])
+    widgets = {**widgets, "monthly_spend": months}
     layout = {
         "summary": (_position_in(METRICS, "metric"), "metric", "value"),
         "findings": (_position_in(CATEGORIES, "category"), "category", "flagged_count"),
         "top_vendors": ("rank", "recipient_name_clean", "total_spend"),
-        "monthly_spend": (month_position, month_label, "total_spend"),
+        "monthly_spend": ("position", month_label, "total_spend"),
         "duplicates": ("position", "recipient_name_clean", "award_amount"),
     }
     return union_all(

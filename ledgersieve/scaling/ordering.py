@@ -20,10 +20,10 @@ def top_rows(
 ) -> DataFrame:
     """The first ``n`` rows in ``order``, led by a column that numbers them from 1.
 
-    Each task keeps only its own best ``n`` rows, and the window sees just the ``n`` winners.
+    Each task keeps only its own best ``n`` rows, and just the ``n`` winners are numbered.
     """
-    number = F.row_number().over(Window.orderBy(*order))
-    return frame.orderBy(*order).limit(n).select(number.alias(position), "*")
+    winners = frame.orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
+    return winners.select((F.monotonically_increasing_id() + 1).cast("int").alias(position), "*")
 
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], position: str) -> DataFrame:

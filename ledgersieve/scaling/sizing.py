@@ -1,11 +1,20 @@
 """Fitting the work to the size of its input."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgersieve.session import checkpoint
+
+MAX_BROADCAST_HASHES = 2_000_000
 
 # Spark gives a task at least about this many bytes of a file.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 # Compressed text takes far longer to parse than to read, so much less is worth a task.
 _PARSED_BYTES_PER_TASK = 128 * 2**10
+# Below this ratio, shuffling the stored table costs little more than shuffling the batch.
+_WORTHWHILE_RATIO = 4
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -23,3 +32,18 @@ def spread(frame: DataFrame) -> DataFrame:
     size, cores = estimated_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _PARSED_BYTES_PER_TASK)
     return frame.repartition(tasks) if tasks > 2 * max(1, size // _SMALLEST_SPLIT_BYTES) else frame
+
+
+def narrowed(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those ``stored`` rows whose key occurs in ``batch``, ahead of a join of the two.
+
+    If the batch is counted to have few enough keys, their hashes are broadcast and the rest of a
+    large table never reaches a shuffle. Otherwise ``stored`` is returned whole.
+    """
+    if estimated_bytes(stored) < _WORTHWHILE_RATIO * estimated_bytes(batch):
+        return stored
+    key_hash = F.xxhash64(*keys)
+    wanted = checkpoint(batch.select(key_hash.alias("_wanted")).distinct())
+    if wanted.count() > MAX_BROADCAST_HASHES:
+        return stored
+    return stored.join(F.broadcast(wanted), key_hash == F.col("_wanted"), "left_semi")

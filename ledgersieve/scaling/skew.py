@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.draws import Draws
-from ledgersieve.scaling.sizing import estimated_bytes
+from ledgersieve.scaling.sizing import estimated_bytes, narrowed
 from ledgersieve.session import checkpoint, shuffle_partitions
 
 MAX_GROUP_ROWS_SETTING = "spark.ledgersieve.maxGroupRows"
@@ -109,7 +109,7 @@ def salted_join(
     """An inner or left equi-join that spreads either side's hot keys over many tasks.
 
     Without hot keys this is the plain join. ``right_hot`` must have been found in ``right`` itself
-    for a left join, which relies on every hot key having a match.
+    for a left join, which relies on every hot key having a match. ``hint`` names a join strategy.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"cannot salt a {how} join")
@@ -147,7 +147,8 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     The keys are made distinct first, and joined as a struct like those of ``with_group_totals``.
     """
     key = F.struct(*keys.columns)
-    return rows.join(keys.distinct().select(key.alias("_key")), key == F.col("_key"), "left_semi")
+    wanted = keys.distinct().select(key.alias("_key"))
+    return narrowed(rows, keys, keys.columns).join(wanted, key == F.col("_key"), "left_semi")
 
 
 def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from ledgersieve.operators import actions, cleaning, concentration, duplicates
 from ledgersieve.plans.awards.loading import QUARANTINED_RESPONSES
 from ledgersieve.plans.awards.maintenance import QUARANTINED_ACTIONS, sync_findings
 from ledgersieve.plans.layers import BRONZE_AWARDS, GOLD_DUPLICATES, SILVER_AWARDS
-from ledgersieve.scaling.skew import drop_copies
+from ledgersieve.scaling.skew import drop_copies, rows_with_keys
 from ledgersieve.schemas import AWARD_COLUMNS
 from ledgersieve.session import checkpoint
 from ledgersieve.sources import pages
@@ -111,16 +111,15 @@ def _update_totals(warehouse: Warehouse, current: DataFrame, batch: str) -> None
     movements = [current.select(name, amount.alias("total_spend"), F.lit(1).alias("award_count"))]
     earlier = warehouse.read_before(CONTRIBUTIONS, batch)
     if earlier is not None:
-        superseded = actions.newest_actions(
-            earlier.join(current, "award_id", "left_semi"), columns=[name, "award_amount"]
-        )
+        history = rows_with_keys(earlier, current.select("award_id"))
+        superseded = actions.newest_actions(history, columns=[name, "award_amount"])
         movements.append(
             superseded.select(name, (-amount).alias("total_spend"), F.lit(-1).alias("award_count"))
         )
     totals = _added_up(union_all(movements).where(F.isnotnull(name)))
     if earlier is not None:
         moved = checkpoint(totals)
-        stored = warehouse.read(RECIPIENT_TOTALS).join(moved, name, "left_semi")
+        stored = rows_with_keys(warehouse.read(RECIPIENT_TOTALS), moved.select(name))
         totals = _added_up(moved.unionByName(stored))
     changes = totals.withColumn("has_no_awards", F.col("award_count") == 0)
     warehouse.upsert(RECIPIENT_TOTALS, changes, [name], batch, deleted="has_no_awards")

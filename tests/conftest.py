@@ -9,6 +9,7 @@ from hypothesis import settings as hypothesis_settings
 
 from ledgersieve import Warehouse, build_session
 from ledgersieve.plans.layers import Silver
+from ledgersieve.scaling import sizing
 from ledgersieve.scaling.skew import MAX_GROUP_ROWS_SETTING
 from ledgersieve.schemas import RAW_SCHEMAS
 from ledgersieve.sources import files
@@ -98,6 +99,12 @@ def eager_to_split(spark):
         yield
 
 
+@pytest.fixture
+def as_if_history_were_long(monkeypatch):
+    """Treat every batch as small beside the table that it updates."""
+    monkeypatch.setattr(sizing, "_WORTHWHILE_RATIO", 0)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")

@@ -34,3 +34,17 @@ def test_a_report_is_stored_and_published_under_its_name(spark, awkward_source,
     population = spark.table("engagement.scope_award_population")
     assert set(values(population, "awarding_agency")) == {"Other"}
     assert set(values(population, "award_type")) <= {"A", "E"}
+
+
+@pytest.mark.parametrize(
+    "option, complaint",
+    [
+        ("--show=1", "no table bronze_awards"),
+        ("--duplicate-pct=200", "must be below 100"),
+        ("--database=audit", "needs --output"),
+    ],
+)
+def test_mistakes_are_explained_in_one_line(spark, tmp_path, capsys, option, complaint):
+    with pytest.raises(SystemExit):
+        cli.main(["duplicate_awards_audit", str(tmp_path), option])
+    assert complaint in capsys.readouterr().err

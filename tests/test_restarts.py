@@ -15,6 +15,8 @@ from ledgersieve.plans.overview import audit, dashboard
 from ledgersieve.schemas import RAW_SCHEMAS, SchemaMismatchError
 from tests.support import assert_as_stated, query_tables, stated_rows, values, write_tables
 
+pytestmark = pytest.mark.usefixtures("as_if_history_were_long")
+
 GOLD_CROSSCHECKS = {
     layers.GOLD_CONCENTRATION: "vendor_concentration_audit",
     layers.GOLD_DUPLICATES: "duplicate_awards_audit",

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgersieve.scaling import graphs, ordering, skew
+from ledgersieve.scaling import graphs, ordering, sizing, skew
 from tests.support import connected_sets, executed_plan, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -65,6 +65,15 @@ def test_adaptive_execution_can_split_the_group_joins(skewed, eager_to_split):
     assert values(totalled) == values(plain)
 
 
+def test_a_small_batch_narrows_a_large_table_without_a_shuffle(skewed, monkeypatch):
+    batch = skewed.sparkSession.range(3).selectExpr("nullif(id, 0) AS key")
+    relevant = sizing.narrowed(skewed, batch, ["key"])
+    assert values(relevant) == values(skewed.where("key IS NULL OR key IN (1, 2)"))
+    assert "hashpartitioning" not in executed_plan(relevant)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_HASHES", 2)
+    assert sizing.narrowed(skewed, batch, ["key"]) is skewed
+
+
 def test_rows_are_numbered_in_parallel(skewed):
     order = [F.desc_nulls_last("key"), F.asc("id")]
     numbered = ordering.number_rows(skewed, order, "n")

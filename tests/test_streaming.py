@@ -13,6 +13,8 @@ from ledgersieve.streaming import awards, ledger, purchasing, runner
 from ledgersieve.streaming.runner import Pace
 from tests.support import assert_as_stated, query_tables, stated_rows
 
+pytestmark = pytest.mark.usefixtures("as_if_history_were_long")
+
 PURCHASING = ["fact_purchase_order", "fact_goods_receipt", "fact_invoice"]
 DELIVERIES = 3
 
