@@ -78,10 +78,9 @@ def _standardised(patterns: DataFrame) -> DataFrame:
 
 def _best_centres(points: DataFrame, groups: int, seed: int) -> list[list[float]]:
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(points)
-    runs = {
-        f"run {run}": partial(KMeans(k=groups, seed=seed + run, tol=_TOLERANCE).fit, vectors)
-        for run in range(_RESTARTS)
-    }
+    # The block solver fails when there are fewer distinct points than groups.
+    kmeans = partial(KMeans, k=groups, tol=_TOLERANCE, solver="row")
+    runs = {f"run {run}": partial(kmeans(seed=seed + run).fit, vectors) for run in range(_RESTARTS)}
     models = run_concurrently(points.sparkSession, runs).values()
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]

@@ -164,14 +164,14 @@ def test_peer_groups_are_about_as_tight_as_the_best_of_ten_runs(sample, sample_s
     assert (own**2).sum() < 1.25 * min(lloyd_cost(points.values, dice) for _ in range(10))
 
 
-@pytest.mark.parametrize("patterns, groups", [(0, 0), (1, 1), (3, 3), (6, 5)])
-def test_there_are_five_groups_or_one_per_distinct_pattern(spark, patterns, groups):
-    amounts = [1e9, 100.0, 100.01, 100.02, 100.03, 100.04][:patterns] * 4
+@pytest.mark.parametrize("patterns, copies", [(0, 0), (1, 1), (1, 4), (2, 1), (3, 4), (6, 4)])
+def test_there_are_five_groups_or_one_per_distinct_pattern(spark, patterns, copies):
+    amounts = [1e9, 100.0, 100.01, 100.02, 100.03, 100.04][:patterns] * copies
     rows = [{"vendor_id": vendor, "po_amount": amount} for vendor, amount in enumerate(amounts)]
     found = peer_groups.vendor_peer_groups(
         silver(spark, "fact_purchase_order", rows), silver(spark, "fact_goods_receipt", [])
     )
-    assert len(set(values(found, "peer_group"))) == groups
+    assert len(set(values(found, "peer_group"))) == min(patterns, 5)
 
 
 @pytest.mark.parametrize("tables", ["sample_source", "awkward_source", "empty_source"])
