@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgersieve.functions.flags import holds
 from ledgersieve.functions.money import exact, reported_percent
 from ledgersieve.operators.cleaning import with_money
 from ledgersieve.scaling.sizing import narrowed
@@ -35,19 +36,28 @@ def newest_actions(
     return with_money(awards.select("award_id", "_newest.*", *awards.columns[2:]), "award_amount")
 
 
+def is_in_scope(
+    scope: AwardScope = DEFAULT_SCOPE,
+    day: str = "action_date",
+    subaward_flag: str | None = "is_subaward",
+) -> Column:
+    """Whether an award belongs to the audit population. Without a flag, all awards are prime."""
+    is_subaward = holds(F.col(subaward_flag)) if subaward_flag else F.lit(False)
+    return (
+        ~is_subaward
+        & F.col("award_type").isin(*scope.type_codes)
+        & (F.col("awarding_agency") == scope.agency)
+        & F.col(day).between(scope.first_day, scope.last_day)
+    )
+
+
 def scope_population(actions: DataFrame, scope: AwardScope = DEFAULT_SCOPE) -> DataFrame:
     """The awards whose newest action puts them in ``scope``.
 
     The filter must come second: an award that was modified after the period is out, even though
     one of its earlier actions would pass.
     """
-    in_scope = (
-        ~F.coalesce("is_subaward", F.lit(False))
-        & F.col("award_type").isin(*scope.type_codes)
-        & (F.col("awarding_agency") == scope.agency)
-        & F.col("action_date").between(scope.first_day, scope.last_day)
-    )
-    return newest_actions(actions).where(in_scope).select(*AWARD_COLUMNS, "action_date")
+    return newest_actions(actions).where(is_in_scope(scope)).select(*AWARD_COLUMNS, "action_date")
 
 
 def award_cost_growth(actions: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:

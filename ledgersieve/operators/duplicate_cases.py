@@ -19,7 +19,7 @@ from ledgersieve.functions.money import (
     within_percent,
 )
 from ledgersieve.scaling.graphs import connected_components
-from ledgersieve.scaling.skew import find_hot_keys, max_group_rows, salted_join
+from ledgersieve.scaling.skew import find_hot_keys, max_paired_rows, salted_join
 from ledgersieve.session import checkpoint
 from ledgersieve.thresholds import DEFAULTS, Thresholds
 
@@ -61,13 +61,13 @@ def near_duplicate_pairs(awards: DataFrame, thresholds: Thresholds = DEFAULTS) -
         .withColumnRenamed("award", "earlier")
     )
 
-    # The work of a cell grows with the square of its awards, so it is split much sooner than usual.
-    crowd = 4 * math.isqrt(max_group_rows(awards.sparkSession))
-    crowded = find_hot_keys(later, _CELL, row_id=["later"], max_rows=crowd)
+    crowded = find_hot_keys(later, _CELL, ["later"], max_paired_rows(awards.sparkSession))
+    # The earlier awards of a crowded cell also flood the cells around it.
+    flooded = crowded and find_hot_keys(earlier, _CELL, ["earlier"])
     days_apart = F.datediff("later.date", "earlier.date")
     first, second = F.col("earlier.amount"), F.col("later.amount")
     return (
-        salted_join(earlier, later, _CELL, right_hot=crowded, hint=_NO_BROADCAST)
+        salted_join(earlier, later, _CELL, left_hot=flooded, right_hot=crowded, hint=_NO_BROADCAST)
         .where(F.col("earlier") < F.col("later"))
         .where((days_apart <= days) & within_percent(second, first, percent))
         .select(

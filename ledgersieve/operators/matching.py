@@ -15,7 +15,7 @@ from ledgersieve.functions.flags import holds, is_mismatch
 from ledgersieve.functions.money import money_sum, reported_percent, zero_if_null
 from ledgersieve.functions.rows import union_all
 from ledgersieve.scaling.ordering import top_rows
-from ledgersieve.scaling.skew import HotKeys, find_hot_keys, salted_join
+from ledgersieve.scaling.skew import HotKeys, find_hot_keys, max_paired_rows, salted_join
 from ledgersieve.session import checkpoint
 from ledgersieve.thresholds import DEFAULTS, Thresholds
 
@@ -59,7 +59,7 @@ def amount_mismatches(
 ) -> DataFrame:
     """The rows of ``three_way_join`` whose invoice differs from the order, with the variance."""
     billed, received = _invoice_lines(invoices), _receipt_lines(receipts)
-    busy = _busy_orders(billed)
+    busy = _crowded_orders(billed)
     mismatches = _compare(orders, billed, busy).where(invoice_mismatch(thresholds))
     return salted_join(
         mismatches, received, _ORDER, "left", left_hot=busy, right_hot=_busy_orders(received)
@@ -196,11 +196,16 @@ def _busy_orders(lines: DataFrame) -> HotKeys | None:
     return find_hot_keys(lines, _ORDER, row_id=lines.columns[:1])
 
 
+def _crowded_orders(lines: DataFrame) -> HotKeys | None:
+    """Orders with too many ``lines`` for one task to combine with another kind of document."""
+    return find_hot_keys(lines, _ORDER, lines.columns[:1], max_paired_rows(lines.sparkSession))
+
+
 def _line_up(
     orders: DataFrame, first: DataFrame, second: DataFrame, missing: str | None = None
 ) -> DataFrame:
     """Join both kinds of lines to the orders, keeping only those of ``first`` that lack a value."""
-    busy = _busy_orders(first)
+    busy = _crowded_orders(first)
     lined = salted_join(orders.select("po_id", "po_amount"), first, _ORDER, "left", right_hot=busy)
     if missing:
         lined = lined.where(F.isnull(missing))

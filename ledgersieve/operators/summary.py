@@ -42,18 +42,18 @@ class AwardResults:
 
 def award_metrics(results: AwardResults, thresholds: Thresholds = DEFAULTS) -> DataFrame:
     """The six ``METRICS`` on awards, as ``metric`` and ``value``."""
-    total_spend = money_sum("total_spend")
+    largest_share = rounded_percent(F.max("total_spend"), money_sum("total_spend"))
     top_slice = concentration.top_vendor_concentration(results.spend, thresholds)
     spike = timing.year_end_spike(results.monthly, thresholds)
     return union_all(
         [
+            _metrics(results.monthly, awards_analyzed=_count("award_count")),
             _metrics(
-                results.spend,
-                awards_analyzed=_count("award_count"),
-                total_spend=total_spend,
-                largest_vendor_share_pct=rounded_percent(F.max("total_spend"), total_spend),
+                top_slice,
+                total_spend=F.col("total_spend"),
+                top_vendor_share_pct=F.col("top_share_pct"),
             ),
-            _metrics(top_slice, top_vendor_share_pct=F.col("top_share_pct")),
+            _metrics(results.spend, largest_vendor_share_pct=largest_share),
             _metrics(results.duplicates, duplicate_awards=F.count("*")),
             _metrics(spike, year_end_spike_ratio=F.col("spike_ratio")),
         ]

@@ -76,7 +76,7 @@ def rejected_awards(spark: SparkSession, source: str, output: Output = None) ->
         spark,
         {
             "read": bronze.count,
-            "kept": cleaning.build_silver_awards(bronze).count,
+            "kept": cleaning.silver_award_columns(bronze, []).count,
             "removed": lambda: rejected.agg(F.sum("removed_count")).first()[0] or 0,
         },
     )

@@ -85,7 +85,7 @@ def duplicate_awards_audit(
 
 def previous_award_features(spark: SparkSession, source: str) -> DataFrame:
     """Give every award its distance to the previous one, for tuning the duplicate limits."""
-    features = duplicates.previous_award_features(Silver(spark, source).awards)
+    features = duplicates.previous_award_features(_histories(spark, source))
     return features.select(*duplicates.AWARD_SUMMARY, *duplicates.COMPARISON)
 
 
@@ -93,7 +93,7 @@ def top_duplicate_awards(
     spark: SparkSession, source: str, thresholds: Thresholds = DEFAULTS, n: int = 15
 ) -> DataFrame:
     """List the largest near-duplicate awards."""
-    flagged = duplicates.near_duplicate_awards(Silver(spark, source).awards, thresholds)
+    flagged = duplicates.near_duplicate_awards(_histories(spark, source), thresholds)
     return duplicates.top_duplicate_awards(flagged, n)
 
 
@@ -117,7 +117,7 @@ def recurring_award_series(
     spark: SparkSession, source: str, thresholds: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Tell regular instalments from likely duplicates among a recipient's equal awards."""
-    return duplicates.recurring_award_series(Silver(spark, source).awards, thresholds)
+    return duplicates.recurring_award_series(_histories(spark, source), thresholds)
 
 
 def year_end_timing_audit(
@@ -129,19 +129,20 @@ def year_end_timing_audit(
 
 def monthly_spend(spark: SparkSession, source: str) -> DataFrame:
     """Total the spend per month of the year, with all years pooled."""
-    return timing.monthly_spend(Silver(spark, source).award_amounts(_START))
+    return _monthly_spend(spark, source).orderBy(F.asc_nulls_last("month"))
 
 
 def spend_trend(spark: SparkSession, source: str, grain: str = "month") -> DataFrame:
     """Total the spend over time, by calendar month or another grain."""
-    return timing.spend_trend(Silver(spark, source).award_amounts(_START), grain)
+    awards = Silver(spark, source).award_amounts(_START)
+    return timing.spend_trend(awards, grain).orderBy(f"{grain}_start")
 
 
 def year_end_spike(
     spark: SparkSession, source: str, thresholds: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Compare the spend of the fiscal year's last month with that of the average month."""
-    return timing.year_end_spike(monthly_spend(spark, source), thresholds)
+    return timing.year_end_spike(_monthly_spend(spark, source), thresholds)
 
 
 def year_end_sample(
@@ -177,8 +178,16 @@ def agency_year_risk_profile(
     spark: SparkSession, source: str, thresholds: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Compare the three award tests across sub-agencies and fiscal years."""
-    return risk_profiles.agency_year_risk_profile(Silver(spark, source).awards, thresholds)
+    return risk_profiles.agency_year_risk_profile(_histories(spark, source), thresholds)
 
 
 def _vendor_spend(spark: SparkSession, source: str) -> DataFrame:
     return concentration.vendor_spend(Silver(spark, source).award_amounts(_RECIPIENT))
+
+
+def _monthly_spend(spark: SparkSession, source: str) -> DataFrame:
+    return timing.monthly_spend(Silver(spark, source).award_amounts(_START))
+
+
+def _histories(spark: SparkSession, source: str) -> DataFrame:
+    return Silver(spark, source).award_histories()

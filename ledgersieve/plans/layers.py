@@ -14,6 +14,7 @@ from ledgersieve.operators import (
     matching,
     timing,
 )
+from ledgersieve.scaling.sizing import estimated_bytes
 from ledgersieve.schemas import ERP_TABLES, MONEY_COLUMNS, SILVER_AWARD_COLUMNS
 from ledgersieve.session import checkpoint, run_concurrently
 from ledgersieve.sources.extract import Extract
@@ -42,6 +43,8 @@ CONTROL_COLUMNS = {
     GOLD_MATCH: "variance_amount",
 }
 
+_WORTH_CLEANING_ONCE_BYTES = 32 * 2**20
+
 
 def to_silver(table: str, raw: DataFrame) -> DataFrame:
     """The silver form of the raw table named ``table``."""
@@ -66,6 +69,11 @@ class Silver:
         """``awards``, cleaned at most once however many actions read them."""
         return self.awards if self._extract.has(SILVER_AWARDS) else checkpoint(self.awards)
 
+    def award_histories(self) -> DataFrame:
+        """``awards`` for the duplicate tests, which read a large table several times."""
+        is_large = estimated_bytes(self.awards) > _WORTH_CLEANING_ONCE_BYTES
+        return self.reusable_awards() if is_large else self.awards
+
     def award_amounts(self, *columns: str) -> DataFrame:
         """``award_amount`` and a few more columns of ``awards``, which is cheaper to clean."""
         if self._extract.has(SILVER_AWARDS):
@@ -121,7 +129,9 @@ def gold_builders(silver: Silver, thresholds: Thresholds) -> dict[str, Callable[
         GOLD_CONCENTRATION: lambda: concentration.vendor_concentration(
             silver.award_amounts("recipient_name_clean"), thresholds
         ),
-        GOLD_DUPLICATES: lambda: duplicates.near_duplicate_awards(silver.awards, thresholds),
+        GOLD_DUPLICATES: lambda: duplicates.near_duplicate_awards(
+            silver.award_histories(), thresholds
+        ),
         GOLD_TIMING: lambda: timing.year_end_awards(silver.awards, thresholds),
         GOLD_BENFORD: lambda: benford.benford_distribution(silver.entries),
         GOLD_SOD: lambda: duties.sod_conflicts(silver.entries),

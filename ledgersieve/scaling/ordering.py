@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersieve.scaling.skew import find_hot_keys, max_group_rows
-from ledgersieve.session import checkpoint
+from ledgersieve.session import checkpoint, shuffle_partitions
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
@@ -75,8 +75,11 @@ def _look_back_in_blocks(
     size = min(_BLOCK_ROWS, max_group_rows(frame.sparkSession))
     own_block = F.expr(f"(_row - 1) div {size}")
     successor_block = F.expr(f"_row div {size}")
-    blocks = number_rows(frame, [*group, *order], "_row").withColumn(
-        "_block", F.explode(F.sequence(own_block, successor_block))
+    blocks = (
+        number_rows(frame, [*group, *order], "_row")
+        .withColumn("_block", F.explode(F.sequence(own_block, successor_block)))
+        # Sorted rows compress so well that adaptive execution would merge the blocks again.
+        .repartition(shuffle_partitions(frame.sparkSession), "_block")
     )
     return (
         _look_back(blocks, ["_block", *group], ["_row"], previous)

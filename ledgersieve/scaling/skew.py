@@ -5,6 +5,7 @@ never on the optional side of an outer join, and by input size rather than outpu
 that fall outside those conditions use ``salted_join``.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -23,15 +24,19 @@ DEFAULT_MAX_GROUP_ROWS = 200_000
 # the rows and is processed, in full, like any ordinary key.
 MAX_HOT_KEYS = 4096
 
+# A key at the limit has about this many rows in the sample.
 _SAMPLED_ROWS_AT_LIMIT = 50
+# A table too small to hold a hot key at this row size is not sampled at all.
 _LEAST_BYTES_PER_ROW = 8
+# Pieces are hashed onto tasks, which evens out only if each task gets several.
+_PIECES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
     """The keys of one table that are too large for a task.
 
-    ``pieces`` has the key columns and ``_pieces``, the number of tasks that the key should get.
+    ``pieces`` has the key columns and ``_pieces``, the number of parts to cut the key into.
     ``row_id`` names columns that tell a key's rows apart.
     """
 
@@ -71,6 +76,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def max_paired_rows(spark: SparkSession) -> int:
+    """The same for a many-to-many join, whose work grows with the square of a key's rows."""
+    return min(max_group_rows(spark), 4 * math.isqrt(max_group_rows(spark)))
+
+
 def find_hot_keys(
     frame: DataFrame, keys: Sequence[str], row_id: Sequence[str], max_rows: int | None = None
 ) -> HotKeys | None:
@@ -83,15 +93,15 @@ def find_hot_keys(
     if estimated_bytes(frame) < max_rows * _LEAST_BYTES_PER_ROW:
         return None
     rate = min(1.0, _SAMPLED_ROWS_AT_LIMIT / max_rows)
-    needed = F.ceil(F.col("count") / (rate * max_rows))
+    tasks = F.least(F.ceil(F.col("count") / (rate * max_rows)), F.lit(shuffle_partitions(spark)))
     pieces = checkpoint(
         frame.where(Draws(F.struct(*row_id), seed=0).chance("hot keys", rate))
         .groupBy(*keys)
         .count()
-        .where(needed > 1)
+        .where(F.col("count") > rate * max_rows)
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
-        .select(*keys, F.least(needed, F.lit(4 * shuffle_partitions(spark))).alias("_pieces"))
+        .select(*keys, (tasks * _PIECES_PER_TASK).alias("_pieces"))
     )
     return None if pieces.isEmpty() else HotKeys(keys, row_id, pieces)
 
@@ -123,6 +133,10 @@ def salted_join(
         matchable = HotKeys(right_hot.keys, right_hot.row_id, right_hot.pieces.dropna())
         right = matchable.scatter(right, "_right_salt").withColumn("_matched", F.lit(True))
         left = matchable.replicate(left, "_right_salt", "_right_is_hot")
+    if salts:
+        # Left to itself, Spark would put small pieces back together however much they produce.
+        tasks = shuffle_partitions(left.sparkSession)
+        left, right = (side.repartition(tasks, *keys, *salts) for side in (left, right))
     joined = left.join(right.hint(hint) if hint else right, [*keys, *salts], how)
     if right_hot:
         # A copy that met an empty piece is no orphan: its key has partners in other pieces.

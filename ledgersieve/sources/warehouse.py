@@ -108,7 +108,10 @@ class Warehouse:
         batch: str | None = None,
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Make ``rows`` the whole of ``table``, and return them as they were written."""
+        """Make ``rows`` the whole of ``table``, and return them as they were written.
+
+        ``partition_by`` is for tables that are only ever replaced.
+        """
         if not self.has_batch(table, batch):
             self._commit(table, rows, _FULL, batch, partition_by)
         self._publish(table)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgersieve.functions.money import money_sum
 from ledgersieve.functions.names import normalize_entity_name
-from ledgersieve.functions.rows import FINGERPRINT, fingerprint, union_all
+from ledgersieve.functions.rows import FINGERPRINT, fingerprint
 from ledgersieve.operators import actions, cleaning, concentration, duplicates
 from ledgersieve.plans.awards.loading import QUARANTINED_RESPONSES
 from ledgersieve.plans.awards.maintenance import QUARANTINED_ACTIONS, sync_findings
@@ -25,6 +25,8 @@ AWARD_STATES = "award_states"
 CONTRIBUTIONS = "award_contributions"
 RECIPIENT_TOTALS = "recipient_totals"
 
+_RECIPIENT = "recipient_name_clean"
+
 
 def stream_award_ingest(
     spark: SparkSession, source: str, output: Output = None, pace: Pace = CATCH_UP
@@ -91,7 +93,7 @@ def stream_vendor_concentration(
     feed = Extract(spark, source).stream("award_actions", pace.max_files_per_batch)
     recipient = F.when(cleaning.is_valid_award(), normalize_entity_name("recipient_name"))
     contributions = actions.newest_actions(feed, columns=["recipient_name", "award_amount"]).select(
-        "award_id", *actions.RECENCY, recipient.alias("recipient_name_clean"), "award_amount"
+        "award_id", *actions.RECENCY, recipient.alias(_RECIPIENT), "award_amount"
     )
     sink = Sink(CONTRIBUTIONS, contributions, then=partial(_update_totals, warehouse))
     run_streams(warehouse, "vendor_concentration", [sink], pace)
@@ -107,25 +109,23 @@ def _unseen_silver_awards(bronze: DataFrame) -> DataFrame:
 
 def _update_totals(warehouse: Warehouse, current: DataFrame, batch: str) -> None:
     """Add what the batch's awards now contribute, and take back what they contributed before."""
-    name, amount = "recipient_name_clean", F.col("award_amount")
-    movements = [current.select(name, amount.alias("total_spend"), F.lit(1).alias("award_count"))]
+    totals = concentration.vendor_spend(current)
     earlier = warehouse.read_before(CONTRIBUTIONS, batch)
     if earlier is not None:
         history = rows_with_keys(earlier, current.select("award_id"))
-        superseded = actions.newest_actions(history, columns=[name, "award_amount"])
-        movements.append(
-            superseded.select(name, (-amount).alias("total_spend"), F.lit(-1).alias("award_count"))
+        superseded = actions.newest_actions(history, columns=[_RECIPIENT, "award_amount"])
+        taken_back = concentration.vendor_spend(superseded).selectExpr(
+            _RECIPIENT, "-total_spend AS total_spend", "-award_count AS award_count"
         )
-    totals = _added_up(union_all(movements).where(F.isnotnull(name)))
-    if earlier is not None:
-        moved = checkpoint(totals)
-        stored = rows_with_keys(warehouse.read(RECIPIENT_TOTALS), moved.select(name))
-        totals = _added_up(moved.unionByName(stored))
-    changes = totals.withColumn("has_no_awards", F.col("award_count") == 0)
-    warehouse.upsert(RECIPIENT_TOTALS, changes, [name], batch, deleted="has_no_awards")
-
-
-def _added_up(movements: DataFrame) -> DataFrame:
-    return movements.groupBy("recipient_name_clean").agg(
-        money_sum("total_spend").alias("total_spend"), F.sum("award_count").alias("award_count")
-    )
+        moved = checkpoint(_added_up(totals, taken_back))
+        stored = rows_with_keys(warehouse.read(RECIPIENT_TOTALS), moved.select(_RECIPIENT))
+        totals = _added_up(moved, stored)
+    # Invalid awards have no recipient, and count for nothing.
+    changes = totals.where(F.isnotnull(_RECIPIENT)).selectExpr("*", "award_count = 0 AS is_gone")
+    warehouse.upsert(RECIPIENT_TOTALS, changes, [_RECIPIENT], batch, deleted="is_gone")
+
+
+def _added_up(totals: DataFrame, more: DataFrame) -> DataFrame:
+    spend, count = money_sum("total_spend"), F.sum("award_count")
+    per_recipient = totals.unionByName(more).groupBy(_RECIPIENT)
+    return per_recipient.agg(spend.alias("total_spend"), count.alias("award_count"))

@@ -1,4 +1,4 @@
-"""Jobs that write can be stopped at any table and run again, and replays change nothing."""
+"""Jobs as a whole: what they report, and that a stop or a replay leaves the same tables."""
 
 import logging
 from datetime import date
@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgersieve import Thresholds
-from ledgersieve.operators import duplicates
+from ledgersieve.operators import duplicates, summary
 from ledgersieve.plans import layers
 from ledgersieve.plans.awards import loading, maintenance
 from ledgersieve.plans.overview import audit, dashboard
@@ -59,6 +59,11 @@ def test_a_second_dashboard_refresh_changes_nothing(spark, awkward_source, wareh
     assert_as_stated(warehouse.read("dashboard_duplicates"), awkward_source, "top_duplicate_awards")
 
 
+def test_the_headline_figures_come_in_reading_order(spark, awkward_source):
+    figures = dashboard.executive_summary(spark, awkward_source).collect()
+    assert tuple(row.metric for row in figures) == summary.METRICS
+
+
 def test_cleaning_reports_its_rows(spark, awkward_source, caplog):
     with caplog.at_level(logging.INFO, "ledgersieve"):
         kept = loading.silver_awards_build(spark, awkward_source).count()

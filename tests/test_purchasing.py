@@ -4,6 +4,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgersieve import Thresholds
 from ledgersieve.operators import duplicates, matching, purchasing, sampling, variances
@@ -62,6 +63,12 @@ def test_a_blanket_order_is_summarised_without_forming_its_combinations(spark):
     assert matching.missing_invoices(orders, receipts, invoices).count() == 0
 
 
+def test_the_combinations_of_a_blanket_order_are_formed_by_many_tasks(spark):
+    lined = matching.three_way_join(*documents(spark, (5, [1] * 20_000, [2] * 10)))
+    sizes = values(lined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 200_000 and max(sizes) < sum(sizes) / 3
+
+
 def test_instalments_match_cumulatively(spark):
     tables = documents(
         spark,

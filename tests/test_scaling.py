@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgersieve.scaling import graphs, ordering, sizing, skew
-from tests.support import connected_sets, executed_plan, values
+from tests.support import connected_sets, executed_plan, settings, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -25,8 +25,8 @@ def skewed(spark):
     )
 
 
-def largest_task_share(frame):
-    tasks = frame.withColumn("task", F.spark_partition_id())
+def largest_task_share(frame, among="true"):
+    tasks = frame.withColumn("task", F.spark_partition_id()).where(among)
     sizes = values(tasks.groupBy("task").count(), "count")
     return sizes[-1] / sum(sizes)
 
@@ -87,6 +87,8 @@ def test_predecessors_are_found_across_the_blocks_of_a_hot_group(skewed):
     history = Window.partitionBy("key").orderBy("day", "id")
     assert values(found) == values(skewed.withColumn("before", F.lag("id").over(history)))
     assert largest_task_share(found) < 0.15
+    with settings(skewed.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": True}):
+        assert largest_task_share(found, among="key = 0") < 1 / 3
 
 
 def shuffled_graph(shape):

@@ -121,3 +121,27 @@ def test_a_stream_refuses_a_table_that_another_job_filled(spark, awkward_source,
     warehouse.replace(layers.SILVER_AWARDS, layers.Silver(spark, awkward_source).awards)
     with pytest.raises(ValueError, match="never seen"):
         awards.stream_award_ingest(spark, awkward_source, warehouse)
+
+
+def test_a_stream_may_start_before_anything_has_landed(spark, tmp_path, warehouse, deliver):
+    (tmp_path / "landing" / "award_actions.parquet").mkdir(parents=True)
+    job = awards.stream_vendor_concentration
+    assert job(spark, str(tmp_path / "landing"), warehouse).isEmpty()
+    landing = deliver(["award_actions"], 0)
+    assert_as_stated(job(spark, landing, warehouse), landing, job.__name__)
+
+
+@pytest.mark.parametrize(
+    "job, table, stored",
+    [
+        (awards.stream_vendor_concentration, "award_actions", awards.CONTRIBUTIONS),
+        (awards.stream_duplicate_awards, "bronze_awards", layers.GOLD_DUPLICATES),
+    ],
+)
+def test_a_stream_goes_on_after_its_table_was_compacted(
+    spark, warehouse, deliver, job, table, stored
+):
+    job(spark, deliver([table], 0), warehouse)
+    warehouse.compact(stored)
+    landing = deliver([table], 1)
+    assert_as_stated(job(spark, landing, warehouse), landing, job.__name__)
