@@ -2,7 +2,8 @@
 WITH histories AS (
     SELECT
         award_id,
-        list((recipient_name, amount) ORDER BY action_date NULLS FIRST, received_at, action_id) AS steps
+        list((recipient_name, amount) ORDER BY action_date NULLS FIRST, received_at, action_id)
+            AS steps
     FROM (SELECT *, TRY_CAST(award_amount::VARCHAR AS DECIMAL(18, 2)) AS amount FROM award_actions)
     WHERE award_id IS NOT NULL AND amount > 0
     GROUP BY ALL

@@ -1,4 +1,4 @@
--- An expression: recipient_name without case, punctuation, final legal suffix and extra white space.
+-- An expression: recipient_name without case, punctuation, final legal suffix and extra spaces.
 trim(
     regexp_replace(
         regexp_replace(

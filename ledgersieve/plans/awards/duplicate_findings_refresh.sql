@@ -18,4 +18,5 @@ SELECT
     recipient_name_clean, award_id, award_amount, start_date_parsed,
     old_prev_amount, old_prev_date, new_prev_amount, new_prev_date
 FROM compared
-WHERE old_prev_amount IS DISTINCT FROM new_prev_amount OR old_prev_date IS DISTINCT FROM new_prev_date
+WHERE old_prev_amount IS DISTINCT FROM new_prev_amount
+    OR old_prev_date IS DISTINCT FROM new_prev_date

@@ -3,4 +3,5 @@ SELECT * REPLACE (TRY_CAST(award_amount::VARCHAR AS DECIMAL(18, 2)) AS award_amo
 FROM award_actions
 WHERE award_id IS NOT NULL
 QUALIFY row_number() OVER (
-    PARTITION BY award_id ORDER BY action_date DESC NULLS LAST, received_at DESC, action_id DESC) = 1
+    PARTITION BY award_id
+    ORDER BY action_date DESC NULLS LAST, received_at DESC, action_id DESC) = 1

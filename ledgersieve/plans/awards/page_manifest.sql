@@ -13,7 +13,8 @@ WITH latest AS (
         pull_id, page_number, response_count,
         body IS NOT NULL AS is_loaded,
         coalesce(records, 0) AS record_count,
-        coalesce(json_extract(body, '$.page_metadata.hasNext')::VARCHAR = 'true', false) AS has_next,
+        coalesce(json_extract(body, '$.page_metadata.hasNext')::VARCHAR = 'true', false)
+            AS has_next,
         max(page_number) OVER (PARTITION BY pull_id) AS highest
     FROM (SELECT pull_id, page_number, count(*) AS response_count FROM award_pages GROUP BY ALL)
     LEFT JOIN latest USING (pull_id, page_number)

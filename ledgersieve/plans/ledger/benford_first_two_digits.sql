@@ -10,4 +10,6 @@ SELECT
     total * share AS expected_count,
     (entry_count - expected_count) / nullif(sqrt(expected_count * (1 - share)), 0) AS z_score,
     coalesce(z_score > 3.5, false) AS is_flagged
-FROM (SELECT *, sum(entry_count) OVER () AS total, log10(1 + 1 / leading_digits) AS share FROM counts)
+FROM (
+    SELECT *, sum(entry_count) OVER () AS total, log10(1 + 1 / leading_digits) AS share
+    FROM counts)

@@ -8,7 +8,8 @@ WITH items(widget, position, label, value) AS (
         category, flagged_count
     FROM ${findings_by_category}
     UNION ALL
-    SELECT 'top_vendors', rank, recipient_name_clean, total_spend FROM ${top_vendors} WHERE rank <= 10
+    SELECT 'top_vendors', rank, recipient_name_clean, total_spend
+    FROM ${top_vendors} WHERE rank <= 10
     UNION ALL
     SELECT
         'monthly_spend', row_number() OVER (ORDER BY month NULLS LAST),

@@ -9,7 +9,8 @@ WITH figures(position, metric, value) AS (
     UNION ALL SELECT 5, 'duplicate_awards', count(*) FROM ${duplicate_awards_audit}
     UNION ALL SELECT 6, 'year_end_spike_ratio', spike_ratio::DECIMAL(5, 2) FROM ${year_end_spike}
     UNION ALL SELECT 7, 'entries_analyzed', count(*) FROM ${silver_entries} WHERE amount >= 1
-    UNION ALL SELECT 8, 'benford_flagged_digits', count(*) FROM ${benford_deviation} WHERE is_flagged
+    UNION ALL SELECT 8, 'benford_flagged_digits', count(*)
+    FROM ${benford_deviation} WHERE is_flagged
     UNION ALL SELECT 9, 'sod_conflicts', count(*) FROM ${sod_conflicts_audit}
     UNION ALL SELECT 10, 'match_exceptions', count(*) FROM ${three_way_match_audit}
 )

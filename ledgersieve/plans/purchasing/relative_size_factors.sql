@@ -10,6 +10,7 @@ WITH vendors AS (
     WHERE vendor_id IS NOT NULL AND invoice_amount > 0
     GROUP BY vendor_id
 )
-SELECT vendor_id, invoice_id, part AS invoice_amount, second_amount, ${rounded_percent} AS size_factor
+SELECT
+    vendor_id, invoice_id, part AS invoice_amount, second_amount, ${rounded_percent} AS size_factor
 FROM vendors
 WHERE part >= second_amount::DECIMAL(28, 2) * 10

@@ -17,5 +17,6 @@ WITH banded AS (
     GROUP BY band_start
 )
 SELECT
-    band_start, part AS mismatch_count, vendor_count, total_variance, ${rounded_percent} AS share_pct
+    band_start, part AS mismatch_count, vendor_count, total_variance,
+    ${rounded_percent} AS share_pct
 FROM totals
