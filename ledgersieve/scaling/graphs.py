@@ -1,27 +1,18 @@
 """Connected and strongly connected components of a graph of bigint ``src`` and ``dst`` columns.
 
-Both shrink the graph by joins and aggregates, with a checkpoint after each pass. The last passes
-would launch whole jobs for a few edges each, so a remainder that is counted to be within
-``max_group_rows`` is finished by a single task.
+Both shrink the graph by joins and aggregates until no edge is left, and cut the lineage after each
+pass. Small and large graphs take the same path.
 """
 
-import sys
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import count
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.scaling.sizing import estimated_bytes
-from ledgersieve.scaling.skew import max_group_rows, rows_with_keys
-from ledgersieve.session import checkpoint, fresh_folder
-
-# Ship the finishing task's code with the task, so that executors need not install this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from ledgersieve.scaling.skew import rows_with_keys
+from ledgersieve.session import checkpoint, stored
 
 _RUNAWAY_ESTIMATE = 2**512
 
@@ -29,16 +20,16 @@ _RUNAWAY_ESTIMATE = 2**512
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node on an edge between two different nodes.
 
-    In each pass every node joins the neighbour, or itself, that a fresh hash puts first. That
-    removes a constant share of the nodes, even along a chain (Bögeholz et al., ICDE 2020).
+    In each pass every node joins the neighbour, or itself, that a hash puts first. That removes a
+    constant share of the nodes, even along a chain (Bögeholz et al., ICDE 2020). Each hash serves
+    two passes, which is enough to contract a star of any size.
     """
-    limit = max_group_rows(edges.sparkSession)
     edges = _save(edges.where("src != dst"))
     mergers = []
     for step in count():
         ends = F.array("src", "dst")
         neighbours = edges.withColumn("node", F.explode(ends)).withColumn("other", F.explode(ends))
-        merger = _save(neighbours.groupBy("node").agg(_first("other", step).alias("label")))
+        merger = _save(neighbours.groupBy("node").agg(_first("other", step // 2).alias("label")))
         mergers.append(merger)
         edges = _save(
             _label_ends(edges, merger)
@@ -49,11 +40,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
             .distinct()
         )
-        remaining = edges.count()
-        if remaining <= limit:
+        if edges.isEmpty():
             break
-    if remaining:
-        mergers.append(_finish_in_task(edges.union(edges.select("dst", "src"))))
     return reduce(_follow, reversed(mergers)).withColumnRenamed("label", "component")
 
 
@@ -64,23 +52,21 @@ def strongly_connected_components(arrows: DataFrame) -> DataFrame:
     two agree they name its component, and an arrow between different labels lies on no cycle
     (after Slota, Rajamanickam and Madduri, IPDPS 2014).
     """
-    limit = max_group_rows(arrows.sparkSession)
     arrows = arrows.where("src != dst").select("src", "dst")
-    found = []
+    found = [arrows.limit(0).toDF("node", "component")]
     for step in count():
         arrows = _save(_without_loose_ends(arrows))
-        if arrows.count() <= limit:
+        if arrows.isEmpty():
             break
         labels = _first_reachable(arrows, step)
         settled = labels.where("label.upstream = label.downstream")
-        found.append(settled.select("node", F.col("label.upstream").alias("label")))
+        found.append(settled.select("node", F.col("label.upstream").alias("component")))
         arrows = _save(
             _label_ends(arrows, labels.where("label.upstream != label.downstream"))
             .where("src_label = dst_label")
             .select("src", "dst")
         )
-    components = reduce(DataFrame.unionByName, found, _finish_in_task(arrows))
-    return components.withColumnRenamed("label", "component")
+    return reduce(DataFrame.unionByName, found)
 
 
 def _save(frame: DataFrame) -> DataFrame:
@@ -89,11 +75,7 @@ def _save(frame: DataFrame) -> DataFrame:
     A checkpoint inherits its plan's size estimate, and each join multiplies two of those. In a loop
     the number soon has millions of digits and stalls the planner. A written table resets it.
     """
-    if estimated_bytes(frame) < _RUNAWAY_ESTIMATE:
-        return checkpoint(frame)
-    path = fresh_folder(frame.sparkSession)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return checkpoint(frame) if estimated_bytes(frame) < _RUNAWAY_ESTIMATE else stored(frame)
 
 
 def _priority(node: str, step: int) -> Column:
@@ -149,41 +131,3 @@ def _first_reachable(arrows: DataFrame, step: int) -> DataFrame:
     upstream = F.max_by("label", "forward").alias("upstream")
     downstream = F.min_by("label", "forward").alias("downstream")
     return _save(labels.groupBy("node").agg(F.struct(upstream, downstream).alias("label")))
-
-
-def _finish_in_task(arrows: DataFrame) -> DataFrame:
-    return arrows.coalesce(1).mapInArrow(_label_batches, "node bigint, label bigint")
-
-
-def _label_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Kosaraju's two searches over the arrows of one task."""
-    successors, predecessors = defaultdict(list), defaultdict(list)
-    for batch in batches:
-        for src, dst in zip(batch["src"].to_pylist(), batch["dst"].to_pylist()):
-            successors[src].append(dst)
-            predecessors[dst].append(src)
-    seen = set()
-    finished = [node for root in list(successors) for node in _search(root, successors, seen)]
-    seen = set()
-    labels = {
-        node: root for root in reversed(finished) for node in _search(root, predecessors, seen)
-    }
-    columns = [pa.array(labels, pa.int64()), pa.array(labels.values(), pa.int64())]
-    yield pa.record_batch(columns, names=["node", "label"])
-
-
-def _search(root: int, neighbours: dict[int, list[int]], seen: set[int]) -> Iterator[int]:
-    """The unseen nodes that ``root`` reaches, each after all that lie beyond it."""
-    if root in seen:
-        return
-    seen.add(root)
-    path = [(root, iter(neighbours[root]))]
-    while path:
-        node, untried = path[-1]
-        following = next((other for other in untried if other not in seen), None)
-        if following is None:
-            path.pop()
-            yield node
-        else:
-            seen.add(following)
-            path.append((following, iter(neighbours[following])))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgersieve.session import checkpoint
 
-MAX_BROADCAST_HASHES = 2_000_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 # Spark gives a task at least about this many bytes of a file.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -22,6 +22,16 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def measured_bytes(table: DataFrame) -> int:
+    """The size of a stored table as text, counted over all its rows."""
+    return table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
+def fits_broadcast(size: int) -> bool:
+    """Whether a table of ``size`` measured bytes may be sent to every executor."""
+    return size <= MAX_BROADCAST_BYTES
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Deal out rows that are costly to process, if their files are too small to occupy the cores.
 
@@ -44,6 +54,6 @@ def narrowed(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
         return stored
     key_hash = F.xxhash64(*keys)
     wanted = checkpoint(batch.select(key_hash.alias("_wanted")).distinct())
-    if wanted.count() > MAX_BROADCAST_HASHES:
+    if not fits_broadcast(measured_bytes(wanted)):
         return stored
     return stored.join(F.broadcast(wanted), key_hash == F.col("_wanted"), "left_semi")

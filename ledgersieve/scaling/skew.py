@@ -7,23 +7,19 @@ that fall outside those conditions use ``salted_join``.
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.draws import Draws
-from ledgersieve.scaling.sizing import estimated_bytes, narrowed
+from ledgersieve.scaling.sizing import estimated_bytes, fits_broadcast, measured_bytes, narrowed
 from ledgersieve.session import checkpoint, shuffle_partitions
 
 MAX_GROUP_ROWS_SETTING = "spark.ledgersieve.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
 
-# Bounds the broadcast list of hot keys. A key beyond the largest 4,096 holds less than 1/4,096 of
-# the rows and is processed, in full, like any ordinary key.
-MAX_HOT_KEYS = 4096
-
 # A key at the limit has about this many rows in the sample.
 _SAMPLED_ROWS_AT_LIMIT = 50
 # A table too small to hold a hot key at this row size is not sampled at all.
@@ -37,12 +33,14 @@ class HotKeys:
     """The keys of one table that are too large for a task.
 
     ``pieces`` has the key columns and ``_pieces``, the number of parts to cut the key into.
-    ``row_id`` names columns that tell a key's rows apart.
+    ``row_id`` names columns that tell a key's rows apart. ``size`` is the measured size of
+    ``pieces``, which decides whether it is broadcast.
     """
 
     keys: Sequence[str]
     row_id: Sequence[str]
     pieces: DataFrame
+    size: int
 
     def split(self, frame: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, and those of hot keys."""
@@ -64,7 +62,9 @@ class HotKeys:
     def _join(self, frame: DataFrame, how: str) -> DataFrame:
         key = F.struct(*self.keys)
         listed = self.pieces.select(key.alias("_hot_key"), "_pieces")
-        return frame.join(F.broadcast(listed), key == F.col("_hot_key"), how)
+        if fits_broadcast(self.size):
+            listed = F.broadcast(listed)
+        return frame.join(listed, key == F.col("_hot_key"), how)
 
 
 def _piece_count() -> Column:
@@ -99,11 +99,10 @@ def find_hot_keys(
         .groupBy(*keys)
         .count()
         .where(F.col("count") > rate * max_rows)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
         .select(*keys, (tasks * _PIECES_PER_TASK).alias("_pieces"))
     )
-    return None if pieces.isEmpty() else HotKeys(keys, row_id, pieces)
+    size = measured_bytes(pieces)
+    return HotKeys(keys, row_id, pieces, size) if size else None
 
 
 def salted_join(
@@ -130,7 +129,7 @@ def salted_join(
         right = left_hot.replicate(right, "_left_salt", "_left_is_hot")
     if right_hot:
         salts.append("_right_salt")
-        matchable = HotKeys(right_hot.keys, right_hot.row_id, right_hot.pieces.dropna())
+        matchable = replace(right_hot, pieces=right_hot.pieces.dropna())
         right = matchable.scatter(right, "_right_salt").withColumn("_matched", F.lit(True))
         left = matchable.replicate(left, "_right_salt", "_right_is_hot")
     if salts:
@@ -144,6 +143,13 @@ def salted_join(
     return joined.drop(*salts, "_left_is_hot", "_right_is_hot", "_matched")
 
 
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join a ``table`` of one row per key to ``rows``, whose hot keys are spread over tasks."""
+    return salted_join(rows, table, keys, how, left_hot=find_hot_keys(rows, keys, row_id))
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Put each group's aggregates on all its rows, as a window would, but with no task per group.
 

@@ -1,5 +1,6 @@
 """The Spark session, its shared scratch folder, and lineage cuts that survive executor loss."""
 
+import re
 import tempfile
 import threading
 import uuid
@@ -53,7 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _CHECKPOINT_DIR_LOCK:
         if context.getCheckpointDir() is None:
             configured = spark.conf.get("spark.checkpoint.dir", None)
-            if not configured and not context.master.startswith("local"):
+            if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ledgersieve-"))
         return context.getCheckpointDir()
@@ -70,6 +71,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: smaller, and later steps read only their columns."""
+    path = fresh_folder(frame.sparkSession)
+    frame.write.parquet(path, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def run_concurrently(
     spark: SparkSession, actions: Mapping[str, Callable[[], Result]]
 ) -> dict[str, Result]:
