@@ -27,6 +27,8 @@ _PREFORMATTED = frozenset("pre textarea xmp".split())
 # These bound the spaces that layout may add to a hostile page. They never cut text.
 _MAX_INDENT, _MAX_COLUMN_WIDTH, _MAX_COLUMN_START, _MAX_SPAN = 80, 80, 400, 100
 _COLUMN_GAP = "  "
+# Each table copies the text of those within it, so deeper ones give each cell a line instead.
+_MAX_TABLE_DEPTH = 8
 
 _SPACES = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
 _DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space|text-align)\s*:\s*([a-z-]+)")
@@ -126,6 +128,7 @@ class _Flow(NamedTuple):
     in_list: bool = False
     numbering: list[int] | None = None
     table: list[list[_Cell]] | None = None
+    table_depth: int = 0
 
 
 def _lay_out(element: Element, flow: _Flow, rules: dict) -> Iterator[tuple[Element, _Flow]]:
@@ -135,7 +138,8 @@ def _lay_out(element: Element, flow: _Flow, rules: dict) -> Iterator[tuple[Eleme
     if _is_hidden(element, style):
         return
     canvas, inner = flow.canvas, _inner_flow(element, style, flow)
-    display = style.get("display", "block" if tag in _LINES else "inline")
+    has_own_line = tag in _LINES or (tag in CELLS and flow.table is None)
+    display = style.get("display", "block" if has_own_line else "inline")
     is_block = tag == "table" or display in ("block", "flex", "grid", "list-item", "table")
     is_paragraph = tag in _PARAGRAPHS or (tag in LISTS and not flow.in_list)
     if is_block:
@@ -155,7 +159,7 @@ def _lay_out(element: Element, flow: _Flow, rules: dict) -> Iterator[tuple[Eleme
         elif inner.visible:
             inner.canvas.write(child, inner.preformatted)
     canvas.indent -= indent
-    if tag == "table":
+    if tag == "table" and inner.table:
         canvas.end_block()
         canvas.write("\n".join(_table_lines(inner.table)), preformatted=True)
     elif tag == "li":
@@ -181,7 +185,10 @@ def _inner_flow(element: Element, style: dict[str, str], flow: _Flow) -> _Flow:
         numbering = [_number(attributes, "start", 1)] if tag == "ol" else None
         return flow._replace(in_list=True, numbering=numbering)
     if tag == "table":
-        return flow._replace(table=[])
+        depth = flow.table_depth + 1
+        return flow._replace(table=[] if depth <= _MAX_TABLE_DEPTH else None, table_depth=depth)
+    if flow.table is None:
+        return flow
     if tag == "tr":
         flow.table.append([])
     elif tag in CELLS:

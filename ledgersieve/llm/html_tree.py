@@ -95,7 +95,9 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
         tag = (markup["tag"] or "").lower()
         if tag and tag not in _IMPLIED:
             yield "end" if markup["slash"] else "start", tag, markup["attributes"]
-        if tag in _RAW_TEXT and not markup["slash"]:
+        if tag in _RAW_TEXT and markup["attributes"].endswith("/"):
+            yield "end", tag, ""
+        elif tag in _RAW_TEXT and not markup["slash"]:
             closing = re.compile(rf"</{tag}[\s/>]", re.IGNORECASE).search(html, position)
             end = closing.start() if closing else len(html)
             text, position = html[position:end], end
