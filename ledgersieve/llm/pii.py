@@ -121,8 +121,8 @@ RECOGNIZERS = (
     Recognizer(
         "iban",
         string.digits,
-        re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9][A-Z0-9]{0,2})?\b"),
-        passes_mod_97,
+        re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9][A-Z0-9]{0,2})?\b"),
+        lambda match: len(match.replace(" ", "")) >= 15 and passes_mod_97(match),
         0.8,
         "account bank compte cuenta iban konto transfer",
     ),
