@@ -87,14 +87,16 @@ def judge_quality(
     cohorts = F.array(*(F.xxhash64(F.lit(kept), *values[: 2 * kept]) for kept in narrowest_first))
     fields = ", ".join(f"{name} bigint" for name in TextStatistics._fields)
     statistics = F.inline(F.array(map_texts(F.col("text"), lambda: text_statistics, fields)))
-    measured = stored(docs.select("doc_id", cohorts.alias("cohorts"), statistics))
+    wording = F.xxhash64("text").alias("wording")
+    measured = stored(docs.select("doc_id", wording, cohorts.alias("cohorts"), statistics))
 
     features = _features()
     is_repetitive = 100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")
     measured = measured.withColumns(
         {"base_failed": (F.col("n_words") < min_words) | is_repetitive, "vector": F.array(features)}
     )
-    passed = checkpoint(measured.where("NOT base_failed").select("cohorts", "vector").distinct())
+    texts = measured.where("NOT base_failed").select("wording", "cohorts", "vector").distinct()
+    passed = checkpoint(texts.drop("wording"))
     estimates = fit_mcd(
         passed.select(F.explode("cohorts").alias("cohort"), "vector"),
         len(features),

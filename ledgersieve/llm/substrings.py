@@ -191,7 +191,7 @@ def _stretch_rows(
 
 
 def _distinct_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Skip repeated rows. Numbering the variants has sorted each partition, so they are adjacent."""
+    """Skip repeated rows. They are adjacent, since numbering the variants has sorted them."""
     previous = np.array([[0], [-1]])
     for batch in batches:
         places = np.hstack([previous, [batch["key"].to_numpy(), batch["variant"].to_numpy()]])
