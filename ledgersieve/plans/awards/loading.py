@@ -24,12 +24,14 @@ class ReconciliationError(RuntimeError):
     """A job's output does not account for its input."""
 
 
-def award_pages_ingest(spark: SparkSession, source: str, output: Output = None) -> DataFrame:
+def award_pages_ingest(
+    spark: SparkSession, source: str, output: Output = None, pull_pattern: str | None = None
+) -> DataFrame:
     """Replace the bronze awards with the records of each page's latest usable response.
 
     Unusable responses are quarantined with a reason.
     """
-    responses = pages.read_responses(spark, source)
+    responses = pages.read_responses(spark, source, pull_pattern)
     return load_bronze_awards(Warehouse.at(spark, output), responses, report_pulls=False)
 
 
@@ -47,9 +49,9 @@ def load_bronze_awards(warehouse: Warehouse, responses: DataFrame, report_pulls:
     return written[BRONZE_AWARDS]
 
 
-def page_manifest(spark: SparkSession, source: str) -> DataFrame:
+def page_manifest(spark: SparkSession, source: str, pull_pattern: str | None = None) -> DataFrame:
     """Show page by page whether each pull from the API is complete or was cut short."""
-    return pages.page_manifest(pages.read_responses(spark, source))
+    return pages.page_manifest(pages.read_responses(spark, source, pull_pattern))
 
 
 def scope_award_population(

@@ -1,5 +1,7 @@
 """Award records from the landed responses of a paged search API."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,28 +30,34 @@ _PAGE = ("pull_id", "page_number")
 _RECENCY = ("fetched_at", "response_id")
 _PAGES_PER_BLOCK = 65_536
 
-# A page is parsed in two steps, so that one odd record cannot spoil the others.
-_PAGE_SCHEMA = "results array<string>, page_metadata struct<page: int, hasNext: boolean>"
-_RECORD_SCHEMA = ", ".join(
-    f"`{label}` {RAW_SCHEMAS['bronze_awards'][column].dataType.simpleString()}"
+# Results are parsed as variants, so that an odd one spoils no other and none passes for an object.
+_PAGE_SCHEMA = "results array<variant>, page_metadata struct<page: int, hasNext: boolean>"
+_RECORD_FIELDS = ", ".join(
+    f"`{label}`: {'variant' if column == 'award_amount' else 'string'}"
     for label, column in API_LABELS.items()
 )
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Drawn afresh in each process, so that no body can hold it.
+_END_KEY = f"end_{uuid.uuid4().hex}"
 
 
-def read_responses(spark: SparkSession, location: str) -> DataFrame:
+def read_responses(
+    spark: SparkSession, location: str, pull_pattern: str | None = None
+) -> DataFrame:
     """The ``award_pages`` table at ``location``, or else the JSON files in that folder."""
     extract = Extract(spark, location)
     if extract.has("award_pages"):
         return extract.read("award_pages")
-    return read_landed_pages(spark, location)
+    return read_landed_pages(spark, location, pull_pattern)
 
 
-def read_landed_pages(spark: SparkSession, folder: str) -> DataFrame:
+def read_landed_pages(
+    spark: SparkSession, folder: str, pull_pattern: str | None = None
+) -> DataFrame:
     """A folder of JSON files, one response each, in the shape of the ``award_pages`` table.
 
-    The files of one subfolder form a pull. A file that states no page number, or cannot be parsed,
-    forms a pull of its own, so that it never hides another file.
+    Each file is a pull of its own, so that none hides another. Files that state their page number
+    form one pull if the regular expression ``pull_pattern`` finds the same text in their paths.
     """
     landed = spark.read.text(
         str(folder), wholetext=True, pathGlobFilter="*.json*", recursiveFileLookup=True
@@ -58,7 +66,8 @@ def read_landed_pages(spark: SparkSession, folder: str) -> DataFrame:
         raise FileNotFoundError(f"no landed responses in {folder}")
     path = F.col("_metadata.file_path")
     page = F.from_json("value", _PAGE_SCHEMA, _STRICT_JSON)["page_metadata"]["page"]
-    pull = F.when(page.isNull(), path).otherwise(F.regexp_replace(path, "[^/]*$", ""))
+    named_pull = F.regexp_substr(path, F.lit(pull_pattern).cast("string"))
+    pull = F.coalesce(F.when(page.isNotNull(), named_pull), path)
     return landed.select(
         F.xxhash64(path).alias("response_id"),
         F.xxhash64(pull).alias("pull_id"),
@@ -97,10 +106,8 @@ def load_records(records: DataFrame, column: str = "value") -> DataFrame:
     Rows that are not objects are left out. Unknown keys are ignored, and a missing key or an
     amount that is not a number gives a null in that column alone.
     """
-    record = F.from_json(column, _RECORD_SCHEMA, _STRICT_JSON)
-    # Expanding by a generator keeps later filters from parsing the text once more per column.
-    parsed = records.where(_is_object(F.col(column))).select(F.inline(F.array(record)))
-    return parsed.withColumnsRenamed(API_LABELS)
+    values = F.explode(F.array(F.try_parse_json(column)))
+    return _award_columns(_allowing_repeated_keys(records).select(values.alias("result")))
 
 
 def page_manifest(responses: DataFrame) -> DataFrame:
@@ -161,9 +168,9 @@ def _is_usable() -> Column:
     Spark's parser ignores whatever follows the first value. So the body is put in an array before
     an end mark, and the parser must find just one object and then that mark.
     """
-    end_mark = '{"end_of_body":true}'
+    end_mark = f'{{"{_END_KEY}":true}}'
     wrapped = F.concat(F.lit("["), "body", F.lit(f",{end_mark}]"))
-    outline = F.to_json(F.from_json(wrapped, "array<struct<end_of_body: boolean>>", _STRICT_JSON))
+    outline = F.to_json(F.from_json(wrapped, f"array<struct<{_END_KEY}: boolean>>", _STRICT_JSON))
     return holds((F.col("status_code") == HTTP_OK) & (outline == f"[{{}},{end_mark}]"))
 
 
@@ -171,19 +178,39 @@ def _page() -> Column:
     return F.from_json("body", _PAGE_SCHEMA, _STRICT_JSON)
 
 
-def _is_object(text: Column) -> Column:
-    return text.rlike(r"\A\s*\{")
+def _allowing_repeated_keys(frame: DataFrame) -> DataFrame:
+    """Let the last of a record's repeated keys count. By default one would void its whole page."""
+    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return frame
+
+
+def _as_record(result: Column) -> Column:
+    """The known fields of a variant; null unless it is an object."""
+    return result.try_cast(f"struct<{_RECORD_FIELDS}>")
+
+
+def _award_columns(results: DataFrame) -> DataFrame:
+    # Expanding by a generator keeps later filters from converting a record once more per column.
+    records = results.select(F.explode(F.array(_as_record(F.col("result")))).alias("record"))
+    is_number = F.schema_of_variant("award_amount").rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return (
+        records.where(F.isnotnull("record"))
+        .select(*(F.col("record")[label].alias(column) for label, column in API_LABELS.items()))
+        .withColumn("award_amount", F.when(is_number, F.col("award_amount").try_cast("double")))
+    )
 
 
 def _records_of(usable: DataFrame) -> DataFrame:
     # The outer form spares the test for an empty array, which would parse each body twice.
-    return load_records(spread(usable).select(F.explode_outer(_page()["results"]).alias("value")))
+    results = F.explode_outer(_page()["results"]).alias("result")
+    return _award_columns(spread(_allowing_repeated_keys(usable)).select(results))
 
 
 def _page_counts(responses: DataFrame) -> DataFrame:
     """Each page's responses, and what its latest usable one holds. Bodies are parsed once."""
-    parsed = spread(responses).withColumn("page", F.when(_is_usable(), _page()))
-    records = F.array_size(F.filter("page.results", _is_object))
+    dealt = spread(_allowing_repeated_keys(responses))
+    parsed = dealt.withColumn("page", F.when(_is_usable(), _page()))
+    records = F.array_size(F.filter("page.results", lambda each: _as_record(each).isNotNull()))
     outline = F.struct(
         F.isnotnull("page").alias("is_loaded"),
         *_RECENCY,
