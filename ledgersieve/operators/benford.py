@@ -15,6 +15,9 @@ DIGITS = range(1, 10)
 
 # Natural amounts exceed this in any of the ninety two-digit groups about one time in fifty.
 SPIKE_Z_SCORE = 3.5
+# In a large journal any smooth departure from the law is significant, so a spike must also stand
+# this many times as high as its neighbours.
+SPIKE_HEIGHT = 1.25
 
 # The column by which each type of segment divides the journal.
 SEGMENTS = {"account": "account", "user": "created_by"}
@@ -130,7 +133,8 @@ def benford_first_two_digits(entries: DataFrame, amount: str = "amount") -> Data
     """Ninety rows that compare the first two digits of amounts of at least 10.00 with the law.
 
     This finer test shows narrow spikes, such as 49 under a limit of 5,000, that one digit blurs.
-    ``z_score`` is the excess over the expected count in standard deviations.
+    ``z_score`` is the excess over the expected count in standard deviations. A group is flagged if
+    that is large and the group stands out from its neighbours, each measured against the law.
     """
     digits = F.left(F.col(amount).cast("bigint").cast("string"), F.lit(2)).cast("int")
     seen = entries.where(F.col(amount) >= 10).select(digits, F.lit(1))
@@ -145,8 +149,11 @@ def benford_first_two_digits(entries: DataFrame, amount: str = "amount") -> Data
     count, total = F.col("entry_count"), F.sum("entry_count").over(Window.partitionBy())
     share = F.log10(1 + 1 / F.col("leading_digits"))
     z_score = F.try_divide(count - total * share, F.sqrt(total * share * (1 - share)))
+    height, ascending = count / share, Window.orderBy("leading_digits")
+    below, above = F.lag(height).over(ascending), F.lead(height).over(ascending)
+    stands_out = height > SPIKE_HEIGHT * (F.coalesce(below, above) + F.coalesce(above, below)) / 2
     return counts.withColumns({"expected_count": total * share, "z_score": z_score}).withColumn(
-        "is_flagged", holds(F.col("z_score") > SPIKE_Z_SCORE)
+        "is_flagged", holds((F.col("z_score") > SPIKE_Z_SCORE) & stands_out)
     )
 
 
