@@ -11,6 +11,7 @@ from ledgersieve.functions.dates import calendar_day
 from ledgersieve.functions.draws import Draws
 from ledgersieve.functions.flags import holds, is_self_approved
 from ledgersieve.functions.money import exact
+from ledgersieve.scaling.skew import lookup, lookup_stored
 from ledgersieve.session import checkpoint
 from ledgersieve.thresholds import DEFAULT_SEED, DEFAULTS, Thresholds
 
@@ -76,11 +77,11 @@ def _examples(
     excess = F.col("invoice_amount") - F.col("po_amount")
     is_training = calendar_day("invoice_date") < F.lit(first_scored_day)
     fold = Draws("po_id", DEFAULT_SEED).integer("fold", 0, _FOLDS - 1).cast("int")
+    billed = invoices.select("invoice_id", "po_id", "invoice_date", "invoice_amount")
+    placed = lookup(orders, vendors, ["vendor_id"], ["po_id"])
     return (
-        invoices.select("invoice_id", "po_id", "invoice_date", "invoice_amount")
-        .join(orders, "po_id")
+        lookup(billed, placed, ["po_id"], ["invoice_id"], "inner")
         .where(F.isnotnull("invoice_date") & excess.isNotNull())
-        .join(vendors, "vendor_id", "left")
         .select(
             "invoice_id",
             "po_id",
@@ -115,7 +116,8 @@ def _with_track_records(examples: DataFrame, records: DataFrame) -> DataFrame:
     for factor in FACTORS:
         known = records.where(F.col("factor") == factor).selectExpr(f"value AS {factor}", "lifts")
         lift = F.coalesce(F.get("lifts", "fold"), F.lit(0.0))
-        examples = examples.join(known, factor, "left").withColumn(factor, lift).drop("lifts")
+        recorded = lookup_stored(examples, known, [factor], ["invoice_id"])
+        examples = recorded.withColumn(factor, lift).drop("lifts")
     return examples
 
 

@@ -19,7 +19,7 @@ from ledgersieve.functions.money import (
     within_percent,
 )
 from ledgersieve.scaling.graphs import connected_components
-from ledgersieve.scaling.skew import find_hot_keys, max_paired_rows, salted_join
+from ledgersieve.scaling.skew import find_crowded_keys, salted_join
 from ledgersieve.session import checkpoint
 from ledgersieve.thresholds import DEFAULTS, Thresholds
 
@@ -61,9 +61,7 @@ def near_duplicate_pairs(awards: DataFrame, thresholds: Thresholds = DEFAULTS) -
         .withColumnRenamed("award", "earlier")
     )
 
-    crowded = find_hot_keys(later, _CELL, ["later"], max_paired_rows(awards.sparkSession))
-    # The earlier awards of a crowded cell also flood the cells around it.
-    flooded = crowded and find_hot_keys(earlier, _CELL, ["earlier"])
+    flooded, crowded = find_crowded_keys(earlier, later, _CELL, "earlier", "later")
     days_apart = F.datediff("later.date", "earlier.date")
     first, second = F.col("earlier.amount"), F.col("later.amount")
     return (

@@ -10,7 +10,7 @@ from ledgersieve.functions.money import money_sum, reported_percent
 from ledgersieve.functions.rows import union_all
 from ledgersieve.scaling.graphs import strongly_connected_components
 from ledgersieve.scaling.ordering import top_rows
-from ledgersieve.scaling.skew import with_group_totals
+from ledgersieve.scaling.skew import lookup, with_group_totals
 from ledgersieve.session import checkpoint
 
 # Roles whose entries get the least scrutiny from others.
@@ -58,9 +58,10 @@ def sod_priority(
 ) -> DataFrame:
     """Every conflict with its creator, if known, and whether a senior role makes it urgent."""
     is_priority = holds(F.col("role").isin(*senior_roles)).alias("is_priority")
-    return conflicts.join(users, F.col("created_by") == F.col("user_id"), "left").select(
-        "je_id", "created_by", "amount", *_PERSON, is_priority
-    )
+    listed = conflicts.select("je_id", "created_by", "amount")
+    creators = users.select(F.col("user_id").alias("created_by"), *_PERSON)
+    named = lookup(listed, creators, ["created_by"], ["je_id"])
+    return named.select(*listed.columns, *_PERSON, is_priority)
 
 
 def procurement_sod_conflicts(

@@ -39,7 +39,7 @@ def journal_alerts(entries: DataFrame, thresholds: Thresholds = DEFAULTS) -> Dat
     details = ("je_datetime", "created_by", "amount")
     judged = entries.withColumns(rules).select("je_id", *details, *rules)
     return (
-        drop_copies(judged.where(" OR ".join(rules)), ["je_id"])
+        drop_copies(judged.where(" OR ".join(rules)))
         .unpivot(["je_id", *details], list(rules), "rule", "is_met")
         .where("is_met")
         .select("je_id", "rule", *details)

@@ -15,7 +15,7 @@ from ledgersieve.functions.flags import holds, is_mismatch
 from ledgersieve.functions.money import money_sum, reported_percent, zero_if_null
 from ledgersieve.functions.rows import union_all
 from ledgersieve.scaling.ordering import top_rows
-from ledgersieve.scaling.skew import HotKeys, find_hot_keys, max_paired_rows, salted_join
+from ledgersieve.scaling.skew import HotKeys, find_crowded_keys, find_hot_keys, salted_join
 from ledgersieve.session import checkpoint
 from ledgersieve.thresholds import DEFAULTS, Thresholds
 
@@ -59,10 +59,10 @@ def amount_mismatches(
 ) -> DataFrame:
     """The rows of ``three_way_join`` whose invoice differs from the order, with the variance."""
     billed, received = _invoice_lines(invoices), _receipt_lines(receipts)
-    busy = _crowded_orders(billed)
-    mismatches = _compare(orders, billed, busy).where(invoice_mismatch(thresholds))
+    much_billed, much_received = _crowded_orders(billed, received)
+    mismatches = _compare(orders, billed, much_billed).where(invoice_mismatch(thresholds))
     return salted_join(
-        mismatches, received, _ORDER, "left", left_hot=busy, right_hot=_busy_orders(received)
+        mismatches, received, _ORDER, "left", left_hot=much_billed, right_hot=much_received
     ).select(*MATCH_COLUMNS, "variance_amount", _variance_pct())
 
 
@@ -121,6 +121,18 @@ def match_summary(
     return totals.select(po_count, *map(zero_if_null, combinations))
 
 
+def mismatches_per_order(
+    orders: DataFrame, receipts: DataFrame, invoices: DataFrame, thresholds: Thresholds = DEFAULTS
+) -> DataFrame:
+    """Each order's ``mismatch_count``: its rows in ``amount_mismatches``, which are not formed."""
+    mismatches = mismatched_invoices(orders, invoices, thresholds)
+    kinds = mismatches.selectExpr("po_id", "'invoice' AS kind").union(
+        receipts.selectExpr("po_id", "'receipt'")
+    )
+    combinations = "count_if(kind = 'invoice') * greatest(count_if(kind = 'receipt'), 1)"
+    return kinds.groupBy("po_id").agg(F.expr(combinations).alias("mismatch_count"))
+
+
 def cumulative_three_way_match(
     orders: DataFrame, receipts: DataFrame, invoices: DataFrame, thresholds: Thresholds = DEFAULTS
 ) -> DataFrame:
@@ -196,21 +208,21 @@ def _busy_orders(lines: DataFrame) -> HotKeys | None:
     return find_hot_keys(lines, _ORDER, row_id=lines.columns[:1])
 
 
-def _crowded_orders(lines: DataFrame) -> HotKeys | None:
-    """Orders with too many ``lines`` for one task to combine with another kind of document."""
-    return find_hot_keys(lines, _ORDER, lines.columns[:1], max_paired_rows(lines.sparkSession))
+def _crowded_orders(first: DataFrame, second: DataFrame) -> tuple[HotKeys | None, HotKeys | None]:
+    """How to cut both kinds of lines of the orders with too many combinations for one task."""
+    return find_crowded_keys(first, second, _ORDER, first.columns[0], second.columns[0])
 
 
 def _line_up(
     orders: DataFrame, first: DataFrame, second: DataFrame, missing: str | None = None
 ) -> DataFrame:
     """Join both kinds of lines to the orders, keeping only those of ``first`` that lack a value."""
-    busy = _crowded_orders(first)
+    is_wanted = F.isnull(missing) if missing else F.lit(True)
+    many_first, many_second = _crowded_orders(first.where(is_wanted), second)
+    busy = _busy_orders(first) if missing else many_first
     lined = salted_join(orders.select("po_id", "po_amount"), first, _ORDER, "left", right_hot=busy)
-    if missing:
-        lined = lined.where(F.isnull(missing))
     return salted_join(
-        lined, second, _ORDER, "left", left_hot=busy, right_hot=_busy_orders(second)
+        lined.where(is_wanted), second, _ORDER, "left", left_hot=many_first, right_hot=many_second
     ).select(*MATCH_COLUMNS)
 
 

@@ -8,7 +8,7 @@ from ledgersieve.functions.flags import holds, is_just_under_limit
 from ledgersieve.functions.money import MONEY, MONEY_TOTAL, exact, money_sum, rounded_ratio
 from ledgersieve.functions.names import names_an_entity, normalize_entity_name
 from ledgersieve.functions.rows import union_all
-from ledgersieve.scaling.skew import find_hot_keys, salted_join, with_group_totals
+from ledgersieve.scaling.skew import lookup, with_group_totals
 from ledgersieve.thresholds import DEFAULTS, Thresholds
 
 
@@ -60,8 +60,7 @@ def split_purchase_orders(orders: DataFrame, thresholds: Thresholds = DEFAULTS)
 def with_order(invoices: DataFrame, orders: DataFrame) -> DataFrame:
     """Add the ``po_amount`` of each invoice's order, and ``has_no_po`` if it names no known one."""
     known = orders.select("po_id", "po_amount", F.lit(False).alias("has_no_po"))
-    busy = find_hot_keys(invoices, ["po_id"], row_id=["invoice_id"])
-    return salted_join(invoices, known, ["po_id"], "left", left_hot=busy).fillna(True, "has_no_po")
+    return lookup(invoices, known, ["po_id"], ["invoice_id"]).fillna(True, "has_no_po")
 
 
 def ghost_vendor_invoices(invoices: DataFrame, orders: DataFrame, vendors: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Ranks and predecessors without sorting a whole table, or a whole hot group, in one task."""
+"""Ranks, running totals and predecessors, without sorting a table or a hot group in one task."""
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
@@ -44,6 +44,33 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], position: str)
     return ranges.select(*frame.columns, number.alias(position))
 
 
+def with_running_total(
+    frame: DataFrame, group: Sequence[str], order: Sequence[str], value: Column, total: str
+) -> DataFrame:
+    """Add the sum of a non-null ``value`` up to each row, within ``group`` in ascending ``order``.
+
+    The sorted rows are cut into ranges, and a group that goes on in the next range carries its sum
+    over. That is at most one row per range, which bounds the broadcast.
+    """
+    ranges = checkpoint(
+        frame.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
+    )
+    part = F.struct("_range", *group)
+    by_range = Window.partitionBy(*group).orderBy("_range")
+    earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        ranges.groupBy("_range", *group)
+        .agg(F.sum(value).alias("_sum"))
+        .select(part.alias("_part"), F.sum("_sum").over(earlier).alias("_carried"))
+        .where(F.isnotnull("_carried"))
+    )
+    within = Window.partitionBy("_range", *group).orderBy(*order)
+    so_far = F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return ranges.join(F.broadcast(carried), part == F.col("_part"), "left").select(
+        *frame.columns, (so_far + F.coalesce("_carried", F.lit(0))).alias(total)
+    )
+
+
 def with_previous(
     frame: DataFrame, group: Sequence[str], order: Sequence[str], previous: Mapping[str, str]
 ) -> DataFrame:

@@ -5,15 +5,12 @@ never on the optional side of an outer join, and by input size rather than outpu
 that fall outside those conditions use ``salted_join``.
 """
 
-import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersieve.functions.draws import Draws
 from ledgersieve.scaling.sizing import estimated_bytes, fits_broadcast, measured_bytes, narrowed
 from ledgersieve.session import checkpoint, shuffle_partitions
 
@@ -24,8 +21,8 @@ DEFAULT_MAX_GROUP_ROWS = 200_000
 _SAMPLED_ROWS_AT_LIMIT = 50
 # A table too small to hold a hot key at this row size is not sampled at all.
 _LEAST_BYTES_PER_ROW = 8
-# Pieces are hashed onto tasks, which evens out only if each task gets several.
-_PIECES_PER_TASK = 4
+# Pieces are hashed onto tasks, which evens out only if each task gets many.
+_PIECES_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -76,31 +73,60 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def max_paired_rows(spark: SparkSession) -> int:
-    """The same for a many-to-many join, whose work grows with the square of a key's rows."""
-    return min(max_group_rows(spark), 4 * math.isqrt(max_group_rows(spark)))
+def find_hot_keys(frame: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> HotKeys | None:
+    """The keys that hold more than about ``max_group_rows``, or None if there are none.
 
-
-def find_hot_keys(
-    frame: DataFrame, keys: Sequence[str], row_id: Sequence[str], max_rows: int | None = None
-) -> HotKeys | None:
-    """The keys that hold more than about ``max_rows`` rows, or None if there are none.
-
-    Sizes are estimated from a sample. That only steers how work is spread, never what it returns.
+    Sizes are estimated from a sample of the key columns. That only steers how work is spread, never
+    what it returns.
     """
     spark = frame.sparkSession
-    max_rows = max_rows or max_group_rows(spark)
+    max_rows = max_group_rows(spark)
     if estimated_bytes(frame) < max_rows * _LEAST_BYTES_PER_ROW:
         return None
     rate = min(1.0, _SAMPLED_ROWS_AT_LIMIT / max_rows)
-    tasks = F.least(F.ceil(F.col("count") / (rate * max_rows)), F.lit(shuffle_partitions(spark)))
-    pieces = checkpoint(
-        frame.where(Draws(F.struct(*row_id), seed=0).chance("hot keys", rate))
-        .groupBy(*keys)
-        .count()
-        .where(F.col("count") > rate * max_rows)
-        .select(*keys, (tasks * _PIECES_PER_TASK).alias("_pieces"))
+    sizes = frame.select(*keys).sample(rate, seed=0).groupBy(*keys).count()
+    rows = F.col("count") / rate
+    pieces = sizes.where(rows > max_rows).select(*keys, _pieces_for(rows, spark).alias("_pieces"))
+    return _listed(keys, row_id, checkpoint(pieces))
+
+
+def find_crowded_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str
+) -> tuple[HotKeys | None, HotKeys | None]:
+    """How to cut both sides of a many-to-many join, where a key yields over ``max_group_rows``.
+
+    The combinations of such a key are cut into tiles that are as square as possible, which copies
+    the fewest rows. One aggregate counts both sides.
+    """
+    spark = left.sparkSession
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    height, width = (
+        F.greatest(F.count_if(is_own), F.lit(1)).cast("double")
+        for is_own in (F.col("_left"), ~F.col("_left"))
+    )
+    tiles = _pieces_for(height * width, spark)
+    down = F.least(F.ceil(F.sqrt(tiles * height / width)), tiles, height.cast("bigint"))
+    across = F.least(F.ceil(tiles / down), width.cast("bigint"))
+    grids = checkpoint(
+        sides.groupBy(*keys)
+        .agg((height * width).alias("_rows"), down.alias("_down"), across.alias("_across"))
+        .where(F.col("_rows") > max_group_rows(spark))
+    )
+    if grids.isEmpty():
+        return None, None
+    left_cuts, right_cuts = (
+        grids.select(*keys, F.col(cuts).alias("_pieces")).where("_pieces > 1")
+        for cuts in ("_down", "_across")
     )
+    return _listed(keys, [left_id], left_cuts), _listed(keys, [right_id], right_cuts)
+
+
+def _pieces_for(rows: Column, spark: SparkSession) -> Column:
+    tasks = F.least(F.ceil(rows / max_group_rows(spark)), F.lit(shuffle_partitions(spark)))
+    return tasks * _PIECES_PER_TASK
+
+
+def _listed(keys: Sequence[str], row_id: Sequence[str], pieces: DataFrame) -> HotKeys | None:
     size = measured_bytes(pieces)
     return HotKeys(keys, row_id, pieces, size) if size else None
 
@@ -150,6 +176,15 @@ def lookup(
     return salted_join(rows, table, keys, how, left_hot=find_hot_keys(rows, keys, row_id))
 
 
+def lookup_stored(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``lookup`` in a stored table, which is broadcast instead if it is measured to be small."""
+    if fits_broadcast(measured_bytes(table)):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup(rows, table, keys, row_id, how)
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Put each group's aggregates on all its rows, as a window would, but with no task per group.
 
@@ -171,17 +206,18 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return narrowed(rows, keys, keys.columns).join(wanted, key == F.col("_key"), "left_semi")
 
 
-def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One of each set of identical rows, which ``key`` identifies, from a table or a stream.
+def drop_copies(rows: DataFrame) -> DataFrame:
+    """One of each set of identical rows, from a table or from a stream in update mode.
 
-    On a stream Spark keeps only the keys as state, but it would send every copy of a row to one
-    task. So each Arrow batch first drops the copies within itself.
+    On a stream ``distinct`` would send every copy of a row to one task, whereas an aggregate
+    combines them first. A row is new while all its copies came in one micro-batch.
     """
     if not rows.isStreaming:
         return rows.distinct()
-
-    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(~batch.select(key).to_pandas().duplicated()))
-
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates(list(key))
+    return (
+        rows.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgersieve.operators import benford, duties, journal
 from tests.support import silver, values
@@ -60,6 +61,14 @@ def test_null_users_are_no_conflict_and_unknown_ones_are_only_counted(spark):
     assert priorities == [(1, True), (2, True), (2, True), (9, False)]
 
 
+def test_the_conflicts_of_one_busy_account_are_spread_over_the_tasks(spark, as_if_large):
+    conflicts = entries(spark, approvals((1, 1, 1000), *((n, n, 5) for n in range(2, 402))))
+    users = silver(spark, "dim_user", [{"role": "Controller"}] * 401)
+    tasks = duties.sod_priority(conflicts, users).groupBy(F.spark_partition_id())
+    sizes = values(tasks.agg(F.count("role").alias("rows")), "rows")
+    assert sum(sizes) == 3000 and max(sizes) <= 2 * 3000 / 8
+
+
 def test_a_ring_needs_habitual_approvals_all_the_way_around(spark):
     circle = [(5, 6, 3), (6, 7, 4), (7, 5, 3)]
     outsiders = [(7, 8, 5), (8, 7, 2), (5, 5, 9), (None, 5, 3)]
@@ -88,3 +97,12 @@ def test_two_digits_reveal_a_spike_that_one_digit_hides(spark):
     assert benford.benford_deviation(ledger).where("is_flagged").isEmpty()
     spikes = benford.benford_first_two_digits(ledger).where("is_flagged")
     assert values(spikes, "leading_digits") == [49]
+
+
+def test_a_large_smooth_journal_has_no_spike_until_one_is_planted(spark):
+    size = 16_000_000
+    smooth = spark.range(size).selectExpr(f"round(-4000 * ln((id + 0.5D) / {size})) AS amount")
+    planted = smooth.union(spark.range(size // 200).selectExpr("4950D"))
+    for ledger, spikes in ((smooth, []), (planted, [49])):
+        flagged = benford.benford_first_two_digits(ledger).where("is_flagged")
+        assert values(flagged, "leading_digits") == spikes

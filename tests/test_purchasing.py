@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgersieve import Thresholds
 from ledgersieve.operators import duplicates, matching, purchasing, sampling, variances
 from ledgersieve.plans.layers import Silver
-from tests.support import assert_binomial, silver, values
+from tests.support import assert_binomial, settings, silver, values
 
 
 def documents(spark, *cases):
@@ -63,10 +63,29 @@ def test_a_blanket_order_is_summarised_without_forming_its_combinations(spark):
     assert matching.missing_invoices(orders, receipts, invoices).count() == 0
 
 
-def test_the_combinations_of_a_blanket_order_are_formed_by_many_tasks(spark):
-    lined = matching.three_way_join(*documents(spark, (5, [1] * 20_000, [2] * 10)))
-    sizes = values(lined.groupBy(F.spark_partition_id()).count(), "count")
-    assert sum(sizes) == 200_000 and max(sizes) < sum(sizes) / 3
+@pytest.mark.parametrize("receipt_count, invoice_count", [(100, 20_000), (20_000, 100)])
+@pytest.mark.parametrize(
+    "match, received, billed",
+    [
+        (matching.three_way_join, 7, 7),
+        (matching.amount_mismatches, 7, 7),
+        (matching.missing_receipts, "NULL", 7),
+        (matching.missing_invoices, 7, "NULL"),
+    ],
+)
+def test_the_combinations_of_a_blanket_order_are_formed_by_all_tasks(
+    spark, match, received, billed, receipt_count, invoice_count
+):
+    def lines(count, amount, *names):
+        return spark.range(count).selectExpr("id", "1L", f"{amount}::decimal(18,2)").toDF(*names)
+
+    orders = silver(spark, "fact_purchase_order", [{"po_amount": 5.0}])
+    receipts = lines(receipt_count, received, "gr_id", "po_id", "gr_amount")
+    invoices = lines(invoice_count, billed, "invoice_id", "po_id", "invoice_amount")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        tasks = match(orders, receipts, invoices).groupBy(F.spark_partition_id()).count()
+        sizes = values(tasks, "count")
+    assert sum(sizes) == 2_000_000 and max(sizes) <= 2 * sum(sizes) / 8
 
 
 def test_instalments_match_cumulatively(spark):

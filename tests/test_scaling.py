@@ -33,8 +33,18 @@ def largest_task_share(frame, among="true"):
 
 def test_hot_keys_are_found_and_ordinary_ones_are_not(skewed):
     assert values(skew.find_hot_keys(skewed, ["key"], ["id"]).pieces, "key") == [None, 0]
-    assert values(skew.find_hot_keys(skewed, ["key"], ["id"], max_rows=600).pieces, "key") == [0]
     assert skew.find_hot_keys(skewed.where("key > 0"), ["key"], ["id"]) is None
+    with settings(skewed.sparkSession, {skew.MAX_GROUP_ROWS_SETTING: 600}):
+        assert values(skew.find_hot_keys(skewed, ["key"], ["id"]).pieces, "key") == [0]
+
+
+def test_any_number_of_hot_keys_is_split_and_a_long_list_is_not_broadcast(spark, monkeypatch):
+    rows = spark.range(100_000).selectExpr("id", "id % 5000 AS key")
+    assert skew.find_hot_keys(rows, ["key"], ["id"]).pieces.count() == 5000
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 1000)
+    joined = skew.lookup(rows, spark.range(4000).toDF("key"), ["key"], ["id"], "inner")
+    assert joined.count() == 80_000
+    assert "Broadcast" not in executed_plan(joined)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -42,10 +52,9 @@ def test_hot_keys_are_found_and_ordinary_ones_are_not(skewed):
 def test_a_salted_join_equals_the_plain_join(skewed, how, salted):
     left = skewed.where("id < 300").select("key", "id")
     right = skewed.where("id BETWEEN 200 AND 330").selectExpr("key", "id AS other")
-    hot = {
-        "left_hot": skew.find_hot_keys(left, ["key"], ["id"]),
-        "right_hot": skew.find_hot_keys(right, ["key"], ["other"], max_rows=1),
-    }
+    hot = {"left_hot": skew.find_hot_keys(left, ["key"], ["id"])}
+    with settings(skewed.sparkSession, {skew.MAX_GROUP_ROWS_SETTING: 1}):
+        hot["right_hot"] = skew.find_hot_keys(right, ["key"], ["other"])
     joined = skew.salted_join(left, right, ["key"], how, **{side: hot[side] for side in salted})
     assert values(joined) == values(left.join(right, "key", how))
 
@@ -70,7 +79,7 @@ def test_a_small_batch_narrows_a_large_table_without_a_shuffle(skewed, monkeypat
     relevant = sizing.narrowed(skewed, batch, ["key"])
     assert values(relevant) == values(skewed.where("key IS NULL OR key IN (1, 2)"))
     assert "hashpartitioning" not in executed_plan(relevant)
-    monkeypatch.setattr(sizing, "MAX_BROADCAST_HASHES", 2)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 2)
     assert sizing.narrowed(skewed, batch, ["key"]) is skewed
 
 
@@ -91,6 +100,13 @@ def test_predecessors_are_found_across_the_blocks_of_a_hot_group(skewed):
         assert largest_task_share(found, among="key = 0") < 1 / 3
 
 
+def test_running_totals_are_carried_across_the_ranges_of_a_hot_group(skewed):
+    found = ordering.with_running_total(skewed, ["key"], ["day", "id"], F.col("id"), "total")
+    history = Window.partitionBy("key").orderBy("day", "id")
+    assert values(found) == values(skewed.withColumn("total", F.sum("id").over(history)))
+    assert largest_task_share(found, among="key = 0 AND total >= 0") < 0.5
+
+
 def shuffled_graph(shape):
     """Arrows of some shape, between nodes whose ids say nothing about it."""
     dice = random.Random(shape)
