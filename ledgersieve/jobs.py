@@ -13,6 +13,7 @@ _MODULES = (
     "ledgersieve.plans.awards.loading",
     "ledgersieve.plans.awards.maintenance",
     "ledgersieve.plans.awards.screening",
+    "ledgersieve.plans.ledger.books",
     "ledgersieve.plans.ledger.screening",
     "ledgersieve.plans.purchasing.match",
     "ledgersieve.plans.purchasing.screening",

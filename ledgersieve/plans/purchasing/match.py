@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.models import overbilling
-from ledgersieve.operators import matching, variances
+from ledgersieve.operators import accruals, matching, variances
 from ledgersieve.plans.layers import GOLD_MATCH, Silver, write_gold
 from ledgersieve.sources.warehouse import Output
 from ledgersieve.thresholds import DEFAULTS, Thresholds
@@ -84,3 +84,11 @@ def overbilling_risk_model(
     return overbilling.overbilling_risk(
         silver.orders, silver.invoices, silver.vendors, thresholds, first_scored_day
     )
+
+
+def uninvoiced_receipts_aging(
+    spark: SparkSession, source: str, cutoff: date = accruals.CUTOFF_DAY
+) -> DataFrame:
+    """Age the goods that were received but not billed at a cut-off date, per vendor."""
+    orders, receipts, invoices = Silver(spark, source).documents
+    return accruals.aging_by_vendor(accruals.open_receipts(receipts, invoices, cutoff), orders)

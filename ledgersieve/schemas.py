@@ -84,6 +84,15 @@ RAW_SCHEMAS = {
         source=_TEXT,
         description=_TEXT,
     ),
+    "fact_journal_line": _schema(
+        line_id=_ID,
+        document_id=_ID,
+        posted_at=_WALL_CLOCK,
+        created_by=_ID,
+        account=_TEXT,
+        side=_TEXT,
+        amount=_NUMBER,
+    ),
 }
 
 AWARD_COLUMNS = tuple(_AWARD)

@@ -41,6 +41,11 @@ class Thresholds:
     relative_size_factor: float = 10.0
     award_growth_pct: float = 50.0
 
+    # The ledger: the days on either side of a month's end in which reversals are paired, and the
+    # share of both accounts' documents below which booking one against the other is unusual.
+    reversal_days: int = 5
+    unusual_pair_pct: float = 2.0
+
     def __post_init__(self) -> None:
         for field in fields(self):
             if not getattr(self, field.name) >= 0:
@@ -55,6 +60,7 @@ class Thresholds:
             "the night must span midnight": self.night_end_hour < self.night_start_hour <= 24,
             "round_unit must be at least a cent": self.round_unit >= 0.01,
             "split_window_days must be at least 1": self.split_window_days >= 1,
+            "reversal_days must be from 1 to 14": 1 <= self.reversal_days <= 14,
         }
         for message, holds in rules.items():
             if not holds:

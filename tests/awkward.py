@@ -194,4 +194,25 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "fact_goods_receipt": receipts,
         "fact_invoice": invoices,
         "fact_journal_entry": dice.with_repeats(entries),
+        "fact_journal_line": dice.with_repeats(_ledger_lines(dice)),
     }
+
+
+def _ledger_lines(dice):
+    """Mostly one accrual and its reversal, some rare accounts, and one very long document."""
+    lines = []
+    for document in range(600):
+        posted_at, amount = dice.moment(), dice.mostly(100.0, [0.0, -100.0, 250.5, 1.005], 0.3)
+        accounts = dice.sample(["Cash", "COGS"], 2) if document % 2 else ["Inventory", "Revenue"]
+        for account, side in zip(accounts, "DC"):
+            lines.append(
+                {
+                    "line_id": len(lines),
+                    "document_id": dice.mostly(document if document % 5 else 0, odds=0.02),
+                    "posted_at": dice.mostly(posted_at, [None, dice.moment(400)], 0.04),
+                    "account": dice.mostly(account, [None, "cash", "Revenue", "Cash"], 0.03),
+                    "side": dice.mostly(side, [None, "", "d", "C"], 0.03),
+                    "amount": dice.mostly(amount, ODD_AMOUNTS, 0.04),
+                }
+            )
+    return lines
