@@ -1,5 +1,6 @@
 """Rehearsing the audit: stand-in tables, planted anomalies, and whether the tests find them."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,14 @@ from ledgersieve.functions.rows import union_all
 from ledgersieve.operators import profiling
 from ledgersieve.plans.layers import Silver
 from ledgersieve.schemas import ERP_TABLES, answer_key_columns
+from ledgersieve.session import stored
 from ledgersieve.sources.extract import Extract
 from ledgersieve.sources.warehouse import Output, Warehouse
 from ledgersieve.synthetic import anomalies, dataset, recall, tables
 from ledgersieve.thresholds import DEFAULT_SEED, DEFAULTS, Thresholds
 
+log = logging.getLogger(__name__)
+
 DERIVED_RECEIPTS = "derived_goods_receipt"
 DERIVED_INVOICES = "derived_invoice"
 
@@ -116,3 +120,13 @@ def planted_anomaly_recall(
     return recall.planted_anomaly_recall(
         silver.orders, silver.invoices, silver.entries, thresholds, seed
     )
+
+
+def ghost_vendor_recall(spark: SparkSession, source: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Plant ghost vendors and invoices without an order, and show that their test finds them."""
+    silver = Silver(spark, source)
+    trial = stored(recall.ghost_vendor_trial(silver.invoices, silver.orders, silver.vendors, seed))
+    for kind in ("planted_vendor", "planted_no_po"):
+        planted, found = trial.where(kind).agg(F.count("*"), F.count_if("flagged_after")).first()
+        log.info("%s: %d invoices planted, %d found", kind, planted, found)
+    return trial

@@ -16,6 +16,7 @@ from ledgersieve.thresholds import DEFAULT_SEED
 BELOW_THRESHOLD_KEY = f"{ANSWER_KEY_PREFIX}below_threshold"
 MISMATCH_KEY = f"{ANSWER_KEY_PREFIX}mismatch"
 NO_ORDER_KEY = f"{ANSWER_KEY_PREFIX}no_order"
+GHOST_VENDOR_KEY = f"{ANSWER_KEY_PREFIX}ghost_vendor"
 SELF_APPROVAL_KEY = f"{ANSWER_KEY_PREFIX}self_approval"
 OFF_HOURS_KEY = f"{ANSWER_KEY_PREFIX}off_hours"
 ROUND_KEY = f"{ANSWER_KEY_PREFIX}round"
@@ -56,6 +57,22 @@ def inject_overbilling(
     return _plant(invoices, MISMATCH_KEY, chosen, "invoice_amount", marked_up)
 
 
+def inject_ghost_vendors(
+    vendors: DataFrame, rate: float = 0.05, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Mark some vendors as high risk."""
+    chosen = Draws("vendor_id", seed).chance("ghost vendor", rate)
+    return _plant(vendors, GHOST_VENDOR_KEY, chosen, "is_high_risk_flag", F.lit(True))
+
+
+def inject_missing_orders(
+    invoices: DataFrame, rate: float = 0.005, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Take the order number off some invoices."""
+    chosen = Draws("invoice_id", seed).chance("no order", rate)
+    return _plant(invoices, NO_ORDER_KEY, chosen, "po_id", F.lit(None))
+
+
 def inject_self_approval(
     entries: DataFrame, rate: float = 0.015, seed: int = DEFAULT_SEED
 ) -> DataFrame:

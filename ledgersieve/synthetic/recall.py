@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgersieve.functions.rows import union_all
 from ledgersieve.operators import duties, journal, matching, purchasing
 from ledgersieve.operators.cleaning import drop_answer_key
+from ledgersieve.scaling.skew import lookup
 from ledgersieve.schemas import answer_key_columns
 from ledgersieve.synthetic import anomalies
 from ledgersieve.thresholds import DEFAULT_SEED, DEFAULTS, Thresholds
@@ -67,6 +68,30 @@ def planted_anomaly_recall(
     return union_all(_run(anomaly, trial, seed) for anomaly, trial in trials.items())
 
 
+def ghost_vendor_trial(
+    invoices: DataFrame, orders: DataFrame, vendors: DataFrame, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Per invoice: what was planted, and whether its test lists it before and after that."""
+    ghosts = anomalies.inject_ghost_vendors(vendors, seed=seed)
+    remembered = invoices.withColumn("original_po_id", F.col("po_id"))
+    unordered = anomalies.inject_missing_orders(remembered, seed=seed)
+    findings = {
+        "flagged_before": purchasing.ghost_vendor_invoices(invoices, orders, vendors),
+        "flagged_after": purchasing.ghost_vendor_invoices(
+            drop_answer_key(unordered).drop("original_po_id"), orders, drop_answer_key(ghosts)
+        ),
+    }
+    trial = lookup(unordered, ghosts, ["vendor_id"], ["invoice_id"])
+    for flag, listed in findings.items():
+        trial = trial.join(listed.selectExpr("invoice_id", f"true AS {flag}"), "invoice_id", "left")
+    return trial.select(
+        *("invoice_id", "vendor_id", "original_po_id", "po_id"),
+        F.col(anomalies.GHOST_VENDOR_KEY).alias("planted_vendor"),
+        F.col(anomalies.NO_ORDER_KEY).alias("planted_no_po"),
+        *findings,
+    ).fillna(False)
+
+
 def _run(anomaly: str, trial: _Trial, seed: int) -> DataFrame:
     """Only the ids that are planted or flagged are shuffled."""
     planted = trial.plant(trial.documents, seed=seed)

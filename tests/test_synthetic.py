@@ -209,3 +209,18 @@ def test_the_audit_finds_what_was_planted(spark, request, real):
         assert row.flagged_before == len(flagged)
         assert row.found_count == row.planted_count - (invisible if anomaly == "overbilling" else 0)
         assert row.found_count <= row.flagged_after <= row.flagged_before + row.found_count
+
+
+def test_planted_ghost_vendors_and_missing_orders_are_all_found(spark, sample, sample_source):
+    trial = rehearsal.ghost_vendor_recall(spark, sample_source)
+    assert trial.count() == sample.invoices.count()
+    for rule in (
+        "flagged_after <=> (flagged_before OR planted_vendor OR planted_no_po)",
+        "po_id <=> if(planted_no_po, NULL, original_po_id)",
+    ):
+        assert trial.where(f"NOT ({rule})").isEmpty()
+    assert_binomial(trial.where("planted_no_po").count(), trial.count(), 0.005)
+    vendors = trial.select("vendor_id", "planted_vendor").distinct()
+    assert vendors.count() == trial.select("vendor_id").distinct().count()
+    known = vendors.join(sample.vendors, "vendor_id")
+    assert_binomial(vendors.where("planted_vendor").count(), known.count(), 0.05)
