@@ -29,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, and one that shows or compacts a stored table."""
+    """One subcommand per job, and one that shows a stored table."""
     parser = argparse.ArgumentParser("ledgersieve", description="Audit analytics on Spark.")
     commands = parser.add_subparsers(dest="name", metavar="job", required=True)
     for name, job in all_jobs().items():
@@ -41,10 +41,9 @@ def build_parser() -> argparse.ArgumentParser:
             _add_setting(command, parameter.name, parameter.annotation, parameter.default)
         command.set_defaults(run=_run_job, job=job)
 
-    command = _add_command(commands, "table", "Show a stored table, or compact it first.")
+    command = _add_command(commands, "table", "Show a stored table.")
     command.add_argument("warehouse")
     command.add_argument("table")
-    command.add_argument("--compact", action="store_true", help="fold its batches into one version")
     command.set_defaults(run=_open_table)
     return parser
 
@@ -99,5 +98,4 @@ def _run_job(options: argparse.Namespace) -> DataFrame:
 
 
 def _open_table(options: argparse.Namespace) -> DataFrame:
-    warehouse = Warehouse(build_session(), options.warehouse)
-    return warehouse.compact(options.table) if options.compact else warehouse.read(options.table)
+    return Warehouse(build_session(), options.warehouse).read(options.table)

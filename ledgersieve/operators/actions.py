@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.flags import holds
@@ -16,6 +16,7 @@ from ledgersieve.thresholds import DEFAULT_SCOPE, DEFAULTS, AwardScope, Threshol
 RECENCY = ("action_date", "received_at", "action_id")
 
 _STATE = ("is_subaward", *AWARD_COLUMNS[1:])
+_VERSIONED = ("action_id", "recipient_name", "end_date", "award_amount", "received_at")
 
 
 def unidentified_actions(actions: DataFrame) -> DataFrame:
@@ -23,6 +24,12 @@ def unidentified_actions(actions: DataFrame) -> DataFrame:
     return actions.where(F.isnull("award_id")).withColumn("reason", F.lit("missing_award_id"))
 
 
+def unplaceable_actions(actions: DataFrame) -> DataFrame:
+    """The actions that have no place in a history for lack of an award or a date, and why."""
+    reason = F.when(F.isnull("award_id"), "missing_award_id").otherwise("missing_action_date")
+    return actions.where("award_id IS NULL OR action_date IS NULL").withColumn("reason", reason)
+
+
 def newest_actions(
     actions: DataFrame, *aggregates: Column, columns: Sequence[str] = _STATE
 ) -> DataFrame:
@@ -63,16 +70,18 @@ def scope_population(actions: DataFrame, scope: AwardScope = DEFAULT_SCOPE) -> D
 def award_cost_growth(actions: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
     """Awards that modifications have grown far beyond their first amount, the mark of a low bid.
 
-    Actions without a positive amount are passed over.
+    The first amount is the earliest positive one. The current amount is that of the newest action,
+    whatever it is, so a cancelled award has not grown.
     """
     recency, first, current = F.struct(*RECENCY), F.col("first_amount"), F.col("current_amount")
+    funded_at = F.when(F.col("award_amount") > 0, recency)
     return (
         with_money(actions, "award_amount")
-        .where("award_id IS NOT NULL AND award_amount > 0")
+        .where(F.isnotnull("award_id"))
         .groupBy("award_id")
         .agg(
             F.max_by("recipient_name", recency).alias("recipient_name"),
-            F.min_by("award_amount", recency).alias("first_amount"),
+            F.min_by("award_amount", funded_at).alias("first_amount"),
             F.max_by("award_amount", recency).alias("current_amount"),
         )
         .where((current - first) * 100 >= first * exact(thresholds.award_growth_pct))
@@ -91,22 +100,54 @@ def opening_awards(bronze: DataFrame) -> DataFrame:
     )
 
 
-def award_updates(current: DataFrame, actions: DataFrame) -> DataFrame:
-    """The rows to upsert into ``current``: each award's newest action, if that is news.
+def award_updates(current: DataFrame, newest: DataFrame) -> DataFrame:
+    """The rows to upsert into ``current``: those of the ``newest_actions`` that are news.
 
     ``current`` started as ``opening_awards``. An award that was among those is 'updated', any
     other 'inserted', whichever batch brings its actions.
     """
     # An award has either one applied row, or opening rows that agree in these columns.
     stored = (
-        narrowed(current, actions, ["award_id"])
+        narrowed(current, newest, ["award_id"])
         .select("award_id", F.struct(*RECENCY).alias("applied"), "change_type")
         .distinct()
     )
     change_type = F.when(F.col("change_type") != "inserted", "updated").otherwise("inserted")
     return (
-        newest_actions(actions)
-        .join(stored, "award_id", "left")
+        newest.join(stored, "award_id", "left")
         .where(F.isnull("applied") | (F.struct(*RECENCY) > F.col("applied")))
         .select(*AWARD_COLUMNS, *RECENCY, change_type.alias("change_type"))
     )
+
+
+def daily_states(actions: DataFrame) -> DataFrame:
+    """The newest action of each award and day, the day as ``valid_from``."""
+    placed = with_money(actions.dropna(subset=["award_id", "action_date"]), "award_amount")
+    return _newest_of_each_day(placed.withColumnRenamed("action_date", "valid_from"))
+
+
+def award_versions(history: DataFrame | None, states: DataFrame) -> DataFrame:
+    """An earlier result, if any, and more ``daily_states``, as each award's numbered versions.
+
+    ``amount_change`` is measured from the last known amount, so an award's changes add up to it.
+    """
+    if history is not None:
+        states = _newest_of_each_day(history.select(*states.columns).union(states))
+    # The window holds one row per calendar day, however often the award was modified.
+    by_day = Window.partitionBy("award_id").orderBy("valid_from")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    known_amount = F.coalesce(F.last("award_amount", ignorenulls=True).over(earlier), F.lit(0))
+    return states.select(
+        "award_id",
+        "valid_from",
+        F.lead("valid_from").over(by_day).alias("valid_to"),
+        F.row_number().over(by_day).alias("version"),
+        *_VERSIONED,
+        (F.col("award_amount") - known_amount).alias("amount_change"),
+    )
+
+
+def _newest_of_each_day(states: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct(*_VERSIONED), F.struct("received_at", "action_id")).alias("newest")
+    days = states.groupBy("award_id", "valid_from").agg(newest)
+    return days.select("award_id", "valid_from", "newest.*")

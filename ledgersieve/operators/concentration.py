@@ -70,7 +70,7 @@ def top_count(vendor_count: Column, thresholds: Thresholds = DEFAULTS) -> Column
 
 def top_vendor_concentration(spend: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
     """One row: the recipients and spend in all, those of the top slice, and its share."""
-    ranked = number_rows(spend, _largest_first(), "rank")
+    ranked = number_rows(spend.select("total_spend"), [F.desc("total_spend")], "rank")
     cut = ranked.agg(top_count(F.count("*"), thresholds)).scalar()
     totals = ranked.withColumn("is_top", F.col("rank") <= cut).agg(
         F.count("*").alias("vendor_count"),

@@ -28,6 +28,27 @@ def preview(table: DataFrame, order_by: str, n: int = 10) -> DataFrame:
     return table.where(F.col(order_by) <= last).orderBy(order_by).limit(n)
 
 
+def preview_cells(table: DataFrame, n: int) -> DataFrame:
+    """The cells of the first ``n`` rows by all columns, one per row, so any tables can be stacked.
+
+    A cell is a ``number_value`` if it is a double or decimal, a ``time_value`` if it is a date
+    or time, and otherwise a ``text_value``.
+    """
+    slots = {"text_value": "string", "number_value": "double", "time_value": "timestamp_ntz"}
+
+    def cell(field: T.StructField) -> Column:
+        is_time = isinstance(field.dataType, (T.DateType, T.TimestampNTZType, T.TimestampType))
+        is_number = isinstance(field.dataType, T.FractionalType)
+        own = "time_value" if is_time else "number_value" if is_number else "text_value"
+        value = F.col("row")[field.name]
+        filled = ((value if slot == own else F.lit(None)).cast(slots[slot]) for slot in slots)
+        return F.struct(F.lit(field.name), *filled)
+
+    first = top_rows(table.select(F.struct("*").alias("row")), n, ["row"])
+    cells = first.select("position", F.inline(F.array(*map(cell, table.schema))))
+    return cells.toDF("position", "column_name", *slots)
+
+
 def distinct_values(table: DataFrame, column: str, n: int = 20) -> DataFrame:
     """The first ``n`` distinct values of a column by code point, null first, numbered."""
     return top_rows(table.select(column).distinct(), n, [column])

@@ -11,7 +11,7 @@ from ledgersieve.functions.rows import union_all
 from ledgersieve.operators import concentration, timing
 from ledgersieve.operators.benford import benford_deviation
 from ledgersieve.operators.duties import sod_conflicts
-from ledgersieve.operators.matching import match_summary
+from ledgersieve.operators.matching import mismatches_per_order
 from ledgersieve.scaling.ordering import top_rows
 from ledgersieve.thresholds import DEFAULTS, Thresholds
 
@@ -33,7 +33,7 @@ CATEGORIES = ("vendor_concentration", "duplicate_awards", "year_end_timing")
 
 @dataclass(frozen=True)
 class AwardResults:
-    """The results of ``vendor_spend``, ``monthly_spend`` and ``near_duplicate_awards``."""
+    """``vendor_spend``, ``monthly_spend``, and the ``count`` of near-duplicate awards."""
 
     spend: DataFrame
     monthly: DataFrame
@@ -54,7 +54,7 @@ def award_metrics(results: AwardResults, thresholds: Thresholds = DEFAULTS) -> D
                 top_vendor_share_pct=F.col("top_share_pct"),
             ),
             _metrics(results.spend, largest_vendor_share_pct=largest_share),
-            _metrics(results.duplicates, duplicate_awards=F.count("*")),
+            _metrics(results.duplicates, duplicate_awards=F.col("count")),
             _metrics(spike, year_end_spike_ratio=F.col("spike_ratio")),
         ]
     )
@@ -74,8 +74,8 @@ def match_metrics(
     orders: DataFrame, receipts: DataFrame, invoices: DataFrame, thresholds: Thresholds = DEFAULTS
 ) -> DataFrame:
     """The one of the ``METRICS`` on the three-way match."""
-    counts = match_summary(orders, receipts, invoices, thresholds)
-    return _metrics(counts, match_exceptions=F.col("mismatch_count"))
+    counts = mismatches_per_order(orders, receipts, invoices, thresholds)
+    return _metrics(counts, match_exceptions=_count("mismatch_count"))
 
 
 def findings_by_category(results: AwardResults, thresholds: Thresholds = DEFAULTS) -> DataFrame:
@@ -85,7 +85,7 @@ def findings_by_category(results: AwardResults, thresholds: Thresholds = DEFAULT
     is_year_end = F.col("month") == thresholds.year_end_month
     counts = [
         concentration.vendor_risk_tiers(shares, thresholds).agg(F.count_if(is_risky)),
-        results.duplicates.agg(F.count("*")),
+        results.duplicates,
         results.monthly.agg(_count(F.when(is_year_end, F.col("award_count")))),
     ]
     return union_all(

@@ -1,7 +1,7 @@
 """Keeping stored award tables current as new loads arrive.
 
-Each step works out its changes from what is stored, and commits them at once. A load can
-therefore be replayed, or run again after a stop at any point, and ends with the same tables.
+Each step works out its changes from what is stored. A load can therefore be replayed, or run again
+after a stop at any point, and ends with the same tables.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,26 +12,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersieve.operators import actions, cleaning, duplicates
+from ledgersieve.plans.awards.findings import (
+    FINDING_CHANGES,
+    START_MONTH,
+    around,
+    sync_findings,
+    with_start_month,
+)
 from ledgersieve.plans.awards.loading import QUARANTINED_RESPONSES
 from ledgersieve.plans.layers import BRONZE_AWARDS, GOLD_DUPLICATES, SILVER_AWARDS, Silver
 from ledgersieve.schemas import AWARD_COLUMNS, SILVER_AWARD_COLUMNS
-from ledgersieve.session import run_concurrently
+from ledgersieve.session import checkpoint, run_concurrently
 from ledgersieve.sources import pages
 from ledgersieve.sources.extract import Extract
-from ledgersieve.sources.warehouse import Output, Warehouse
+from ledgersieve.sources.warehouse import BATCH, Output, Warehouse, unchanged_rows
 from ledgersieve.thresholds import DEFAULTS, Thresholds
 
 CURRENT_AWARDS = "current_awards"
+AWARD_HISTORY = "award_history"
 QUARANTINED_ACTIONS = "quarantine_award_actions"
-FINDING_CHANGES = "duplicate_finding_changes"
+QUARANTINED_HISTORY_ACTIONS = "quarantine_award_history_actions"
 
 # The days on which a new load begins.
 ACTION_CUTOFFS = (date(2024, 1, 1),)
 PAGE_CUTOFFS = (date(2025, 1, 1),)
 
-# Findings are committed under this prefix and the version of the silver table that they reflect.
-_REFLECTS = "silver-"
-
 
 def award_actions_upsert(
     spark: SparkSession,
@@ -41,25 +46,35 @@ def award_actions_upsert(
 ) -> DataFrame:
     """Keep a copy of the raw awards current by upserting the source's modifications."""
     extract, warehouse = Extract(spark, source), Warehouse.at(spark, output)
-    feed = extract.read("award_actions")
+    feed, buckets = extract.read("award_actions"), warehouse.buckets(CURRENT_AWARDS, "award_id")
     if not warehouse.exists(CURRENT_AWARDS):
-        warehouse.replace(CURRENT_AWARDS, actions.opening_awards(extract.read(BRONZE_AWARDS)))
+        opening = actions.opening_awards(extract.read(BRONZE_AWARDS))
+        warehouse.replace(CURRENT_AWARDS, opening.withColumn(*buckets), [buckets.name])
+
+    def combine(current: DataFrame, newest: DataFrame) -> DataFrame:
+        updates = checkpoint(actions.award_updates(current, newest))
+        return unchanged_rows(current, updates, ["award_id"]).unionByName(updates)
+
     for load in _loads(feed, "received_at", cutoffs):
-        merge_award_actions(warehouse, load)
+        warehouse.revise(CURRENT_AWARDS, actions.newest_actions(load), buckets, combine)
+        warehouse.append_new(QUARANTINED_ACTIONS, actions.unidentified_actions(load), "action_id")
     return warehouse.read(CURRENT_AWARDS).select(*AWARD_COLUMNS, "action_id", "change_type")
 
 
-def merge_award_actions(warehouse: Warehouse, load: DataFrame) -> None:
-    """Apply one load of actions to the current awards, and quarantine those without an award."""
-    updates = actions.award_updates(warehouse.read(CURRENT_AWARDS), load)
-    unidentified = actions.unidentified_actions(load)
-    run_concurrently(
-        warehouse.spark,
-        {
-            "apply": lambda: warehouse.upsert(CURRENT_AWARDS, updates, ["award_id"]),
-            "reject": lambda: warehouse.append_new(QUARANTINED_ACTIONS, unidentified, "action_id"),
-        },
-    )
+def award_history_build(
+    spark: SparkSession,
+    source: str,
+    output: Output = None,
+    cutoffs: Sequence[date] = ACTION_CUTOFFS,
+) -> DataFrame:
+    """Keep each award's dated versions, to see its state on any day and when money was added."""
+    feed, warehouse = Extract(spark, source).read("award_actions"), Warehouse.at(spark, output)
+    buckets = warehouse.buckets(AWARD_HISTORY, "award_id")
+    for load in _loads(feed, "received_at", cutoffs):
+        warehouse.revise(AWARD_HISTORY, actions.daily_states(load), buckets, actions.award_versions)
+        rejected = actions.unplaceable_actions(load)
+        warehouse.append_new(QUARANTINED_HISTORY_ACTIONS, rejected, "action_id")
+    return warehouse.read(AWARD_HISTORY).drop("received_at", buckets.name)
 
 
 def silver_awards_merge(
@@ -71,33 +86,40 @@ def silver_awards_merge(
     _open_silver(warehouse, source)
     for load_batch, load in enumerate(_loads(responses, "fetched_at", cutoffs), start=1):
         merge_award_pages(warehouse, load, load_batch)
-    return warehouse.read(SILVER_AWARDS)
+    return warehouse.read(SILVER_AWARDS).select(*SILVER_AWARD_COLUMNS, "load_batch")
 
 
 def merge_award_pages(warehouse: Warehouse, load: DataFrame, load_batch: int) -> None:
     """Append the new valid records of one load of responses, and quarantine the unusable ones."""
-    new = cleaning.new_silver_awards(pages.all_records(load), warehouse.read(SILVER_AWARDS))
-    numbered = new.withColumn("load_batch", F.lit(load_batch))
-    unusable = pages.unusable_responses(load)
-    run_concurrently(
-        warehouse.spark,
-        {
-            "apply": lambda: warehouse.append(SILVER_AWARDS, numbered),
-            "reject": lambda: warehouse.append_new(QUARANTINED_RESPONSES, unusable, "response_id"),
-        },
-    )
+
+    def apply() -> None:
+        records = checkpoint(pages.all_records(load))
+        known = warehouse.read(SILVER_AWARDS).where(around(cleaning.parse_dates(records)))
+        new = cleaning.new_silver_awards(records, known).withColumn("load_batch", F.lit(load_batch))
+        warehouse.append(SILVER_AWARDS, with_start_month(new), partition_by=[START_MONTH])
+
+    def reject() -> None:
+        warehouse.append_new(QUARANTINED_RESPONSES, pages.unusable_responses(load), "response_id")
+
+    run_concurrently(warehouse.spark, {"apply": apply, "reject": reject})
 
 
 def duplicate_findings_refresh(
     spark: SparkSession, source: str, output: Output = None, thresholds: Thresholds = DEFAULTS
 ) -> DataFrame:
-    """Load new pages, bring the stored duplicate findings up to date and list what changed."""
+    """Load new pages, bring the stored duplicate findings up to date and list what changed.
+
+    The list starts at the last refresh that finished, so a stopped one loses no change.
+    """
     warehouse = Warehouse.at(spark, output)
     responses = pages.read_responses(spark, source)
     _open_silver(warehouse, source)
-    sync_findings(warehouse, thresholds)
-    merge_award_pages(warehouse, responses, load_batch=warehouse.version(SILVER_AWARDS))
-    return _refresh_findings(warehouse, thresholds).select(
+    if not warehouse.exists(GOLD_DUPLICATES):
+        sync_findings(warehouse, thresholds)
+    merge_award_pages(warehouse, responses, load_batch=warehouse.last_batch(SILVER_AWARDS) + 1)
+    is_news = F.col(BATCH) >= sync_findings(warehouse, thresholds)
+    changes = warehouse.read(FINDING_CHANGES).where(is_news)
+    return changes.select(
         "change_type",
         *duplicates.AWARD_SUMMARY,
         *(
@@ -108,46 +130,13 @@ def duplicate_findings_refresh(
     )
 
 
-def sync_findings(warehouse: Warehouse, thresholds: Thresholds = DEFAULTS) -> None:
-    """Make sure that there are stored duplicate findings, and that they reflect stored silver."""
-    if not warehouse.exists(GOLD_DUPLICATES):
-        awards = Silver(warehouse.spark, warehouse).awards
-        findings = duplicates.near_duplicate_awards(awards, thresholds)
-        warehouse.replace(GOLD_DUPLICATES, findings, _reflecting(warehouse))
-    elif not warehouse.has_batch(GOLD_DUPLICATES, _reflecting(warehouse)):
-        _refresh_findings(warehouse, thresholds)
-
-
-def _refresh_findings(warehouse: Warehouse, thresholds: Thresholds) -> DataFrame:
-    """Log, apply and return the changes that bring outdated findings up to date.
-
-    If silver has only been appended to, just the surroundings of the new awards are tested. That
-    presumes the ``thresholds`` under which the stored findings were made.
-    """
-    batch, last_batch = _reflecting(warehouse), warehouse.last_batch(GOLD_DUPLICATES) or ""
-    awards, findings = Silver(warehouse.spark, warehouse).awards, warehouse.read(GOLD_DUPLICATES)
-    arrivals = None
-    if last_batch.startswith(_REFLECTS):
-        arrivals = warehouse.appended_since(SILVER_AWARDS, int(last_batch.removeprefix(_REFLECTS)))
-    if arrivals is None:
-        arrivals = awards.union(findings.select(*SILVER_AWARD_COLUMNS))
-    changes = duplicates.finding_changes(findings, awards, arrivals, thresholds)
-    logged = warehouse.append(FINDING_CHANGES, changes, batch)
-    rows = logged.select(*SILVER_AWARD_COLUMNS, "new.*", F.isnull("new").alias("withdrawn"))
-    warehouse.upsert(GOLD_DUPLICATES, rows, AWARD_COLUMNS, batch, deleted="withdrawn")
-    return logged
-
-
-def _reflecting(warehouse: Warehouse) -> str:
-    return f"{_REFLECTS}{warehouse.version(SILVER_AWARDS)}"
-
-
 def _open_silver(warehouse: Warehouse, source: str) -> None:
     """Make sure of a silver table that records each row's load. Its starting rows are load 0."""
-    stored = warehouse.exists(SILVER_AWARDS)
-    if not stored or "load_batch" not in warehouse.read(SILVER_AWARDS).columns:
-        opening = Silver(warehouse.spark, warehouse if stored else source).awards
-        warehouse.replace(SILVER_AWARDS, opening.withColumn("load_batch", F.lit(0)))
+    stored = warehouse.read(SILVER_AWARDS) if warehouse.exists(SILVER_AWARDS) else None
+    if stored is None or "load_batch" not in stored.columns:
+        opening = Silver(warehouse.spark, source).awards if stored is None else stored
+        numbered = with_start_month(opening).withColumns({"load_batch": F.lit(0), BATCH: F.lit(0)})
+        warehouse.replace(SILVER_AWARDS, numbered, [BATCH, START_MONTH])
 
 
 def _loads(rows: DataFrame, arrived_at: str, cutoffs: Sequence[date]) -> Iterator[DataFrame]:

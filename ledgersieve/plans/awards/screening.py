@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgersieve.functions.flags import holds
 from ledgersieve.functions.money import zero_if_null
 from ledgersieve.models.year_end_effect import year_end_effect
 from ledgersieve.operators import (
@@ -17,6 +18,7 @@ from ledgersieve.operators import (
 )
 from ledgersieve.plans.awards.loading import load_bronze_awards
 from ledgersieve.plans.layers import (
+    BRONZE_AWARDS,
     GOLD_CONCENTRATION,
     GOLD_DUPLICATES,
     GOLD_TIMING,
@@ -25,25 +27,28 @@ from ledgersieve.plans.layers import (
     gold_builders,
     write_gold,
 )
+from ledgersieve.scaling.skew import lookup
+from ledgersieve.schemas import AWARD_COLUMNS
 from ledgersieve.sources.extract import Extract
 from ledgersieve.sources.pages import read_responses
-from ledgersieve.sources.warehouse import Output, Warehouse
+from ledgersieve.sources.warehouse import Output, Warehouse, save_and_report
 from ledgersieve.thresholds import DEFAULT_SCOPE, DEFAULT_SEED, DEFAULTS, AwardScope, Thresholds
 
 _RECIPIENT, _START = "recipient_name_clean", "start_date_parsed"
 
 
 def award_audit_from_pages(
-    spark: SparkSession, source: str, output: Output = None, thresholds: Thresholds = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    output: Output = None,
+    thresholds: Thresholds = DEFAULTS,
+    pull_pattern: str | None = None,
 ) -> DataFrame:
     """Run the award audit from landed responses to gold, and sum up the findings per recipient."""
-    warehouse = Warehouse.at(spark, output)
-    bronze = load_bronze_awards(warehouse, read_responses(spark, source), report_pulls=True)
-    warehouse.replace(SILVER_AWARDS, cleaning.build_silver_awards(bronze))
-    builders = gold_builders(Silver(spark, warehouse), thresholds)
-    gold = warehouse.replace_all(
-        {table: builders[table] for table in (GOLD_CONCENTRATION, GOLD_DUPLICATES, GOLD_TIMING)}
-    )
+    warehouse, responses = Warehouse.at(spark, output), read_responses(spark, source, pull_pattern)
+    bronze = load_bronze_awards(warehouse, responses, report_pulls=True)
+    silver = warehouse.replace(SILVER_AWARDS, cleaning.build_silver_awards(bronze))
+    gold = _write_award_findings(warehouse, silver, thresholds)
     counts = {"duplicate_count": GOLD_DUPLICATES, "year_end_count": GOLD_TIMING}
     recipients = gold[GOLD_CONCENTRATION]
     for name, table in counts.items():
@@ -52,6 +57,35 @@ def award_audit_from_pages(
     return recipients.select(*gold[GOLD_CONCENTRATION].columns, *map(zero_if_null, counts))
 
 
+def scoped_award_audit(
+    spark: SparkSession,
+    source: str,
+    output: Output = None,
+    scope: AwardScope = DEFAULT_SCOPE,
+    thresholds: Thresholds = DEFAULTS,
+) -> DataFrame:
+    """Run the award audit on one agency's prime awards of a period, and show each one's findings.
+
+    An award belongs to the period by its newest action, so it may have started long before.
+    """
+    population = actions.scope_population(Extract(spark, source).read("award_actions"), scope)
+    warehouse = Warehouse.at(spark, output)
+    bronze = save_and_report(warehouse, BRONZE_AWARDS, population.select(*AWARD_COLUMNS))
+    silver = save_and_report(warehouse, SILVER_AWARDS, cleaning.build_silver_awards(bronze))
+    gold = _write_award_findings(warehouse, silver, thresholds)
+    columns = ("award_id", _RECIPIENT, "award_amount", _START)
+    awards = lookup(silver.select(*columns), gold[GOLD_CONCENTRATION], [_RECIPIENT], ["award_id"])
+    flags = {"is_duplicate": GOLD_DUPLICATES, "is_year_end": GOLD_TIMING}
+    for flag, table in flags.items():
+        awards = awards.join(gold[table].selectExpr("award_id", f"true {flag}"), "award_id", "left")
+    return awards.fillna(False, list(flags)).select(
+        *columns,
+        *("total_spend", "pct_of_total_spend", "rank", "risk_flag"),
+        *flags,
+        holds(F.col(_START) < scope.first_day).alias("started_before_period"),
+    )
+
+
 def vendor_concentration_audit(
     spark: SparkSession, source: str, output: Output = None, thresholds: Thresholds = DEFAULTS
 ) -> DataFrame:
@@ -181,6 +215,16 @@ def agency_year_risk_profile(
     return risk_profiles.agency_year_risk_profile(_histories(spark, source), thresholds)
 
 
+def _write_award_findings(
+    warehouse: Warehouse, awards: DataFrame, thresholds: Thresholds
+) -> dict[str, DataFrame]:
+    silver = Silver(warehouse.spark, warehouse, written={SILVER_AWARDS: awards})
+    builders = gold_builders(silver, thresholds)
+    return warehouse.replace_all(
+        {table: builders[table] for table in (GOLD_CONCENTRATION, GOLD_DUPLICATES, GOLD_TIMING)}
+    )
+
+
 def _vendor_spend(spark: SparkSession, source: str) -> DataFrame:
     return concentration.vendor_spend(Silver(spark, source).award_amounts(_RECIPIENT))
 
@@ -190,4 +234,4 @@ def _monthly_spend(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _histories(spark: SparkSession, source: str) -> DataFrame:
-    return Silver(spark, source).award_histories()
+    return Silver(spark, source).reusable_awards

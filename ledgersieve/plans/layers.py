@@ -1,9 +1,10 @@
 """The silver tables that the tests read, and the six gold tables of findings made from them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgersieve.operators import (
     benford,
@@ -14,9 +15,8 @@ from ledgersieve.operators import (
     matching,
     timing,
 )
-from ledgersieve.scaling.sizing import estimated_bytes
 from ledgersieve.schemas import ERP_TABLES, MONEY_COLUMNS, SILVER_AWARD_COLUMNS
-from ledgersieve.session import checkpoint, run_concurrently
+from ledgersieve.session import run_concurrently, stored
 from ledgersieve.sources.extract import Extract
 from ledgersieve.sources.warehouse import Output, Warehouse, save_and_report
 from ledgersieve.thresholds import Thresholds
@@ -43,8 +43,6 @@ CONTROL_COLUMNS = {
     GOLD_MATCH: "variance_amount",
 }
 
-_WORTH_CLEANING_ONCE_BYTES = 32 * 2**20
-
 
 def to_silver(table: str, raw: DataFrame) -> DataFrame:
     """The silver form of the raw table named ``table``."""
@@ -54,29 +52,35 @@ def to_silver(table: str, raw: DataFrame) -> DataFrame:
 
 
 class Silver:
-    """The silver tables at a location: as stored by an earlier job, or else cleaned on the fly."""
-
-    def __init__(self, spark: SparkSession, location: str | Warehouse):
+    """The silver form of the tables at a location.
+
+    Raw tables are cleaned on the fly. Stored silver is read only where the location has no raw
+    table that could be newer, or if the caller has just ``written`` it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str | Warehouse,
+        written: Mapping[str, DataFrame] | None = None,
+    ):
         self.spark = spark
         self._extract = Extract(spark, location)
+        self._written = written or {}
 
     @cached_property
     def awards(self) -> DataFrame:
         """The distinct valid awards."""
-        return self._table(BRONZE_AWARDS).select(*SILVER_AWARD_COLUMNS)
+        return self.table(BRONZE_AWARDS).select(*SILVER_AWARD_COLUMNS)
 
+    @cached_property
     def reusable_awards(self) -> DataFrame:
-        """``awards``, cleaned at most once however many actions read them."""
-        return self.awards if self._extract.has(SILVER_AWARDS) else checkpoint(self.awards)
-
-    def award_histories(self) -> DataFrame:
-        """``awards`` for the duplicate tests, which read a large table several times."""
-        is_large = estimated_bytes(self.awards) > _WORTH_CLEANING_ONCE_BYTES
-        return self.reusable_awards() if is_large else self.awards
+        """``awards`` in columnar files, cleaned at most once however many actions read them."""
+        return self.awards if self._is_stored(BRONZE_AWARDS) else stored(self.awards)
 
     def award_amounts(self, *columns: str) -> DataFrame:
         """``award_amount`` and a few more columns of ``awards``, which is cheaper to clean."""
-        if self._extract.has(SILVER_AWARDS):
+        if self._is_stored(BRONZE_AWARDS):
             return self.awards.select("award_amount", *columns)
         bronze = self._extract.read(BRONZE_AWARDS)
         return cleaning.silver_award_columns(bronze, ["award_amount", *columns])
@@ -84,32 +88,32 @@ class Silver:
     @cached_property
     def vendors(self) -> DataFrame:
         """The vendor master."""
-        return self._table("dim_vendor")
+        return self.table("dim_vendor")
 
     @cached_property
     def users(self) -> DataFrame:
         """The ERP's users."""
-        return self._table("dim_user")
+        return self.table("dim_user")
 
     @cached_property
     def orders(self) -> DataFrame:
         """The purchase orders."""
-        return self._table("fact_purchase_order")
+        return self.table("fact_purchase_order")
 
     @cached_property
     def receipts(self) -> DataFrame:
         """The goods receipts."""
-        return self._table("fact_goods_receipt")
+        return self.table("fact_goods_receipt")
 
     @cached_property
     def invoices(self) -> DataFrame:
         """The vendor invoices."""
-        return self._table("fact_invoice")
+        return self.table("fact_invoice")
 
     @cached_property
     def entries(self) -> DataFrame:
         """The journal entries."""
-        return self._table("fact_journal_entry")
+        return self.table("fact_journal_entry")
 
     @property
     def documents(self) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -117,10 +121,26 @@ class Silver:
         sides = {name: partial(getattr, self, name) for name in ("orders", "receipts", "invoices")}
         return tuple(run_concurrently(self.spark, sides).values())
 
-    def _table(self, raw_name: str) -> DataFrame:
-        if self._extract.has(SILVER_NAMES[raw_name]):
-            return self._extract.open(SILVER_NAMES[raw_name])
-        return to_silver(raw_name, self._extract.read(raw_name))
+    def table(self, raw_name: str) -> DataFrame:
+        """The silver form of any of the raw tables."""
+        name = SILVER_NAMES[raw_name]
+        if not self._is_stored(raw_name):
+            return to_silver(raw_name, self._extract.read(raw_name))
+        return self._written[name] if name in self._written else self._extract.open(name)
+
+    def priced_near(self, raw_name: str, low: float, high: float) -> DataFrame:
+        """At least those rows of a fact table whose amounts lie from ``low`` to ``high``.
+
+        The filter is on the unrounded amounts, so that it reaches the scan.
+        """
+        is_near = F.col(MONEY_COLUMNS[raw_name]).between(low - 1, high + 1)
+        if self._is_stored(raw_name):
+            return self.table(raw_name)
+        return to_silver(raw_name, self._extract.read(raw_name).where(is_near))
+
+    def _is_stored(self, raw_name: str) -> bool:
+        name, has = SILVER_NAMES[raw_name], self._extract.has
+        return name in self._written or (not has(raw_name) and has(name))
 
 
 def gold_builders(silver: Silver, thresholds: Thresholds) -> dict[str, Callable[[], DataFrame]]:
@@ -130,7 +150,7 @@ def gold_builders(silver: Silver, thresholds: Thresholds) -> dict[str, Callable[
             silver.award_amounts("recipient_name_clean"), thresholds
         ),
         GOLD_DUPLICATES: lambda: duplicates.near_duplicate_awards(
-            silver.award_histories(), thresholds
+            silver.reusable_awards, thresholds
         ),
         GOLD_TIMING: lambda: timing.year_end_awards(silver.awards, thresholds),
         GOLD_BENFORD: lambda: benford.benford_distribution(silver.entries),

@@ -4,26 +4,52 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgersieve.functions.rows import union_all
 from ledgersieve.operators import profiling
 from ledgersieve.plans.layers import (
     CONTROL_COLUMNS,
+    SILVER_AWARDS,
     SILVER_NAMES,
     Silver,
     gold_builders,
     to_silver,
 )
 from ledgersieve.schemas import AUDIT_TABLES, ERP_TABLES, SchemaMismatchError, answer_key_columns
+from ledgersieve.session import run_concurrently
 from ledgersieve.sources.extract import Extract
 from ledgersieve.sources.warehouse import Output, Warehouse
 from ledgersieve.thresholds import DEFAULTS, Thresholds
 
+PREVIEWED = (*SILVER_NAMES, *SILVER_NAMES.values())
+
 
 def table_row_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count the rows of each raw table, as a check that the extract is complete."""
     return profiling.table_row_counts(Extract(spark, source).read_all(AUDIT_TABLES))
 
 
+def table_previews(
+    spark: SparkSession, source: str, tables: Sequence[str] = PREVIEWED, n: int | None = None
+) -> DataFrame:
+    """List the cells of the first rows of raw or silver tables.
+
+    Without ``n`` these are five rows of each table, and ten of the silver awards.
+    """
+    extract, silver = Extract(spark, source), Silver(spark, source)
+    raw_names = {name: raw_name for raw_name, name in SILVER_NAMES.items()}
+
+    def preview(name: str) -> DataFrame:
+        rows = silver.table(raw_names[name]) if name in raw_names else extract.open(name)
+        usual = 10 if name == SILVER_AWARDS else 5
+        cells = profiling.preview_cells(rows, usual if n is None else n)
+        return cells.select(F.lit(name).alias("table_name"), "*")
+
+    previews = run_concurrently(spark, {name: partial(preview, name) for name in tables})
+    return union_all(previews.values())
+
+
 def erp_integrity_report(
     spark: SparkSession, source: str, year: int = profiling.AUDIT_YEAR
 ) -> DataFrame:
@@ -38,30 +64,23 @@ def silver_erp_build(spark: SparkSession, source: str, output: Output = None) ->
 
 
 def full_audit_run(
-    spark: SparkSession,
-    source: str,
-    output: Output = None,
-    thresholds: Thresholds = DEFAULTS,
-    run_id: str | None = None,
+    spark: SparkSession, source: str, output: Output = None, thresholds: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Replace the seven silver and six gold tables, and return each one's rows and control total.
 
-    A stopped run can simply be started again. If it had a ``run_id``, passing the same one skips
-    the tables that it finished.
+    A stopped run can simply be started again.
     """
     warehouse = Warehouse.at(spark, output)
-    silver = _write_silver(warehouse, source, AUDIT_TABLES, run_id)
-    gold = warehouse.replace_all(gold_builders(Silver(spark, warehouse), thresholds), run_id)
+    silver = _write_silver(warehouse, source, AUDIT_TABLES)
+    gold = warehouse.replace_all(gold_builders(Silver(spark, warehouse, silver), thresholds))
     return profiling.control_totals({**silver, **gold}, CONTROL_COLUMNS)
 
 
-def _write_silver(
-    warehouse: Warehouse, source: str, tables: Sequence[str], run_id: str | None = None
-) -> dict[str, DataFrame]:
+def _write_silver(warehouse: Warehouse, source: str, tables: Sequence[str]) -> dict[str, DataFrame]:
     """Check every input's schema before the first write, and every output for answer keys."""
     raw = Extract(warehouse.spark, source).read_all(tables)
     written = warehouse.replace_all(
-        {SILVER_NAMES[table]: partial(to_silver, table, raw[table]) for table in tables}, run_id
+        {SILVER_NAMES[table]: partial(to_silver, table, raw[table]) for table in tables}
     )
     for table, rows in written.items():
         if leaked := answer_key_columns(rows):

@@ -32,13 +32,15 @@ def dashboard_refresh(
     spark: SparkSession, source: str, output: Output = None, thresholds: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Replace the five dashboard tables from one reading of the awards, and list their items."""
-    figures, results = _headline_figures(Silver(spark, source), thresholds)
+    silver = Silver(spark, source)
+    figures, results = _headline_figures(silver, thresholds)
+    flagged = duplicates.near_duplicate_awards(silver.reusable_awards, thresholds)
     widgets = {
         "summary": lambda: figures,
         "findings": lambda: summary.findings_by_category(results, thresholds),
         "top_vendors": lambda: concentration.top_vendors(results.spend, DASHBOARD_VENDORS),
         "monthly_spend": lambda: results.monthly,
-        "duplicates": lambda: duplicates.top_duplicate_awards(results.duplicates),
+        "duplicates": lambda: duplicates.top_duplicate_awards(flagged),
     }
     written = Warehouse.at(spark, output).replace_all(
         {TABLE_PREFIX + widget: build for widget, build in widgets.items()}
@@ -48,11 +50,15 @@ def dashboard_refresh(
 
 def _award_results(silver: Silver, thresholds: Thresholds) -> summary.AwardResults:
     """The three award results, each computed once from one reading of the awards."""
-    awards = silver.reusable_awards()
+    awards = silver.reusable_awards
+
+    def flagged() -> DataFrame:
+        return duplicates.near_duplicate_awards(awards, thresholds)
+
     tests = {
         "spend": lambda: checkpoint(concentration.vendor_spend(awards)),
         "monthly": lambda: checkpoint(timing.monthly_spend(awards)),
-        "duplicates": lambda: checkpoint(duplicates.near_duplicate_awards(awards, thresholds)),
+        "duplicates": lambda: checkpoint(flagged().groupBy().count()),
     }
     return summary.AwardResults(**run_concurrently(silver.spark, tests))
 

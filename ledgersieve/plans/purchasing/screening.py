@@ -17,8 +17,12 @@ def below_threshold_documents(
     spark: SparkSession, source: str, thresholds: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Find orders and invoices priced just under the approval limit."""
-    silver = Silver(spark, source)
-    return purchasing.below_threshold_documents(silver.orders, silver.invoices, thresholds)
+    silver, limit = Silver(spark, source), thresholds.approval_limit
+    orders, invoices = (
+        silver.priced_near(table, limit - thresholds.approval_band, limit)
+        for table in ("fact_purchase_order", "fact_invoice")
+    )
+    return purchasing.below_threshold_documents(orders, invoices, thresholds)
 
 
 def split_purchase_orders(

@@ -50,10 +50,16 @@ class Extract:
         return run_concurrently(self.spark, {name: partial(self.read, name) for name in tables})
 
     def stream(self, table: str, max_files_per_batch: int | None = None) -> DataFrame:
-        """The files of ``<table>.parquet`` as a stream with the table's declared schema."""
+        """The files of ``<table>.parquet`` as a stream with the table's declared schema.
+
+        What has landed so far is checked like a batch, or a missing column would read as nulls.
+        """
         path = self._parquet_path(table)
         if self._is_catalog or not files.exists(self.spark, path):
             raise FileNotFoundError(f"nothing to stream at {path}")
+        landed = self.spark.read.schema(RAW_SCHEMAS[table]).parquet(files.literal_glob(path))
+        if landed.inputFiles():
+            self.read(table)
         reader = self.spark.readStream.schema(RAW_SCHEMAS[table])
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)

@@ -21,14 +21,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create a new, empty file."""
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When ``path`` last changed, in milliseconds; 0 if there is no such file."""
     file_system, location = _resolve(spark, path)
-    file_system.create(location, False).close()
+    return file_system.getFileStatus(location).getModificationTime() if exists(spark, path) else 0
 
 
-def folders_with(spark: SparkSession, parent: str, marker: str, prefix: str = "") -> list[str]:
-    """The sorted names, starting with ``prefix``, of the folders that hold a ``marker`` file."""
-    file_system, pattern = _resolve(spark, f"{literal_glob(parent)}/{prefix}*/{marker}")
-    found = file_system.globStatus(pattern) or []
-    return sorted(status.getPath().getParent().getName() for status in found)
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names of the files and folders that a glob ``pattern`` matches within ``folder``."""
+    file_system, location = _resolve(spark, f"{literal_glob(folder)}/{pattern}")
+    return [status.getPath().getName() for status in file_system.globStatus(location) or []]
+
+
+def remove(spark: SparkSession, scratch_folder: str) -> None:
+    """Remove a scratch folder that the caller has just written."""
+    file_system, location = _resolve(spark, scratch_folder)
+    file_system.delete(location, True)

@@ -1,46 +1,42 @@
-"""Result tables on plain files, written so that a stopped job never leaves half a table.
+"""Result tables as ordinary folders of files, written by Spark's own writers.
 
-Every write goes to a new folder, ``<root>/<table>/<version>.<kind>.<batch>.<attempt>``, and counts
-once a marker file is in it. A table is its latest full version and the batches after that. Nothing
-is overwritten or deleted, so earlier findings remain as evidence, and a job may read the table
-that it is replacing. A table has one writer at a time.
+``spark.read.parquet("<root>/<table>")`` gives a table's current rows. Appended tables have one
+partition per ``batch``, and revised ones are partitioned so that a change rewrites only its own
+partitions. A table has one writer at a time.
 """
 
 import logging
 import re
-import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ledgersieve.session import fresh_folder, run_concurrently
+from ledgersieve.scaling.skew import lookup
+from ledgersieve.session import fresh_folder, run_concurrently, shuffle_partitions
 from ledgersieve.sources import files
 
 log = logging.getLogger(__name__)
 
-_MARKER = "_COMMITTED"
-_FULL, _APPEND, _CHANGES = "full", "append", "changes"
-_NO_BATCH = "_"
+BATCH = "batch"
 
+_DONE = "_SUCCESS"
+_BUCKETS = "bucket_of_"
+_WRITTEN_BY_SPARK = re.compile(r"part-|[_.]|\w+=")
 
-@dataclass(frozen=True)
-class _Write:
-    path: str
-    version: int
-    kind: str
-    batch: str
 
+class Partitioning(NamedTuple):
+    """The partition column of a revised table, and the non-null integer that fills it."""
 
-class Warehouse:
-    """The tables under one root folder.
+    name: str
+    value: Column
 
-    Writes that name a ``batch`` happen once: repeating one after a restart changes nothing. With a
-    ``database``, each table is also kept as a view of its current rows in the catalog.
-    """
+
+class Warehouse:
+    """The tables under one root folder. With a ``database``, each is also in the catalog."""
 
     def __init__(
         self,
@@ -53,8 +49,6 @@ class Warehouse:
         self.root = str(root).rstrip("/")
         self.database = database and _checked(database)
         self.file_format = _checked(file_format)
-        self._schemas: dict[str, StructType] = {}
-        self._histories: dict[str, list[_Write]] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, output: "Output") -> "Warehouse":
@@ -64,180 +58,160 @@ class Warehouse:
         return cls(spark, output or fresh_folder(spark))
 
     def exists(self, table: str) -> bool:
-        """Whether anything has been committed to ``table``."""
-        return bool(self._writes(table))
-
-    def has_batch(self, table: str, batch: str | None) -> bool:
-        """Whether ``batch`` has been committed to ``table``."""
-        return self._find(table, batch) is not None
-
-    def last_batch(self, table: str) -> str | None:
-        """The batch that the latest write to ``table`` named, if it named one."""
-        batch = self._current_writes(table)[-1].batch
-        return None if batch == _NO_BATCH else batch
-
-    def version(self, table: str) -> int:
-        """The number of the latest write to ``table``, 0 if there is none."""
-        return max((write.version for write in self._writes(table)), default=0)
-
-    def read(self, table: str, version: int | None = None) -> DataFrame:
-        """The rows of ``table`` now, or as of an earlier ``version``. Later writes do not show."""
-        stored, changes = _by_role(self._current_writes(table, version))
-        rows = self._load(stored)
-        if not changes:
-            return rows
-        changed = self._load(changes)
-        return self.spark.sql(_upsert_query(changed.schema), rows=rows, changes=changed)
-
-    def read_before(self, table: str, batch: str) -> DataFrame | None:
-        """The rows of ``table`` just before ``batch`` was committed; None if that was its first."""
-        version = self._find(table, batch).version
-        return self.read(table, version - 1) if version > 1 else None
-
-    def appended_since(self, table: str, version: int) -> DataFrame | None:
-        """The rows appended after ``version``, or None if the table has changed in other ways."""
-        later = [write for write in self._current_writes(table) if write.version > version]
-        if any(write.kind != _APPEND for write in later):
-            return None
-        return self._load(later) if later else self.read(table).limit(0)
-
-    def replace(
-        self,
-        table: str,
-        rows: DataFrame,
-        batch: str | None = None,
-        partition_by: Sequence[str] = (),
-    ) -> DataFrame:
+        """Whether a write to ``table`` has finished."""
+        markers = (_DONE, f"{BATCH}=*/{_DONE}")
+        return any(files.names_in(self.spark, self._path(table), marker) for marker in markers)
+
+    def replaced_at(self, table: str) -> int:
+        """When ``table`` was last written as a whole, in milliseconds; 0 if never."""
+        return files.modified_at(self.spark, f"{self._path(table)}/{_DONE}")
+
+    def last_batch(self, table: str) -> int:
+        """The highest ``batch`` of an appended table, -1 if it has none."""
+        folders = files.names_in(self.spark, self._path(table), f"{BATCH}=*")
+        return max((int(folder.split("=")[1]) for folder in folders), default=-1)
+
+    def read(self, table: str) -> DataFrame:
+        """The rows of ``table``, with its partition columns."""
+        if not self.exists(table):
+            raise FileNotFoundError(f"no table {table} in {self.root}")
+        return self._load(self._path(table))
+
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole of ``table``, and return them as they were written.
 
-        ``partition_by`` is for tables that are only ever replaced.
+        An earlier table stays until the rows have been computed, so they may be made from it.
         """
-        if not self.has_batch(table, batch):
-            self._commit(table, rows, _FULL, batch, partition_by)
+        path = self._path(table)
+        if self.exists(table):
+            with self._staged(rows) as staged:
+                self._save(staged, path, partition_by)
+        else:
+            self._save(rows, path, partition_by)
         self._publish(table)
-        return self.read(table)
+        return self._load(path, like=rows)
 
-    def replace_all(
-        self, builders: Mapping[str, Callable[[], DataFrame]], batch: str | None = None
-    ) -> dict[str, DataFrame]:
-        """Build and replace several tables side by side, skipping those that have ``batch``."""
+    def replace_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Build and replace several tables side by side."""
 
         def build(table: str) -> DataFrame:
-            rows = self.read(table) if self.has_batch(table, batch) else builders[table]()
-            return self.replace(table, rows, batch)
+            return self.replace(table, builders[table]())
 
         return run_concurrently(self.spark, {table: partial(build, table) for table in builders})
 
-    def append(self, table: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Add ``rows`` to a table that is never upserted, and return them as they were written."""
-        write = self._find(table, batch) or self._commit(table, rows, _APPEND, batch)
-        self._publish(table)
-        return self._load([write])
-
-    def append_new(self, table: str, rows: DataFrame, key: str) -> DataFrame:
-        """Append those of ``rows`` whose ``key`` the table does not hold yet."""
-        if self.exists(table):
-            rows = rows.join(self.read(table).select(key), key, "left_anti").select(*rows.columns)
-        return self.append(table, rows)
-
-    def upsert(
+    def append(
         self,
         table: str,
         rows: DataFrame,
-        key: Sequence[str],
-        batch: str | None = None,
-        deleted: str | None = None,
+        batch: int | None = None,
+        partition_by: Sequence[str] = (),
     ) -> None:
-        """Let each of ``rows`` take the place of all stored rows with its key, nulls being equal.
-
-        ``rows`` has one row per key. Where its boolean column ``deleted`` is true, the key is
-        removed instead. Only these rows are written; ``read`` applies them.
-        """
-        columns = [name for name in rows.columns if name != deleted]
-        is_deleted = F.col(deleted) if deleted else F.lit(False)
-        if not self.exists(table):
-            self._commit(table, rows.where(~is_deleted).select(*columns), _FULL, batch)
-        elif not self.has_batch(table, batch):
-            changes = rows.select(
-                *columns,
-                F.struct(*key).alias("_key"),
-                F.lit(self.version(table) + 1).alias("_version"),
-                is_deleted.alias("_deleted"),
-            )
-            self._commit(table, changes, _CHANGES, batch)
+        """Add ``rows`` as the next batch, or as the given one, which a replay just writes again."""
+        number = self.last_batch(table) + 1 if batch is None else batch
+        with self._staged(rows) as staged:
+            if not (staged.isEmpty() and self.exists(table)):
+                self._save(staged, f"{self._path(table)}/{BATCH}={number}", partition_by)
         self._publish(table)
 
-    def compact(self, table: str) -> DataFrame:
-        """Fold the batches of ``table`` into one full version, which is quicker to read."""
-        return self.replace(table, self.read(table))
-
-    def _writes(self, table: str) -> list[_Write]:
-        """All committed writes, oldest first. A long history is listed again only if it grew."""
-        folder, known = f"{self.root}/{_checked(table)}", self._histories.get(table)
-        committed = partial(files.folders_with, self.spark, folder, _MARKER)
-        if known and not committed(prefix=f"{known[-1].version + 1:09d}."):
-            return known
-        writes = []
-        for name in committed():
-            version, kind, batch, _ = name.split(".")
-            writes.append(_Write(f"{folder}/{name}", int(version), kind, batch))
-        self._histories[table] = writes
-        return writes
-
-    def _current_writes(self, table: str, version: int | None = None) -> list[_Write]:
-        writes = self._writes(table)
-        if version is not None:
-            writes = [write for write in writes if write.version <= version]
-        if not writes:
-            raise FileNotFoundError(f"no table {table} in {self.root}")
-        since = max((write.version for write in writes if write.kind == _FULL), default=0)
-        return [write for write in writes if write.version >= since]
+    def append_new(self, table: str, rows: DataFrame, key: str) -> None:
+        """Append those of ``rows`` whose ``key`` the table does not hold yet."""
+        if self.exists(table):
+            rows = rows.join(self.read(table).select(key), key, "left_anti").select(*rows.columns)
+        self.append(table, rows)
 
-    def _find(self, table: str, batch: str | None) -> _Write | None:
-        candidates = self._writes(table) if batch else []
-        return next((write for write in candidates if write.batch == batch), None)
+    def buckets(self, table: str, *key: Column | str) -> Partitioning:
+        """Partitions by a hash of ``key``: as many as ``table`` has, or else as a shuffle has."""
+        folders = files.names_in(self.spark, self._path(table), f"{_BUCKETS}*=*")
+        name = min(folders, default=f"{_BUCKETS}{shuffle_partitions(self.spark)}").split("=")[0]
+        return Partitioning(name, F.pmod(F.hash(*key), F.lit(int(name.removeprefix(_BUCKETS)))))
 
-    def _commit(
+    def revise(
         self,
         table: str,
-        rows: DataFrame,
-        kind: str,
-        batch: str | None,
-        partition_by: Sequence[str] = (),
-    ) -> _Write:
-        history, batch = self._writes(table), _checked(batch or _NO_BATCH)
-        version = history[-1].version + 1 if history else 1
-        path = f"{self.root}/{table}/{version:09d}.{kind}.{batch}.{uuid.uuid4().hex[:12]}"
-        rows.write.format(self.file_format).partitionBy(*partition_by).save(path)
-        files.touch(self.spark, f"{path}/{_MARKER}")
-        log.info("committed %s", path)
-        write = _Write(path, version, kind, batch)
-        self._schemas[path], self._histories[table] = rows.schema, [*history, write]
-        return write
-
-    def _load(self, writes: Sequence[_Write]) -> DataFrame:
-        # A schema remembered from the write saves the job that would read it from the files.
-        schema = self._schemas.get(writes[-1].path)
-        paths = [files.literal_glob(write.path) for write in writes]
-        return self.spark.read.load(paths, self.file_format, schema)
+        changes: DataFrame,
+        partitioning: Partitioning,
+        combine: Callable[[DataFrame | None, DataFrame], DataFrame],
+    ) -> list[int]:
+        """Rewrite the partitions in which ``changes`` fall, and return which those are.
+
+        ``combine`` makes their new rows from the stored ones, None for a new table, and the
+        changes. A stopped revision is simply repeated, so applying changes twice must do no harm.
+        """
+        path, (name, value) = self._path(table), partitioning
+        # Spark swaps partitions one by one. This copy makes up for any that a stop leaves missing.
+        backup = f"{path}/_revision/rows"
+        with self._staged(changes) as staged:
+            touched = [row[0] for row in staged.select(value).distinct().collect()]
+            if not self.exists(table):
+                self.replace(table, combine(None, staged).withColumn(name, value), [name])
+                return touched
+            if files.exists(self.spark, f"{backup}/{_DONE}"):
+                self._swap_partitions(self._load(backup), path, name)
+            if touched:
+                stored = self._load(path).where(F.col(name).isin(touched)).drop(name)
+                revised = combine(stored, staged).withColumn(name, value)
+                self._save(revised, backup, [name])
+                self._swap_partitions(self._load(backup, like=revised), path, name)
+                filled = {row[0] for row in self._load(backup).select(name).distinct().collect()}
+                for emptied in set(touched) - filled:
+                    self._save(self._nothing(revised.drop(name)), f"{path}/{name}={emptied}")
+                files.remove(self.spark, backup)
+        return touched
+
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Let each of ``rows`` take the place of the stored row with its ``key``."""
+
+        def combine(stored: DataFrame | None, changes: DataFrame) -> DataFrame:
+            if stored is None:
+                return changes
+            return unchanged_rows(stored, changes, key).unionByName(changes)
+
+        self.revise(table, rows, self.buckets(table, *key), combine)
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """``rows``, computed into a new scratch folder that is removed after the block."""
+        folder = fresh_folder(self.spark)
+        try:
+            rows.write.save(folder, self.file_format)
+            yield self._load(folder, like=rows)
+        finally:
+            files.remove(self.spark, folder)
+
+    def _save(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+        if not all(map(_WRITTEN_BY_SPARK.match, files.names_in(self.spark, path))):
+            raise ValueError(f"{path} holds files that are not a table's, and is left alone")
+        dealt = rows.hint("rebalance", *partition_by) if partition_by else rows
+        writer = dealt.write.option("partitionOverwriteMode", "static")
+        writer.save(path, self.file_format, "overwrite", list(partition_by))
+        if partition_by and not files.names_in(self.spark, path, "*=*"):
+            # Without rows Spark writes no partition, and so nothing that records the columns.
+            empty = "/".join([path, *(f"{name}=0" for name in partition_by)])
+            self._nothing(rows.drop(*partition_by)).write.save(empty, self.file_format)
+
+    def _swap_partitions(self, rows: DataFrame, path: str, name: str) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.save(path, self.file_format, "overwrite", name)
+
+    def _load(self, path: str, like: DataFrame | None = None) -> DataFrame:
+        schema = None if like is None else like.schema
+        return self.spark.read.load(files.literal_glob(path), self.file_format, schema)
+
+    def _nothing(self, like: DataFrame) -> DataFrame:
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in like.schema)
+        return self.spark.range(0).select(*nulls)
+
+    def _path(self, table: str) -> str:
+        return f"{self.root}/{_checked(table)}"
 
     def _publish(self, table: str) -> None:
-        if not self.database:
-            return
-
-        def relation(writes: Sequence[_Write]) -> str:
-            folders = ",".join(write.path.rsplit("/", 1)[1] for write in writes)
-            pattern = folders if len(writes) == 1 else f"{{{folders}}}"
-            root = files.literal_glob(self.root).replace("`", "``")
-            return f"{self.file_format}.`{root}/{table}/{pattern}`"
-
-        stored, changes = _by_role(self._current_writes(table))
-        query = _upsert_query(self._load(changes).schema) if changes else "SELECT * FROM {rows}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW `{self.database}`.`{table}` AS "
-            + query.format(rows=relation(stored), changes=relation(changes))
-        )
+        if self.database:
+            location = files.literal_glob(self._path(table)).replace("`", "``")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW `{self.database}`.`{table}` "
+                f"AS SELECT * FROM {self.file_format}.`{location}`"
+            )
 
 
 Output = Warehouse | str | None
@@ -250,34 +224,18 @@ def save_and_report(output: Output, table: str, rows: DataFrame) -> DataFrame:
     return written
 
 
+def unchanged_rows(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows, straight from files, whose ``key`` has no change. Nulls are equal.
+
+    A key with very many stored rows is spread over tasks by their places in the files.
+    """
+    keyed = stored.withColumns({"_key": F.struct(*key), "_place": F.monotonically_increasing_id()})
+    changed = changes.select(F.struct(*key).alias("_key"), F.lit(True).alias("_is_changed"))
+    marked = lookup(keyed, changed, ["_key"], ["_place"])
+    return marked.where(F.isnull("_is_changed")).select(*stored.columns)
+
+
 def _checked(name: str) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9_-]+", name):
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", name):
         raise ValueError(f"{name!r} may hold only letters, digits, hyphens and underscores")
     return name
-
-
-def _by_role(writes: Sequence[_Write]) -> tuple[list[_Write], list[_Write]]:
-    """The writes that hold plain rows, and those that hold changes to them."""
-    changes = [write for write in writes if write.kind == _CHANGES]
-    return [write for write in writes if write.kind != _CHANGES], changes
-
-
-def _upsert_query(changes: StructType) -> str:
-    """SQL for the ``{rows}`` whose key never changed, and each key's newest live ``{changes}``."""
-    key = [f"`{name}`" for name in changes["_key"].dataType.names]
-    columns = [f"`{name}`" for name in changes.names[: changes.names.index("_key")]]
-    values = [name for name in columns if name not in key]
-    key_list, column_list, value_list = map(", ".join, (key, columns, [*values, "_deleted"]))
-    return f"""
-        SELECT {column_list}
-        FROM {{rows}} ANTI JOIN (SELECT _key FROM {{changes}}) ON struct({key_list}) = _key
-        UNION ALL
-        SELECT {column_list}
-        FROM (
-            SELECT {key_list}, _newest.*
-            FROM (
-                SELECT {key_list}, max_by(struct({value_list}), _version) AS _newest
-                FROM {{changes}}
-                GROUP BY {key_list}))
-        WHERE NOT _deleted
-    """

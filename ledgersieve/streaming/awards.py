@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 
 from ledgersieve.functions.money import money_sum
 from ledgersieve.functions.names import normalize_entity_name
-from ledgersieve.functions.rows import FINGERPRINT, fingerprint
 from ledgersieve.operators import actions, cleaning, concentration, duplicates
+from ledgersieve.plans.awards.findings import START_MONTH, sync_findings, with_start_month
 from ledgersieve.plans.awards.loading import QUARANTINED_RESPONSES
-from ledgersieve.plans.awards.maintenance import QUARANTINED_ACTIONS, sync_findings
+from ledgersieve.plans.awards.maintenance import QUARANTINED_ACTIONS
 from ledgersieve.plans.layers import BRONZE_AWARDS, GOLD_DUPLICATES, SILVER_AWARDS
-from ledgersieve.scaling.skew import drop_copies, rows_with_keys
-from ledgersieve.schemas import AWARD_COLUMNS
-from ledgersieve.session import checkpoint
+from ledgersieve.scaling.skew import drop_copies
+from ledgersieve.schemas import AWARD_COLUMNS, SILVER_AWARD_COLUMNS
 from ledgersieve.sources import pages
 from ledgersieve.sources.extract import Extract
 from ledgersieve.sources.warehouse import Output, Warehouse
-from ledgersieve.streaming.runner import CATCH_UP, Pace, Sink, run_streams
+from ledgersieve.streaming.runner import CATCH_UP, LAST_BATCH, Pace, Sink, fold_batch, run_streams
 from ledgersieve.thresholds import DEFAULTS, Thresholds
 
 AWARD_STATES = "award_states"
@@ -39,7 +38,7 @@ def stream_award_ingest(
         Sink(QUARANTINED_RESPONSES, pages.unusable_responses(responses)),
     ]
     run_streams(warehouse, "award_ingest", sinks, pace)
-    return warehouse.read(SILVER_AWARDS)
+    return warehouse.read(SILVER_AWARDS).select(*SILVER_AWARD_COLUMNS)
 
 
 def stream_award_upsert(
@@ -48,15 +47,13 @@ def stream_award_upsert(
     """Keep each award's newest state, and its number of actions, from a stream of modifications."""
     warehouse = Warehouse.at(spark, output)
     feed = Extract(spark, source).stream("award_actions", pace.max_files_per_batch)
-    states = actions.newest_actions(
-        drop_copies(feed, ["action_id"]), F.count("*").alias("action_count")
-    ).select(*AWARD_COLUMNS, "action_id", "action_date", "action_count")
     sinks = [
-        Sink(AWARD_STATES, states, key=["award_id"]),
+        Sink(AWARD_STATES, drop_copies(feed), partial(_update_states, warehouse)),
         Sink(QUARANTINED_ACTIONS, actions.unidentified_actions(feed)),
     ]
     run_streams(warehouse, "award_upsert", sinks, pace)
-    return warehouse.read(AWARD_STATES)
+    states = warehouse.read(AWARD_STATES)
+    return states.select(*AWARD_COLUMNS, "action_id", "action_date", "action_count")
 
 
 def stream_duplicate_awards(
@@ -69,12 +66,15 @@ def stream_duplicate_awards(
     """Flag near-duplicate awards as they arrive, and revise the findings around late ones."""
     warehouse = Warehouse.at(spark, output)
     bronze = Extract(spark, source).stream(BRONZE_AWARDS, pace.max_files_per_batch)
-    history = Sink(
-        SILVER_AWARDS,
-        _unseen_silver_awards(bronze),
-        then=lambda arrivals, batch: sync_findings(warehouse, thresholds),
-    )
+
+    def store(arrivals: DataFrame, batch: int) -> None:
+        warehouse.append(SILVER_AWARDS, with_start_month(arrivals), batch, [START_MONTH])
+        sync_findings(warehouse, thresholds)
+
+    history = Sink(SILVER_AWARDS, _unseen_silver_awards(bronze), store)
     run_streams(warehouse, "duplicate_awards", [history], pace)
+    # New thresholds apply even if nothing has landed.
+    sync_findings(warehouse, thresholds)
     return warehouse.read(GOLD_DUPLICATES).select(*duplicates.AWARD_SUMMARY, *duplicates.COMPARISON)
 
 
@@ -91,41 +91,41 @@ def stream_vendor_concentration(
     """
     warehouse = Warehouse.at(spark, output)
     feed = Extract(spark, source).stream("award_actions", pace.max_files_per_batch)
-    recipient = F.when(cleaning.is_valid_award(), normalize_entity_name("recipient_name"))
-    contributions = actions.newest_actions(feed, columns=["recipient_name", "award_amount"]).select(
-        "award_id", *actions.RECENCY, recipient.alias(_RECIPIENT), "award_amount"
-    )
-    sink = Sink(CONTRIBUTIONS, contributions, then=partial(_update_totals, warehouse))
+    sink = Sink(CONTRIBUTIONS, feed, partial(_update_totals, warehouse))
     run_streams(warehouse, "vendor_concentration", [sink], pace)
-    totals = warehouse.read(RECIPIENT_TOTALS)
-    return concentration.vendor_risk_tiers(concentration.with_share(totals, totals), thresholds)
+    totals = warehouse.read(RECIPIENT_TOTALS).where("award_count > 0")
+    spend = totals.select(_RECIPIENT, "total_spend", "award_count")
+    return concentration.vendor_risk_tiers(concentration.with_share(spend, spend), thresholds)
 
 
 def _unseen_silver_awards(bronze: DataFrame) -> DataFrame:
-    """Each distinct valid award the first time it comes. The state is 16 bytes per award."""
-    valid = cleaning.filter_valid_awards(bronze).select("*", *fingerprint(AWARD_COLUMNS))
-    return cleaning.with_clean_columns(drop_copies(valid, FINGERPRINT).drop(*FINGERPRINT))
+    """Each distinct valid award the first time it comes."""
+    return cleaning.with_clean_columns(drop_copies(cleaning.filter_valid_awards(bronze)))
 
 
-def _update_totals(warehouse: Warehouse, current: DataFrame, batch: str) -> None:
+def _update_states(warehouse: Warehouse, unseen: DataFrame, batch: int) -> None:
+    newest = actions.newest_actions(unseen, F.count("*").alias("action_count"))
+    state = [name for name in newest.columns if name not in ("award_id", "action_count")]
+    folds = {name: F.max_by(name, F.struct(*actions.RECENCY)) for name in state}
+    folds["action_count"] = F.sum("action_count")
+    fold_batch(warehouse, AWARD_STATES, newest, batch, "award_id", folds)
+
+
+def _update_totals(warehouse: Warehouse, feed: DataFrame, batch: int) -> None:
     """Add what the batch's awards now contribute, and take back what they contributed before."""
-    totals = concentration.vendor_spend(current)
-    earlier = warehouse.read_before(CONTRIBUTIONS, batch)
-    if earlier is not None:
-        history = rows_with_keys(earlier, current.select("award_id"))
-        superseded = actions.newest_actions(history, columns=[_RECIPIENT, "award_amount"])
-        taken_back = concentration.vendor_spend(superseded).selectExpr(
-            _RECIPIENT, "-total_spend AS total_spend", "-award_count AS award_count"
-        )
-        moved = checkpoint(_added_up(totals, taken_back))
-        stored = rows_with_keys(warehouse.read(RECIPIENT_TOTALS), moved.select(_RECIPIENT))
-        totals = _added_up(moved, stored)
-    # Invalid awards have no recipient, and count for nothing.
-    changes = totals.where(F.isnotnull(_RECIPIENT)).selectExpr("*", "award_count = 0 AS is_gone")
-    warehouse.upsert(RECIPIENT_TOTALS, changes, [_RECIPIENT], batch, deleted="is_gone")
-
-
-def _added_up(totals: DataFrame, more: DataFrame) -> DataFrame:
-    spend, count = money_sum("total_spend"), F.sum("award_count")
-    per_recipient = totals.unionByName(more).groupBy(_RECIPIENT)
-    return per_recipient.agg(spend.alias("total_spend"), count.alias("award_count"))
+    recipient = F.when(cleaning.is_valid_award(), normalize_entity_name("recipient_name"))
+    contribution = F.struct(*actions.RECENCY, recipient.alias(_RECIPIENT), "award_amount")
+    newest = actions.newest_actions(feed, columns=["recipient_name", "award_amount"])
+    offered = newest.select("award_id", contribution.alias("now"))
+    folds = {"now": F.max("now"), "before": F.max(F.when(F.col(LAST_BATCH) < batch, F.col("now")))}
+    awards = fold_batch(warehouse, CONTRIBUTIONS, offered, batch, "award_id", folds)
+    sums = {"total_spend": money_sum("total_spend"), "award_count": F.sum("award_count")}
+    moved = (
+        awards.selectExpr("stack(2, now, 1, before, -1) AS (award, award_count)")
+        .selectExpr(f"award.{_RECIPIENT}", "award.award_amount * award_count AS total_spend", "*")
+        # Invalid awards have no recipient, and count for nothing.
+        .where(F.isnotnull(_RECIPIENT))
+        .groupBy(_RECIPIENT)
+        .agg(*(total.alias(name) for name, total in sums.items()))
+    )
+    fold_batch(warehouse, RECIPIENT_TOTALS, moved, batch, _RECIPIENT, sums)

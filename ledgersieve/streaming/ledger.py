@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersieve.functions.dates import month_start
 from ledgersieve.operators import benford, cleaning, journal
 from ledgersieve.sources.extract import Extract
-from ledgersieve.sources.warehouse import Output, Warehouse
+from ledgersieve.sources.warehouse import BATCH, Output, Warehouse
 from ledgersieve.streaming.runner import CATCH_UP, Pace, Sink, run_streams
 from ledgersieve.thresholds import DEFAULTS, Thresholds
 
@@ -24,7 +24,7 @@ def stream_journal_alerts(
     warehouse = Warehouse.at(spark, output)
     alerts = journal.journal_alerts(_entries(spark, source, pace), thresholds)
     run_streams(warehouse, "journal_alerts", [Sink(JOURNAL_ALERTS, alerts)], pace)
-    return warehouse.read(JOURNAL_ALERTS)
+    return warehouse.read(JOURNAL_ALERTS).drop(BATCH)
 
 
 def stream_benford_monitor(
@@ -56,8 +56,9 @@ def stream_benford_monitor(
             "is_flagged",
         )
     )
-    run_streams(warehouse, "benford_monitor", [Sink(BENFORD_MONITOR, fits, key=segment)], pace)
-    return warehouse.read(BENFORD_MONITOR)
+    sink = Sink(BENFORD_MONITOR, fits, lambda rows, _: warehouse.upsert(sink.table, rows, segment))
+    run_streams(warehouse, "benford_monitor", [sink], pace)
+    return warehouse.read(BENFORD_MONITOR).select(*fits.columns)
 
 
 def _entries(spark: SparkSession, source: str, pace: Pace) -> DataFrame:

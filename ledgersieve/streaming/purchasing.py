@@ -8,21 +8,17 @@ from pyspark.sql import functions as F
 from ledgersieve.functions.money import to_money
 from ledgersieve.functions.rows import union_all
 from ledgersieve.operators.matching import invoice_mismatch
-from ledgersieve.scaling.skew import rows_with_keys, with_group_totals
-from ledgersieve.schemas import MONEY_COLUMNS, id_column
+from ledgersieve.scaling.skew import lookup
 from ledgersieve.sources.extract import Extract
-from ledgersieve.sources.warehouse import Output, Warehouse
+from ledgersieve.sources.warehouse import Output, Warehouse, unchanged_rows
 from ledgersieve.streaming.runner import CATCH_UP, Pace, Sink, run_streams
 from ledgersieve.thresholds import DEFAULTS, Thresholds
 
-MATCH_DOCUMENTS = "match_documents"
 INVOICE_STATUS = "invoice_match_status"
 
-_KINDS = {
-    "order": "fact_purchase_order",
-    "receipt": "fact_goods_receipt",
-    "invoice": "fact_invoice",
-}
+_INVOICE = ("invoice_id", "po_id", "invoice_amount")
+# Orders with neighbouring ids tend to be active together, so runs of 2 ** 10 share a partition.
+_ORDER_RUN_BITS = 10
 
 
 def stream_three_way_match(
@@ -34,62 +30,64 @@ def stream_three_way_match(
 ) -> DataFrame:
     """Keep each invoice's match status current as orders, receipts and invoices arrive.
 
-    A join of streams could not take back "no order" once the order turns up. So the documents are
-    stored, and each batch judges again the invoices of the orders that it touches.
+    A join of streams could not take back "no order" once the order turns up. So the stream's state
+    keeps each order's amount and receipts, and a batch judges again the invoices of its orders.
     """
     warehouse, extract = Warehouse.at(spark, output), Extract(spark, source)
-    documents = union_all(
-        extract.stream(table, pace.max_files_per_batch).select(
-            F.lit(kind).alias("kind"),
-            F.col(id_column(table)).alias("document_id"),
-            "po_id",
-            to_money(MONEY_COLUMNS[table]).alias("amount"),
+    orders, receipts, invoices = (
+        extract.stream(table, pace.max_files_per_batch)
+        for table in ("fact_purchase_order", "fact_goods_receipt", "fact_invoice")
+    )
+    # An invoice adds nothing to its order's state, but makes the stream report it.
+    documents = [
+        orders.select("po_id", F.lit(1).alias("orders"), to_money("po_amount").alias("price")),
+        receipts.select("po_id", to_money("gr_amount").alias("received")),
+        invoices.select("po_id"),
+    ]
+    order_states = (
+        union_all(documents)
+        .where(F.isnotnull("po_id"))
+        .groupBy("po_id")
+        .agg(
+            (F.count("orders") > 0).alias("has_order"),
+            F.max("price").alias("po_amount"),
+            F.count("received").alias("receipt_count"),
         )
-        for kind, table in _KINDS.items()
-    ).where("po_id IS NOT NULL OR kind = 'invoice'")
-    sink = Sink(MATCH_DOCUMENTS, documents, then=partial(_update_statuses, warehouse, thresholds))
-    run_streams(warehouse, "three_way_match", [sink], pace)
-    return warehouse.read(INVOICE_STATUS)
+    )
+    billed = invoices.withColumn("invoice_amount", to_money("invoice_amount")).select(*_INVOICE)
+    run = F.shiftright(F.coalesce("po_id", "invoice_id"), _ORDER_RUN_BITS)
+    buckets = warehouse.buckets(INVOICE_STATUS, run)
 
+    def store(news: DataFrame, batch: int) -> None:
+        warehouse.revise(INVOICE_STATUS, news, buckets, partial(_statuses, thresholds))
 
-def _update_statuses(
-    warehouse: Warehouse, thresholds: Thresholds, arrivals: DataFrame, batch: str
-) -> None:
-    related = arrivals
-    earlier = warehouse.read_before(MATCH_DOCUMENTS, batch)
-    if earlier is not None:
-        touched = arrivals.select("po_id").dropna()
-        related = arrivals.unionByName(rows_with_keys(earlier, touched))
-    warehouse.upsert(INVOICE_STATUS, _statuses(related, thresholds), ["invoice_id"], batch)
+    sink = Sink(INVOICE_STATUS, union_all([billed, order_states]), store)
+    run_streams(warehouse, "three_way_match", [sink], pace)
+    return warehouse.read(INVOICE_STATUS).drop(buckets.name)
 
 
-def _statuses(documents: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """The status of each invoice among ``documents``, which hold all there is on their orders."""
-    judged = with_group_totals(
-        documents,
-        ["po_id"],
-        F.expr("bool_or(kind = 'order') AS has_order"),
-        F.expr("max(amount) FILTER (WHERE kind = 'order') AS po_amount"),
-        F.expr("count(amount) FILTER (WHERE kind = 'receipt') AS receipt_count"),
+def _statuses(thresholds: Thresholds, stored: DataFrame | None, news: DataFrame) -> DataFrame:
+    """Judge stored and new invoices, by their order's state among ``news`` or else as it was."""
+    invoices = news.where(F.isnotnull("invoice_id")).selectExpr(
+        *_INVOICE, "false AS had_order", "NULL AS po_amount", "0L AS receipt_count"
     )
+    if stored is not None:
+        older = unchanged_rows(stored, invoices, ["invoice_id"])
+        older = older.withColumn("had_order", F.col("status") != "no_order")
+        invoices = older.select(*invoices.columns).union(invoices)
+    state = F.struct("has_order", "po_amount", "receipt_count").alias("state")
+    states = news.where(F.isnull("invoice_id")).select("po_id", state)
     variance = F.col("invoice_amount") - F.col("po_amount")
     status = (
-        F.when(~F.col("has_order"), "no_order")
+        F.when(~F.coalesce("state.has_order", "had_order"), "no_order")
         .when(variance.isNull(), "no_amount")
         .when(invoice_mismatch(thresholds), "mismatch")
         .when(F.col("receipt_count") == 0, "awaiting_receipt")
         .otherwise("matched")
     )
+    facts = {name: F.coalesce(f"state.{name}", name) for name in ("po_amount", "receipt_count")}
     return (
-        judged.where("kind = 'invoice'")
-        .withColumnsRenamed({"document_id": "invoice_id", "amount": "invoice_amount"})
-        .select(
-            "invoice_id",
-            "po_id",
-            "invoice_amount",
-            "po_amount",
-            "receipt_count",
-            variance.alias("variance_amount"),
-            status.alias("status"),
-        )
+        lookup(invoices, states, ["po_id"], ["invoice_id"])
+        .withColumns(facts)
+        .select(*_INVOICE, *facts, variance.alias("variance_amount"), status.alias("status"))
     )

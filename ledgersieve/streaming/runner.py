@@ -1,14 +1,17 @@
 """Running streams into a warehouse exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgersieve.sources import files
 from ledgersieve.sources.warehouse import Warehouse
 
+LAST_BATCH = "last_batch"
+
 _POLL_SECONDS = 1
 
 
@@ -31,15 +34,13 @@ CATCH_UP = Pace()
 class Sink:
     """A stream and the table that stores it.
 
-    The new and changed rows of each micro-batch are appended, or upserted if there is a ``key``.
-    ``then`` derives further tables from an appended batch. It gets the rows as stored and the
-    batch's name, and is called again if the job stopped before the batch was complete.
+    By default each micro-batch is appended as a partition of its own. ``store`` takes its rows and
+    its number instead. After a stop the last one comes again, so ``store`` must bear a repeat.
     """
 
     table: str
     rows: DataFrame
-    key: Sequence[str] = ()
-    then: Callable[[DataFrame, str], object] | None = None
+    store: Callable[[DataFrame, int], object] | None = None
 
 
 def run_streams(warehouse: Warehouse, job: str, sinks: Sequence[Sink], pace: Pace) -> None:
@@ -55,8 +56,40 @@ def run_streams(warehouse: Warehouse, job: str, sinks: Sequence[Sink], pace: Pac
             query.stop()
     for sink in sinks:
         if not warehouse.exists(sink.table):
-            nothing = warehouse.spark.createDataFrame([], sink.rows.schema)
-            _store(warehouse, sink, nothing, f"{job}-empty")
+            _store(warehouse, sink, warehouse.spark.createDataFrame([], sink.rows.schema), -1)
+
+
+def fold_batch(
+    warehouse: Warehouse,
+    table: str,
+    rows: DataFrame,
+    batch: int,
+    key: str,
+    folds: Mapping[str, Column],
+) -> DataFrame:
+    """Fold a micro-batch into a table of one row per ``key``, and return the rows of its keys.
+
+    ``folds`` has an aggregate for each column, over a key's stored row and its new one. Every row
+    records its ``last_batch``, so a micro-batch that comes again is not counted twice.
+    """
+
+    def combine(stored: DataFrame | None, changes: DataFrame) -> DataFrame:
+        changes = changes.withColumn(LAST_BATCH, F.lit(batch).cast("bigint"))
+        if stored is None:
+            return folded(changes)
+        is_done = F.col(LAST_BATCH) == batch
+        pending = changes.join(stored.where(is_done), key, "left_anti")
+        both = stored.where(~is_done).select(*changes.columns).unionByName(pending)
+        return folded(both).unionByName(stored.where(is_done))
+
+    def folded(both: DataFrame) -> DataFrame:
+        aggregates = {**folds, LAST_BATCH: F.max(LAST_BATCH)}
+        return both.groupBy(key).agg(*(each.alias(name) for name, each in aggregates.items()))
+
+    buckets = warehouse.buckets(table, key)
+    touched = warehouse.revise(table, rows, buckets, combine)
+    is_own = F.col(buckets.name).isin(touched) & (F.col(LAST_BATCH) == batch)
+    return warehouse.read(table).where(is_own)
 
 
 def _start(warehouse: Warehouse, job: str, sink: Sink, pace: Pace) -> StreamingQuery:
@@ -68,19 +101,14 @@ def _start(warehouse: Warehouse, job: str, sink: Sink, pace: Pace) -> StreamingQ
     return (
         sink.rows.writeStream.outputMode("update")
         .option("checkpointLocation", progress)
-        .foreachBatch(lambda rows, number: _store(warehouse, sink, rows, f"{job}-{number}"))
+        .foreachBatch(lambda rows, batch: _store(warehouse, sink, rows, batch))
         .trigger(**trigger)
         .start()
     )
 
 
-def _store(warehouse: Warehouse, sink: Sink, rows: DataFrame, batch: str) -> None:
-    if warehouse.has_batch(sink.table, batch):
-        # A replayed batch is not written again, but it has to run for its state to be saved.
-        rows.write.format("noop").mode("append").save()
-    if sink.key:
-        warehouse.upsert(sink.table, rows, sink.key, batch)
-        return
-    stored = warehouse.append(sink.table, rows, batch)
-    if sink.then:
-        sink.then(stored, batch)
+def _store(warehouse: Warehouse, sink: Sink, rows: DataFrame, batch: int) -> None:
+    if sink.store:
+        sink.store(rows, batch)
+    else:
+        warehouse.append(sink.table, rows, batch)

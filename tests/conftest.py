@@ -12,7 +12,6 @@ from ledgersieve.plans.layers import Silver
 from ledgersieve.scaling import sizing
 from ledgersieve.scaling.skew import MAX_GROUP_ROWS_SETTING
 from ledgersieve.schemas import RAW_SCHEMAS
-from ledgersieve.sources import files
 from tests.awkward import awkward_tables
 from tests.support import settings, write_tables
 
@@ -48,6 +47,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_source():
     """Realistic tables of a few thousand rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -112,16 +113,16 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def stop_before_commit(monkeypatch):
-    """Arrange for a job to fail once, with a table's files written but not yet committed."""
+    """Arrange for a job to fail once, when it is about to change a table."""
 
     def arrange(table):
-        commit, pending = files.touch, [table]
+        save, pending = Warehouse._save, [table]
 
-        def fail_once(spark, marker):
-            if pending and f"/{table}/" in marker:
+        def fail_once(warehouse, rows, path, *partition_by):
+            if pending and f"/{table}/" in f"{path}/":
                 raise OSError(f"power cut while writing {pending.pop()}")
-            commit(spark, marker)
+            save(warehouse, rows, path, *partition_by)
 
-        monkeypatch.setattr(files, "touch", fail_once)
+        monkeypatch.setattr(Warehouse, "_save", fail_once)
 
     return arrange

@@ -55,8 +55,14 @@ def test_awards_without_actions_can_be_scoped_by_another_date(spark):
     assert values(awards(spark, *rows).where(in_scope), "start_date") == ["2022-10-01"]
 
 
-def test_growth_is_measured_between_the_first_and_the_newest_real_amount(spark):
-    amounts = {"grown": [None, 100, 900, 150, 0], "just under": [100, 149.99], "single": [100]}
+def test_growth_is_measured_from_the_first_real_amount_to_the_newest_state(spark):
+    amounts = {
+        "grown": [None, 0, 100, 900, 150],
+        "cancelled": [100, 900, 0],
+        "unknown": [100, 900, None],
+        "just under": [100, 149.99],
+        "single": [100],
+    }
     feed = [
         action(award_id, f"2024-01-0{day}", award_amount=amount)
         for award_id, history in amounts.items()

@@ -23,7 +23,7 @@ def test_a_job_takes_thresholds_and_its_table_can_be_shown(tmp_path, warehouse,
     cli.main(["duplicate_awards_audit", source, "--output", warehouse.root, "--duplicate-days=45"])
     assert values(warehouse.read(GOLD_DUPLICATES), "days_since_prev") == [45]
     capsys.readouterr()
-    cli.main(["table", warehouse.root, GOLD_DUPLICATES, "--compact"])
+    cli.main(["table", warehouse.root, GOLD_DUPLICATES])
     assert "LATE" in capsys.readouterr().out
 
 

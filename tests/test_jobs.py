@@ -10,10 +10,18 @@ import pytest
 from ledgersieve import Thresholds
 from ledgersieve.operators import duplicates, summary
 from ledgersieve.plans import layers
-from ledgersieve.plans.awards import loading, maintenance
+from ledgersieve.plans.awards import findings, loading, maintenance, screening
 from ledgersieve.plans.overview import audit, dashboard
 from ledgersieve.schemas import RAW_SCHEMAS, SchemaMismatchError
-from tests.support import assert_as_stated, query_tables, stated_rows, values, write_tables
+from tests.support import (
+    assert_as_stated,
+    award,
+    query_tables,
+    raw,
+    stated_rows,
+    values,
+    write_tables,
+)
 
 pytestmark = pytest.mark.usefixtures("as_if_history_were_long")
 
@@ -27,21 +35,29 @@ GOLD_CROSSCHECKS = {
 }
 
 
-def test_a_stopped_audit_resumes_where_it_was(spark, awkward_source, warehouse, stop_before_commit):
+def test_a_stopped_audit_can_be_run_again(spark, awkward_source, warehouse, stop_before_commit):
     for table in ("silver_fact_invoice", layers.GOLD_SOD):
         stop_before_commit(table)
         with pytest.raises(OSError, match="power cut"):
-            audit.full_audit_run(spark, awkward_source, warehouse, run_id="march")
+            audit.full_audit_run(spark, awkward_source, warehouse)
         assert not warehouse.exists(table)
-    totals = audit.full_audit_run(spark, awkward_source, warehouse, run_id="march")
+    totals = audit.full_audit_run(spark, awkward_source, warehouse)
     assert_as_stated(totals, awkward_source, "full_audit_run")
-    assert {warehouse.version(table) for table in values(totals, "table_name")} == {1}
     for table, name in GOLD_CROSSCHECKS.items():
         assert_as_stated(warehouse.read(table), awkward_source, name)
 
-    lenient = Thresholds(match_tolerance=100)
+    before, lenient = values(totals), Thresholds(match_tolerance=100)
     rerun = audit.full_audit_run(spark, awkward_source, warehouse, lenient)
-    assert [row[0] for row in set(values(rerun)) - set(values(totals))] == [layers.GOLD_MATCH]
+    assert [row[0] for row in set(values(rerun)) - set(before)] == [layers.GOLD_MATCH]
+    for table, row_count, _ in values(rerun):
+        assert spark.read.parquet(f"{warehouse.root}/{table}").count() == row_count
+
+
+def test_reports_never_read_silver_that_bronze_has_overtaken(spark, warehouse):
+    warehouse.replace(layers.BRONZE_AWARDS, raw(spark, "bronze_awards", [award(5, name="Old")]))
+    loading.silver_awards_build(spark, warehouse.root, warehouse)
+    warehouse.replace(layers.BRONZE_AWARDS, raw(spark, "bronze_awards", [award(5, name="New")]))
+    assert values(screening.top_vendors(spark, warehouse.root), "recipient_name_clean") == ["NEW"]
 
 
 def test_a_wrong_schema_stops_the_audit_before_any_write(spark, tmp_path, warehouse):
@@ -85,6 +101,20 @@ def test_upserts_survive_a_stop_a_replay_and_other_batches(
     assert values(quarantined, "action_id") == sorted(nameless["action_id"].to_pylist())
 
 
+def test_the_history_survives_a_stop_a_replay_and_other_batches(
+    spark, awkward_source, warehouse, stop_before_commit
+):
+    stop_before_commit(maintenance.QUARANTINED_HISTORY_ACTIONS)
+    with pytest.raises(OSError, match="power cut"):
+        maintenance.award_history_build(spark, awkward_source, warehouse)
+    for cutoffs in ([date(2024, 1, 2)], []):
+        history = maintenance.award_history_build(spark, awkward_source, warehouse, cutoffs)
+        assert_as_stated(history, awkward_source, "award_history_build")
+    unplaceable = "FROM award_actions WHERE award_id IS NULL OR action_date IS NULL"
+    quarantined = warehouse.read(maintenance.QUARANTINED_HISTORY_ACTIONS)
+    assert quarantined.count() == len(query_tables(awkward_source, unplaceable))
+
+
 def test_merges_survive_a_stop_and_a_replay(spark, awkward_source, warehouse, stop_before_commit):
     loading.silver_awards_build(spark, awkward_source, warehouse)
     stop_before_commit(loading.QUARANTINED_RESPONSES)
@@ -97,10 +127,11 @@ def test_merges_survive_a_stop_and_a_replay(spark, awkward_source, warehouse, st
     assert len(quarantined) == len(set(quarantined)) > 0
 
 
-def test_stored_findings_follow_the_silver_table(spark, awkward_source, warehouse):
-    def assert_current():
-        expected = duplicates.near_duplicate_awards(layers.Silver(spark, warehouse).awards)
-        assert values(warehouse.read(layers.GOLD_DUPLICATES)) == values(expected)
+def test_stored_findings_follow_the_silver_table_and_the_limits(spark, awkward_source, warehouse):
+    def assert_current(thresholds=Thresholds()):
+        awards = layers.Silver(spark, warehouse).awards
+        expected = duplicates.near_duplicate_awards(awards, thresholds)
+        assert values(warehouse.read(layers.GOLD_DUPLICATES), *expected.columns) == values(expected)
 
     changes = maintenance.duplicate_findings_refresh(spark, awkward_source, warehouse)
     assert set(values(changes, "change_type")) == {"added", "changed", "withdrawn"}
@@ -108,21 +139,32 @@ def test_stored_findings_follow_the_silver_table(spark, awkward_source, warehous
     assert maintenance.duplicate_findings_refresh(spark, awkward_source, warehouse).isEmpty()
     assert_current()
 
+    strict = Thresholds(duplicate_days=5)
+    changes = maintenance.duplicate_findings_refresh(spark, awkward_source, warehouse, strict)
+    assert set(values(changes, "change_type")) == {"withdrawn"}
+    assert_current(strict)
+
     landed_only = warehouse.read(layers.SILVER_AWARDS).where("load_batch > 0")
     warehouse.replace(layers.SILVER_AWARDS, landed_only)
-    maintenance.sync_findings(warehouse)
-    assert_current()
+    findings.sync_findings(warehouse, strict)
+    assert_current(strict)
 
 
-def test_a_stopped_refresh_logs_each_change_once(
+def test_a_refresh_stopped_before_any_commit_still_lists_each_change_once(
     spark, awkward_source, warehouse, stop_before_commit
 ):
-    opening = layers.Silver(spark, awkward_source).awards.selectExpr("*", "0 AS load_batch")
-    warehouse.replace(layers.SILVER_AWARDS, opening)
-    maintenance.sync_findings(warehouse)
-    stop_before_commit(layers.GOLD_DUPLICATES)
-    with pytest.raises(OSError, match="power cut"):
-        maintenance.duplicate_findings_refresh(spark, awkward_source, warehouse)
-    maintenance.duplicate_findings_refresh(spark, awkward_source, warehouse)
+    maintenance._open_silver(warehouse, awkward_source)
+    findings.sync_findings(warehouse)
+    for table in (
+        layers.SILVER_AWARDS,
+        findings.FINDING_CHANGES,
+        layers.GOLD_DUPLICATES,
+        findings.REFRESHES,
+    ):
+        stop_before_commit(table)
+        with pytest.raises(OSError, match="power cut"):
+            maintenance.duplicate_findings_refresh(spark, awkward_source, warehouse)
+    changes = maintenance.duplicate_findings_refresh(spark, awkward_source, warehouse)
+    assert_as_stated(changes, awkward_source, "duplicate_findings_refresh")
     expected = stated_rows(awkward_source, "duplicate_findings_refresh")
-    assert warehouse.read(maintenance.FINDING_CHANGES).count() == len(expected)
+    assert warehouse.read(findings.FINDING_CHANGES).count() == len(expected)

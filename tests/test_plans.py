@@ -30,7 +30,7 @@ def plan(spark, sample_source):
         ("scope_award_population", 1),
         ("cumulative_three_way_match", 1),
         ("duplicate_invoices", 1),
-        ("previous_award_features", 2),
+        ("previous_award_features", 1),
         ("three_way_join", 3),
         ("user_risk_profile", 3),
     ],
@@ -45,6 +45,7 @@ def test_scans_read_only_what_is_needed(plan):
     assert "ReadSchema: struct<amount:double>" in plan("benford_deviation")
     assert "ReadSchema: struct<created_by:bigint,approved_by:bigint>" in plan("sod_conflict_rate")
     assert "PushedFilters: [IsNotNull(created_by), IsNotNull(approved_by)]" in plan("sod_priority")
+    assert "GreaterThanOrEqual(po_amount,9499.0)" in plan("below_threshold_documents")
 
 
 def test_top_lists_are_cut_before_the_shuffle(plan):
@@ -52,8 +53,7 @@ def test_top_lists_are_cut_before_the_shuffle(plan):
     assert re.search("WindowGroupLimit .* Partial", plan("relative_size_factors"))
 
 
-@pytest.mark.parametrize("name", ["sod_priority", "ghost_vendor_invoices"])
-def test_adaptive_execution_can_split_the_unsalted_lookups(
-    spark, awkward_source, as_if_large, eager_to_split, name
+def test_adaptive_execution_can_split_the_unsalted_lookup(
+    spark, awkward_source, as_if_large, eager_to_split
 ):
-    assert "skew=true" in executed_plan(JOBS[name](spark, awkward_source))
+    assert "skew=true" in executed_plan(JOBS["ghost_vendor_invoices"](spark, awkward_source))

@@ -1,10 +1,14 @@
-"""Stored tables: atomic writes, batches that happen once, upserts and the catalog."""
+"""Stored tables: replacing, appending, revising, and the catalog."""
+
+import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgersieve import Extract, Warehouse
-from tests.support import executed_plan, raw, values
+from ledgersieve.sources.warehouse import Partitioning, unchanged_rows
+from tests.support import executed_plan, raw, settings, values
 
 
 @pytest.fixture
@@ -12,12 +16,24 @@ def rows(spark):
     return lambda *pairs: spark.createDataFrame(list(pairs), "key string, value int")
 
 
-def test_a_second_write_replaces_the_first_and_keeps_it_as_history(warehouse, rows):
-    warehouse.replace("findings", rows(("a", 1)))
+def data_files(warehouse):
+    return set(Path(warehouse.root).rglob("*.parquet"))
+
+
+def test_a_second_write_replaces_the_first_for_any_reader(spark, warehouse, rows):
+    warehouse.replace("findings", rows(("a", 1)).coalesce(1))
     warehouse.replace("findings", warehouse.read("findings").withColumn("value", F.lit(2)))
-    reopened = Warehouse(warehouse.spark, warehouse.root)
-    assert values(reopened.read("findings")) == [("a", 2)]
-    assert values(reopened.read("findings", version=1)) == [("a", 1)]
+    assert values(spark.read.parquet(f"{warehouse.root}/findings")) == [("a", 2)]
+    assert len(data_files(warehouse)) == 1
+
+
+def test_a_folder_with_other_files_is_never_overwritten(warehouse, rows):
+    memo = Path(warehouse.root, "findings", "memo.txt")
+    memo.parent.mkdir(parents=True)
+    memo.write_text("keep")
+    with pytest.raises(ValueError, match="left alone"):
+        warehouse.replace("findings", rows())
+    assert memo.read_text() == "keep"
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
@@ -34,34 +50,57 @@ def test_an_empty_result_is_still_a_table(warehouse, rows):
     assert Warehouse(warehouse.spark, warehouse.root).read("findings").columns == ["key", "value"]
 
 
-def test_a_named_batch_is_appended_once(warehouse, rows):
-    warehouse.append("log", rows(("a", 1)), "monday")
-    warehouse.append("log", rows(("b", 2)), "tuesday")
-    warehouse.compact("log")
-    assert values(warehouse.append("log", rows(("a", 9)), "monday")) == [("a", 1)]
-    assert values(warehouse.read("log")) == [("a", 1), ("b", 2)]
-    assert values(warehouse.read_before("log", "tuesday")) == [("a", 1)]
-    assert warehouse.read_before("log", "monday") is None
+def test_a_replayed_batch_is_stored_once(spark, warehouse, rows):
+    for batch, pair in ((0, ("a", 1)), (1, ("b", 2)), (1, ("b", 2))):
+        warehouse.append("log", rows(pair), batch)
+    assert values(spark.read.parquet(f"{warehouse.root}/log")) == [("a", 1, 0), ("b", 2, 1)]
+
+
+def test_known_keys_are_not_appended_again(warehouse, rows):
+    for batch in (rows(), rows(("a", 1)), rows(("a", 5), ("b", 2)), rows(("b", 7))):
+        warehouse.append_new("log", batch, "key")
+    assert values(warehouse.read("log"), "key", "value") == [("a", 1), ("b", 2)]
+    assert warehouse.last_batch("log") == 2
+
+
+def test_an_upsert_rewrites_only_the_partitions_of_its_keys(spark, warehouse, rows):
+    state = {None: 0, **{f"k{number}": number for number in range(50)}}
+    warehouse.upsert("state", rows(*state.items()), ["key"])
+    before = data_files(warehouse)
+    with settings(spark, {"spark.sql.shuffle.partitions": 3}):
+        warehouse.upsert("state", rows((None, 8), ("k1", None)), ["key"])
+    stored = spark.read.parquet(f"{warehouse.root}/state")
+    assert values(stored, "key", "value") == values(rows(*{**state, None: 8, "k1": None}.items()))
+    assert len(before) == 8 and len(before - data_files(warehouse)) <= 2
+
+
+def test_a_revision_can_empty_partitions(warehouse, rows):
+    by_value = Partitioning("digit", F.col("value"))
+    warehouse.revise("state", rows(("a", 1), ("b", 2)), by_value, lambda stored, new: new)
+    for gone, left in ((("a", 1), [("b", 2, 2)]), (("b", 2), [])):
+        warehouse.revise("state", rows(gone), by_value, lambda stored, gone: stored.subtract(gone))
+        assert values(warehouse.read("state")) == left
+
 
+def test_a_stop_between_two_partition_swaps_loses_nothing(warehouse, rows, monkeypatch):
+    def stop_halfway(self, revised, path, name):
+        shutil.rmtree(Path(path, f"{name}={revised.first()[name]}"))
+        raise OSError("power cut")
 
-def test_only_appends_count_as_new_rows(warehouse, rows):
-    warehouse.replace("log", rows(("a", 1)))
-    warehouse.append_new("log", rows(("a", 5), ("b", 2)), "key")
-    assert values(warehouse.appended_since("log", 1)) == [("b", 2)]
-    assert values(warehouse.appended_since("log", 2)) == []
-    assert warehouse.appended_since("log", 0) is None
+    warehouse.upsert("state", rows(*((f"k{number}", 1) for number in range(50))), ["key"])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Warehouse, "_swap_partitions", stop_halfway)
+        warehouse.upsert("state", rows(("k1", 2)), ["key"])
+    warehouse.upsert("state", rows(("k1", 2)), ["key"])
+    assert values(warehouse.read("state"), "value") == [1] * 49 + [2]
 
 
-def test_upserts_replace_delete_and_restore_keys(warehouse, rows):
-    warehouse.replace("state", rows(("a", 1), ("a", 2), ("b", 3), ("b", 3), ("c", 4), (None, 5)))
-    warehouse.upsert("state", rows(("a", 6), ("d", 7), (None, 8)), ["key"])
-    removals = rows(("c", 0), ("d", 0), ("x", 0)).withColumn("gone", F.lit(True))
-    warehouse.upsert("state", removals, ["key"], deleted="gone")
-    warehouse.upsert("state", rows(("d", None)), ["key"])
-    expected = [(None, 8), ("a", 6), ("b", 3), ("b", 3), ("d", None)]
-    assert values(Warehouse(warehouse.spark, warehouse.root).read("state")) == expected
-    assert values(warehouse.compact("state")) == expected
-    assert "Exchange" not in executed_plan(warehouse.read("state"))
+@pytest.mark.parametrize("hot_key", ["'0001'", "NULL"])
+def test_a_key_with_a_third_of_the_stored_rows_is_spread(spark, warehouse, as_if_large, hot_key):
+    keys = spark.range(6000).selectExpr(f"if(id % 3 = 0, {hot_key}, string(id)) AS key")
+    kept = unchanged_rows(warehouse.replace("state", keys), keys.where("key = '1'"), ["key"])
+    sizes = values(kept.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 5999 and max(sizes) <= 2 * 5999 / 8
 
 
 def test_partitioned_tables_are_pruned(warehouse, rows):
@@ -85,7 +124,7 @@ def test_published_views_follow_appends_and_upserts(spark, tmp_path, rows):
         warehouse.append("log", batch)
         warehouse.upsert("state", batch, ["key"])
     assert values(spark.table("monitoring.log"), "value") == [1, 2, 3, 4, 5]
-    assert values(spark.table("monitoring.state")) == [("a", 1), ("b", 4), ("c", 5)]
+    assert values(spark.table("monitoring.state"), "key", "value") == [("a", 1), ("b", 4), ("c", 5)]
 
 
 def test_a_reader_sees_what_another_writer_commits(spark, warehouse, rows):
