@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from ledgersieve.scaling.sizing import fits_broadcast, measured_bytes
-from ledgersieve.scaling.skew import lookup
-
 # A word is a run of anything but ASCII white space. That is also where ``bytes.split`` cuts.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -61,13 +58,3 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     added = {name.lower() for name in rows.select(fields).columns}
     others = [f"`{name.replace('`', '``')}`" for name in rows.columns if name.lower() not in added]
     return rows.select(*others, fields)
-
-
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, row_id: str) -> DataFrame:
-    """Left-join a stored table of one row per ``key`` to ``rows``.
-
-    The table is broadcast if it is measured to be small. Otherwise hot keys are salted.
-    """
-    if fits_broadcast(measured_bytes(groups)):
-        return rows.join(F.broadcast(groups), key, "left")
-    return lookup(rows, groups, [key], [row_id])

@@ -42,7 +42,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Scripts, comments and closed dialogs and details are left out, and so is whatever is hidden by
     an attribute, an inline style, or a style sheet rule for one tag, class or id. Broken, cut-off
     and deeply nested pages are rendered as far as they go. A null or empty page gives empty
-    strings, and every row is rendered on its own, repeated or not.
+    strings, and every row is rendered on its own, repeated or not. Columns with the added names
+    are replaced, and no rows give no rows.
     """
 
     def render(html: bytes) -> tuple[str, str]:

@@ -40,6 +40,7 @@ def scan_licenses(
     the same words, that with the most shingles wins, then the fuller one, then the first by name.
 
     A null or empty text has no matches, and every row is judged on its own, repeated or not.
+    Columns with the added names are replaced, and no rows give no rows.
     """
     if not (0 < min_containment <= 1 and 0 < miss_rate < 1):
         raise ValueError("min_containment and miss_rate must lie between 0 and 1")

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.draws import Draws
-from ledgersieve.llm.documents import document_key, join_groups, word_count
+from ledgersieve.llm.documents import document_key, word_count
 from ledgersieve.scaling.ordering import number_rows
+from ledgersieve.scaling.skew import lookup_stored
 from ledgersieve.session import checkpoint
 
 # Adds a ``weight`` to a table of ``source`` and ``source_size``.
@@ -76,7 +77,8 @@ def count_copies(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
     """Every row of ``docs``, with its source's ``source_size`` and ``target``, and its ``copies``.
 
     The draw is a hash of ``seed`` and the id, or of the text where the id is null. So reruns agree,
-    and so do repeated rows. A source that the plan lacks gets no copies.
+    and so do repeated rows. A source that the plan lacks gets no copies. Columns with the added
+    names are replaced.
     """
     keyed = docs.select(
         F.struct("*").alias("row"), F.struct("source").alias("group"), document_key().alias("key")
@@ -85,7 +87,7 @@ def count_copies(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
     rate = F.coalesce("rate", F.lit(0.0))
     one_more = Draws("key", seed).unit("mix") < rate - F.floor(rate)
     added = ("source_size", "target", "copies")
-    return join_groups(keyed, rates, "group", "key").select(
+    return lookup_stored(keyed, rates, ["group"], ["key"]).select(
         *(F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added),
         "source_size",
         "target",

@@ -46,6 +46,7 @@ def build_index(vectors: DataFrame, code_bits: int = 256, seed: int = 0) -> BitI
 
     A row takes no part if its ``vec_id`` is null, or its vector is null, zero, holds a null or
     non-finite entry, or is not of the most common length. An id counts once, with its least vector.
+    Other columns are ignored, and no rows give an empty index.
     """
     usable = checkpoint(_usable(vectors))
     lengths = usable.groupBy(F.size("embedding").alias("length")).count()

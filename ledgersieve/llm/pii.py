@@ -169,7 +169,7 @@ def find_pii(
     Matches of one kind are the leftmost that do not overlap, and one that fails its validator is
     not tried again in part. Different kinds may overlap. At the default ``min_score``, no context
     removes a confirmed email, ip, card or phone. A null or empty text has no spans, and every row
-    is judged on its own, repeated or not.
+    is judged on its own, repeated or not. A column named ``pii`` is replaced. No rows give none.
     """
 
     def find(text: bytes) -> tuple[list[Span]]:

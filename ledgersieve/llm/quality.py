@@ -13,8 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.llm.documents import decoded, join_groups, map_texts, shingles
+from ledgersieve.llm.documents import decoded, map_texts, shingles
 from ledgersieve.llm.robust_covariance import chi_square_quantile, fit_mcd, squared_distance
+from ledgersieve.scaling.skew import lookup_stored
 from ledgersieve.session import checkpoint, stored
 
 _SYMBOLS = b"#*$%&|<>"
@@ -80,7 +81,8 @@ def judge_quality(
     If those are fewer than ``min_peers``, the last column is ignored, and so on up to the whole
     corpus. Copies and repeated rows count once, and share their verdict. A document is kept unless
     normal data would lie so far out less often than ``false_alarm_rate``. With too few documents
-    for any estimate the distance is null, and only the base rules apply. No rows give no rows.
+    for any estimate the distance is null, and only the base rules apply. Other columns are left
+    out, and no rows give no rows.
     """
     values = [part for name in peers for part in (F.col(name), F.isnull(name))]
     narrowest_first = range(len(peers), -1, -1)
@@ -109,7 +111,7 @@ def judge_quality(
     limit = chi_square_quantile(1 - false_alarm_rate, len(features)) ** 0.5
     is_usual = F.coalesce(F.col("distance") <= limit, F.lit(True))
     return (
-        join_groups(measured, _narrowest_estimates(passed, estimates), "cohorts", "doc_id")
+        lookup_stored(measured, _narrowest_estimates(passed, estimates), ["cohorts"], ["doc_id"])
         .select("doc_id", *TextStatistics._fields, "base_failed", F.sqrt(squared).alias("distance"))
         .withColumn("kept", ~F.col("base_failed") & is_usual)
     )
@@ -117,10 +119,10 @@ def judge_quality(
 
 def _narrowest_estimates(passed: DataFrame, estimates: DataFrame) -> DataFrame:
     """For each list of ``cohorts``, the estimate of the first that has one."""
-    choices = passed.select("cohorts").distinct().select("*", F.posexplode("cohorts"))
+    each_cohort = F.posexplode("cohorts").alias("width", "cohort")
+    choices = passed.select("cohorts").distinct().select("*", each_cohort)
     return checkpoint(
-        join_groups(choices.toDF("cohorts", "width", "cohort"), estimates, "cohort", "cohorts")
-        .where(F.isnotnull("estimate"))
+        lookup_stored(choices, estimates, ["cohort"], ["cohorts"], "inner")
         .groupBy("cohorts")
         .agg(F.min_by("estimate", "width").alias("estimate"))
     )

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.llm.documents import join_groups
+from ledgersieve.scaling.skew import lookup_stored
 from ledgersieve.session import checkpoint
 
 _BLOCK_VECTORS = 2048
@@ -49,8 +49,7 @@ def fit_mcd(
     sizes = checkpoint(vectors.groupBy("cohort").count().where(F.col("count") >= min_rows))
     block = F.pmod(F.xxhash64("vector"), F.ceil(F.col("count") / _BLOCK_VECTORS))
     blocks = checkpoint(
-        join_groups(vectors, sizes, "cohort", "vector")
-        .where(F.isnotnull("count"))
+        lookup_stored(vectors, sizes, ["cohort"], ["vector"], "inner")
         .groupBy("cohort", block.alias("block"))
         .agg(F.flatten(F.sort_array(F.collect_list("vector"))).alias("values"))
     )
@@ -60,7 +59,7 @@ def fit_mcd(
     sphere = classical.withField("variances", F.array_repeat(F.lit(1.0), dimensions))
     fits = concentrate(unfitted, share=1.0).withColumn("estimates", F.array(classical, sphere))
     for _ in range(max_steps):
-        fits = concentrate(join_groups(blocks, fits, "cohort", "block"), share=support)
+        fits = concentrate(lookup_stored(blocks, fits, ["cohort"], ["block"]), share=support)
         if fits.where(F.col("change") > _TOLERANCE).isEmpty():
             break
     inflation = support / chi_square_cdf(chi_square_quantile(support, dimensions), dimensions + 2)
