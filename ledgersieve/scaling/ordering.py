@@ -49,26 +49,25 @@ def with_running_total(
 ) -> DataFrame:
     """Add the sum of a non-null ``value`` up to each row, within ``group`` in ascending ``order``.
 
-    The sorted rows are cut into ranges, and a group that goes on in the next range carries its sum
-    over. That is at most one row per range, which bounds the broadcast.
+    The sorted rows are cut into blocks, and a group that goes on in the next block carries its sum
+    over. So no window holds more than a block, or more than one row per block.
     """
-    ranges = checkpoint(
-        frame.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
+    block = F.expr(f"monotonically_increasing_id() div {max_group_rows(frame.sparkSession)}")
+    blocks = checkpoint(
+        frame.repartitionByRange(*group, *order)
+        .sortWithinPartitions(*group, *order)
+        .withColumn("_part", F.struct(F.struct(*group).alias("key"), block.alias("block")))
     )
-    part = F.struct("_range", *group)
-    by_range = Window.partitionBy(*group).orderBy("_range")
-    earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
+    by_block = Window.partitionBy("_part.key").orderBy("_part.block")
     carried = (
-        ranges.groupBy("_range", *group)
+        blocks.groupBy("_part")
         .agg(F.sum(value).alias("_sum"))
-        .select(part.alias("_part"), F.sum("_sum").over(earlier).alias("_carried"))
-        .where(F.isnotnull("_carried"))
+        .select("_part", (F.sum("_sum").over(by_block) - F.col("_sum")).alias("_carried"))
     )
-    within = Window.partitionBy("_range", *group).orderBy(*order)
+    within = Window.partitionBy("_part").orderBy(*order)
     so_far = F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return ranges.join(F.broadcast(carried), part == F.col("_part"), "left").select(
-        *frame.columns, (so_far + F.coalesce("_carried", F.lit(0))).alias(total)
-    )
+    running = (so_far + F.col("_carried")).alias(total)
+    return blocks.join(carried, "_part").select(*frame.columns, running)
 
 
 def with_previous(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgersieve import Thresholds
 from ledgersieve.operators import duplicates, matching, purchasing, sampling, variances
 from ledgersieve.plans.layers import Silver
+from ledgersieve.session import stored
 from tests.support import assert_binomial, settings, silver, values
 
 
@@ -77,7 +78,8 @@ def test_the_combinations_of_a_blanket_order_are_formed_by_all_tasks(
     spark, match, received, billed, receipt_count, invoice_count
 ):
     def lines(count, amount, *names):
-        return spark.range(count).selectExpr("id", "1L", f"{amount}::decimal(18,2)").toDF(*names)
+        rows = spark.range(count).selectExpr("id", "1L", f"{amount}::decimal(18,2)")
+        return stored(rows.toDF(*names))
 
     orders = silver(spark, "fact_purchase_order", [{"po_amount": 5.0}])
     receipts = lines(receipt_count, received, "gr_id", "po_id", "gr_amount")
