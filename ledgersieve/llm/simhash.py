@@ -41,7 +41,8 @@ def simhash_components(docs: DataFrame, shingle_words: int = 3, max_distance: in
     """Per row: ``doc_id``, ``fingerprint`` and ``component_id``, the least id that links reach.
 
     Texts without words share the fingerprint 0 and link like any others. Repeated rows each get
-    their row, and a row without an id counts as its ``document_key``. No rows give no rows.
+    their row, and a row without an id counts as its ``document_key``. Other columns are left out,
+    and no rows give no rows.
     """
     prints, classes = _classes(docs, shingle_words, max_distance)
     labels = classes.select("fingerprint", F.col("keeper.key").alias("component_id"))
@@ -57,13 +58,13 @@ def drop_near_duplicates(
     Among rows with that id, the hash of the text decides and then the other columns, as text.
     """
     _, classes = _classes(docs, shingle_words, max_distance)
-    keepers = classes.where("identity = keeper").select("identity")
+    keepers = classes.where("identity = keeper").select("identity.*")
     tie_break = F.struct("*").dropFields("text").cast("string")
     return (
-        docs.select(_identity(), F.struct("*").alias("row"), tie_break.alias("tie_break"))
-        .groupBy("identity")
+        docs.select(*_identity(), F.struct("*").alias("row"), tie_break.alias("tie_break"))
+        .groupBy(*keepers.columns)
         .agg(F.min_by("row", "tie_break").alias("row"))
-        .join(keepers, "identity", "left_semi")
+        .join(keepers, keepers.columns, "left_semi")
         .select("row.*")
     )
 
@@ -114,9 +115,8 @@ def fingerprint_links(
     )
 
 
-def _identity() -> Column:
-    wording = F.xxhash64("text").alias("wording")
-    return F.struct(document_key().alias("key"), wording).alias("identity")
+def _identity() -> list[Column]:
+    return [document_key().alias("key"), F.xxhash64("text").alias("wording")]
 
 
 def _longs(values: list[int]) -> Column:
@@ -126,7 +126,7 @@ def _longs(values: list[int]) -> Column:
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
     """Each row's fingerprint; and per fingerprint, its first row and that of its component."""
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
-    prints = stored(docs.select("doc_id", _identity(), fingerprint))
+    prints = stored(docs.select("doc_id", F.struct(*_identity()).alias("identity"), fingerprint))
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("identity").alias("identity")))
     components = connected_components(fingerprint_links(distinct, max_distance))
     linked = stored(distinct.join(components.toDF("fingerprint", "component"), "fingerprint"))
