@@ -38,33 +38,24 @@ def fit_dictionaries(
     under several languages. Rows without a language or a letter teach nothing. More than
     ``max_languages`` raise a ``ValueError``, since every task holds all dictionaries.
     """
-    labelled = docs.where(F.isnotnull("lang"))
-    draw = Draws(document_key(), seed=0).bits("language sample")
-    latest_start = F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))
-    excerpt = F.substr("text", (F.pmod(draw, latest_start) + 1).cast("int"), F.lit(excerpt_chars))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
+    labelled = docs.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    largest_first = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    sizes = dict(largest_first.take(max_languages + 1))
+    if len(sizes) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values")
+    if not sizes:
+        return {}
     lines = (
-        labelled.where(F.col("text").rlike(r"\p{L}"))
-        .select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
-        .withColumn("turn", turn)
-        .where(F.col("turn") <= sample_docs)
+        _excerpts(labelled, sizes, sample_docs, excerpt_chars)
         .select("lang", F.explode(F.split("excerpt", "\n")).alias("line"))
         .groupBy("line")
         .agg(F.min("lang").alias("lang"), F.max("lang").alias("last_lang"))
         .where("lang = last_lang")
     )
     shuffled = F.sort_array(F.collect_list(F.struct(F.xxhash64("line"), "line")))["line"]
-    content = F.substring(F.array_join(shuffled, " "), 1, dictionary_chars)
-    languages = (
-        lines.groupBy("lang")
-        .agg(content.cast("binary").alias("content"))
-        .join(labelled.groupBy("lang").count(), "lang")
-        .orderBy(F.desc("count"), "lang")
-        .take(max_languages + 1)
-    )
-    if len(languages) > max_languages:
-        raise ValueError(f"lang has more than {max_languages} values")
-    return {row.lang: _letters(decoded(row.content)) for row in languages}
+    content = F.substring(F.array_join(shuffled, " "), 1, dictionary_chars).cast("binary")
+    contents = dict(lines.groupBy("lang").agg(content).collect())
+    return {lang: _letters(decoded(contents[lang])) for lang in sizes if lang in contents}
 
 
 def identify_language(
@@ -75,7 +66,8 @@ def identify_language(
     The score, from 0 to 1, is the share of bytes that the best dictionary saves over the second
     best, or over none if there is only one. A text is accepted if that is at least ``min_margin``.
     A tie goes to the earlier dictionary, with the score 0. A null text, one without a letter, and
-    any text when there are no dictionaries, is ``und`` with the score 0 and is rejected.
+    any text when there are no dictionaries, is ``und`` with the score 0 and is rejected. Repeated
+    rows agree, columns with the added names are replaced, and no rows give no rows.
     """
     return with_fields(docs, _verdict(dictionaries, min_margin))
 
@@ -87,6 +79,25 @@ def keep_identified(
     return docs.where(_verdict(dictionaries, min_margin)["accepted"])
 
 
+def _excerpts(docs: DataFrame, sizes: Mapping[str, int], count: int, length: int) -> DataFrame:
+    """An ``excerpt`` from each of the ``count`` documents of a language with the lowest draws.
+
+    Its size tells how low those draws will be, so little more than the sample is shuffled.
+    """
+    draws = Draws(document_key(), seed=0)
+    rates = F.lit([(1.5 * count + 50) / size for size in sizes.values()])
+    rate = F.element_at(F.map_from_arrays(F.lit(list(sizes)), rates), F.col("lang"))
+    start = F.pmod(draws.bits("excerpt"), F.greatest(F.length("text") - length + 1, F.lit(1))) + 1
+    excerpt = F.substr("text", start.cast("int"), F.lit(length))
+    lowest_first = Window.partitionBy("lang").orderBy("draw", "excerpt")
+    return (
+        docs.select("lang", draws.unit("language sample").alias("draw"), excerpt.alias("excerpt"))
+        .where(F.col("draw") < rate)
+        .withColumn("turn", F.row_number().over(lowest_first))
+        .where(F.col("turn") <= count)
+    )
+
+
 def _verdict(dictionaries: Mapping[str, bytes], min_margin: float) -> Column:
     prepare = partial(_classifier, dict(dictionaries), min_margin)
     return map_texts(F.col("text"), prepare, "lang_pred string, score double, accepted boolean")
