@@ -1,7 +1,8 @@
 """From raw documents to training batches, in five stages.
 
 Each stage takes the session, the documents that the one before it kept, and the source folder. Its
-result is written as Parquet to the shared folder, so no stage is computed twice.
+result is written as Parquet to the shared folder, so no stage is computed twice. In every stage no
+rows give no rows, and further columns of any name pass through unchanged until packing drops them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,27 +14,40 @@ from ledgersieve.session import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the corpus's labelled languages."""
+    """Drop the documents that are not clearly in one of the corpus's labelled languages.
+
+    Null and letterless texts go, and so does everything if no row has a ``lang`` to learn from.
+    Otherwise only a row's text decides, so repeated rows share their fate. A tie is a rejection.
+    """
     return language.keep_identified(docs, language.fit_dictionaries(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Repeated rows are copies, all texts without words form one group, and a null id ranks last.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks that name its kind."""
+    """Replace personal data by marks that name its kind. Every row stays, and so do its nulls."""
     return pii.redact_pii(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin out documents until each source has its share of the words."""
+    """Repeat and thin out documents until each source has its share of the words.
+
+    Copies keep their id. Null is a source of its own, and repeated rows are repeated alike.
+    """
     return mixing.mix_sources(docs, mixing.plan_mix(docs, mixing.cycling_weights(SOURCE_WEIGHTS)))
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each sequence its place in a batch."""
+    """Tokenize the documents and give each sequence its place in a batch.
+
+    Every row is packed: a long text as several sequences, a null or empty one as one end mark.
+    """
     return packing.pack_documents(docs, Vocabulary.load())
 
 
