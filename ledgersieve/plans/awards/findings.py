@@ -1,7 +1,7 @@
 """Keeping the stored duplicate findings equal to the test's result on the stored silver awards.
 
 Both tables are partitioned by the month in which an award starts, so a refresh reads and rewrites
-only the months around the new awards. Its changes are logged for reviewers before they are applied.
+only the months around the new awards. Its changes are logged before they are applied.
 """
 
 import math

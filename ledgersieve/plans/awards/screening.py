@@ -18,7 +18,6 @@ from ledgersieve.operators import (
 )
 from ledgersieve.plans.awards.loading import load_bronze_awards
 from ledgersieve.plans.layers import (
-    BRONZE_AWARDS,
     GOLD_CONCENTRATION,
     GOLD_DUPLICATES,
     GOLD_TIMING,
@@ -34,6 +33,8 @@ from ledgersieve.sources.pages import read_responses
 from ledgersieve.sources.warehouse import Output, Warehouse, save_and_report
 from ledgersieve.thresholds import DEFAULT_SCOPE, DEFAULT_SEED, DEFAULTS, AwardScope, Thresholds
 
+SCOPED_BRONZE, SCOPED_SILVER = "scoped_bronze_awards", "scoped_silver_awards"
+
 _RECIPIENT, _START = "recipient_name_clean", "start_date_parsed"
 
 
@@ -70,8 +71,8 @@ def scoped_award_audit(
     """
     population = actions.scope_population(Extract(spark, source).read("award_actions"), scope)
     warehouse = Warehouse.at(spark, output)
-    bronze = save_and_report(warehouse, BRONZE_AWARDS, population.select(*AWARD_COLUMNS))
-    silver = save_and_report(warehouse, SILVER_AWARDS, cleaning.build_silver_awards(bronze))
+    bronze = save_and_report(warehouse, SCOPED_BRONZE, population.select(*AWARD_COLUMNS))
+    silver = save_and_report(warehouse, SCOPED_SILVER, cleaning.build_silver_awards(bronze))
     gold = _write_award_findings(warehouse, silver, thresholds)
     columns = ("award_id", _RECIPIENT, "award_amount", _START)
     awards = lookup(silver.select(*columns), gold[GOLD_CONCENTRATION], [_RECIPIENT], ["award_id"])

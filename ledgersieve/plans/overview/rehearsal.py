@@ -30,11 +30,12 @@ def erp_test_data_build(
     Nothing but row counts is taken from the real tables. Returns each written table's rows and how
     many of them carry a planted anomaly. The output can be the source of any ERP job.
     """
+    warehouse = Warehouse.at(spark, output)
+    if warehouse.root == Warehouse.at(spark, source).root:
+        raise ValueError("the stand-in would replace the real tables; choose another output")
     sizes = dict(profiling.table_row_counts(Extract(spark, source).read_all(ERP_TABLES)).collect())
     generated = dataset.generate_erp(spark, sizes, seed)
-    written = Warehouse.at(spark, output).replace_all(
-        {table: partial(generated.get, table) for table in generated}
-    )
+    written = warehouse.replace_all({table: partial(generated.get, table) for table in generated})
     return union_all(
         rows.selectExpr(
             f"'{table}' AS table_name",

@@ -224,3 +224,8 @@ def test_planted_ghost_vendors_and_missing_orders_are_all_found(spark, sample, s
     assert vendors.count() == trial.select("vendor_id").distinct().count()
     known = vendors.join(sample.vendors, "vendor_id")
     assert_binomial(vendors.where("planted_vendor").count(), known.count(), 0.05)
+
+
+def test_the_stand_in_never_replaces_its_own_source(spark, warehouse):
+    with pytest.raises(ValueError, match="real tables"):
+        rehearsal.erp_test_data_build(spark, warehouse.root, warehouse)
