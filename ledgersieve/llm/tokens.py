@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from ledgersieve.llm.documents import decoded
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
-# How byte-level vocabularies cut a text before merging bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level vocabularies cut a text before merging bytes. The alternatives without look-ahead
+# are grouped, so that they are matched in one step.
+SPLIT_PATTERN = (
+    r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
+)
 
 # The encoder chokes on huge unbroken runs, so it gets segments. They end where a token ends anyway,
 # unless 8,192 characters offer no such place.
@@ -53,9 +56,10 @@ class Vocabulary(NamedTuple):
         return np.dtype("<u2" if self.end_of_text < 2**16 else "<u4")
 
     def encoding(self) -> tiktoken.Encoding:
-        """The encoder and decoder."""
+        """The encoder and decoder. Without any special token, it would look for one everywhere."""
+        special = {"<|endoftext|>": self.end_of_text}
         return tiktoken.Encoding(
-            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
+            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens=special
         )
 
 
@@ -63,8 +67,9 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary, max_length: int) -> DataFr
     """Each whole text and an end mark, cut into sequences of at most ``max_length`` tokens.
 
     A sequence has ``doc_id``, its ``start`` among the document's tokens, its ``length`` and its
-    ``token_ids``. A null or empty text is the end mark alone. Repeated rows are all kept, and
-    ``copy`` numbers those that are read together, so that they can be dealt apart.
+    ``token_ids``. A null or empty text is the end mark alone, and no text can spell that mark.
+    Repeated rows are all kept, and ``copy`` numbers those that are read together, to deal them
+    apart.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
     cut = partial(_sequences, vocabulary=vocabulary, max_length=max_length)
