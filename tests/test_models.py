@@ -198,3 +198,20 @@ def test_a_constant_series_has_no_r_squared(spark):
     steady = awards(spark, *(award(0.1, month, awarding_sub_agency="North") for month in months))
     (fit,) = year_end_effect(steady).collect()
     assert fit[2:5] == pytest.approx((0.1, 0, 0)) and fit.r_squared is None
+
+
+def test_no_task_gets_all_invoices_of_one_order_vendor_or_category(spark, as_if_large):
+    vendors = silver(spark, "dim_vendor", [{"category": "Logistics"}] * 2000)
+    placed = [{"vendor_id": n if n % 3 else 1, "po_amount": 5} for n in range(1, 2001)]
+    billed = [
+        {
+            "po_id": n % 2000 + 1 if n % 3 else 1,
+            "invoice_date": datetime(2025, 11 if n % 2 else 1, 1),
+            "invoice_amount": 5 if n % 10 else 9,
+        }
+        for n in range(6000)
+    ]
+    orders = silver(spark, "fact_purchase_order", placed)
+    risks = overbilling.overbilling_risk(orders, silver(spark, "fact_invoice", billed), vendors)
+    sizes = values(risks.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 3000 and max(sizes) <= 2 * 3000 / 8

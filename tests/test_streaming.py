@@ -158,7 +158,7 @@ def only_footers_readable(paths):
     for path, content in contents.items():
         data_end = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
         path.write_bytes(content[:4] + bytes(data_end - 4) + content[data_end:])
-        path.with_name(f".{path.name}.crc").write_bytes(b"")
+        path.with_name(f".{path.name}.crc").unlink()
     yield
     for path, content in contents.items():
         path.write_bytes(content)
