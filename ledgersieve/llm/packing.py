@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgersieve.functions.draws import Draws
 from ledgersieve.llm.tokens import Vocabulary, tokenize
-from ledgersieve.session import stored
+from ledgersieve.session import shuffle_partitions, stored
 
 _BUCKET = "struct<padded_length: int, capacity: int, first_shard: bigint, shards: bigint>"
 
@@ -45,14 +45,16 @@ def pack_documents(
     bucket = _bucket(histogram, optimal_bounds(histogram, buckets), batch_tokens, shard_batches)
     identity = ["doc_id", "copy", "start", "token_ids"]
     draws = Draws(F.struct(*identity), seed)
-    shard = F.col("first_shard") + F.pmod(draws.bits("shard"), "shards")
+    shard = (F.col("first_shard") + F.pmod(draws.bits("shard"), "shards")).cast("int")
     turn = F.row_number().over(Window.partitionBy("shard").orderBy("draw", *identity)) - 1
     return (
         sequences.select("*", F.inline(F.array(bucket)))
         .withColumns({"shard": shard, "draw": draws.bits("turn")})
+        # Shards are about equally large, so dealing them in turn is more even than hashing them.
+        .repartitionById(shuffle_partitions(docs.sparkSession), "shard")
         .withColumn("turn", turn)
         .select(
-            F.expr("shiftleft(shard, 32) + turn div capacity").alias("batch_id"),
+            F.expr("shiftleft(bigint(shard), 32) + turn div capacity").alias("batch_id"),
             (F.col("turn") % F.col("capacity")).alias("slot"),
             "padded_length",
             *sequences.columns,
