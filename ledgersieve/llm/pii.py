@@ -24,10 +24,40 @@ _CUE_BONUS, _DOUBT_PENALTY = 0.3, 0.2
 # Words that announce a number which identifies a thing rather than a person.
 _DOUBTS = frozenset("build invoice isbn order release serial sku tracking version".split())
 _LETTERS = re.compile(r"[^\W\d_]+")
+# The countries whose international bank account numbers have each length (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN_FORMS = "|".join(
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+_UNLISTED_IBAN_FORM = r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9][A-Z0-9]{0,2})?"
 
 
 class Recognizer(NamedTuple):
-    """One kind of personal data. Texts without any of the ``signs`` are not searched for it."""
+    """One kind of personal data. Texts without any of the ``signs`` are not searched for it.
+
+    Numbers that stand side by side run into one match, which fails its validator. A recognizer
+    ``within`` another searches just those failed matches, for a part in a usual layout.
+    """
 
     kind: str
     signs: str
@@ -35,6 +65,7 @@ class Recognizer(NamedTuple):
     confirm: Callable[[str], bool]
     score: float
     cues: str
+    within: "Recognizer | None" = None
 
 
 class Span(NamedTuple):
@@ -84,6 +115,22 @@ def _is_social_security_number(match: str) -> bool:
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
 
 
+_CARD = Recognizer(
+    "card",
+    string.digits,
+    re.compile(r"[0-9](?:[ -]?[0-9])+"),
+    partial(_is_card, lengths=range(16, 20)),
+    0.8,
+    "card carte credit debit karte mastercard payment tarjeta visa",
+)
+_PHONE = Recognizer(
+    "phone",
+    "+",
+    re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
+    lambda match: 8 <= len(_digits(match)) <= 15,
+    0.75,
+    "call cell fax mobile phone tel telefon teléfono téléphone telephone",
+)
 # No pattern rescans a long run of characters, so all take time in proportion to the text.
 RECOGNIZERS = (
     Recognizer(
@@ -102,26 +149,12 @@ RECOGNIZERS = (
         0.75,
         "address client host ip login server",
     ),
-    Recognizer(
-        "card",
-        string.digits,
-        re.compile(r"[0-9](?:[ -]?[0-9])+"),
-        partial(_is_card, lengths=range(16, 20)),
-        0.8,
-        "card carte credit debit karte mastercard payment tarjeta visa",
-    ),
-    Recognizer(
-        "phone",
-        "+",
-        re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
-        lambda match: 8 <= len(_digits(match)) <= 15,
-        0.75,
-        "call cell fax mobile phone tel telefon teléfono téléphone telephone",
-    ),
+    _CARD,
+    _PHONE,
     Recognizer(
         "iban",
         string.digits,
-        re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9][A-Z0-9]{0,2})?\b"),
+        re.compile(rf"\b(?=[A-Z][A-Z][0-9])(?:{_IBAN_FORMS}|{_UNLISTED_IBAN_FORM})\b"),
         lambda match: len(match.replace(" ", "")) >= 15 and passes_mod_97(match),
         0.8,
         "account bank compte cuenta iban konto transfer",
@@ -137,7 +170,7 @@ RECOGNIZERS = (
     Recognizer(
         "short_card",
         string.digits,
-        re.compile(r"[0-9](?:[ -]?[0-9])+"),
+        _CARD.pattern,
         partial(_is_card, lengths=range(13, 16)),
         0.35,
         "amex card carte credit debit diners karte tarjeta visa",
@@ -148,7 +181,7 @@ RECOGNIZERS = (
         re.compile(r"(?a)(?<![\w+(-])(?<!\d )(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}\b"),
         lambda match: len(set(_digits(match))) > 1,
         0.35,
-        "call cell fax mobile phone tel telefon teléfono téléphone telephone",
+        _PHONE.cues,
     ),
     Recognizer(
         "ssn",
@@ -158,6 +191,20 @@ RECOGNIZERS = (
         0.35,
         "security social ssn taxpayer",
     ),
+    _CARD._replace(
+        kind="embedded_card",
+        # Four groups of four digits, which begin as those of the large card networks do.
+        pattern=re.compile(r"(?<!\d)(?:2[2-7]|35|[46]\d|5[1-5])\d\d([ -]?)(?:\d{4}\1){2}\d{4}\b"),
+        score=0.55,
+        within=_CARD,
+    ),
+    _PHONE._replace(
+        kind="embedded_phone",
+        # Ten digits follow the country code 1, and any other as many whole groups as may fit.
+        pattern=re.compile(r"\+(?:1(?:[ ().-]{0,2}\d){10}|[2-9](?:[ ().-]{0,2}\d){7,14})(?!\d)"),
+        score=0.55,
+        within=_PHONE,
+    ),
 )
 
 
@@ -166,10 +213,11 @@ def find_pii(
 ) -> DataFrame:
     """Add ``pii``: the spans in each whole text, in the order of ``recognizers`` and then by start.
 
-    Matches of one kind are the leftmost that do not overlap, and one that fails its validator is
-    not tried again in part. Different kinds may overlap. At the default ``min_score``, no context
-    removes a confirmed email, ip, card or phone. A null or empty text has no spans, and every row
-    is judged on its own, repeated or not. A column named ``pii`` is replaced. No rows give none.
+    Matches of one kind are the leftmost that do not overlap. One that fails its validator is
+    dropped, though a card or phone number within it is found as an ``embedded_`` kind. Different
+    kinds may overlap. At the default ``min_score``, no context removes a confirmed email, ip, card
+    or phone. A null or empty text has no spans, and every row is judged on its own, repeated or
+    not. A column named ``pii`` is replaced. No rows give none.
     """
 
     def find(text: bytes) -> tuple[list[Span]]:
@@ -213,11 +261,24 @@ def scan(
     for recognizer in recognizers:
         if not any(map(text.__contains__, recognizer.signs)):
             continue
-        for match in recognizer.pattern.finditer(text):
-            if recognizer.confirm(match[0]):
-                score = _score(recognizer, text, *match.span())
-                if score >= min_score:
-                    yield Span(recognizer.kind, *match.span(), score)
+        for match in _confirmed(recognizer, text):
+            score = _score(recognizer, text, *match.span())
+            if score >= min_score:
+                yield Span(recognizer.kind, *match.span(), score)
+
+
+def _confirmed(recognizer: Recognizer, text: str) -> Iterator[re.Match]:
+    pattern, confirm, outer = recognizer.pattern, recognizer.confirm, recognizer.within
+    if outer is None:
+        yield from (match for match in pattern.finditer(text) if confirm(match[0]))
+        return
+    for failed in (match for match in outer.pattern.finditer(text) if not outer.confirm(match[0])):
+        position = failed.start()
+        while match := pattern.search(text, position, failed.end()):
+            position = match.start() + 1
+            if confirm(match[0]):
+                position = match.end()
+                yield match
 
 
 def _score(recognizer: Recognizer, text: str, start: int, end: int) -> float:

@@ -55,6 +55,7 @@ def test_the_base_kinds_are_what_the_plain_patterns_find(pieces):
         ("iban", "GB82 WEST 1234 5698 7654 32", "GB83 WEST 1234 5698 7654 32"),
         ("iban", "DE89370400440532013000", "DE89370400440532013001"),
         ("iban", "NO93 8601 1117 947", "NO93 8601 1117 948"),
+        ("iban", "SC18SSCB11010000000000001497USD", "SC18SSCB11010000000000001497EUR"),
         ("ip", "192.0.2.255", "192.0.2.256"),
         ("ipv6", "2001:db8::7", "12:30:45"),
         ("phone", "+1 (202) 555-0143", "+1 555"),
@@ -79,12 +80,35 @@ def test_doubtful_kinds_need_a_cue_nearby(kind, cue, number):
     assert found(f"{cue} order {number}") == []
 
 
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        (f"{CARD} 12/29", [("embedded_card", CARD)]),
+        (f"4000 {CARD}", [("embedded_card", CARD)]),
+        (f"{CARD} {CARD}", [("embedded_card", CARD)] * 2),
+        ("4111111111111111 27.0.2.1", [("ip", "27.0.2.1"), ("embedded_card", "4111111111111111")]),
+        (
+            f"+1 (202) 555-0143 {CARD}",
+            [("embedded_card", CARD), ("embedded_phone", "+1 (202) 555-0143")],
+        ),
+        ("+44 20 7946 0958 20240101", [("embedded_phone", "+44 20 7946 0958")]),
+        ("BE68 5390 0754 7034 BANK", [("iban", "BE68 5390 0754 7034")]),
+        ("4111 1111 1111 1112 12/29", []),
+        ("94111111111111111000", []),
+        (f"tracking {CARD} 0000", []),
+        pytest.param(" ".join(map(str, range(1900, 2100))), [], id="years"),
+    ],
+)
+def test_a_number_is_told_from_those_beside_it(text, expected):
+    assert found(text) == expected
+
+
 def test_context_moves_a_base_score_but_never_below_the_threshold():
     scores = [next(pii.scan(f"{word} 10.0.0.1")).score for word in ("version", "at", "server")]
     assert pii.MIN_SCORE <= scores[0] < scores[1] < scores[2] <= 1
 
 
-@pytest.mark.parametrize("run", ["a", "7", "7.", "7 ", "a@", "+1(", "a:", "AB12"])
+@pytest.mark.parametrize("run", ["a", "7", "7.", "7 ", "a@", "+1(", "a:", "AB12", "4000 "])
 def test_long_runs_are_not_scanned_again_and_again(run):
     began = time.process_time()
     assert ("email", "kim@example.org") in found(f"{run * 100_000}; -+: 1 kim@example.org")
