@@ -3,6 +3,9 @@
 Sizes are summed per source, and each source gets a repetition rate: its target over its size. A
 document is then emitted ``floor(rate)`` times, and once more with the chance of the fraction. Texts
 are shuffled only if there are too many sources to broadcast their rates.
+
+The draws for a few long documents can throw a small source far off its target. So each source tries
+several seeds on the sizes alone, and keeps the one that comes closest.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,7 +17,7 @@ from ledgersieve.functions.draws import Draws
 from ledgersieve.llm.documents import document_key, word_count
 from ledgersieve.scaling.ordering import number_rows
 from ledgersieve.scaling.skew import lookup_stored
-from ledgersieve.session import checkpoint
+from ledgersieve.session import checkpoint, stored
 
 # Adds a ``weight`` to a table of ``source`` and ``source_size``.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -47,20 +50,25 @@ def plan_mix(
     share: float = 1.0,
     max_rate: float = 3.0,
     size: Column | None = None,
+    seeds: Sequence[int] = range(32),
 ) -> DataFrame:
-    """One row per ``source``, with ``source_size``, ``weight``, ``target`` and ``rate``.
+    """One row per ``source``, with ``source_size``, ``weight``, ``target``, ``rate`` and ``seed``.
 
     The sources divide ``share`` times the corpus's size by weight. A target stops at ``max_rate``
     times its source's size, and the excess is divided among the others in the same way. ``size``
     measures a document, by default in words.
 
+    A source gets that of the ``seeds`` whose draws come closest to its target, the least in a tie.
+    This shifts the odds of a document that is a large part of its source; a single seed does not.
+
     Null is a source of its own, and a null text has size 0. A source without size or without a
     positive weight gets the rate 0. An empty table gives an empty plan.
     """
-    if share < 0 or max_rate <= 0:
-        raise ValueError("share must not be negative, and max_rate must be positive")
-    total = F.coalesce(F.sum(word_count() if size is None else size), F.lit(0))
-    sources = weighting(checkpoint(docs.groupBy("source").agg(total.alias("source_size"))))
+    if share < 0 or max_rate <= 0 or not seeds:
+        raise ValueError("a mix needs a share of at least 0, a positive max_rate and a seed")
+    measure = F.coalesce(word_count() if size is None else size, F.lit(0))
+    sizes = stored(docs.select("source", document_key().alias("key"), measure.alias("size")))
+    sources = weighting(checkpoint(sizes.groupBy("source").agg(F.sum("size").alias("source_size"))))
     sources = sources.withColumns(
         {
             "weight": F.greatest(F.col("weight").cast("double"), F.lit(0.0)),
@@ -70,35 +78,53 @@ def plan_mix(
     wanted = F.col("weight") * _size_per_weight(sources, share)
     rate = F.least(F.coalesce(F.try_divide(wanted, "source_size"), F.lit(0.0)), F.lit(max_rate))
     target = F.least(wanted, "ceiling")
-    return checkpoint(sources.withColumns({"target": target, "rate": rate}).drop("ceiling"))
+    rates = checkpoint(sources.withColumns({"target": target, "rate": rate}).drop("ceiling"))
+    return checkpoint(_with_closest_seed(rates, sizes, seeds))
 
 
-def count_copies(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
+def count_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Every row of ``docs``, with its source's ``source_size`` and ``target``, and its ``copies``.
 
-    The draw is a hash of ``seed`` and the id, or of the text where the id is null. So reruns agree,
-    and so do repeated rows. A source that the plan lacks gets no copies. Columns with the added
-    names are replaced.
+    The draw is a hash of the source's seed and the id, or the text where the id is null. So reruns
+    agree, and so do repeated rows. A source that the plan lacks gets no copies. Columns with the
+    added names are replaced.
     """
-    keyed = docs.select(
-        F.struct("*").alias("row"), F.struct("source").alias("group"), document_key().alias("key")
-    )
-    rates = plan.select(F.struct("source").alias("group"), "source_size", "target", "rate")
-    rate = F.coalesce("rate", F.lit(0.0))
-    one_more = Draws("key", seed).unit("mix") < rate - F.floor(rate)
+    keyed = docs.select(F.struct("*").alias("row"), "source", document_key().alias("key"))
     added = ("source_size", "target", "copies")
-    return lookup_stored(keyed, rates, ["group"], ["key"]).select(
+    return _with_plan(keyed, plan).select(
         *(F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added),
         "source_size",
         "target",
-        (F.floor(rate) + one_more.cast("int")).cast("int").alias("copies"),
+        F.coalesce(_copies(F.col("seed")), F.lit(0)).alias("copies"),
     )
 
 
-def mix_sources(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mixed corpus: each row of ``docs``, unchanged, as often as ``count_copies`` says."""
     whole = docs.select("doc_id", "text", "source", F.struct("*").alias("whole"))
-    return count_copies(whole, plan, seed).select(F.inline(F.array_repeat("whole", "copies")))
+    return count_copies(whole, plan).select(F.inline(F.array_repeat("whole", "copies")))
+
+
+def _copies(seed: Column) -> Column:
+    rate, draws = F.col("rate"), Draws(F.struct(seed.cast("bigint"), "key"), seed=0)
+    return (F.floor(rate) + (draws.unit("mix") < rate - F.floor(rate)).cast("int")).cast("int")
+
+
+def _with_plan(keyed: DataFrame, plan: DataFrame) -> DataFrame:
+    """Give each row the plan of its source. Joining on a struct makes the null source match."""
+    rows, sources = (side.withColumn("group", F.struct("source")) for side in (keyed, plan))
+    return lookup_stored(rows, sources.drop("source"), ["group"], ["key"])
+
+
+def _with_closest_seed(rates: DataFrame, sizes: DataFrame, seeds: Sequence[int]) -> DataFrame:
+    """Try all seeds in one aggregate, so that each task passes on one row per source."""
+
+    def trial(seed: Column) -> Column:
+        miss = F.abs(F.sum(F.col("size") * _copies(seed)) - F.col("target"))
+        return F.struct(miss.alias("miss"), seed.cast("bigint").alias("seed"))
+
+    closest = F.array_min(F.array(*(trial(F.lit(seed)) for seed in seeds)))
+    return _with_plan(sizes, rates).groupBy(*rates.columns).agg(closest["seed"].alias("seed"))
 
 
 def _size_per_weight(sources: DataFrame, share: float) -> float:

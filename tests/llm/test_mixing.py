@@ -3,8 +3,10 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgersieve.llm import mixing, queries
+from ledgersieve.llm.documents import word_count
 from ledgersieve.scaling import sizing
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
 from tests.support import assert_binomial, executed_plan, values
@@ -32,7 +34,8 @@ def test_weights_cycle_by_code_point_with_null_last(spark):
 
 def test_a_document_gets_the_whole_rate_and_one_more_copy_by_chance(spark):
     docs = sources(spark, rare=2000, common=4000, unwanted=10)
-    plan = mixing.plan_mix(docs, mixing.listed_weights({"rare": 3, "common": 1}))
+    weighting = mixing.listed_weights({"rare": 3, "common": 1})
+    plan = mixing.plan_mix(docs, weighting)
     drawn = Counter(values(mixing.count_copies(docs, plan), "source", "copies"))
     assert set(drawn) == {("rare", 2), ("rare", 3), ("common", 0), ("common", 1), ("unwanted", 0)}
     assert_binomial(drawn["rare", 3], 2000, 6010 * 0.75 / 2000 - 2)
@@ -41,10 +44,24 @@ def test_a_document_gets_the_whole_rate_and_one_more_copy_by_chance(spark):
     mixed = mixing.mix_sources(docs, plan)
     assert mixed.count() == sum(copies * count for (_, copies), count in drawn.items())
     assert values(mixed) == values(mixing.mix_sources(docs.repartition(3), plan))
-    assert values(mixed) != values(mixing.mix_sources(docs, plan, seed=1))
+    reseeded = mixing.plan_mix(docs, weighting, seeds=[100])
+    assert values(mixed) != values(mixing.mix_sources(docs, reseeded))
     assert "hashpartitioning" not in executed_plan(mixed)
 
 
+def test_each_source_keeps_the_seed_that_comes_closest_to_its_target(spark):
+    rows = [(n, "word " * (1 + n**3 % 97), "aa", ("a", "b", None)[n % 3]) for n in range(60)]
+    docs, weighting = documents(spark, rows), mixing.cycling_weights((1, 3, 4))
+
+    def misses(seeds):
+        counted = mixing.count_copies(docs, mixing.plan_mix(docs, weighting, seeds=seeds))
+        miss = F.abs(F.sum(word_count() * F.col("copies")) - F.first("target"))
+        return dict(counted.groupBy("source").agg(miss).collect())
+
+    alone = [misses([seed]) for seed in range(3)]
+    assert misses(range(3)) == {source: min(each[source] for each in alone) for source in alone[0]}
+
+
 def test_too_many_sources_to_broadcast_give_the_same_mix(spark, as_if_large, monkeypatch):
     docs = sources(spark, hot=300, **{f"site{number}": 6 for number in range(100)})
     plan = mixing.plan_mix(docs, mixing.cycling_weights((1, 2, 3)))
@@ -76,3 +93,4 @@ def test_the_report_accounts_for_every_word(spark, sample_source):
     for _, own in report.groupby("source"):
         deviation = (own["size"] ** 2).sum() ** 0.5 / 2
         assert abs(own.taken.sum() - own.target.iloc[0]) <= 4 * deviation
+        assert own.taken.sum() == pytest.approx(own.target.iloc[0], rel=0.05)
