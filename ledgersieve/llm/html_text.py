@@ -9,11 +9,13 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import zip_longest
 from typing import NamedTuple
+from unicodedata import combining, east_asian_width
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.llm.documents import decoded, map_texts, with_fields
+from ledgersieve.llm.html_styles import Ancestry, Cascade
 from ledgersieve.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, Element, parse_html
 
 _INVISIBLE = frozenset(
@@ -31,8 +33,6 @@ _COLUMN_GAP = "  "
 _MAX_TABLE_DEPTH = 8
 
 _SPACES = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space|text-align)\s*:\s*([a-z-]+)")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
@@ -40,10 +40,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Add the ``title`` and the visible ``text`` of each row's ``html``.
 
     Scripts, comments and closed dialogs and details are left out, and so is whatever is hidden by
-    an attribute, an inline style, or a style sheet rule for one tag, class or id. Broken, cut-off
-    and deeply nested pages are rendered as far as they go. A null or empty page gives empty
-    strings, and every row is rendered on its own, repeated or not. Columns with the added names
-    are replaced, and no rows give no rows.
+    an attribute or by the ``Cascade`` of the page's own styles. Broken, cut-off and deeply nested
+    pages are rendered as far as they go. A null or empty page gives empty strings, and every row is
+    rendered on its own, repeated or not. Columns with the added names are replaced, and no rows
+    give no rows.
     """
 
     def render(html: bytes) -> tuple[str, str]:
@@ -56,15 +56,15 @@ def render_html(html: str) -> tuple[str, str]:
     """The title and the visible text of one page."""
     cleaned = html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n")
     page = parse_html(cleaned.replace("\0", ""))
-    canvas, rules = _Canvas(), _style_rules(page.styles)
+    canvas, cascade = _Canvas(), Cascade(page.styles)
     # Each element's layout yields that of its children, so no depth of nesting exhausts the stack.
-    pending = [_lay_out(page.root, _Flow(canvas), rules)]
+    pending = [_lay_out(page.root, _Flow(canvas), cascade)]
     while pending:
         child = next(pending[-1], None)
         if child is None:
             pending.pop()
         else:
-            pending.append(_lay_out(*child, rules))
+            pending.append(_lay_out(*child, cascade))
     return " ".join(page.title.split()), "\n".join(canvas.finish())
 
 
@@ -130,14 +130,17 @@ class _Flow(NamedTuple):
     numbering: list[int] | None = None
     table: list[list[_Cell]] | None = None
     table_depth: int = 0
+    ancestry: Ancestry = Ancestry()
 
 
-def _lay_out(element: Element, flow: _Flow, rules: dict) -> Iterator[tuple[Element, _Flow]]:
+def _lay_out(element: Element, flow: _Flow, cascade: Cascade) -> Iterator[tuple[Element, _Flow]]:
     """Write an element's own text, and yield each child element when its turn has come."""
     tag, attributes, children = element
-    style = _style(element, rules)
+    style, ancestry = cascade.style(element, flow.ancestry)
     if _is_hidden(element, style):
         return
+    if ancestry is not flow.ancestry:
+        flow = flow._replace(ancestry=ancestry)
     canvas, inner = flow.canvas, _inner_flow(element, style, flow)
     has_own_line = tag in _LINES or (tag in CELLS and flow.table is None)
     display = style.get("display", "block" if has_own_line else "inline")
@@ -153,6 +156,8 @@ def _lay_out(element: Element, flow: _Flow, rules: dict) -> Iterator[tuple[Eleme
         indent = len(canvas.marker)
     elif tag == "details" and "open" not in attributes:
         children = [each for each in children if getattr(each, "tag", "") == "summary"][:1]
+    elif tag == "input" and attributes.get("type", "").lower() in ("button", "reset", "submit"):
+        children = [f" {attributes.get('value', '')} "]
     canvas.indent += indent
     for child in children:
         if not isinstance(child, str):
@@ -225,7 +230,8 @@ def _table_lines(table: Sequence[Sequence[_Cell]]) -> Iterator[str]:
                 column += 1
             lines, after = cell.canvas.finish(), column + cell.columns
             taken_until.update(dict.fromkeys(range(column, after), number + cell.rows))
-            width = min(max(map(len, lines)), _MAX_COLUMN_WIDTH) + len(_COLUMN_GAP) if lines else 0
+            widest = min(max(map(_width, lines), default=0), _MAX_COLUMN_WIDTH)
+            width = widest + len(_COLUMN_GAP) if lines else 0
             spans_from[column].append((after, width))
             if lines:
                 grid[-1].append((column, after, cell.align, lines))
@@ -236,38 +242,20 @@ def _table_lines(table: Sequence[Sequence[_Cell]]) -> Iterator[str]:
             starts[after] = max(starts[after], min(starts[column] + width, _MAX_COLUMN_START))
     for row in grid:
         for pieces in zip_longest(*(lines for *_, lines in row)):
-            line = ""
+            parts, filled = [], 0
             for (column, after, align, _), piece in zip(row, pieces):
                 if piece:
-                    spare = max(0, starts[after] - starts[column] - len(piece + _COLUMN_GAP))
+                    width = _width(piece) + len(_COLUMN_GAP)
+                    spare = max(0, starts[after] - starts[column] - width)
                     shift = {"right": spare, "center": spare // 2}.get(align, 0)
-                    line += " " * (starts[column] + shift - len(line)) + piece + _COLUMN_GAP
-            yield line
-
-
-def _style_rules(sheets: Sequence[str]) -> dict[str, dict[str, str]]:
-    """The declarations that matter to text, by selector. Conditional rules are passed over."""
-    rules = defaultdict(dict)
-    for sheet in sheets:
-        pieces = re.split(r"([{}])", _CSS_COMMENT.sub("", sheet))
-        heads = []
-        for text, brace in zip(pieces[::2], pieces[1::2]):
-            if brace == "{":
-                heads.append(text.rpartition(";")[2])
-            elif heads:
-                selectors, declared = heads.pop().split(","), _DECLARATION.findall(text.lower())
-                for selector in selectors if declared and not heads else ():
-                    rules[selector.strip()].update(declared)
-    return rules
-
-
-def _style(element: Element, rules: dict[str, dict[str, str]]) -> dict[str, str]:
-    tag, attributes, _ = element
-    style = {}
-    if rules:
-        names = [f".{name}" for name in attributes.get("class", "").split()]
-        for name in ("", *names, f"#{attributes.get('id', '')}"):
-            style |= rules.get(name, {}) | rules.get(tag + name, {})
-    if "style" in attributes:
-        style.update(_DECLARATION.findall(attributes["style"].lower()))
-    return style
+                    padding = max(0, starts[column] + shift - filled)
+                    parts += [" " * padding, piece, _COLUMN_GAP]
+                    filled += padding + width
+            yield "".join(parts)
+
+
+def _width(text: str) -> int:
+    """The columns that a text takes in a fixed-width font: two if wide, none if combining."""
+    if text.isascii():
+        return len(text)
+    return sum(1 + (east_asian_width(sign) in "WF") for sign in text if not combining(sign))

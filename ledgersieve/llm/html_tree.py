@@ -26,11 +26,15 @@ _SECTIONS = frozenset("caption colgroup tbody tfoot thead".split())
 _TABLE_PARTS = CELLS | _SECTIONS | {"tr"}
 # An element outside one of these cannot be closed from within.
 _SCOPE = CELLS | {"caption", "object", "table", "template"}
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+# As in browsers, formatting cannot be ended from deeper within than this.
+_MAX_MISNESTING = 8
 
 # The open elements that a start tag ends, and the elements that shield those from it.
 _ENDS = {
     "a": ({"a"}, _SCOPE | BLOCKS),
     "li": ({"li"}, _SCOPE | LISTS),
+    "table": ({"table"}, _SCOPE - {"table"}),
     "tr": (CELLS | {"caption", "colgroup", "tr"}, {"table"}),
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _SCOPE | {"dl"})),
     **dict.fromkeys(("optgroup", "option"), ({"option"}, _SCOPE | {"select"})),
@@ -126,7 +130,8 @@ class _TreeBuilder:
         if tag in CELLS and self._innermost({"tr"}) < self._innermost({"table"}):
             self.start("tr", "")
         pairs = reversed(_ATTRIBUTE.findall(attributes))
-        element = Element(tag, {name.lower(): "".join(value) for name, *value in pairs}, [])
+        values = {name.lower(): _unescaped("".join(value)) for name, *value in pairs}
+        element = Element(tag, values, [])
         self.open[-1].children.append(element)
         if tag not in _VOID:
             self.depths[tag].append(len(self.open))
@@ -141,6 +146,19 @@ class _TreeBuilder:
         depth = self._innermost(HEADINGS if tag in HEADINGS else {tag})
         if depth and (depth == len(self.open) - 1 or depth >= self._innermost(_shields(tag))):
             self._close_from(depth)
+        elif tag in _FORMATTING and depth > self._innermost(_SCOPE):
+            self._end_formatting(depth)
+
+    def _end_formatting(self, depth: int) -> None:
+        """End an element around open blocks: copies of it take over all that they hold so far."""
+        if len(self.open) - depth > _MAX_MISNESTING:
+            return
+        formatting = self.open[depth]
+        for element in self.open[depth:]:
+            finished = slice(None if element is self.open[-1] else -1)
+            element.children[finished] = [formatting._replace(children=element.children[finished])]
+        self.open[depth] = self.open[depth - 1].children[-1] = Element("", {}, formatting.children)
+        self.depths[""].append(self.depths[formatting.tag].pop())
 
     def _innermost(self, tags: Iterable[str]) -> int:
         return max((depths[-1] for tag in tags if (depths := self.depths.get(tag))), default=0)

@@ -28,6 +28,7 @@ LAYOUT = {
     "<h1>one<h2>two</h1>three": "one\n\ntwo\n\nthree",
     "<b>a<p>b</b>c</p>d": "a\n\nbc\n\nd",
     '<a title="a > b" href=x>link</a><a href="cut off': "link",
+    "<input type=SUBMIT value='Save &amp; go'><input type=hidden value=no>on": "Save & go on",
 }
 TABLES = {
     "<table><tr><th>Item<th>Qty<tr><td>Pineapple<td align=right>7</table>": (
@@ -42,6 +43,8 @@ TABLES = {
     ),
     "<table><caption>Cap<tbody><tr><td>a</td>stray</tr></table>after": "Cap\nstray\na\n\nafter",
     "<div><table><td>a</div><td hidden>b<td>c</table>": "a  c",
+    "<table><tr><td>a</td><table><td>b</table>c": "a\n\nb\n\nc",
+    "<table><td>東京<td>1<tr><td>Oslo<td>2<tr><td>e\u0301<td>3": "東京  1\nOslo  2\ne\u0301     3",
 }
 VISIBILITY = {
     '<head><title>T</title><script>w("</p><p>no")</script><meta a=b>yes<!-- <p>no -->': "yes",
@@ -52,8 +55,21 @@ VISIBILITY = {
     "<details><summary>yes</summary>no</details><details open>too</details><dialog>no": "yes\ntoo",
     "<template><p>no</template><noscript>no</noscript><svg><title/><defs/></svg>yes": "yes",
     "<p aria-hidden=true data-hidden>yes<script>never closed": "yes",
+    "<b hidden>no<p>no</b>yes</p>too": "yes\n\ntoo",
+    "<a hidden><div>no<p>no</a>yes</div></a>too": "yes\n\ntoo",
 }
-PAGES = LAYOUT | TABLES | VISIBILITY
+CASCADE = {
+    "<style>.b{display:none} .a{display:block}</style><p class='a b'>yes": "yes",
+    "<style>#a{display:none} P.b{display:block}</style><p id=a class=b>no<p class=b>yes": "yes",
+    "<style>.a.b{display:none}</style><p class='b a'>no<p class=a>yes": "yes",
+    "<style>nav .a{display:none}</style><nav><p><i class=a>no</nav><i class=a>yes": "yes",
+    "<style>div > i{display:none}</style><div><i>no</i><b><i>yes": "yes",
+    "<style>i i{display:none}</style><i>yes<i>no": "yes",
+    "<style>[lang='x'], [data-a]{display:none}</style><p lang=x>no<p data-a>no<p lang=y>yes": "yes",
+    "<style>i{display:none !important}</style><i style=display:inline>no</i>yes": "yes",
+    "<style>p:empty, p::after, i + p, p[a^=b]{display:none}</style><p>yes": "yes",
+}
+PAGES = LAYOUT | TABLES | VISIBILITY | CASCADE
 SHOWN_TAGS = "a b blockquote caption dd div h1 li ol p pre table tbody td tr ul".split()
 
 
@@ -79,6 +95,13 @@ def test_hostile_pages_take_time_and_space_in_proportion(piece):
     assert time.process_time() - began < 10
 
 
+@pytest.mark.parametrize("piece", ["<style>div div b{display:none}</style><div>x", "<b><div>x</b>"])
+def test_repeated_rules_and_misnested_tags_take_time_in_proportion(piece):
+    began = time.process_time()
+    assert render_html(piece * 10_000)[1].count("x") == 10_000
+    assert time.process_time() - began < 10
+
+
 def test_odd_rows(spark):
     long_page = f"<title> A &amp;\nB </title>{'<p>word' * 50_000}&#{'9' * 5000};"
     rows = [(None, None), (1, ""), (2, "plain"), (2, "plain"), (3, long_page)]
