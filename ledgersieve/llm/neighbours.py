@@ -4,6 +4,10 @@ Each vector is centred and rotated, and stored as the signs of its entries with
 makes the inner product with the signs an unbiased estimate, the other bounds its error (RaBitQ, Gao
 and Long, SIGMOD 2024). A search estimates every candidate, and computes exact scores only for those
 whose bound reaches the best found. Index and queries meet in tiles of bounded size.
+
+The index is searched in growing waves of shards, and each query takes its worst neighbour so far
+into the next wave as a bar to beat. So the rows that are shuffled for a query's ranking grow with
+the logarithm of the index, instead of with its number of shards.
 """
 
 import math
@@ -13,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ledgersieve.session import checkpoint, shuffle_partitions
@@ -22,6 +26,8 @@ from ledgersieve.session import checkpoint, shuffle_partitions
 MAX_DIMENSIONS = 4096
 
 _FEWEST_SHARDS = 16
+_WAVE_GROWTH = 8
+_NO_BAR = {"bar_score": -math.inf, "bar_id": 0}
 _QUERIES_AT_ONCE = 128
 _NEIGHBOURS = "query_id bigint, vec_id bigint, score double"
 
@@ -83,23 +89,35 @@ def search(
     queries = checkpoint(_usable(queries).where(F.size("embedding") == len(quantizer.center)))
     shards = max(_FEWEST_SHARDS, math.ceil(index.size / tile_rows))
     blocks = max(1, math.ceil(queries.count() / tile_rows))
-    # A tile is far more work than its bytes suggest, so Spark must not merge small partitions.
-    tasks = shuffle_partitions(queries.sparkSession)
-    indexed, asked = (
-        side.withColumns(places).repartition(tasks, "shard", "block").groupBy("shard", "block")
-        for side, places in (
-            (index.rows, {"shard": _one_of(shards), "block": _each_of(blocks)}),
-            (queries, {"shard": _each_of(shards), "block": _one_of(blocks)}),
-        )
-    )
+    rows = index.rows.withColumns({"shard": _one_of(shards), "block": _each_of(range(blocks))})
     search_tile = partial(_search_tile, quantizer=quantizer, k=k, confidence=confidence)
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        indexed.cogroup(asked)
-        .applyInArrow(lambda rows, own: search_tile(rows, own), _NEIGHBOURS)
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+
+    def search_wave(wave: range, asked: DataFrame) -> DataFrame:
+        indexed = rows.where(F.col("shard").between(wave[0], wave[-1]))
+        asked = asked.withColumns({"shard": _each_of(wave), "block": _one_of(blocks)})
+        tiles = _by_tile(indexed).cogroup(_by_tile(asked))
+        return tiles.applyInArrow(lambda shard, block: search_tile(shard, block), _NEIGHBOURS)
+
+    wave = range(_FEWEST_SHARDS)
+    unbarred = queries.withColumns({name: F.lit(value) for name, value in _NO_BAR.items()})
+    nearest = _nearest(search_wave(wave, unbarred), k)
+    while wave := range(wave.stop, min(wave.stop * _WAVE_GROWTH, shards)):
+        nearest = checkpoint(nearest)
+        bars = nearest.where(F.col("rank") == k).select("query_id", "score", "vec_id")
+        barred = queries.join(bars.toDF("vec_id", *_NO_BAR), "vec_id", "left").fillna(_NO_BAR)
+        nearest = _nearest(nearest.drop("rank").union(search_wave(wave, barred)), k)
+    return nearest
+
+
+def _by_tile(rows: DataFrame) -> GroupedData:
+    """A tile is far more work than its bytes suggest, so Spark must not merge small partitions."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    return rows.repartition(tasks, "shard", "block").groupBy("shard", "block")
+
+
+def _nearest(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -116,8 +134,8 @@ def _one_of(parts: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
 
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _each_of(parts: range) -> Column:
+    return F.explode(F.sequence(F.lit(parts[0]), F.lit(parts[-1])))
 
 
 def _matrix(embeddings: pa.ListArray, quantizer: Quantizer) -> np.ndarray:
@@ -152,18 +170,20 @@ def _search_tile(
     codes = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint8)
     signs = np.unpackbits(codes).reshape(-1, quantizer.rotation.shape[1]) * np.float32(2) - 1
     scale, slack = rows["scale"].to_numpy(), confidence * rows["error"].to_numpy()
+    bar_scores, bar_ids = (queries[name].to_numpy() for name in _NO_BAR)
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     for start in range(0, len(asked), _QUERIES_AT_ONCE):
-        some = slice(start, start + _QUERIES_AT_ONCE)
-        units, lengths = _directions(asked[some])
+        units, lengths = _directions(asked[start : start + _QUERIES_AT_ONCE])
         cosines = units @ quantizer.rotation @ signs.T
-        for query_id, query, length, cosine in zip(query_ids[some], asked[some], lengths, cosines):
-            others = np.flatnonzero(ids != query_id)
-            upper = (query @ quantizer.center + length * (cosine * scale + slack))[others]
-            chosen = others[_worth_reranking(upper, vectors, others, query, k)]
+        for at, (length, cosine) in enumerate(zip(lengths, cosines), start):
+            query, bar = asked[at], bar_scores[at]
+            upper = query @ quantizer.center + length * (cosine * scale + slack)
+            rivals = np.flatnonzero((ids != query_ids[at]) & ~(upper < bar))
+            chosen = rivals[_worth_reranking(upper[rivals], vectors, rivals, query, k)]
             scores = _inner_products(vectors[chosen], query)
-            best = np.lexsort((ids[chosen], -scores))[:k]
-            found.append((np.full(len(best), query_id), ids[chosen[best]], scores[best]))
+            beats_bar = (scores > bar) | ((scores == bar) & (ids[chosen] < bar_ids[at]))
+            best = np.lexsort((ids[chosen], -scores))[: min(k, beats_bar.sum())]
+            found.append((np.full(len(best), query_ids[at]), ids[chosen[best]], scores[best]))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
 

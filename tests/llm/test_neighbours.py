@@ -44,9 +44,11 @@ def test_vectors_of_all_lengths_are_found_across_many_tiles(spark):
     assert_recall(neighbours.search(index, asked, k=5, tile_rows=100), table, 5)
 
 
-def test_ties_among_many_copies_go_to_the_smaller_ids(spark):
+@pytest.mark.parametrize("tile_rows", [16_384, 5], ids=["one wave", "three waves"])
+def test_ties_among_many_copies_go_to_the_smaller_ids(spark, tile_rows):
     table = vectors(spark, ((n, [0.6, 0.8] if n % 3 == 0 else [0.1, -0.3]) for n in range(900)))
-    found = neighbours.search(neighbours.build_index(table), table.where("vec_id = 3"), k=3)
+    index, asked = neighbours.build_index(table), table.where("vec_id = 3")
+    found = neighbours.search(index, asked, k=3, tile_rows=tile_rows)
     assert values(found, "rank", "vec_id") == [(1, 0), (2, 6), (3, 9)]
 
 
