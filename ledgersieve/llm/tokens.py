@@ -83,9 +83,11 @@ def _sequences(
     dtype, end_mark = vocabulary.dtype, np.array([vocabulary.end_of_text], np.uint32)
     numbers = dict.fromkeys(("copy", "start", "length"), pa.int32())
     row_type = pa.struct({"doc_id": pa.int64(), **numbers, "token_ids": pa.binary()})
-    last_text = tokens = None
+    doc_id = last_text = tokens = None
+    copies = Counter()
     for batch in batches:
-        copies = Counter()
+        # Only the last id's count is kept, since its run of copies may go on in this batch.
+        copies = Counter({doc_id: copies[doc_id]})
         for first in range(0, len(batch), _DOCUMENTS_AT_ONCE):
             rows = []
             for doc_id, text in zip(*batch.slice(first, _DOCUMENTS_AT_ONCE).to_pydict().values()):

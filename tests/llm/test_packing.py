@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgersieve.llm import packing, queries
-from ledgersieve.llm.tokens import Vocabulary
+from ledgersieve.llm.tokens import Vocabulary, tokenize
+from tests import support
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.support import values
 
@@ -53,6 +54,12 @@ def test_a_bucket_full_of_one_repeated_row_is_spread_over_the_tasks(spark, as_if
     assert packed.select("batch_id", "slot").distinct().count() == 6000
 
 
+def test_a_run_of_copies_is_numbered_through_although_it_spans_arrow_batches(spark):
+    docs = documents(spark, [(1, "again")] * 5).coalesce(1)
+    with support.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        assert values(tokenize(docs, BYTES, 12), "copy") == [0, 1, 2, 3, 4]
+
+
 def test_odd_rows_lose_no_token(spark):
     packed = packing.pack_documents(with_clashing_columns(documents(spark, odd_rows())), BYTES)
     found, expected = Counter(), Counter()
