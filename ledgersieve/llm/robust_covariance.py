@@ -3,7 +3,8 @@
 A concentration step (Rousseeuw and Van Driessen, Technometrics 1999) keeps the vectors nearest to
 the current estimate, and their mean and covariance are the next. Here it needs no sort: blocks of
 vectors sum their moments in thin shells of distance, Spark adds those up, and each cohort takes
-shells from the inside out. No cohort's vectors meet in one task, and the estimates stay a table.
+shells from the inside out. Equal vectors travel as one with a weight, no cohort's vectors meet in
+one task, and the estimates stay a table.
 """
 
 import math
@@ -46,13 +47,7 @@ def fit_mcd(
     """
     if not 0.5 <= support < 1:
         raise ValueError("support must be at least 0.5 and less than 1")
-    sizes = checkpoint(vectors.groupBy("cohort").count().where(F.col("count") >= min_rows))
-    block = F.pmod(F.xxhash64("vector"), F.ceil(F.col("count") / _BLOCK_VECTORS))
-    blocks = checkpoint(
-        lookup_stored(vectors, sizes, ["cohort"], ["vector"], "inner")
-        .groupBy("cohort", block.alias("block"))
-        .agg(F.flatten(F.sort_array(F.collect_list("vector"))).alias("values"))
-    )
+    blocks = checkpoint(weighted_blocks(vectors, min_rows))
     concentrate = partial(_concentrate, dimensions=dimensions, ridge=ridge)
     unfitted = blocks.withColumn("estimates", F.array(F.lit(None).cast(_ESTIMATE)))
     classical = F.col("estimates")[0]
@@ -68,6 +63,22 @@ def fit_mcd(
     return fits.select("cohort", best.withField("variances", variances).alias("estimate"))
 
 
+def weighted_blocks(vectors: DataFrame, min_rows: int) -> DataFrame:
+    """Deal the distinct vectors of each cohort with at least ``min_rows`` into small blocks.
+
+    The ``values`` of a ``block`` list each of its vectors after the number of rows that have it.
+    """
+    sizes = checkpoint(vectors.groupBy("cohort").count().where(F.col("count") >= min_rows))
+    distinct = vectors.groupBy("cohort", "vector").agg(F.count("*").cast("double").alias("weight"))
+    block = F.pmod(F.xxhash64("vector"), F.ceil(F.col("count") / _BLOCK_VECTORS))
+    members = F.sort_array(F.collect_list(F.array_prepend("vector", F.col("weight"))))
+    return (
+        lookup_stored(distinct, sizes, ["cohort"], ["vector"], "inner")
+        .groupBy("cohort", block.alias("block"))
+        .agg(F.flatten(members).alias("values"))
+    )
+
+
 def squared_distance(vector: Column, estimate: Column, dimensions: int, noise: Column) -> Column:
     """The squared Mahalanobis distance of a vector whose entries have the variance ``noise``."""
     offsets = [vector[index] - estimate["center"][index] for index in range(dimensions)]
@@ -123,9 +134,9 @@ def _shell_moments(batches: Iterable[pa.RecordBatch], dimensions: int) -> Iterat
     rows, columns = np.triu_indices(dimensions + 1)
     for batch in batches:
         for cohort, values, estimates in zip(*batch.columns):
-            vectors = values.values.to_numpy().reshape(-1, dimensions)
+            weights, vectors = np.hsplit(values.values.to_numpy().reshape(-1, 1 + dimensions), [1])
             with_one = np.column_stack([np.ones(len(vectors)), vectors])
-            products = with_one[:, rows] * with_one[:, columns]
+            products = weights * with_one[:, rows] * with_one[:, columns]
             for start, estimate in enumerate(estimates.as_py()):
                 shell = _shells(vectors, estimate)
                 order = np.argsort(shell, kind="stable")

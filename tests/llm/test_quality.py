@@ -61,6 +61,23 @@ def test_estimates_find_the_normal_part_of_each_cohort(spark):
     assert distances[:4000].max() < distances[4000:].min()
 
 
+def test_a_vector_that_a_third_of_the_rows_share_overloads_no_block(spark):
+    table = spark.range(60_000).selectExpr(
+        "0L AS cohort", "array(double(if(id % 3 = 0, 0, id)), 1D) AS vector"
+    )
+    blocks = values(robust_covariance.weighted_blocks(table, min_rows=1), "values")
+    weights = [block[::3] for block in blocks]
+    assert max(map(len, weights)) < 2500
+    assert sum(map(sum, weights)) == 60_000 and max(map(max, weights)) == 20_000
+
+
+def test_equal_vectors_count_as_often_as_they_occur(spark):
+    rows = [(0, [0.0])] * 450 + [(0, [1.0])] * 150 + [(0, [10.0 + n]) for n in range(400)]
+    table = spark.createDataFrame(rows, "cohort bigint, vector array<double>")
+    (fit,) = robust_covariance.fit_mcd(table, dimensions=1, support=0.6).collect()
+    assert fit.estimate.center == pytest.approx([150 / 600])
+
+
 def test_a_document_is_judged_among_its_peers(spark):
     def shouted(seed):
         return prose(seed).upper()
