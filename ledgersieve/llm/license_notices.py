@@ -2,6 +2,8 @@
 
 from typing import NamedTuple
 
+from ledgersieve.llm.license_texts import WHOLE_TEXTS
+
 
 class Template(NamedTuple):
     """One wording of a license: a short notice, a standard header or its whole text."""
@@ -76,8 +78,8 @@ _WORDINGS = {
     },
 }
 
-TEMPLATES = tuple(
-    Template(identifier, text)
-    for identifier, wordings in _WORDINGS.items()
-    for text in (*wordings, f"SPDX-License-Identifier: {identifier}")
+TEMPLATES = (
+    *(Template(name, text) for name, wordings in _WORDINGS.items() for text in wordings),
+    *(Template(name, text) for name, text in WHOLE_TEXTS.items()),
+    *(Template(name, f"SPDX-License-Identifier: {name}") for name in _WORDINGS | WHOLE_TEXTS),
 )

@@ -9,16 +9,20 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from pathlib import PurePosixPath
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from ledgersieve.llm.documents import decoded, map_texts, shingles, with_fields
 from ledgersieve.llm.license_notices import TEMPLATES, Template
 
+# Bounds the index, which every task holds.
+MAX_TEMPLATE_BYTES = 8 * 2**20
+
 _SHINGLE_WORDS = 3
 _ROWS_PER_BAND = 2
 # A passage may be this much longer than its template and still lie wholly in one window.
@@ -44,6 +48,7 @@ def scan_licenses(
     """
     if not (0 < min_containment <= 1 and 0 < miss_rate < 1):
         raise ValueError("min_containment and miss_rate must lie between 0 and 1")
+    _check_size(sum(len(template.text.encode()) for template in templates))
     if not all(_shingles(template.text) for template in templates):
         raise ValueError(f"a template needs at least {_SHINGLE_WORDS} words")
     found = map_texts(
@@ -55,11 +60,27 @@ def scan_licenses(
     return with_fields(docs, found)
 
 
+def read_templates(spark: SparkSession, folder: str) -> list[Template]:
+    """A template for each file ``<license>.txt`` of a folder, such as the SPDX license list.
+
+    More than ``MAX_TEMPLATE_BYTES`` raise a ``ValueError`` before any file is read.
+    """
+    files = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.txt")
+    _check_size(files.select(F.sum("length")).first()[0] or 0)
+    contents = files.select("path", "content").collect()
+    return sorted(Template(PurePosixPath(path).stem, decoded(text)) for path, text in contents)
+
+
 def bands_needed(similarity: float, miss_rate: float) -> int:
     """The fewest bands that sets of this Jaccard similarity all miss at most at ``miss_rate``."""
     return math.ceil(math.log(miss_rate) / math.log1p(-(similarity**_ROWS_PER_BAND)))
 
 
+def _check_size(size: int) -> None:
+    if size > MAX_TEMPLATE_BYTES:
+        raise ValueError(f"the templates take {size} bytes, more than {MAX_TEMPLATE_BYTES}")
+
+
 class _Pattern(NamedTuple):
     license: str
     shingles: frozenset[str]
@@ -79,6 +100,7 @@ class _BandIndex:
     def __init__(self, patterns: Sequence[_Pattern], reach: int, miss_rate: float):
         self.stride = reach // 2
         self.window = reach + self.stride
+        self.known = frozenset().union(*(pattern.shingles for pattern in patterns))
         self.fewest_needed = min(pattern.needed for pattern in patterns)
         least_similarity = min(
             pattern.needed / (self.window + len(pattern.shingles) - pattern.needed)
@@ -92,12 +114,12 @@ class _BandIndex:
             for key in self._band_keys(pattern.shingles):
                 self.patterns[key].append(pattern)
 
-    def matches(self, text_shingles: list[str], known_before: np.ndarray) -> Iterator[_Match]:
+    def matches(self, text_shingles: list[str], known_places: list[int]) -> Iterator[_Match]:
         """The verified matches in all windows. One with too few known shingles is not hashed."""
+        own = [at for at in known_places if text_shingles[at] in self.known]
         starts = np.arange(0, len(text_shingles), self.stride)
-        ends = np.minimum(starts + self.window, len(text_shingles))
-        is_possible = known_before[ends] - known_before[starts] >= self.fewest_needed
-        for start in starts[is_possible].tolist():
+        before, until_end = np.searchsorted(own, [starts, starts + self.window])
+        for start in starts[until_end - before >= self.fewest_needed].tolist():
             window = text_shingles[start : start + self.window]
             present = frozenset(window)
             keys = self.patterns.keys() & self._band_keys(present)
@@ -131,9 +153,9 @@ class _Scanner:
         text_shingles = _shingles(text)
         if self.known.isdisjoint(text_shingles):
             return [], []
-        known_before = np.cumsum([0, *map(self.known.__contains__, text_shingles)])
+        known_places = [at for at, each in enumerate(text_shingles) if each in self.known]
         matches = [
-            match for index in self.indexes for match in index.matches(text_shingles, known_before)
+            match for index in self.indexes for match in index.matches(text_shingles, known_places)
         ]
         tokens = [token.span() for token in _TOKEN.finditer(text)] if matches else []
         found, claimed = [], set()

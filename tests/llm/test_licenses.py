@@ -1,11 +1,13 @@
 """License scans. The long license in these tests is made up."""
 
 import random
+import textwrap
 
 import pytest
 
 from ledgersieve.llm import licenses, queries
 from ledgersieve.llm.license_notices import TEMPLATES, Template
+from ledgersieve.llm.license_texts import WHOLE_TEXTS
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.support import values
 
@@ -41,6 +43,32 @@ def test_bands_retrieve_exactly_the_passages_that_contain_enough(spark):
     assert 50 < expected.count([]) < 250
 
 
+def test_whole_texts_are_told_apart_in_comments_and_under_an_owners_name(spark):
+    def quoted(text):
+        # The owner is made up for the test.
+        named = text.replace("THE COPYRIGHT HOLDER", "EXAMPLE LTD").replace("AUTHOR", "OWNER")
+        reflowed = textwrap.fill(named.replace("1. ", "* ").replace("2. ", "* "), 60)
+        return f"{prose(0)}\n{textwrap.indent(reflowed, '// ')}\n{prose(1)}"
+
+    rows = scanned(spark, map(quoted, WHOLE_TEXTS.values()))
+    assert [row.licenses for row in rows] == [[name] for name in WHOLE_TEXTS]
+
+
+def test_templates_are_read_from_a_folder_of_bounded_size(spark, tmp_path, monkeypatch):
+    long_license = prose("terms", 5000)
+    (tmp_path / "Invented-1.0.txt").write_text(long_license)
+    (tmp_path / "README.md").write_text("not a license text")
+    templates = licenses.read_templates(spark, str(tmp_path))
+    assert templates == [Template("Invented-1.0", long_license)]
+    texts = [f"{prose(0, 9000)} {long_license}", long_license[: len(long_license) // 2]]
+    assert [row.licenses for row in scanned(spark, texts, templates)] == [["Invented-1.0"], []]
+    monkeypatch.setattr(licenses, "MAX_TEMPLATE_BYTES", 1000)
+    with pytest.raises(ValueError, match="more than 1000"):
+        licenses.read_templates(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="more than 1000"):
+        scanned(spark, texts, templates)
+
+
 def test_shingles_scattered_over_a_text_are_no_notice(spark):
     parts = ["Apache License, Version", "License, Version 2", "Version 2.0"]
     assert scanned(spark, [f" {prose(0, 40)} ".join(parts)])[0].licenses == []
