@@ -1,7 +1,7 @@
 """The cascade of a page's style sheets, for the few properties that hide or place text.
 
 Selectors may name tags, classes, ids and attributes, and descendants and children of those. Rules
-with other selectors, and conditional rules, are passed over.
+with other selectors, and those that do not hold on every screen, are passed over.
 """
 
 import re
@@ -15,6 +15,7 @@ _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _DECLARATION = re.compile(
     r"(?<![\w-])(display|visibility|white-space|text-align)\s*:\s*([a-z-]+)(\s*!\s*important)?"
 )
+_UNCONDITIONAL = re.compile(r"(?i)\s*+@(?:media\s++(?:only\s++)?(?:all|screen)|layer[\s\w.-]*+)\s*")
 _MARK = re.compile(r"[#.]?[\w-]++|\[[\w-]++(?:=[\w-]*+)?\]|\*")
 _STEP = re.compile(rf"\s*+(>?)\s*+((?:{_MARK.pattern})++)")
 _SELECTOR = re.compile(rf"(?:{_STEP.pattern})++\s*")
@@ -87,13 +88,15 @@ def _rules(sheets: Sequence[str]) -> Iterator[tuple[str, list[tuple[str, str, st
     """Each usable selector, without quotes, and those of its declarations that matter to text."""
     for sheet in sheets:
         pieces = re.split(r"([{}])", _COMMENT.sub("", sheet))
-        heads = []
+        heads, conditions = [], 0
         for text, brace in zip(pieces[::2], pieces[1::2]):
             if brace == "{":
                 heads.append(re.sub("[\"']", "", text.rpartition(";")[2]))
+                conditions += not _UNCONDITIONAL.fullmatch(heads[-1])
             elif heads:
+                conditions -= not _UNCONDITIONAL.fullmatch(heads[-1])
                 selectors, declared = heads.pop().split(","), _DECLARATION.findall(text.lower())
-                if declared and not heads:
+                if declared and not conditions:
                     yield from ((each, declared) for each in selectors if _SELECTOR.fullmatch(each))
 
 

@@ -7,6 +7,7 @@ table cells line up in columns. Pages are rendered where they are read; nothing
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import zip_longest
 from typing import NamedTuple
 from unicodedata import combining, east_asian_width
@@ -25,6 +26,17 @@ _INVISIBLE = frozenset(
 _PARAGRAPHS = HEADINGS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table", "xmp"}
 _LINES = BLOCKS | {"caption", "option"}
 _PREFORMATTED = frozenset("pre textarea xmp".split())
+_CONTROLS = frozenset("button select textarea".split())
+_BLOCK_DISPLAYS = frozenset(
+    "block flex flow-root grid list-item table table-caption table-cell table-row".split()
+)
+# The children of these are boxes of their own, whatever their display.
+_CONTAINER_DISPLAYS = frozenset("flex grid inline-flex inline-grid".split())
+# The tags that a div or span stands for under each display.
+_TABLE_ROLES = {"table": "table", "table-row": "tr", "table-cell": "td"}
+_ROMAN_NUMERALS = dict(
+    m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1
+)
 
 # These bound the spaces that layout may add to a hostile page. They never cut text.
 _MAX_INDENT, _MAX_COLUMN_WIDTH, _MAX_COLUMN_START, _MAX_SPAN = 80, 80, 400, 100
@@ -40,10 +52,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Add the ``title`` and the visible ``text`` of each row's ``html``.
 
     Scripts, comments and closed dialogs and details are left out, and so is whatever is hidden by
-    an attribute or by the ``Cascade`` of the page's own styles. Broken, cut-off and deeply nested
-    pages are rendered as far as they go. A null or empty page gives empty strings, and every row is
-    rendered on its own, repeated or not. Columns with the added names are replaced, and no rows
-    give no rows.
+    an attribute or by the ``Cascade`` of the page's own styles, unless that is the whole body.
+    Broken, cut-off and deeply nested pages are rendered as far as they go. A null or empty page
+    gives empty strings, and every row is rendered on its own, repeated or not. Columns with the
+    added names are replaced, and no rows give no rows.
     """
 
     def render(html: bytes) -> tuple[str, str]:
@@ -120,14 +132,37 @@ class _Cell(NamedTuple):
     align: str
 
 
+@dataclass
+class _Numbering:
+    """The next number of an ordered list, its direction, and the ``type`` of its markers."""
+
+    number: int
+    step: int
+    type: str
+
+    def take(self) -> str:
+        number, label = self.number, ""
+        self.number += self.step
+        if self.type.lower() == "a":
+            while number > 0:
+                number, letter = divmod(number - 1, 26)
+                label = chr(ord("a") + letter) + label
+        elif self.type.lower() == "i" and 0 < number < 4000:
+            for numeral, value in _ROMAN_NUMERALS.items():
+                times, number = divmod(number, value)
+                label += numeral * times
+        return (label.upper() if self.type.isupper() else label) or str(number)
+
+
 class _Flow(NamedTuple):
-    """What an element inherits. ``numbering`` holds the next number of an ordered list."""
+    """What an element inherits. ``is_item`` tells that its parent is a flex or grid container."""
 
     canvas: _Canvas
     visible: bool = True
     preformatted: bool = False
     in_list: bool = False
-    numbering: list[int] | None = None
+    is_item: bool = False
+    numbering: _Numbering | None = None
     table: list[list[_Cell]] | None = None
     table_depth: int = 0
     ancestry: Ancestry = Ancestry()
@@ -135,16 +170,20 @@ class _Flow(NamedTuple):
 
 def _lay_out(element: Element, flow: _Flow, cascade: Cascade) -> Iterator[tuple[Element, _Flow]]:
     """Write an element's own text, and yield each child element when its turn has come."""
-    tag, attributes, children = element
     style, ancestry = cascade.style(element, flow.ancestry)
-    if _is_hidden(element, style):
+    if element.tag in ("body", "html"):
+        # A page that hides all of itself does so only until its scripts have run.
+        style.pop("visibility", None)
+    elif _is_hidden(element, style):
         return
+    if element.tag in ("div", "span") and style.get("display") in _TABLE_ROLES:
+        element = element._replace(tag=_TABLE_ROLES[style["display"]])
+    tag, attributes, children = element
     if ancestry is not flow.ancestry:
         flow = flow._replace(ancestry=ancestry)
     canvas, inner = flow.canvas, _inner_flow(element, style, flow)
-    has_own_line = tag in _LINES or (tag in CELLS and flow.table is None)
-    display = style.get("display", "block" if has_own_line else "inline")
-    is_block = tag == "table" or display in ("block", "flex", "grid", "list-item", "table")
+    display = _display(tag, style, flow)
+    is_block = display in _BLOCK_DISPLAYS
     is_paragraph = tag in _PARAGRAPHS or (tag in LISTS and not flow.in_list)
     if is_block:
         canvas.end_block(is_paragraph)
@@ -158,6 +197,8 @@ def _lay_out(element: Element, flow: _Flow, cascade: Cascade) -> Iterator[tuple[
         children = [each for each in children if getattr(each, "tag", "") == "summary"][:1]
     elif tag == "input" and attributes.get("type", "").lower() in ("button", "reset", "submit"):
         children = [f" {attributes.get('value', '')} "]
+    if display.startswith("inline-") and not inner.preformatted:
+        children = [" ", *children, " "]
     canvas.indent += indent
     for child in children:
         if not isinstance(child, str):
@@ -174,6 +215,16 @@ def _lay_out(element: Element, flow: _Flow, cascade: Cascade) -> Iterator[tuple[
         canvas.end_block(is_paragraph)
 
 
+def _display(tag: str, style: dict[str, str], flow: _Flow) -> str:
+    """The kind of an element's box. The words of an ``inline-`` box never join those around it."""
+    if tag == "table":
+        return "table"
+    has_own_line = tag in _LINES or (tag in CELLS and flow.table is None)
+    display = style.get("display", "block" if has_own_line else "inline")
+    is_boxed = flow.is_item or tag in _CONTROLS
+    return "inline-block" if display == "inline" and is_boxed else display
+
+
 def _is_hidden(element: Element, style: dict[str, str]) -> bool:
     tag, attributes, _ = element
     is_closed = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
@@ -187,31 +238,38 @@ def _inner_flow(element: Element, style: dict[str, str], flow: _Flow) -> _Flow:
         flow = flow._replace(visible=style["visibility"] == "visible")
     if tag in _PREFORMATTED or "white-space" in style:
         flow = flow._replace(preformatted=style.get("white-space", "pre").startswith("pre"))
+    if flow.is_item != (style.get("display") in _CONTAINER_DISPLAYS):
+        flow = flow._replace(is_item=not flow.is_item)
     if tag in LISTS:
-        numbering = [_number(attributes, "start", 1)] if tag == "ol" else None
-        return flow._replace(in_list=True, numbering=numbering)
+        return flow._replace(in_list=True, numbering=_numbering(element) if tag == "ol" else None)
     if tag == "table":
         depth = flow.table_depth + 1
         return flow._replace(table=[] if depth <= _MAX_TABLE_DEPTH else None, table_depth=depth)
     if flow.table is None:
         return flow
-    if tag == "tr":
+    if tag == "tr" or (tag in CELLS and not flow.table):
         flow.table.append([])
-    elif tag in CELLS:
+    if tag in CELLS:
         spans = (_number(attributes, name, 1) for name in ("colspan", "rowspan"))
         align = style.get("text-align", attributes.get("align", "").lower())
         cell = _Cell(_Canvas(), *(min(max(span, 1), _MAX_SPAN) for span in spans), align)
         flow.table[-1].append(cell)
-        return flow._replace(canvas=cell.canvas)
+        return flow._replace(canvas=cell.canvas, table=None)
     return flow
 
 
-def _marker(attributes: dict[str, str], numbering: list[int] | None) -> str:
+def _numbering(ordered_list: Element) -> _Numbering:
+    _, attributes, children = ordered_list
+    items = sum(getattr(each, "tag", "") == "li" for each in children)
+    first, step = (items, -1) if "reversed" in attributes else (1, 1)
+    return _Numbering(_number(attributes, "start", first), step, attributes.get("type", "1"))
+
+
+def _marker(attributes: dict[str, str], numbering: _Numbering | None) -> str:
     if numbering is None:
         return "* "
-    number = _number(attributes, "value", numbering[0])
-    numbering[0] = number + 1
-    return f"{number}. "
+    numbering.number = _number(attributes, "value", numbering.number)
+    return f"{numbering.take()}. "
 
 
 def _number(attributes: dict[str, str], name: str, default: int) -> int:

@@ -74,9 +74,12 @@ class Page(NamedTuple):
 
 def parse_html(html: str) -> Page:
     """Parse any string. Markup that is cut off at the end is dropped."""
-    builder, title, styles = _TreeBuilder(), None, []
+    builder, title, styles, implied = _TreeBuilder(), None, [], defaultdict(dict)
     for kind, tag, content in _tokens(html):
-        if kind == "start":
+        if tag in _IMPLIED:
+            if kind == "start":
+                implied[tag] = implied[tag] or _attributes(content)
+        elif kind == "start":
             builder.start(tag, content)
         elif kind == "end":
             builder.end(tag)
@@ -86,7 +89,8 @@ def parse_html(html: str) -> Page:
                 styles.append(content)
             elif tag == "title" and title is None and not builder.depths["svg"]:
                 title = content
-    return Page(builder.open[0], title or "", styles)
+    body = builder.open[0]._replace(attributes=implied["body"])
+    return Page(Element("html", implied["html"], [body]), title or "", styles)
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
@@ -97,7 +101,7 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
             yield "text", "", _unescaped(html[position : markup.start()])
         position = markup.end()
         tag = (markup["tag"] or "").lower()
-        if tag and tag not in _IMPLIED:
+        if tag:
             yield "end" if markup["slash"] else "start", tag, markup["attributes"]
         if tag in _RAW_TEXT and markup["attributes"].endswith("/"):
             yield "end", tag, ""
@@ -109,6 +113,12 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
     yield "text", "", _unescaped(html[position:])
 
 
+def _attributes(written: str) -> dict[str, str]:
+    """The attributes of a start tag. Of two with one name, the first counts."""
+    pairs = reversed(_ATTRIBUTE.findall(written))
+    return {name.lower(): _unescaped("".join(value)) for name, *value in pairs}
+
+
 def _unescaped(text: str) -> str:
     return unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
 
@@ -129,9 +139,7 @@ class _TreeBuilder:
             self._close(*_ENDS[tag])
         if tag in CELLS and self._innermost({"tr"}) < self._innermost({"table"}):
             self.start("tr", "")
-        pairs = reversed(_ATTRIBUTE.findall(attributes))
-        values = {name.lower(): _unescaped("".join(value)) for name, *value in pairs}
-        element = Element(tag, values, [])
+        element = Element(tag, _attributes(attributes), [])
         self.open[-1].children.append(element)
         if tag not in _VOID:
             self.depths[tag].append(len(self.open))

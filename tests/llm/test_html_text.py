@@ -25,6 +25,11 @@ LAYOUT = {
     "<ul><li>a<ol start=9><li>b<br>c<li>d<li value=3>e</ol><li><li>f</ul>g": (
         "* a\n  9. b\n     c\n  10. d\n  3. e\n* f\n\ng"
     ),
+    "<ol type=a start=26><li>x<li>y<li value=0>z": "z. x\naa. y\n0. z",
+    "<ol type=I reversed><li>x<li>y<li value=1994>z": "III. x\nII. y\nMCMXCIV. z",
+    "<nav style=display:flex><a>Home</a><a>Ab<b>out</b></a></nav>us": "Home About\nus",
+    "<button>Yes</button><button>No</button><i style=display:inline-block>or</i>x": "Yes No or x",
+    "<i style=display:flow-root>a</i>b<i style=display:table-cell>c</i>": "a\nb\nc",
     "<h1>one<h2>two</h1>three": "one\n\ntwo\n\nthree",
     "<b>a<p>b</b>c</p>d": "a\n\nbc\n\nd",
     '<a title="a > b" href=x>link</a><a href="cut off': "link",
@@ -44,6 +49,13 @@ TABLES = {
     "<table><caption>Cap<tbody><tr><td>a</td>stray</tr></table>after": "Cap\nstray\na\n\nafter",
     "<div><table><td>a</div><td hidden>b<td>c</table>": "a  c",
     "<table><tr><td>a</td><table><td>b</table>c": "a\n\nb\n\nc",
+    "<style>.r{display:table-row} .r span{display:table-cell}</style><div style=display:table>"
+    "<div class=r><span>a</span><span>b</div><div class=r><span>ccc</span><span>d": (
+        "a    b\nccc  d"
+    ),
+    "<div style=display:table><div style=display:table-cell>a<div style=display:table-cell>b": (
+        "a\nb"
+    ),
     "<table><td>東京<td>1<tr><td>Oslo<td>2<tr><td>e\u0301<td>3": "東京  1\nOslo  2\ne\u0301     3",
 }
 VISIBILITY = {
@@ -67,10 +79,16 @@ CASCADE = {
     "<style>i i{display:none}</style><i>yes<i>no": "yes",
     "<style>[lang='x'], [data-a]{display:none}</style><p lang=x>no<p data-a>no<p lang=y>yes": "yes",
     "<style>i{display:none !important}</style><i style=display:inline>no</i>yes": "yes",
+    "<style>@layer a{@media screen{i{display:none} @media (width<9px){b{display:none}}}}</style>"
+    "<i>no</i><b>yes": "yes",
+    "<html class=a><style>.a > body.b i{display:none}</style><body class=b><i>no</i>yes": "yes",
+    "<style>html{visibility:hidden} body{display:none}</style><body hidden>yes": "yes",
     "<style>p:empty, p::after, i + p, p[a^=b]{display:none}</style><p>yes": "yes",
 }
 PAGES = LAYOUT | TABLES | VISIBILITY | CASCADE
 SHOWN_TAGS = "a b blockquote caption dd div h1 li ol p pre table tbody td tr ul".split()
+DISPLAYS = "flex inline-block table table-cell table-row".split()
+STYLED_TAGS = ["/div", "/table", "td", "tr", *(f"div style=display:{each}" for each in DISPLAYS)]
 
 
 @pytest.mark.parametrize("html", PAGES)
@@ -86,6 +104,13 @@ def test_no_order_of_tags_loses_or_repeats_text(tags):
     assert all(text.count(f"[{number}]") == 1 for number in range(len(tags)))
 
 
+@settings(max_examples=1000)
+@given(st.lists(st.sampled_from(STYLED_TAGS), max_size=30))
+def test_no_order_of_displays_loses_or_repeats_text(tags):
+    text = render_html("".join(f"<{tag}>[{number}]" for number, tag in enumerate(tags)))[1]
+    assert all(text.count(f"[{number}]") == 1 for number in range(len(tags)))
+
+
 @pytest.mark.parametrize(
     "piece", ["<b><p>x", "<ul><li>x", "x</i>", "x< ", "<td colspan=99>x", "<table><td>x", "x&#99"]
 )
