@@ -2,14 +2,17 @@
 
 import random
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.draws import Draws
 from ledgersieve.functions.money import MONEY_TOTAL, exact, money_sum, rounded_ratio
+from ledgersieve.scaling.skew import lookup_stored
+from ledgersieve.session import checkpoint
 from ledgersieve.thresholds import DEFAULT_SEED
 
-_SHELVES = 4096
+# The number of shelves, and of the boxes on each.
+_FAN_OUT = 4096
 
 
 def monetary_unit_sample(invoices: DataFrame, n: int = 100, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -17,41 +20,46 @@ def monetary_unit_sample(invoices: DataFrame, n: int = 100, seed: int = DEFAULT_
 
     ``hit_count`` is the number of points on an invoice, and any invoice of at least the
     ``sampling_interval`` has one. The running total is never computed in full: invoices are hashed
-    onto a fixed number of shelves, and only the at most ``n`` shelves with a point are opened.
+    into boxes on shelves, and only the at most ``n`` shelves and boxes with a point are opened. A
+    box holds one in 16 million invoices, and nothing larger is sorted.
     """
     if n < 1:
         raise ValueError("a sample needs at least one point")
-    shelf = Draws("invoice_id", seed).integer("shelf", 1, _SHELVES)
-    population = invoices.where(F.col("invoice_amount") > 0).withColumn("shelf", shelf)
+    draws = Draws("invoice_id", seed)
+    places = {name: draws.integer(name, 1, _FAN_OUT) for name in ("shelf", "box")}
+    population = invoices.where(F.col("invoice_amount") > 0).withColumns(places)
     whole, random_start = F.col("whole"), exact(random.Random(seed).randrange(10_000) / 10_000)
 
-    def points_between(start: Column, end: Column) -> Column:
-        first, last = (
-            F.call_function("div", total.cast(MONEY_TOTAL) * n + whole * random_start, whole)
-            for total in (start, end)
+    def points_until(total: Column) -> Column:
+        return F.call_function("div", total.cast(MONEY_TOTAL) * n + whole * random_start, whole)
+
+    def with_points(parts: DataFrame, in_turn: WindowSpec) -> DataFrame:
+        """Lay the ``total`` of each part end to end from their ``start``, and keep those hit."""
+        start, end = F.col("start"), F.col("end")
+        return (
+            parts.withColumn("end", start + F.sum("total").over(in_turn))
+            .withColumn("start", (end - F.col("total")).cast(MONEY_TOTAL))
+            .withColumn("hit_count", points_until(end) - points_until(start))
+            .where(F.col("hit_count") > 0)
         )
-        return last - first
 
+    def invoices_in(parts: DataFrame, *place: str) -> DataFrame:
+        opened = checkpoint(parts.select(*place, "start", "whole"))
+        return lookup_stored(population, opened, place, ["invoice_id"], "inner")
+
+    total = money_sum("invoice_amount").alias("total")
     # These two windows hold one row per shelf.
-    shelves = (
-        population.groupBy("shelf")
-        .agg(money_sum("invoice_amount").alias("total"))
-        .withColumn("end", F.sum("total").over(Window.orderBy("shelf")))
-        .withColumn("start", F.col("end") - F.col("total"))
-        .withColumn("whole", F.sum("total").over(Window.partitionBy()).cast(MONEY_TOTAL))
-        .where(points_between(F.col("start"), F.col("end")) > 0)
-    )
-    so_far = F.sum("invoice_amount").over(Window.partitionBy("shelf").orderBy("invoice_id"))
-    return (
-        population.join(F.broadcast(shelves), "shelf")
-        .withColumn("end", F.col("start") + so_far)
-        .select(
-            "invoice_id",
-            "po_id",
-            "vendor_id",
-            "invoice_amount",
-            points_between(F.col("end") - F.col("invoice_amount"), F.col("end")).alias("hit_count"),
-            rounded_ratio(whole, F.lit(n)).alias("sampling_interval"),
-        )
-        .where(F.col("hit_count") > 0)
+    overall = F.sum("total").over(Window.partitionBy()).cast(MONEY_TOTAL)
+    shelves = population.groupBy("shelf").agg(total, F.lit(0).alias("start"))
+    shelves = with_points(shelves.withColumn("whole", overall), Window.orderBy("shelf"))
+    boxes = invoices_in(shelves, "shelf").groupBy(*places, "start", "whole").agg(total)
+    boxes = with_points(boxes, Window.partitionBy("shelf").orderBy("box"))
+    candidates = invoices_in(boxes, *places).withColumn("total", F.col("invoice_amount"))
+    return with_points(candidates, Window.partitionBy(*places).orderBy("invoice_id")).select(
+        "invoice_id",
+        "po_id",
+        "vendor_id",
+        "invoice_amount",
+        "hit_count",
+        rounded_ratio(whole, F.lit(n)).alias("sampling_interval"),
     )

@@ -163,3 +163,10 @@ def test_invoices_are_drawn_in_proportion_to_their_amounts(spark):
     invoices = silver(spark, "fact_invoice", [{"invoice_amount": each} for each in (1, 3) * 5000])
     drawn = values(sampling.monetary_unit_sample(invoices, n=1000), "invoice_amount")
     assert_binomial(drawn.count(3), 1000, 0.75)
+
+
+def test_no_point_is_lost_between_full_boxes(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "_FAN_OUT", 5)
+    invoices = silver(spark, "fact_invoice", [{"invoice_amount": each} for each in (2, 6) * 250])
+    drawn = sampling.monetary_unit_sample(invoices, n=1000)
+    assert values(drawn, "invoice_amount", "hit_count") == [(2, 1)] * 250 + [(6, 3)] * 250
