@@ -69,13 +69,12 @@ def padded_batches(packed: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     filler = np.array(vocabulary.end_of_text, vocabulary.dtype).tobytes()
     padded = F.rpad("token_ids", F.col("padded_length") * len(filler), F.lit(filler))
-    member = F.struct("slot", "doc_id", "length", padded.alias("ids"))
-    members = F.sort_array(F.collect_list(member))
-    matrix = F.aggregate(members["ids"], F.lit(b""), lambda done, ids: F.concat(done, ids))
-    return packed.groupBy("batch_id", "padded_length").agg(
+    members = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "length")))
+    batches = packed.withColumn("token_ids", padded).groupBy("batch_id", "padded_length")
+    return batches.agg(
         members["doc_id"].alias("doc_ids"),
         members["length"].alias("lengths"),
-        matrix.alias("token_ids"),
+        F.expr("listagg(token_ids) WITHIN GROUP (ORDER BY slot)").alias("token_ids"),
     )
 
 
