journal_reversals: number and pair entries in one shuffle

Symptom: journal_reversals wrote and read 181 MB of shuffle for 20 MB of ledger lines.
Evidence: Numbering and pairing 207,803 entries took six shuffles, because with_running_total cut every group into blocks, however small.
Fix: Ordinary groups take one window, whose shuffle the pairing shares. Only hot groups are cut into blocks, and those are no longer merged back into one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 557 -> 457 s, shuffle 1.89 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.39 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 1472 -> 1175 s, shuffle 11.60 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 2.36 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 772 -> 503 MB; with hot keys, at 1 GB of input CPU 464 -> 511 s, shuffle 1.73 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.59 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 302 -> 252 MB.

@@ -116,10 +116,11 @@ def journal_reversals(lines: DataFrame, thresholds: Thresholds = DEFAULTS) -> Da
             F.struct("posted_at", "document_id", "amount").alias("entry"),
         )
     )
-    queue = ["month_end", "effect", "is_reversal"]
+    kind = ["month_end", "effect"]
+    queue = [*kind, "is_reversal"]
     return (
-        with_running_total(checkpoint(entries), queue, ["entry"], F.lit(1), "turn")
-        .groupBy("month_end", "effect", "turn")
+        with_running_total(checkpoint(entries), queue, ["entry"], F.lit(1), "turn", shuffle_by=kind)
+        .groupBy(*kind, "turn")
         .agg(F.min("entry").alias("first"), F.max("entry").alias("second"))
         .where("first != second")
         .selectExpr(

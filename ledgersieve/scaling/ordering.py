@@ -45,29 +45,28 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], position: str)
 
 
 def with_running_total(
-    frame: DataFrame, group: Sequence[str], order: Sequence[str], value: Column, total: str
+    frame: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    total: str,
+    shuffle_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add the sum of a non-null ``value`` up to each row, within ``group`` in ascending ``order``.
 
-    The sorted rows are cut into blocks, and a group that goes on in the next block carries its sum
-    over. So no window holds more than a block, or more than one row per block.
+    Ordinary groups take one window; hot groups are cut into blocks. ``shuffle_by`` may name a part
+    of ``group`` that only a few groups share, so that a later step on it can use the same shuffle.
     """
-    block = F.expr(f"monotonically_increasing_id() div {max_group_rows(frame.sparkSession)}")
-    blocks = checkpoint(
-        frame.repartitionByRange(*group, *order)
-        .sortWithinPartitions(*group, *order)
-        .withColumn("_part", F.struct(F.struct(*group).alias("key"), block.alias("block")))
-    )
-    by_block = Window.partitionBy("_part.key").orderBy("_part.block")
-    carried = (
-        blocks.groupBy("_part")
-        .agg(F.sum(value).alias("_sum"))
-        .select("_part", (F.sum("_sum").over(by_block) - F.col("_sum")).alias("_carried"))
-    )
-    within = Window.partitionBy("_part").orderBy(*order)
-    so_far = F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = (so_far + F.col("_carried")).alias(total)
-    return blocks.join(carried, "_part").select(*frame.columns, running)
+
+    def in_one_window(rows: DataFrame) -> DataFrame:
+        dealt = rows.repartition(*(shuffle_by or group))
+        return dealt.withColumn(total, _sum_so_far(value, group, order))
+
+    hot_keys = find_hot_keys(frame, group, row_id=order)
+    if hot_keys is None:
+        return in_one_window(frame)
+    ordinary, hot = hot_keys.split(frame)
+    return in_one_window(ordinary).unionByName(_total_in_blocks(hot, group, order, value, total))
 
 
 def with_previous(
@@ -87,6 +86,37 @@ def with_previous(
     )
 
 
+def _sum_so_far(value: Column, group: Sequence[str], order: Sequence[str]) -> Column:
+    history = Window.partitionBy(*group).orderBy(*order)
+    return F.sum(value).over(history.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def _total_in_blocks(
+    frame: DataFrame, group: Sequence[str], order: Sequence[str], value: Column, total: str
+) -> DataFrame:
+    """Running totals of groups that are too large for a task.
+
+    The sorted rows are cut into blocks, and a group that goes on in the next block carries its sum
+    over. So no window holds more than a block, or more than one row per block.
+    """
+    block = F.expr(f"monotonically_increasing_id() div {max_group_rows(frame.sparkSession)}")
+    blocks = checkpoint(
+        frame.repartitionByRange(*group, *order)
+        .sortWithinPartitions(*group, *order)
+        .withColumn("_part", F.struct(F.struct(*group).alias("key"), block.alias("block")))
+    )
+    by_block = Window.partitionBy("_part.key").orderBy("_part.block")
+    carried = (
+        blocks.groupBy("_part")
+        .agg(F.sum(value).alias("_sum"))
+        .select("_part", (F.sum("_sum").over(by_block) - F.col("_sum")).alias("_carried"))
+    )
+    running = (_sum_so_far(value, ["_part"], order) + F.col("_carried")).alias(total)
+    # Sorted rows compress so well that adaptive execution would merge the blocks again.
+    dealt = blocks.repartition(shuffle_partitions(frame.sparkSession), "_part")
+    return dealt.join(carried, "_part").select(*frame.columns, running)
+
+
 def _look_back(
     frame: DataFrame, group: Sequence[str], order: Sequence[str], previous: Mapping[str, str]
 ) -> DataFrame:

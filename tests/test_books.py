@@ -1,11 +1,12 @@
 """The double-entry ledger and the accrual for unbilled goods, on hand-made lines."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from ledgersieve.operators import accruals, double_entry
-from tests.support import raw, silver, values
+from ledgersieve.scaling.skew import MAX_GROUP_ROWS_SETTING
+from tests.support import raw, settings, silver, values
 
 
 def ledger(spark, *documents):
@@ -30,6 +31,42 @@ def test_a_standing_accrual_is_paired_in_order_across_the_new_year(spark, as_if_
     ]
 
 
+@pytest.mark.parametrize("max_group_rows", [1, 3, 1000])
+def test_reversals_pass_over_copies_and_invalid_lines(spark, max_group_rows):
+    early, before, after, late = (
+        datetime(2025, *day) for day in ((3, 9), (3, 31), (4, 1), (4, 20))
+    )
+    # The faults in these lines are made up for the test.
+    lines = [
+        *[(1, 1, before, "COGS", "D", 2)] * 2,
+        (2, 1, before, "COGS", "D", 2),
+        (3, 1, late, "COGS", "D", 1),
+        (4, 1, late, "Cash", "C", 5),
+        (5, 1, None, "Cash", "C", 7),
+        (6, 1, early, None, "C", 7),
+        (7, 1, early, "Cash", "", 7),
+        (8, 1, early, "Cash", None, 7),
+        (9, 1, early, "Cash", "C", float("nan")),
+        (10, 2, after, "COGS", "C", 5),
+        (11, 2, after, "Cash", "C", -5),
+        (12, None, before, "", "D", 9),
+        (13, 3, early, "Cash", "D", 0),
+        (14, 3, before, "", "D", 9),
+        (15, 4, before, "", "D", 9),
+        (16, 5, before, "", "D", 9),
+        (17, 6, after, "", "C", 9),
+    ]
+    columns = ("line_id", "document_id", "posted_at", "account", "side", "amount")
+    table = raw(spark, "fact_journal_line", (dict(zip(columns, line)) for line in lines))
+    valid = double_entry.valid_lines(double_entry.judged_lines(table))
+    with settings(spark, {MAX_GROUP_ROWS_SETTING: max_group_rows}):
+        assert values(double_entry.journal_reversals(valid)) == [
+            (1, before, 2, after, date(2025, 3, 31), 5),
+            (4, before, 6, after, date(2025, 3, 31), 9),
+        ]
+        assert values(double_entry.journal_reversals(valid.limit(0))) == []
+
+
 @pytest.mark.parametrize("usual, expected", [(49, []), (50, [(1, "A", "B", 5, 5, 1, 51, 61)])])
 def test_a_pair_must_be_under_two_percent_for_both_accounts(spark, usual, expected):
     pairs = [("A", "B"), *[("A", "X")] * usual, *[("Y", "B")] * 60, ("B", "A")]

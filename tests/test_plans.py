@@ -31,6 +31,7 @@ def plan(spark, sample_source):
         ("cumulative_three_way_match", 1),
         ("duplicate_invoices", 1),
         ("previous_award_features", 1),
+        ("journal_reversals", 1),
         ("three_way_join", 3),
         ("user_risk_profile", 3),
     ],

@@ -107,6 +107,20 @@ def test_running_totals_are_carried_across_the_ranges_of_a_hot_group(skewed):
     assert largest_task_share(found, among="key = 0 AND total >= 0") < 0.5
 
 
+def test_the_blocks_of_a_running_total_are_not_merged_into_one_task(spark, skewed):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": True}):
+        found = ordering.with_running_total(skewed, ["key"], ["day", "id"], F.col("id"), "total")
+        assert largest_task_share(found, among="key = 0 AND total >= 0") < 1 / 3
+
+
+def test_running_totals_of_ordinary_groups_take_one_shuffle(spark, skewed):
+    with settings(spark, {skew.MAX_GROUP_ROWS_SETTING: ROWS}):
+        found = ordering.with_running_total(skewed, ["key"], ["day", "id"], F.col("id"), "total")
+    history = Window.partitionBy("key").orderBy("day", "id")
+    assert values(found) == values(skewed.withColumn("total", F.sum("id").over(history)))
+    assert executed_plan(found).count("Exchange ") == 1
+
+
 def shuffled_graph(shape):
     """Arrows of some shape, between nodes whose ids say nothing about it."""
     dice = random.Random(shape)
