journal_reversals: sum lines to documents in one shuffle

Symptom: journal_reversals still wrote and read 146 MB of shuffle for 20 MB of ledger lines.
Evidence: The sums by account and by document each shuffled, 36 and 55 MB. Dropping copies scatters a document's lines, so the map side combined little: 1.35 million rows became 1.27 and then 1.00 million.
Fix: Gather ordinary documents once, 34 MB, and run both sums there. Documents too long for a task keep the map-side sums. Finding them takes one more scan, and summing them apart another if there are any. Their ids are broadcast only if measured under 32 MiB.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 557 -> 457 s, shuffle 1.89 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.39 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 1472 -> 1175 s, shuffle 11.60 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 2.36 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 772 -> 503 MB; with hot keys, at 1 GB of input CPU 464 -> 511 s, shuffle 1.73 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.59 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 302 -> 252 MB.

@@ -1,6 +1,6 @@
 """The double-entry ledger: balances, reversals around a month's end, and odd pairs of accounts.
 
-Everything starts with an aggregate, so an interface run with millions of lines is no burden.
+Long documents are summed on the map side, so an interface run with millions of lines is no burden.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 from ledgersieve.functions.dates import calendar_day, month_start
 from ledgersieve.functions.flags import holds
 from ledgersieve.functions.money import MONEY_TOTAL, exact, money_sum
+from ledgersieve.functions.rows import union_all
 from ledgersieve.operators.cleaning import drop_answer_key, with_money
 from ledgersieve.scaling.ordering import with_running_total
-from ledgersieve.scaling.skew import find_crowded_keys, lookup_stored, salted_join
-from ledgersieve.session import checkpoint, stored
+from ledgersieve.scaling.skew import (
+    find_crowded_keys,
+    gather_ordinary_keys,
+    lookup_stored,
+    salted_join,
+)
+from ledgersieve.session import checkpoint, shuffle_partitions, stored
 from ledgersieve.thresholds import DEFAULTS, Thresholds
 
 DEBIT, CREDIT = "D", "C"
@@ -97,17 +103,11 @@ def journal_reversals(lines: DataFrame, thresholds: Thresholds = DEFAULTS) -> Da
     day, days = calendar_day("posted_at"), thresholds.reversal_days
     is_reversal = F.dayofmonth(day) <= days
     month_end = F.last_day(F.when(is_reversal, F.add_months(day, -1)).otherwise(day))
-    net = F.col("net")
+    # A task sums both by account and by document, so it gets half the rows to need no more memory.
+    tasks = 2 * shuffle_partitions(lines.sparkSession)
+    parts = gather_ordinary_keys(lines, "document_id", "line_id", tasks)
     entries = (
-        _nets(lines, F.min("posted_at").alias("posted_at"))
-        .groupBy("document_id")
-        .agg(
-            F.min("posted_at").alias("posted_at"),
-            money_sum(F.greatest(net, F.lit(0))).alias("amount"),
-            _effect(net).alias("own"),
-            _effect(-net).alias("opposite"),
-            F.bool_or(net != 0).alias("has_effect"),
-        )
+        union_all(map(_documents, parts))
         .where(F.col("has_effect") & (F.datediff(month_end, day) < days))
         .select(
             month_end.alias("month_end"),
@@ -176,6 +176,22 @@ def _nets(lines: DataFrame, *aggregates: Column) -> DataFrame:
     return lines.groupBy("document_id", "account").agg(money_sum(signed).alias("net"), *aggregates)
 
 
+def _documents(lines: DataFrame) -> DataFrame:
+    """Each document's time and amount, its ``own`` effect and the ``opposite`` one."""
+    net = F.col("net")
+    return (
+        _nets(lines, F.min("posted_at").alias("posted_at"))
+        .groupBy("document_id")
+        .agg(
+            F.min("posted_at").alias("posted_at"),
+            money_sum(F.greatest(net, F.lit(0))).alias("amount"),
+            _effect(net).alias("own"),
+            _effect(-net).alias("opposite"),
+            F.bool_or(net != 0).alias("has_effect"),
+        )
+    )
+
+
 def _effect(net: Column) -> Column:
     """A hash of a document's non-zero nets that does not depend on their order."""
     halves = (F.when(net != 0, F.xxhash64(F.lit(half), "account", net)) for half in (0, 1))

@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgersieve.functions.draws import Draws
 from ledgersieve.scaling.sizing import estimated_bytes, fits_broadcast, measured_bytes, narrowed
 from ledgersieve.session import checkpoint, shuffle_partitions
 
@@ -185,6 +186,31 @@ def lookup_stored(
     return lookup(rows, table, keys, row_id, how)
 
 
+def gather_ordinary_keys(rows: DataFrame, key: str, row_id: str, tasks: int) -> list[DataFrame]:
+    """``rows`` in parts that share no ``key``, for a chain of aggregates that all group by it.
+
+    Ordinary keys are gathered by one shuffle, which serves the whole chain. Hot keys stay where
+    they lie, to be combined on the map side. So do all, if there are too many hot ones to list.
+    """
+    max_rows = max_group_rows(rows.sparkSession)
+    if estimated_bytes(rows) < max_rows * _LEAST_BYTES_PER_ROW:
+        return [rows.repartition(tasks, key)]
+    rate = min(1.0, _SAMPLED_ROWS_AT_LIMIT / max_rows)
+    # Unlike the sample of ``find_hot_keys``, a filter moves ahead of the shuffle of a distinct.
+    sizes = rows.where(Draws(row_id, seed=0).chance("hot keys", rate)).groupBy(key).count()
+    listed = checkpoint(sizes.where(F.col("count") / rate > max_rows).select(key))
+    size = measured_bytes(listed)
+    if not size:
+        return [rows.repartition(tasks, key)]
+    if not fits_broadcast(size):
+        return [rows]
+    ordinary, hot = (
+        rows.join(F.broadcast(listed), key, how).select(*rows.columns)
+        for how in ("left_anti", "left_semi")
+    )
+    return [ordinary.repartition(tasks, key), hot]
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Put each group's aggregates on all its rows, as a window would, but with no task per group.
 

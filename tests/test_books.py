@@ -1,12 +1,15 @@
 """The double-entry ledger and the accrual for unbilled goods, on hand-made lines."""
 
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgersieve.operators import accruals, double_entry
+from ledgersieve.scaling import sizing
 from ledgersieve.scaling.skew import MAX_GROUP_ROWS_SETTING
-from tests.support import raw, settings, silver, values
+from tests.support import executed_plan, raw, settings, silver, values
 
 
 def ledger(spark, *documents):
@@ -67,6 +70,39 @@ def test_reversals_pass_over_copies_and_invalid_lines(spark, max_group_rows):
         assert values(double_entry.journal_reversals(valid.limit(0))) == []
 
 
+def test_lines_are_shuffled_once_for_copies_once_for_documents_and_once_for_pairs(
+    spark, monkeypatch
+):
+    monkeypatch.setattr(double_entry, "checkpoint", lambda frame: frame)
+    accrued = (datetime(2025, 1, 31), "COGS", "Cash")
+    undone = (datetime(2025, 2, 1), "Cash", "COGS")
+    pairs = double_entry.journal_reversals(ledger(spark, accrued, undone))
+    assert executed_plan(pairs).count("Exchange ") == 3
+
+
+@pytest.mark.parametrize("broadcast_limit, gathers_short_ones", [(0, False), (1000, True)])
+def test_a_long_document_is_not_gathered_in_one_task(
+    spark, as_if_large, monkeypatch, broadcast_limit, gathers_short_ones
+):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", broadcast_limit)
+    nets, summed = double_entry._nets, []
+
+    def watched_nets(lines, *aggregates):
+        summed.extend(values(lines.select("document_id", F.spark_partition_id().alias("task"))))
+        return nets(lines, *aggregates)
+
+    monkeypatch.setattr(double_entry, "_nets", watched_nets)
+    run = {"document_id": 1, "posted_at": datetime(2025, 1, 31), "side": "D", "amount": 1}
+    undone = {"document_id": 2, "posted_at": datetime(2025, 2, 1), "side": "C", "amount": 20}
+    lines = [{**line, "account": "Cash"} for line in [run] * 200 + [undone] * 10]
+    judged = double_entry.judged_lines(raw(spark, "fact_journal_line", lines))
+    pairs = double_entry.journal_reversals(double_entry.valid_lines(judged))
+    assert values(pairs, "document_id", "reversal_document_id", "amount") == [(1, 2, 200)]
+    tasks = Counter(document for document, _ in set(summed))
+    assert tasks[1] > 4
+    assert (tasks[2] == 1) == gathers_short_ones
+
+
 @pytest.mark.parametrize("usual, expected", [(49, []), (50, [(1, "A", "B", 5, 5, 1, 51, 61)])])
 def test_a_pair_must_be_under_two_percent_for_both_accounts(spark, usual, expected):
     pairs = [("A", "B"), *[("A", "X")] * usual, *[("Y", "B")] * 60, ("B", "A")]

@@ -66,6 +66,16 @@ def test_a_salted_join_spreads_the_optional_side(spark, skewed):
     assert largest_task_share(salted) < 0.2
 
 
+def test_ordinary_keys_are_gathered_and_a_hot_key_stays_spread(skewed):
+    with settings(skewed.sparkSession, {skew.MAX_GROUP_ROWS_SETTING: 600}):
+        ordinary, hot = skew.gather_ordinary_keys(skewed.distinct(), "key", "id", tasks=4)
+    assert values(ordinary.union(hot)) == values(skewed)
+    assert set(values(hot, "key")) == {0}
+    assert largest_task_share(hot) < 0.2
+    places = set(values(ordinary.select("key", F.spark_partition_id().alias("task"))))
+    assert len(places) == len(dict(places))
+
+
 def test_adaptive_execution_can_split_the_group_joins(skewed, eager_to_split):
     totalled = skew.with_group_totals(skewed, ["key"], F.count("*").alias("size"))
     assert "skew=true" in executed_plan(totalled)
