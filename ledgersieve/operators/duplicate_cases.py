@@ -19,8 +19,13 @@ from ledgersieve.functions.money import (
     within_percent,
 )
 from ledgersieve.scaling.graphs import connected_components
-from ledgersieve.scaling.skew import find_crowded_keys, salted_join
-from ledgersieve.session import checkpoint
+from ledgersieve.scaling.skew import (
+    find_crowded_keys,
+    gather_ordinary_keys,
+    max_group_rows,
+    salted_join,
+)
+from ledgersieve.session import checkpoint, shuffle_partitions
 from ledgersieve.thresholds import DEFAULTS, Thresholds
 
 _RECIPIENT = "recipient_name_clean"
@@ -44,7 +49,7 @@ def near_duplicate_pairs(awards: DataFrame, thresholds: Thresholds = DEFAULTS) -
         F.monotonically_increasing_id().alias("row"),
     )
     dated = checkpoint(
-        awards.where(F.isnotnull("start_date_parsed")).select(_RECIPIENT, award.alias("award"))
+        _without_lone_awards(awards, thresholds).select(_RECIPIENT, award.alias("award"))
     )
     day, amount = F.col("award.date"), F.col("award.amount")
     later = dated.select(
@@ -121,6 +126,34 @@ def duplicate_award_clusters(awards: DataFrame, thresholds: Thresholds = DEFAULT
     )
 
 
+def _without_lone_awards(awards: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """At least those awards that belong to a pair, so that the grid need not multiply the rest.
+
+    A pair lies within a stretch of two periods, which begins with an even or an odd one. Sorted by
+    amount, each of the two then has a neighbour in that stretch that is at least as close.
+    """
+    spark, days, percent = awards.sparkSession, thresholds.duplicate_days, thresholds.duplicate_pct
+    period, amount = period_number("start_date_parsed", days), F.col("award_amount")
+
+    def has_close_neighbour(shift: int) -> Column:
+        stretch = Window.partitionBy(_RECIPIENT, F.floor((period + shift) / 2)).orderBy(amount)
+        below, above = F.lag(amount).over(stretch), F.lead(amount).over(stretch)
+        # Either award may be the earlier one, so the limit is taken from the higher amount.
+        return within_percent(below, amount, percent) | within_percent(amount, above, percent)
+
+    dated = checkpoint(
+        awards.where(F.isnotnull("start_date_parsed"))
+        .select(_RECIPIENT, "start_date_parsed", "award_id", "award_amount")
+        .withColumn("row", F.monotonically_increasing_id())
+    )
+    # A recipient with more than a task's even share keeps all its awards, which the grid spreads.
+    tasks = shuffle_partitions(spark)
+    longest = min(dated.count() / tasks, max_group_rows(spark))
+    ordinary, hot = gather_ordinary_keys(dated, _RECIPIENT, "row", tasks, max_rows=longest)
+    marked = ordinary.withColumn("may_match", has_close_neighbour(0) | has_close_neighbour(1))
+    return marked.where("may_match").drop("may_match").unionByName(hot).drop("row")
+
+
 def _band(amount: Column, percent: float, scale: float = 1.0) -> Column:
     """The band of ``amount`` times ``scale``. A band's amounts differ by less than ``percent``."""
     if percent == 0:

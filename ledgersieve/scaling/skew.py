@@ -186,29 +186,31 @@ def lookup_stored(
     return lookup(rows, table, keys, row_id, how)
 
 
-def gather_ordinary_keys(rows: DataFrame, key: str, row_id: str, tasks: int) -> list[DataFrame]:
-    """``rows`` in parts that share no ``key``, for a chain of aggregates that all group by it.
+def gather_ordinary_keys(
+    rows: DataFrame, key: str, row_id: str, tasks: int, max_rows: float | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, gathered by ``key``, and those of hot keys, left where they lie.
 
-    Ordinary keys are gathered by one shuffle, which serves the whole chain. Hot keys stay where
-    they lie, to be combined on the map side. So do all, if there are too many hot ones to list.
+    The one shuffle serves a whole chain of aggregates or windows on the key. A key is hot above
+    about ``max_rows`` or else ``max_group_rows``. If too many are hot to list, none is gathered.
     """
-    max_rows = max_group_rows(rows.sparkSession)
+    max_rows, no_rows = max_rows or max_group_rows(rows.sparkSession), rows.limit(0)
     if estimated_bytes(rows) < max_rows * _LEAST_BYTES_PER_ROW:
-        return [rows.repartition(tasks, key)]
+        return rows.repartition(tasks, key), no_rows
     rate = min(1.0, _SAMPLED_ROWS_AT_LIMIT / max_rows)
     # Unlike the sample of ``find_hot_keys``, a filter moves ahead of the shuffle of a distinct.
     sizes = rows.where(Draws(row_id, seed=0).chance("hot keys", rate)).groupBy(key).count()
     listed = checkpoint(sizes.where(F.col("count") / rate > max_rows).select(key))
     size = measured_bytes(listed)
     if not size:
-        return [rows.repartition(tasks, key)]
+        return rows.repartition(tasks, key), no_rows
     if not fits_broadcast(size):
-        return [rows]
+        return no_rows, rows
     ordinary, hot = (
         rows.join(F.broadcast(listed), key, how).select(*rows.columns)
         for how in ("left_anti", "left_semi")
     )
-    return [ordinary.repartition(tasks, key), hot]
+    return ordinary.repartition(tasks, key), hot
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

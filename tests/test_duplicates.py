@@ -9,7 +9,8 @@ import pytest
 
 from ledgersieve import Thresholds
 from ledgersieve.operators import duplicate_cases, duplicates
-from tests.support import award, awards, connected_sets, values
+from ledgersieve.scaling.skew import MAX_GROUP_ROWS_SETTING
+from tests.support import award, awards, connected_sets, settings, values
 
 
 def test_both_limits_are_inclusive_and_exact(spark):
@@ -88,6 +89,9 @@ def test_pairs_and_clusters_equal_a_comparison_of_all_awards(spark, days, percen
     assert values(pairs, "earlier_date", "earlier_amount", "later_date", "later_amount") == sorted(
         history[earlier][1::2] + history[later][1::2] for earlier, later in links
     )
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        without_lone_awards = values(duplicate_cases.near_duplicate_pairs(silver, thresholds))
+    assert without_lone_awards == values(pairs)
     cases = [[history[number] for number in case] for case in connected_sets(links)]
     assert len(cases) > 1
     clusters = duplicate_cases.duplicate_award_clusters(silver, thresholds)
@@ -96,6 +100,83 @@ def test_pairs_and_clusters_equal_a_comparison_of_all_awards(spark, days, percen
     )
 
 
+@pytest.fixture
+def on_the_grid(monkeypatch):
+    """The ids of the awards that the search for pairs goes on to join."""
+    join, ids = duplicate_cases.salted_join, []
+
+    def watched_join(earlier, later, *args, **options):
+        ids.extend(values(later, "later.award_id"))
+        return join(earlier, later, *args, **options)
+
+    monkeypatch.setattr(duplicate_cases, "salted_join", watched_join)
+    return ids
+
+
+@pytest.fixture
+def one_task(spark):
+    """With a single task, no recipient of a tiny table has more than a task's share."""
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        yield
+
+
+def test_awards_without_a_close_neighbour_never_reach_the_grid(spark, one_task, on_the_grid):
+    lone = [award(500, 1), award(100, 200), award(100, 0, "Other"), award(100, None)]
+    pairs = duplicate_cases.near_duplicate_pairs(awards(spark, award(100, 0), award(98, 30), *lone))
+    assert values(pairs, "earlier_award_id", "later_award_id") == [("A0000", "A0001")]
+    assert on_the_grid == ["A0000", "A0001"]
+
+
+@pytest.mark.parametrize("tasks, max_group_rows", [(8, 1000), (1, 20)])
+def test_a_long_history_goes_to_the_grid_instead_of_into_one_task(
+    spark, on_the_grid, tasks, max_group_rows
+):
+    busy = [award(100 * 1.1**step, name="Busy", award_id=f"B{step:02d}") for step in range(30)]
+    twin = award(100, name="Busy", award_id="B30")
+    silver = awards(spark, award(100), award(100), award(500), *busy, twin)
+    overrides = {"spark.sql.shuffle.partitions": tasks, MAX_GROUP_ROWS_SETTING: max_group_rows}
+    with settings(spark, overrides):
+        pairs = values(duplicate_cases.near_duplicate_pairs(silver), "later_award_id")
+    assert pairs == ["A0001", "B30"]
+    assert on_the_grid == ["A0000", "A0001", *(f"B{step:02d}" for step in range(31))]
+
+
+def test_an_isolated_pair_at_both_limits_is_found_whenever_it_starts(spark, one_task):
+    # The second range crosses 1970, where the numbers of the periods change sign.
+    first_days = [*range(62), *range(-19_790, -19_720)]
+    rows = [
+        award(amount, day + lag, f"Firm {day} {second}")
+        for day in first_days
+        for second in (98, 102)
+        for amount, lag in ((100, 0), (second, 30))
+    ]
+    pairs = duplicate_cases.near_duplicate_pairs(awards(spark, *rows))
+    assert values(pairs, "days_apart", "pct_amount_diff") == [(30, 2)] * (len(rows) // 2)
+
+
+@pytest.mark.parametrize("max_group_rows", [1, 4, 1000])
+def test_pairs_keep_null_and_shared_ids_and_skip_invalid_awards(spark, one_task, max_group_rows):
+    # The faults in these awards are made up for the test.
+    silver = awards(
+        spark,
+        *[award(100, award_id=None, funding_agency=agency) for agency in "XXY"],
+        *[award(900, award_id="1", funding_agency=agency) for agency in "XYZ"],
+        *[award(100, name="Twice", award_id="2")] * 2,
+        *[award(100, name="Small", award_id=None, funding_agency=agency) for agency in "XY"],
+        *[award(100, day) for day in (None, "", "2024-02-30")],
+        *[award(100, name=name) for name in (None, None, "", "")],
+        *[award(amount) for amount in (None, 0, 0, -100, -100, float("nan"))],
+    )
+    with settings(spark, {MAX_GROUP_ROWS_SETTING: max_group_rows}):
+        pairs = duplicate_cases.near_duplicate_pairs(silver)
+        assert values(pairs, "recipient_name_clean", "earlier_award_id", "later_award_id") == [
+            ("ACME", None, None),
+            *[("ACME", "1", "1")] * 3,
+            ("SMALL", None, None),
+        ]
+        assert values(duplicate_cases.near_duplicate_pairs(silver.limit(0))) == []
+
+
 def test_instalments_are_regular_until_one_is_doubled(spark):
     monthly = [award(700, day, "Lease") for day in (0, 31, 60, 91)]
     doubled = [award(700, day, "Rent") for day in (0, 31, 31, 60)]
